@@ -31,10 +31,8 @@ def split_fields(line: Column, separator: str) -> Column:
     sep = rf"\x{{{ord(separator):x}}}"
     field = rf'(?:"{_INSIDE_QUOTES}"[^{sep}]*+|[^"{sep}][^{sep}]*+|)'
     terminated = F.concat(line, F.lit(separator))
-    return F.when(~line.contains('"'), F.split(line, sep)).when(
-        terminated.rlike(rf"\A(?:{field}{sep})*+\z"),
-        F.regexp_extract_all(terminated, F.lit(f"({field}){sep}"), 1),
-    )
+    is_closed = ~line.contains('"') | terminated.rlike(rf"\A(?:{field}{sep})*+\z")
+    return F.when(is_closed, F.regexp_extract_all(terminated, F.lit(f"({field}){sep}"), 1))
 
 
 def unquote(field: Column) -> Column:
@@ -43,15 +41,15 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def has_value(text: Column) -> Column:
-    """False for every spelling of a missing value."""
-    return ~text.isin(*NULL_TOKENS)
+def text_or_null(text: Column) -> Column:
+    """Null for every spelling of a missing value."""
+    return F.when(~text.isin(*NULL_TOKENS), text)
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:
-    """The value that the text spells, or null if it is missing or does not fit the type."""
+    """The value that the text spells, or null if it does not fit the type."""
     if data_type == STRING:
-        return F.when(has_value(text), text)
+        return text
     value = text.try_cast(data_type)
     fits = text.rlike(rf"\A{_VALUE_PATTERNS[data_type]}\z")
     if data_type == DOUBLE:

@@ -1,9 +1,11 @@
-"""Arithmetic that the reports share."""
+"""Arithmetic and constants that the operators share."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 
 def share(part: Column | str, whole: Column | str) -> Column:
@@ -21,6 +23,11 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
 
 
+def constant_array(values: list, element_type: DataType) -> Column:
+    """An array constant that reaches the JVM in one call; `lit` makes several per element."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
+
+
 def percent_text(fraction: Column) -> Column:
     """A fraction as text such as '12.50%'; null stays null."""
     return F.when(fraction.isNotNull(), F.format_string("%.2f%%", F.bround(fraction * 100, 2)))

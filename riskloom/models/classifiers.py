@@ -1,6 +1,5 @@
 """The six candidate classifiers, and fitting and applying any MLlib classifier."""
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -24,8 +23,8 @@ from riskloom.schemas import MODEL_INPUTS
 
 PRODUCTION_MODEL = "logistic_regression"
 
-# A fit makes hundreds of passes, and tasks smaller than this spend them on scheduling.
-_MIN_ROWS_PER_TASK = 16_000
+# Every task carries the trees since the last checkpoint, so boosting checkpoints often.
+_BOOSTING = {"maxIter": 100, "checkpointInterval": 3, "seed": DEFAULT_SEED}
 # Declaring both classes lets a set that happens to hold only one of them be fitted, too.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -46,10 +45,8 @@ class TrainingSet:
     def of(cls, rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> "TrainingSet":
         """Lay the rows out by `tx_id`, so that a fit does not depend on how they arrived."""
         n_frauds, n_genuine = class_sizes(rows)
-        tasks = math.ceil((n_frauds + n_genuine + 1) / _MIN_ROWS_PER_TASK)
-        laid_out = rows.repartition(
-            min(tasks, shuffle_partitions(rows.sparkSession)), "tx_id"
-        ).sortWithinPartitions("tx_id", *inputs)
+        spread = rows.repartition(shuffle_partitions(rows.sparkSession), "tx_id")
+        laid_out = spread.sortWithinPartitions("tx_id", *inputs)
         fraud_weight = n_genuine / n_frauds if n_frauds and n_genuine else 1.0
         assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
         vectors = assembler.transform(laid_out).select(
@@ -64,11 +61,19 @@ class TrainingSet:
         return self.n_frauds + self.n_genuine
 
 
-Classifier = Callable[[TrainingSet], Estimator]
-"""Makes a probabilistic MLlib classifier for a training set."""
+@dataclass(frozen=True)
+class Classifier:
+    """Makes a probabilistic MLlib classifier for a training set.
+
+    A fit takes hundreds of passes, and tasks of fewer than `min_rows_per_task` rows would spend
+    them on scheduling. Large training sets use all of the session's shuffle partitions.
+    """
+
+    make: Callable[[TrainingSet], Estimator]
+    min_rows_per_task: int = 30_000
 
 
-def logistic_regression(training: TrainingSet) -> Estimator:
+def _logistic_regression(training: TrainingSet) -> Estimator:
     """Summed log loss plus half the squared weights, on unscaled inputs.
 
     MLlib averages the loss, so the same optimum takes a penalty of 1 / n.
@@ -78,47 +83,50 @@ def logistic_regression(training: TrainingSet) -> Estimator:
     )
 
 
-def shallow_tree(_: TrainingSet) -> Estimator:
+def _shallow_tree(_: TrainingSet) -> Estimator:
     """The baseline: one tree of depth two."""
     return DecisionTreeClassifier(maxDepth=2, seed=DEFAULT_SEED)
 
 
-def deep_tree(_: TrainingSet) -> Estimator:
+def _deep_tree(_: TrainingSet) -> Estimator:
     """One unpruned tree, as deep as MLlib allows."""
-    return DecisionTreeClassifier(maxDepth=30, seed=DEFAULT_SEED)
+    return DecisionTreeClassifier(maxDepth=30, cacheNodeIds=True, seed=DEFAULT_SEED)
 
 
-def random_forest(_: TrainingSet) -> Estimator:
+def _random_forest(_: TrainingSet) -> Estimator:
     """100 trees on bootstrap samples. Their depth is capped, or they would grow with the data."""
     return RandomForestClassifier(
-        numTrees=100, maxDepth=10, featureSubsetStrategy="sqrt", seed=DEFAULT_SEED
+        numTrees=100,
+        maxDepth=10,
+        featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
+        seed=DEFAULT_SEED,
     )
 
 
-def boosted_trees(_: TrainingSet) -> Estimator:
+def _boosted_trees(_: TrainingSet) -> Estimator:
     """100 boosted trees of depth six."""
-    return GBTClassifier(maxIter=100, maxDepth=6, stepSize=0.3, seed=DEFAULT_SEED)
+    return GBTClassifier(maxDepth=6, stepSize=0.3, **_BOOSTING)
 
 
-def weighted_boosted_trees(_: TrainingSet) -> Estimator:
+def _weighted_boosted_trees(_: TrainingSet) -> Estimator:
     """100 deeper, slow-learning boosted trees that weigh both labels equally."""
     return GBTClassifier(
-        maxIter=100,
         maxDepth=10,
         stepSize=0.01,
         featureSubsetStrategy="0.6",
         weightCol="class_weight",
-        seed=DEFAULT_SEED,
+        **_BOOSTING,
     )
 
 
-CLASSIFIERS: dict[str, Classifier] = {
-    "logistic_regression": logistic_regression,
-    "shallow_tree": shallow_tree,
-    "deep_tree": deep_tree,
-    "random_forest": random_forest,
-    "boosted_trees": boosted_trees,
-    "weighted_boosted_trees": weighted_boosted_trees,
+CLASSIFIERS = {
+    "logistic_regression": Classifier(_logistic_regression, min_rows_per_task=100_000),
+    "shallow_tree": Classifier(_shallow_tree),
+    "deep_tree": Classifier(_deep_tree),
+    "random_forest": Classifier(_random_forest, min_rows_per_task=2_000),
+    "boosted_trees": Classifier(_boosted_trees),
+    "weighted_boosted_trees": Classifier(_weighted_boosted_trees),
 }
 
 
@@ -137,7 +145,9 @@ class FittedModel:
     @classmethod
     def fit(cls, classifier: Classifier, training: TrainingSet) -> "FittedModel":
         """Fit a classifier on a training set that has at least one row."""
-        return cls(training.assembler.copy(), classifier(training).fit(training.vectors))
+        tasks = max(2, training.n_rows // classifier.min_rows_per_task)
+        fitted = classifier.make(training).fit(training.vectors.coalesce(tasks))
+        return cls(training.assembler.copy(), fitted)
 
     @classmethod
     def load(cls, path: str) -> "FittedModel":

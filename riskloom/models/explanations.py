@@ -95,9 +95,14 @@ def coefficient_ranking(
 def tree_importance(
     spark: SparkSession, models: Mapping[str, FittedModel], top: int = TOP_FEATURES
 ) -> DataFrame:
-    """Each tree model's `top` inputs, by their share of its impurity reduction."""
+    """Each tree model's `top` inputs, by their share of its impurity reduction.
+
+    Models of other kinds are left out.
+    """
     shares = []
     for model_name, model in models.items():
+        if not hasattr(type(model.classifier), "featureImportances"):
+            continue
         importances = model.classifier.featureImportances.toArray().tolist()
         shares += [(model_name, *entry) for entry in zip(model.inputs, importances, strict=True)]
     table = small_table(spark, shares, schema(model_name=STRING, feature=STRING, importance=DOUBLE))

@@ -6,7 +6,7 @@ a late row changes nothing that was worked out earlier, which is what a live sco
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.card_windows import spend_entry, spend_features
@@ -38,38 +38,40 @@ def add_arrival_windows(
     relevant_past = (
         Lookup.computed(rows.select("card_id").distinct(), ["card_id"])
         .join(past, "left_semi")
-        .groupBy("card_id", F.unix_date("tx_date").alias("_day"))
-        .agg(F.sum("n_amounts").alias("_count"), F.sum("total_amount").alias("_sum"))
+        .select("card_id", F.unix_date("tx_date").alias("_day"), "n_amounts", "total_amount")
+    )
+    entries = rows.withColumns(spend_entry())
+    card_days = Lookup.computed(_card_days(entries, relevant_past, windows), ["card_id", "_day"])
+
+    has_hot_card = hot_keys(rows, ["card_id"]) is not None
+    if has_hot_card:
+        entries = slice_by_value(entries, "tx_id")
+    day_gap = F.when(F.col("tx_id") == F.col("_first_id"), F.col("_first_gap")).otherwise(0)
+    new_entries = card_days.join(entries).withColumn(
+        "_row", F.struct(*rows.columns, day_gap.alias("day_gap"))
+    )
+    # Past totals have no `tx_id` and no slice, which puts them ahead of all new rows.
+    past_entries = card_days.table.where(F.col("_past_count").isNotNull()).withColumns(
+        {"_count": F.col("_past_count"), "_sum": F.col("_past_sum")}
     )
-    entries = rows.withColumns(spend_entry()).unionByName(relevant_past, allowMissingColumns=True)
-    dated = Lookup.computed(_active_days(entries), ["card_id"]).join(entries)
 
     age = F.col("_posted_to") - F.col("_day")
-    reached = F.filter(
-        "_active_days",
-        lambda active: active.has_new_row
-        & active.day.between(F.col("_day"), F.col("_day") + max(windows) - 1),
-    )
     amounts = {
         f"{name}_{days}": F.when(age < days, F.col(f"_{name}")).otherwise(0)
         for name in ("count", "sum")
         for days in windows
     }
-    is_own_row = (age == 0) & F.col("tx_id").isNotNull()
-    postings = dated.withColumn("_posted_to", F.explode(reached["day"])).select(
-        "card_id",
-        "_posted_to",
-        "tx_id",
-        F.when(is_own_row, F.struct(*rows.columns, _day_gap().alias("day_gap"))).alias("_row"),
-        *(amount.alias(name) for name, amount in amounts.items()),
-    )
-
     day = ["card_id", "_posted_to"]
-    if hot_keys(rows, ["card_id"]) is None:
+    postings = (
+        new_entries.unionByName(past_entries, allowMissingColumns=True)
+        .withColumn("_posted_to", F.explode("_reached_days"))
+        .withColumns({**amounts, "_row": F.when(age == 0, F.col("_row"))})
+    )
+    if has_hot_card:
+        totals = running_totals(postings, day, "tx_id", list(amounts))
+    else:
         so_far = Window.partitionBy(*day).orderBy("tx_id").rowsBetween(Window.unboundedPreceding, 0)
         totals = postings.withColumns({f"running_{a}": F.sum(a).over(so_far) for a in amounts})
-    else:
-        totals = running_totals(slice_by_value(postings, "tx_id"), day, "tx_id", list(amounts))
 
     features = [
         feature
@@ -79,29 +81,36 @@ def add_arrival_windows(
     return totals.where(F.col("_row").isNotNull()).select("_row.*", *features)
 
 
-def _active_days(entries: DataFrame) -> DataFrame:
-    """Per card, one array element for each calendar day on which it has a row."""
-    active = F.struct(
-        F.col("_day").alias("day"),
-        "in_past",
-        "first_tx_id",
-        F.col("first_tx_id").isNotNull().alias("has_new_row"),
-    )
+def _card_days(entries: DataFrame, past: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Per card and day: its past totals, the days it is posted to, and the gap of its first row.
+
+    Only the first row to arrive for a day can have a gap, since all others see that one.
+    """
+    by_day = Window.partitionBy("card_id").orderBy("_day")
+    has_new_row = F.col("_first_id").isNotNull()
+    new_day = F.when(has_new_row, F.struct("_day", "_first_id"))
+    arrived_earlier = F.filter("_new_days", lambda other: other["_first_id"] < F.col("_first_id"))
+    last_seen = F.greatest("_last_past_day", F.array_max(arrived_earlier["_day"]))
     return (
-        entries.groupBy("card_id", "_day")
+        entries.select("card_id", "_day", "tx_id")
+        .unionByName(past, allowMissingColumns=True)
+        .groupBy("card_id", "_day")
         .agg(
-            F.bool_or(F.col("tx_id").isNull()).alias("in_past"),
-            F.min("tx_id").alias("first_tx_id"),
+            F.min("tx_id").alias("_first_id"),
+            F.sum("n_amounts").alias("_past_count"),
+            F.sum("total_amount").alias("_past_sum"),
         )
-        .groupBy("card_id")
-        .agg(F.collect_list(active).alias("_active_days"))
-    )
-
-
-def _day_gap() -> Column:
-    seen = F.filter(
-        "_active_days",
-        lambda active: (active.day <= F.col("_day"))
-        & (active.in_past | (active.first_tx_id < F.col("tx_id"))),
+        .withColumns(
+            {
+                "_reached_days": F.collect_list(new_day["_day"]).over(
+                    by_day.rangeBetween(0, max(windows) - 1)
+                ),
+                "_new_days": F.collect_list(new_day).over(by_day),
+                "_last_past_day": F.max(
+                    F.when(F.col("_past_count").isNotNull(), F.col("_day"))
+                ).over(by_day),
+            }
+        )
+        .withColumn("_first_gap", F.coalesce(F.col("_day") - last_seen, F.lit(0)))
+        .drop("_new_days", "_last_past_day")
     )
-    return F.coalesce(F.col("_day") - F.array_max(seen["day"]), F.lit(0))

@@ -90,28 +90,27 @@ def _add_totals_before(
     entries: DataFrame, card: Sequence[str], sequence: str, windows: Sequence[int]
 ) -> DataFrame:
     """Add `_gap`, and `_count_N` and `_sum_N` over the entries that precede each entry."""
-    in_order = Window.partitionBy(*card).orderBy("_day", sequence)
     by_day = Window.partitionBy(*card).orderBy("_day")
     earlier_today = (
         Window.partitionBy(*card, "_day")
         .orderBy(sequence)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    # The gap comes first: its shuffle and sort then serve the other windows as well.
-    gap = F.coalesce(F.col("_day") - F.lag("_day").over(in_order), F.lit(0))
-    today = {
-        f"{name}_today": F.coalesce(F.sum(name).over(earlier_today), F.lit(0))
-        for name in ("_count", "_sum")
-    }
+    today = {f"{name}_today": F.sum(name).over(earlier_today) for name in ("_count", "_sum")}
 
     def total(name: str, days: int) -> Column:
+        total_today = F.coalesce(f"{name}_today", F.lit(0))
         if days == 1:
-            return F.col(f"{name}_today")
+            return total_today
         earlier_days = F.sum(name).over(by_day.rangeBetween(1 - days, -1))
-        return F.coalesce(earlier_days, F.lit(0)) + F.col(f"{name}_today")
+        return F.coalesce(earlier_days, F.lit(0)) + total_today
 
     totals = {f"{name}_{n}": total(name, n) for name in ("_count", "_sum") for n in windows}
-    return entries.withColumn("_gap", gap).withColumns(today).withColumns(totals)
+    previous_day = F.max("_day").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    is_first_today = F.col("_count_today").isNull()
+    totals["_gap"] = F.coalesce(F.when(is_first_today, F.col("_day") - previous_day), F.lit(0))
+    # One exchange by card and one sort serve all of the windows.
+    return entries.repartition(*card).withColumns(today).withColumns(totals)
 
 
 def _add_totals_in_pieces(
@@ -129,15 +128,11 @@ def _add_totals_in_pieces(
     )
     before_piece = _add_totals_before(summaries, card, SLICE, windows).drop("_count", "_sum")
     so_far = Window.partitionBy(*piece).orderBy(sequence).rowsBetween(Window.unboundedPreceding, 0)
+    in_piece = {name: F.sum(name).over(so_far) for name in ("_count", "_sum")}
     return (
         sliced.where(F.col(sequence).isNotNull())
+        .withColumns({**in_piece, "_opens_piece": F.row_number().over(so_far) == 1})
         .join(before_piece, piece)
-        .withColumns(
-            {
-                "_gap": F.when(F.row_number().over(so_far) == 1, F.col("_gap")).otherwise(0),
-                "_count": F.sum("_count").over(so_far),
-                "_sum": F.sum("_sum").over(so_far),
-            }
-        )
-        .drop(SLICE)
+        .withColumn("_gap", F.when(F.col("_opens_piece"), F.col("_gap")).otherwise(0))
+        .drop(SLICE, "_opens_piece")
     )

@@ -9,7 +9,7 @@ calendar day.
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import share
@@ -27,6 +27,16 @@ def risk_reach(
     return datetime.timedelta(days=delay_days + max(windows) - 1)
 
 
+def risk_frame(
+    entity: str = "device", length: int = max(WINDOW_DAYS), delay_days: int = LABEL_DELAY_DAYS
+) -> WindowSpec:
+    """The days that one window covers, in the result of `add_risk_windows`."""
+    if delay_days < 1:
+        raise ValueError("delay_days must be at least 1, or a row would see its own label")
+    by_day = Window.partitionBy(entity).orderBy("day_no")
+    return by_day.rangeBetween(1 - delay_days - length, -delay_days)
+
+
 def daily_labels(rows: DataFrame, entity: str = "device") -> DataFrame:
     """Per entity and day: `n_labelled`, `n_frauds` and `first_tx_id`."""
     return (
@@ -46,17 +56,17 @@ def add_risk_windows(
     windows: Sequence[int] = WINDOW_DAYS,
     delay_days: int = LABEL_DELAY_DAYS,
 ) -> DataFrame:
-    """Add `<entity>_count_Nd` and `<entity>_risk_Nd` to `daily_labels`; 0 for an empty window."""
-    if delay_days < 1:
-        raise ValueError("delay_days must be at least 1, or a row would see its own label")
-    by_day = Window.partitionBy(entity).orderBy("_day")
+    """Add `day_no`, `<entity>_count_Nd` and `<entity>_risk_Nd` to `daily_labels`.
+
+    An empty window has a count and a risk of 0.
+    """
     features = {}
     for length in windows:
-        frame = by_day.rangeBetween(1 - delay_days - length, -delay_days)
+        frame = risk_frame(entity, length, delay_days)
         count, frauds = F.sum("n_labelled").over(frame), F.sum("n_frauds").over(frame)
         features[f"{entity}_count_{length}d"] = F.coalesce(count, F.lit(0))
         features[f"{entity}_risk_{length}d"] = F.coalesce(share(frauds, count), F.lit(0.0))
-    return days.withColumn("_day", F.unix_date("tx_date")).withColumns(features).drop("_day")
+    return days.withColumn("day_no", F.unix_date("tx_date")).withColumns(features)
 
 
 def add_delayed_risk(

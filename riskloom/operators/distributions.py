@@ -4,7 +4,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import share
@@ -61,7 +61,9 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str] = SUMMARY_COLU
     return summary.select("column_name", "n_values", "min_value", *_quartile_columns(), "max_value")
 
 
-def histogram(rows: DataFrame, columns: Sequence[str] = MONEY_COLUMNS, bins: int = 100) -> DataFrame:
+def histogram(
+    rows: DataFrame, columns: Sequence[str] = MONEY_COLUMNS, bins: int = 100
+) -> DataFrame:
     """Per column, count and density in equal-width bins between its extremes, empty bins included.
 
     The largest value belongs to the last bin, and a constant column gets a range of width 1.
@@ -162,21 +164,45 @@ def box_stats(rows: DataFrame, columns: Sequence[str] = MONEY_COLUMNS) -> DataFr
 def correlation_matrix(rows: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -> DataFrame:
     """Pearson's coefficient for each ordered pair of columns, over the rows where both are filled.
 
-    It is null where either column is constant on those rows. Booleans count as 0 and 1.
+    It is null where either column is constant on those rows. Booleans count as 0 and 1. Rows are
+    aggregated once, by which columns they have filled; each pair then pools the groups it can use.
     """
     pairs = list(itertools.combinations_with_replacement(columns, 2))
-    stacked = [
-        value
-        for pair_no, (a, b) in enumerate(pairs)
-        for value in (F.lit(pair_no), F.col(a).cast("double"), F.col(b).cast("double"))
-    ]
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    coefficient = share(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+
+    def moments(pair_no: int, a: str, b: str) -> Column:
+        sides = (
+            measure(column).alias(f"{name}_{side}")
+            for side, column in (("a", a), ("b", b))
+            for name, measure in (("mean", F.avg), ("min", F.min), ("max", F.max))
+        )
+        covariances = (
+            F.covar_pop(*operands).alias(f"covariance_{name}")
+            for name, operands in (("ab", (a, b)), ("aa", (a, a)), ("bb", (b, b)))
+        )
+        return F.struct(F.lit(pair_no).alias("pair_no"), *sides, *covariances)
+
+    def from_pooled_mean(side: str) -> Column:
+        mean, pair = F.col(f"mean_{side}"), Window.partitionBy("pair_no")
+        return mean - F.sum(F.col("n") * mean).over(pair) / F.sum("n").over(pair)
+
+    def pooled(x: str, y: str) -> Column:
+        between_groups = F.col(f"offset_{x}") * F.col(f"offset_{y}")
+        return F.sum(F.col("n") * (F.col(f"covariance_{x}{y}") + between_groups))
+
+    both_vary = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
+    coefficient = share(pooled("a", "b"), F.sqrt(pooled("a", "a")) * F.sqrt(pooled("b", "b")))
     measured = (
-        rows.select(F.stack(F.lit(len(pairs)), *stacked).alias("pair_no", "x", "y"))
-        .where(all_present("x", "y"))
+        rows.select(*(F.col(column).cast("double") for column in columns))
+        .groupBy(*(F.col(column).isNull() for column in columns))
+        .agg(
+            F.count("*").alias("n"),
+            F.array(*(moments(no, *pair) for no, pair in enumerate(pairs))).alias("pairs"),
+        )
+        .select("n", F.inline("pairs"))
+        .where(all_present("covariance_ab"))
+        .withColumns({f"offset_{side}": from_pooled_mean(side) for side in "ab"})
         .groupBy("pair_no")
-        .agg(F.count("*").alias("n_pairs"), F.when(both_vary, coefficient).alias("r"))
+        .agg(F.sum("n").alias("n_pairs"), F.when(both_vary, coefficient).alias("r"))
     )
     cells = small_table(
         rows.sparkSession,

@@ -1,23 +1,26 @@
 """Turning categories into numbers: dense codes, and fraud rates in several variants.
 
 All columns are counted in one pass. Each is then looked up on its own, so that a small vocabulary
-such as the hours is broadcast even when the devices are far too many for that.
+such as the hours costs no shuffle even when the devices are too many to broadcast.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
-from riskloom.functions.numbers import share
+from riskloom.functions.numbers import constant_array, share
 from riskloom.functions.randomness import DEFAULT_SEED, normal, random_long
+from riskloom.functions.transactions import all_present
 from riskloom.operators.joins import Lookup, row_bytes
 from riskloom.operators.ordering import SLICE, number_rows, slice_by_draw
 from riskloom.operators.random_splits import DEFAULT_FOLDS
 from riskloom.operators.row_features import labelled
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, shuffle_partitions
 from riskloom.schemas import BIGINT, STRING, encoded_name, schema
 
 # A category's fraud rate is shrunk towards the overall rate as if by this many average rows.
@@ -25,6 +28,9 @@ DEFAULT_SMOOTHING = 5.0
 
 CATEGORY_COUNTS = schema(column_name=STRING, category=STRING, n_rows=BIGINT, n_frauds=BIGINT)
 
+# About 250 short categories: few enough to be searched one by one.
+_MAX_INLINE_BYTES = 16 * 1024
+
 
 def ordinal_mapping(rows: DataFrame, column: str) -> DataFrame:
     """The column's distinct values, with `<column>_code` counting from 0 in sorted order."""
@@ -93,7 +99,7 @@ class CategoryStatistics:
             .collect()
         )
         rate = totals[0].n_frauds / totals[0].n_rows if totals else None
-        return cls(counts, rate, {total.column_name: total.n_bytes for total in totals})
+        return cls(counts, rate, Counter({total.column_name: total.n_bytes for total in totals}))
 
     @property
     def prior(self) -> Column:
@@ -104,17 +110,45 @@ class CategoryStatistics:
         """The fraud rate of some rows, shrunk towards the prior; null if there are none."""
         return F.when(rows > 0, (frauds + smoothing * self.prior) / (rows + smoothing))
 
-    def by_category(self, column: str, data_type: DataType, *values: Column | str) -> DataFrame:
+    def lookup(
+        self, column: str, data_type: DataType, *values: Column, by: Sequence[str] = ()
+    ) -> Lookup:
         """One column's categories in their own type, with expressions over their counts."""
-        counts = self.counts.where((F.col("column_name") == column) & F.col("category").isNotNull())
-        return counts.select(F.col("category").try_cast(data_type).alias(column), *values)
+        counts = self.counts.where((F.col("column_name") == column) & all_present("category"))
+        table = counts.select(F.col("category").try_cast(data_type).alias(column), *by, *values)
+        return Lookup(table, [column, *by], self.n_bytes[column])
+
+
+class _CategoryRates:
+    """Gives rows an expression over their category's counts, as `enc_<column>`.
 
-    def attach(
-        self, rows: DataFrame, column: str, *values: Column, by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Add `values`, which are expressions over the counts, for each row's category."""
-        table = self.by_category(column, rows.schema[column].dataType, *by, *values)
-        return Lookup(table, [column, *by], self.n_bytes.get(column, 0)).join(rows)
+    Most vocabularies have a few dozen entries. Those are compiled into the query as constants,
+    which spares the rows a join for each.
+    """
+
+    def __init__(
+        self, statistics: CategoryStatistics, columns: Sequence[str], rate: Column
+    ) -> None:
+        self.statistics, self.columns, self.rate = statistics, columns, rate
+        tiny = [column for column in columns if statistics.n_bytes[column] <= _MAX_INLINE_BYTES]
+        entries = statistics.counts.where(F.col("column_name").isin(tiny) & all_present("category"))
+        entries = entries.select("column_name", "category", rate.alias("rate"))
+        self.rate_type = entries.schema["rate"].dataType
+        self.inlined = defaultdict(dict)
+        for column, category, value in entries.collect():
+            self.inlined[column][category] = value
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        constants = {}
+        for column in self.columns:
+            name, data_type = encoded_name(column), rows.schema[column].dataType
+            if rates := self.inlined.get(column):
+                keys = constant_array(list(rates), STRING).cast(ArrayType(data_type))
+                values = constant_array(list(rates.values()), self.rate_type)
+                constants[name] = F.try_element_at(F.map_from_arrays(keys, values), column)
+            else:
+                rows = self.statistics.lookup(column, data_type, self.rate.alias(name)).join(rows)
+        return rows.withColumns(constants)
 
 
 @dataclass(frozen=True)
@@ -138,20 +172,23 @@ class TargetEncoder:
 
     def table(self) -> DataFrame:
         """The counts of every category, with its encoding as `target_mean`."""
-        counts = self.statistics.counts.where(F.col("category").isNotNull())
+        counts = self.statistics.counts.where(all_present("category"))
         return counts.withColumn("target_mean", self._rate())
 
     def rates(self, column: str, data_type: DataType = STRING) -> DataFrame:
         """One column's known categories, with `enc_<column>`."""
         rate = self._rate().alias(encoded_name(column))
-        return self.statistics.by_category(column, data_type, rate)
+        return self.statistics.lookup(column, data_type, rate).table
 
     def transform(self, rows: DataFrame, noise: Noise | None = None) -> DataFrame:
         """Add `enc_<column>` for every column. Rows that get the overall rate get no noise."""
-        for column in self.columns:
-            rows = self.statistics.attach(rows, column, self._rate().alias(encoded_name(column)))
         rates = {column: F.col(encoded_name(column)) for column in self.columns}
-        return _with_encodings(rows, rates, self.statistics.prior, noise)
+        encodings = _encodings(rates, self.statistics.prior, noise)
+        return self._category_rates.attach(rows).select(*rows.columns, *encodings)
+
+    @cached_property
+    def _category_rates(self) -> _CategoryRates:
+        return _CategoryRates(self.statistics, self.columns, self._rate())
 
     def _rate(self) -> Column:
         return self.statistics.smoothed_rate(F.col("n_frauds"), F.col("n_rows"), self.smoothing)
@@ -190,11 +227,10 @@ def encode_out_of_fold(
         "source_rows",
         lambda frauds, n_rows: statistics.smoothed_rate(frauds, n_rows, smoothing),
     )
-    for column in columns:
-        rows = statistics.attach(rows, column, rate_per_source.alias(encoded_name(column)))
+    with_rates = _CategoryRates(statistics, columns, rate_per_source).attach(rows)
     source = F.coalesce(F.col("fold") + 1, F.lit(0))
     rates = {column: F.col(encoded_name(column))[source] for column in columns}
-    return _with_encodings(rows, rates, statistics.prior, noise)
+    return with_rates.select(*rows.columns, *_encodings(rates, statistics.prior, noise))
 
 
 def encode_expanding(
@@ -221,10 +257,11 @@ def encode_expanding(
         total = F.sum(amount).over(ahead.rowsBetween(Window.unboundedPreceding, -1))
         return F.coalesce(total, F.lit(0))
 
+    counted = {"rows": F.lit(1), "frauds": F.col(label).cast("int")}
     category = ["column_name", "category"]
     statistics = CategoryStatistics.of(
         category_counts(sliced, columns, label, by=[SLICE]).withColumns(
-            {f"earlier_{n}": sum_ahead(f"n_{n}", category, SLICE) for n in ("rows", "frauds")}
+            {f"earlier_{n}": sum_ahead(f"n_{n}", category, SLICE) for n in counted}
         )
     )
     start_per_slice = (
@@ -236,10 +273,10 @@ def encode_expanding(
 
     in_slice = {"_place": sum_ahead(F.lit(1), [SLICE], "_draw")}
     for column in columns:
-        for name, amount in (("rows", F.lit(1)), ("frauds", F.col(label).cast("int"))):
+        for name, amount in counted.items():
             in_slice[f"_{name}_{column}"] = sum_ahead(amount, [SLICE, column], "_draw")
     encoded = (
-        sliced.repartition(SLICE)
+        sliced.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
         .withColumns(in_slice)
         .join(F.broadcast(start_per_slice), SLICE)
         .withColumn("shuffle_no", F.col("_start") + F.col("_place"))
@@ -247,22 +284,19 @@ def encode_expanding(
 
     encodings = []
     for column in columns:
-        earlier = [F.col(f"earlier_{n}").alias(f"_earlier_{n}_{column}") for n in ("rows", "frauds")]
-        encoded = statistics.attach(encoded, column, *earlier, by=[SLICE])
+        earlier = [F.col(f"earlier_{n}").alias(f"_earlier_{n}_{column}") for n in counted]
+        data_type = rows.schema[column].dataType
+        encoded = statistics.lookup(column, data_type, *earlier, by=[SLICE]).join(encoded)
         n_rows, n_frauds = (
-            F.col(f"_earlier_{n}_{column}") + F.col(f"_{n}_{column}") for n in ("rows", "frauds")
+            F.col(f"_earlier_{n}_{column}") + F.col(f"_{n}_{column}") for n in counted
         )
         rate = F.coalesce(share(n_frauds, n_rows), statistics.prior)
         encodings.append((rate + noise.draw(column) if noise else rate).alias(encoded_name(column)))
     return encoded.select(*rows.columns, "shuffle_no", *encodings)
 
 
-def _with_encodings(
-    rows: DataFrame, rates: Mapping[str, Column], prior: Column, noise: Noise | None
-) -> DataFrame:
-    return rows.withColumns(
-        {
-            encoded_name(column): F.coalesce(rate + noise.draw(column) if noise else rate, prior)
-            for column, rate in rates.items()
-        }
-    )
+def _encodings(rates: Mapping[str, Column], prior: Column, noise: Noise | None) -> list[Column]:
+    return [
+        F.coalesce(rate + noise.draw(column) if noise else rate, prior).alias(encoded_name(column))
+        for column, rate in rates.items()
+    ]

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +12,7 @@ from riskloom.runtime import (
     MAX_BROADCAST_BYTES,
     materialize,
     setting,
+    shuffle_partitions,
     slice_count,
     small_table,
 )
@@ -33,17 +34,21 @@ def row_bytes(table: DataFrame) -> Column:
     return size
 
 
+def planning_fraction(spark: SparkSession) -> float:
+    """The share of rows that is enough to decide how to spread them. It never affects a result."""
+    return min(1.0, _SAMPLE_HITS / setting(spark, HOT_KEY_ROWS))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that hold too many rows for one task, or None if there are none.
 
-    Returns `_key_hash` and `_pieces`, the number of tasks that the key should be spread over. Keys
-    are counted on a sample; that only picks a route for their rows and never changes a result. At
+    Returns `_key_hash` and `_pieces`, the number of tasks that the key should be spread over. At
     most `slice_count` keys come back, which bounds a broadcast of them. Any further key is smaller
-    than all of those, so it holds less than one slice of the rows.
+    than all of those, so it holds less than one slice of the rows and can take the ordinary route.
     """
     spark = rows.sparkSession
     limit, slices = setting(spark, HOT_KEY_ROWS), slice_count(spark)
-    fraction = min(1.0, _SAMPLE_HITS / limit)
+    fraction = planning_fraction(spark)
     found = (
         rows.select(F.xxhash64(*keys).alias("_key_hash"))
         .sample(fraction=fraction, seed=0)
@@ -64,22 +69,24 @@ def mark_hot_keys(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataF
     return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hint: str | None = None
+) -> DataFrame:
     """A shuffle join in which the rows of a hot key are spread over many tasks.
 
     The table's row for such a key is repeated once per task. The salt is the number of the input
     partition, which a retried task reproduces whatever order its rows come in.
     """
     hot = hot_keys(rows, keys)
-    if hot is None:
-        return rows.join(table, list(keys), how)
-    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    pieces = F.coalesce("_pieces", F.lit(1))
-    left = mark_hot_keys(rows, keys, hot).withColumn("_salt", F.spark_partition_id() % pieces)
-    right = mark_hot_keys(table, keys, hot).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
-    )
-    return left.drop("_pieces").join(right.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+    if hot is not None:
+        table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+        pieces = F.coalesce("_pieces", F.lit(1))
+        one_salt = F.spark_partition_id() % pieces
+        every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+        rows = mark_hot_keys(rows, keys, hot).withColumn("_salt", one_salt).drop("_pieces")
+        table = mark_hot_keys(table, keys, hot).withColumn("_salt", every_salt).drop("_pieces")
+        keys = [*keys, "_salt"]
+    return rows.join(table.hint(hint) if hint else table, list(keys), how).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -105,8 +112,13 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` to the table; `how` is left, inner, left_semi or left_anti."""
-        if self.n_bytes <= setting(rows.sparkSession, MAX_BROADCAST_BYTES):
+        spark = rows.sparkSession
+        limit = setting(spark, MAX_BROADCAST_BYTES)
+        if self.n_bytes <= limit:
             joined = rows.join(F.broadcast(self.table), list(self.keys), how)
         else:
-            joined = salted_join(rows, self.table, self.keys, how)
+            # While one task's share of the table fits in memory, the rows need not be sorted.
+            share_fits = self.n_bytes <= limit * shuffle_partitions(spark)
+            hint = "shuffle_hash" if share_fits else "merge"
+            joined = salted_join(rows, self.table, self.keys, how, hint)
         return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))

@@ -11,7 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import Lookup
+from riskloom.operators.joins import Lookup, planning_fraction
 from riskloom.runtime import materialize, shuffle_partitions, slice_count
 
 SLICE = "_slice"
@@ -23,9 +23,11 @@ def slice_by_value(rows: DataFrame, column: str) -> DataFrame:
     Equal values share a slice, and nulls get one of their own before all others.
     """
     slices = slice_count(rows.sparkSession)
+    # Adding 0.0 turns a negative zero, which would get a slice of its own, into a plain one.
     numeric = rows.withColumn("_sliced_value", F.col(column).cast("double") + 0.0)
+    sample = numeric.select("_sliced_value").sample(planning_fraction(rows.sparkSession), seed=0)
     probabilities = [i / slices for i in range(1, slices)]
-    limits = numeric.approxQuantile("_sliced_value", probabilities, 0.25 / slices)
+    limits = sample.approxQuantile("_sliced_value", probabilities, 0.25 / slices)
     splits = sorted({-math.inf, 0.0, *limits, math.inf})
     sliced = Bucketizer(splits=splits, inputCol="_sliced_value", outputCol=SLICE).transform(numeric)
     number = F.coalesce(F.col(SLICE).cast("int"), F.lit(-1))

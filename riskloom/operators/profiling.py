@@ -157,9 +157,12 @@ def approximate_daily_cards(transactions: DataFrame) -> DataFrame:
 def preview(transactions: DataFrame, n_rows: int = 5) -> DataFrame:
     """The first rows in source order ('head'), and the last dated ones by date ('tail')."""
 
-    def table_end(name: str, rows: DataFrame, *order: str) -> DataFrame:
+    def table_end(name: str, ordered: DataFrame, *order: str) -> DataFrame:
+        # Ids are found first, so that the other columns are read only where those ids lie.
+        ids = [row.tx_id for row in ordered.select("tx_id").take(n_rows)]
+        rows = transactions.where(F.col("tx_id").isin(ids))
         row_no = F.row_number().over(Window.orderBy(*order))
-        return rows.limit(n_rows).select(F.lit(name).alias("table_end"), row_no.alias("row_no"), "*")
+        return rows.select(F.lit(name).alias("table_end"), row_no.alias("row_no"), "*")
 
     dated = transactions.where(all_present("tx_date"))
     head = table_end("head", transactions.orderBy("tx_id"), "tx_id")

@@ -1,6 +1,7 @@
 """The evaluation jobs: compare models by their scores, and derive their risk bands."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +9,7 @@ from riskloom.operators import deciles
 from riskloom.operators.card_precision import DAILY_CAPACITY
 from riskloom.operators.leaderboard import leaderboard
 from riskloom.runtime import materialize
-from riskloom.sources.tables import write_parquet
+from riskloom.sources.tables import write_parquet, write_reports
 
 BAND_CUTS_FOLDER = "band_cuts"
 
@@ -30,10 +31,8 @@ def publish_leaderboard(
 def publish_decile_reports(scores: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the `DECILE_REPORTS`, all from one count of the deciles."""
     counts = materialize(deciles.decile_counts(scores))
-    return {
-        name: write_parquet(report(counts), f"{output}/{name}")
-        for name, report in DECILE_REPORTS.items()
-    }
+    reports = {name: partial(report, counts) for name, report in DECILE_REPORTS.items()}
+    return write_reports(scores.sparkSession, reports, output)
 
 
 def publish_band_cuts(scores: DataFrame, output: str) -> DataFrame:

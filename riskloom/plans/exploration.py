@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.operators import distributions, profiling
 from riskloom.operators.time_splits import DEFAULT_PERIODS, Periods
-from riskloom.runtime import run_concurrently
-from riskloom.sources.tables import write_parquet
+from riskloom.sources.tables import write_parquet, write_reports
 
 
 def profile_transactions(
@@ -28,11 +27,7 @@ def profile_transactions(
         "hourly_volume": partial(profiling.volume_by, column="tx_hour"),
         "daily_volume": partial(profiling.volume_by, column="tx_date"),
     }
-
-    def write(name: str) -> DataFrame:
-        return write_parquet(reports[name](transactions), f"{output}/{name}")
-
-    jobs = {name: partial(write, name) for name in reports}
-    overview = run_concurrently(transactions.sparkSession, jobs)["overview"]
+    bound = {name: partial(report, transactions) for name, report in reports.items()}
+    overview = write_reports(transactions.sparkSession, bound, output)["overview"]
     write_parquet(profiling.missing_report(overview), f"{output}/missing_report")
     return overview

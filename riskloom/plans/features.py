@@ -3,33 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom import schemas
 from riskloom.operators.card_windows import add_card_windows, history_before
-from riskloom.operators.delayed_risk import (
-    add_delayed_risk,
-    add_risk_windows,
-    daily_labels,
-    risk_reach,
-)
+from riskloom.operators.delayed_risk import add_risk_windows, daily_labels, risk_frame, risk_reach
 from riskloom.operators.encoding import add_ordinal_code, ordinal_mapping
 from riskloom.operators.joins import Lookup
 from riskloom.operators.row_features import add_row_features, with_card_and_date
 from riskloom.runtime import materialize
-from riskloom.schemas import CARD_WINDOWS, DEVICE_WINDOWS
+from riskloom.schemas import (
+    BIGINT,
+    DATE,
+    DEVICE_WINDOWS,
+    DOUBLE,
+    FLAGS,
+    INT,
+    STRING,
+    WINDOW_DAYS,
+    card_window_fields,
+    risk_window_fields,
+    schema,
+)
 from riskloom.sources.loaded_table import LoadedTable
 from riskloom.sources.tables import write_parquet
 
-WINDOW_FEATURES = ("day_gap", *CARD_WINDOWS, *DEVICE_WINDOWS)
+_DEVICE_DAY = ("device", "tx_date")
+_STORED_SOURCES = schema(tx_id=BIGINT, card_id=BIGINT, tx_date=DATE, amount=DOUBLE, device=STRING)
+_CARD_FEATURES = schema(schema(day_gap=INT), card_window_fields())
 
-# The columns that windows are made from. They are stored too, so that features can be corrected.
-_WINDOW_SOURCES = schemas.schema(
-    tx_id=schemas.BIGINT,
-    card_id=schemas.BIGINT,
-    tx_date=schemas.DATE,
-    amount=schemas.DOUBLE,
-    device=schemas.STRING,
-    is_fraud=schemas.BOOLEAN,
-)
+WINDOW_FEATURES = (*_CARD_FEATURES.names, *DEVICE_WINDOWS)
 
 
 def publish_codes(rows: DataFrame, output: str, column: str = "device") -> DataFrame:
@@ -39,57 +39,98 @@ def publish_codes(rows: DataFrame, output: str, column: str = "device") -> DataF
 
 def build_feature_table(transactions: DataFrame, output: str) -> DataFrame:
     """Write `features` for the rows that have a card and a date, and `device_codes`."""
-    rows = add_row_features(with_card_and_date(transactions))
+    rows = with_card_and_date(transactions)
     # The code goes onto the device's days, so that the wide rows meet the devices only once.
     device_days = add_ordinal_code(
         add_risk_windows(daily_labels(rows)), publish_codes(rows, output), "device"
     )
-    day = ["device", "tx_date"]
-    devices = Lookup.computed(device_days.select(*day, "device_code", *DEVICE_WINDOWS), day)
-    features = devices.join(add_card_windows(rows)).fillna(0, subset=DEVICE_WINDOWS)
-    ordered = features.select(*rows.columns, "device_code", *WINDOW_FEATURES)
-    return write_parquet(ordered, f"{output}/features")
+    devices = Lookup.computed(
+        device_days.select(*_DEVICE_DAY, "device_code", *DEVICE_WINDOWS), _DEVICE_DAY
+    )
+    features = add_row_features(devices.join(add_card_windows(rows)))
+    ordered = features.select(*rows.columns, "weekday", *FLAGS, "device_code", *WINDOW_FEATURES)
+    return write_parquet(ordered.fillna(0, subset=DEVICE_WINDOWS), f"{output}/features")
 
 
-def window_feature_table(spark: SparkSession, output: str) -> LoadedTable:
-    """The table `window_features`, which `add_load` keeps current.
+class DeviceRiskStore:
+    """The table `device_risk`: each device's delayed counts and risks per day, kept current.
 
-    A transaction's card and date never change. Having them in the key lets filters reach the files.
+    It also holds each day's own totals, from which later days are corrected after late rows.
     """
-    columns = schemas.schema(
-        _WINDOW_SOURCES,
-        schemas.schema(day_gap=schemas.INT),
-        schemas.card_window_fields(),
-        schemas.risk_window_fields(),
-    )
-    return LoadedTable(spark, f"{output}/window_features", columns, ["tx_id", "card_id", "tx_date"])
-
 
-def add_load(table: LoadedTable, load_id: str, transactions: DataFrame) -> None:
-    """Upsert new transactions, and correct the stored rows whose windows they enter.
-
-    Only the load's cards are windowed again, nothing dated before its earliest row can change, and
-    only rows that did change are written. Transactions that are already stored are ignored.
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        day = schema(device=STRING, tx_date=DATE, n_labelled=BIGINT, n_frauds=BIGINT)
+        columns = schema(day, risk_window_fields())
+        self.days = LoadedTable(spark, f"{output}/device_risk", columns, _DEVICE_DAY)
+
+    def add(self, load_id: str, transactions: DataFrame) -> None:
+        """Count a load in, once. Only its devices are read, and only changed days are written."""
+        if self.days.has(load_id):
+            return
+        arrived = materialize(daily_labels(with_card_and_date(transactions)).drop("first_tx_id"))
+        first_day = arrived.agg(F.min("tx_date")).first()[0]
+        if first_day is None:
+            return
+        in_reach = self.days.read().where(F.col("tx_date") >= first_day - risk_reach())
+        devices = Lookup.computed(arrived.select("device").distinct(), ["device"])
+        stored = devices.join(in_reach.select(*arrived.columns), "left_semi")
+        totals = (
+            arrived.withColumn("n_arrived", F.col("n_labelled"))
+            .unionByName(stored, allowMissingColumns=True)
+            .repartition("device")
+            .groupBy(*_DEVICE_DAY)
+            .agg(*(F.sum(name).alias(name) for name in ("n_labelled", "n_frauds", "n_arrived")))
+        )
+        is_changed = F.col("n_arrived").isNotNull() | (F.sum("n_arrived").over(risk_frame()) > 0)
+        updated = add_risk_windows(totals).withColumn("is_changed", is_changed)
+        self.days.add(load_id, updated.where("is_changed"))
+
+    def read(self) -> DataFrame:
+        """The windows of every device and day that has a row."""
+        return self.days.read().select(*_DEVICE_DAY, *DEVICE_WINDOWS)
+
+
+class FeatureStore:
+    """Window features that stay equal to one build over all loads, however late rows arrive.
+
+    Card windows are upserted by transaction into `card_windows`. Device windows are stored by day
+    and joined on reading, or one late row of a busy device would rewrite weeks of its transactions.
     """
-    if table.has(load_id):
-        return
-    load = with_card_and_date(transactions).select(*_WINDOW_SOURCES.names)
-    first_day = load.agg(F.min("tx_date")).first()[0]
-    if first_day is None:
-        return
-
-    stored = table.read().withColumn("_stored", F.struct(*WINDOW_FEATURES))
-    open_rows = materialize(stored.where(F.col("tx_date") >= first_day))
-    new_rows = load.join(open_rows, "tx_id", "left_anti")
-    cards = Lookup.computed(load.select("card_id").distinct(), ["card_id"])
-
-    touched = cards.join(open_rows.drop("day_gap", *CARD_WINDOWS), "left_semi")
-    rewindowed = add_card_windows(
-        touched.unionByName(new_rows, allowMissingColumns=True),
-        history_before(cards.join(stored, "left_semi"), first_day),
-    )
-    candidates = rewindowed.unionByName(cards.join(open_rows, "left_anti")).drop(*DEVICE_WINDOWS)
 
-    evidence = stored.where(F.col("tx_date") >= first_day - risk_reach())
-    updated = add_delayed_risk(candidates, evidence.select(*new_rows.columns).unionByName(new_rows))
-    table.add(load_id, updated.where(~F.struct(*WINDOW_FEATURES).eqNullSafe(F.col("_stored"))))
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        # A transaction's card and date never change. As keys, filters on them reach the files.
+        key = ["tx_id", "card_id", "tx_date"]
+        columns = schema(_STORED_SOURCES, _CARD_FEATURES)
+        self.cards = LoadedTable(spark, f"{output}/card_windows", columns, key)
+        self.devices = DeviceRiskStore(spark, output)
+
+    def add(self, load_id: str, transactions: DataFrame) -> None:
+        """Add a load of new transactions, once, and correct the rows whose windows they enter.
+
+        Only the load's cards are windowed again, nothing dated before its earliest row can change,
+        and only rows that did change are written.
+        """
+        # Devices come first, so that a reader finds a day for every stored transaction.
+        self.devices.add(load_id, transactions)
+        load = with_card_and_date(transactions).select(*_STORED_SOURCES.names)
+        first_day = load.agg(F.min("tx_date")).first()[0]
+        if first_day is None or self.cards.has(load_id):
+            return
+
+        features = F.struct(*_CARD_FEATURES.names)
+        cards = Lookup.computed(load.select("card_id").distinct(), ["card_id"])
+        stored = materialize(cards.join(self.cards.read(), "left_semi"))
+        open_rows = stored.where(F.col("tx_date") >= first_day).select(
+            *load.columns, features.alias("stored_features")
+        )
+        windowed = add_card_windows(
+            open_rows.unionByName(load, allowMissingColumns=True), history_before(stored, first_day)
+        )
+        self.cards.add(load_id, windowed.where(~features.eqNullSafe(F.col("stored_features"))))
+
+    def read(self) -> DataFrame:
+        """Every stored transaction with its window features."""
+        has_past = F.col(f"device_count_{max(WINDOW_DAYS)}d") > 0
+        devices = Lookup.computed(self.devices.read().where(has_past), _DEVICE_DAY)
+        rows = devices.join(self.cards.read()).fillna(0, subset=DEVICE_WINDOWS)
+        return rows.select("tx_id", "card_id", "tx_date", *WINDOW_FEATURES)

@@ -12,7 +12,8 @@ from riskloom.models.classifiers import PRODUCTION_MODEL, FittedModel
 from riskloom.models.explanations import LinearExplainer
 from riskloom.models.linear import LinearModel
 from riskloom.operators.card_precision import DAILY_CAPACITY
-from riskloom.operators.card_windows import add_card_windows
+from riskloom.operators.card_windows import add_card_windows, history_before
+from riskloom.operators.delayed_risk import add_delayed_risk, risk_reach
 from riskloom.operators.encoding import TargetEncoder
 from riskloom.operators.joins import Lookup
 from riskloom.operators.ordering import top_k
@@ -57,12 +58,18 @@ class Lookups:
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "Lookups":
         """From the tables `device_lookup` and `encoding_rows` of a data folder."""
-        encoder = TargetEncoder.fit(read_table(spark, data_dir, "encoding_rows"), schemas.CATEGORIES)
+        rows = read_table(spark, data_dir, "encoding_rows")
+        encoder = TargetEncoder.fit(rows, schemas.CATEGORIES)
         return cls.of(read_table(spark, data_dir, "device_lookup"), encoder)
 
     def model_inputs(self, windowed: DataFrame, *keep: str) -> DataFrame:
-        """The `keep` columns and the model inputs. An unknown device has no count and no risk."""
-        rows = self.encoder.transform(self.devices.join(add_row_features(windowed)))
+        """The `keep` columns and the model inputs of rows that have their card windows.
+
+        Device windows that the rows lack come from the lookup, and are 0 for an unknown device.
+        """
+        own = [name for name in schemas.DEVICE_WINDOWS if name in windowed.columns]
+        devices = replace(self.devices, table=self.devices.table.drop(*own))
+        rows = self.encoder.transform(add_row_features(devices.join(windowed)))
         enc_device = F.coalesce("enc_device", self.encoder.statistics.prior)
         return select_model_inputs(rows.withColumn("enc_device", enc_device), *keep)
 
@@ -123,26 +130,53 @@ class Scorer:
         windowed = add_card_windows(accepted, card=["file_name", "card_id"], sequence="line_no")
         return self.score(windowed, *LINE_KEY)
 
+    def explainer_for(self, transactions: DataFrame) -> tuple[LinearExplainer, DataFrame]:
+        """An explainer with a batch as its background, and that batch's model inputs."""
+        if not isinstance(self.model, LinearModel):
+            raise TypeError("only a linear model's scores can be explained")
+        inputs = materialize(self.lookups.batch_inputs(transactions))
+        return LinearExplainer.fit(self.model, inputs), inputs
+
+
+def windows_for(
+    transactions: DataFrame, history: DataFrame | None = None, live_device_risk: bool = False
+) -> DataFrame:
+    """The scorable rows of a batch with their card windows, which may also see a stored history.
 
-def windows_for(transactions: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """The scorable rows of a batch with their card windows, which may also see a stored history."""
+    With `live_device_risk`, device windows are taken from the history's labels as in training,
+    instead of from the snapshot that was stored with the model.
+    """
     rows = with_card_and_date(transactions)
-    if history is not None:
-        cards = Lookup.computed(rows.select("card_id").distinct(), ["card_id"])
-        past = with_card_and_date(history).select("card_id", "tx_date", "amount")
-        history = cards.join(past, "left_semi")
-    return add_card_windows(rows, history)
+    if history is None and live_device_risk:
+        raise ValueError("live device risk needs a labelled history")
+    first_day = None if history is None else rows.agg(F.min("tx_date")).first()[0]
+    if first_day is None:
+        return add_card_windows(rows)
+
+    history, date = with_card_and_date(history), F.col("tx_date")
+    cards = Lookup.computed(rows.select("card_id").distinct(), ["card_id"])
+    past = cards.join(history.select("card_id", "tx_date", "amount"), "left_semi")
+    windowed = add_card_windows(
+        rows, materialize(history_before(past, first_day).union(past.where(date >= first_day)))
+    )
+    if not live_device_risk:
+        return windowed
+    labels = history.where(date >= first_day - risk_reach())
+    evidence = labels.unionByName(rows.drop("is_fraud"), allowMissingColumns=True)
+    return add_delayed_risk(windowed, evidence)
 
 
 def score_table(
     transactions: DataFrame,
     scorer: Scorer,
     output: str,
+    *,
     history: DataFrame | None = None,
+    live_device_risk: bool = False,
     keep: Sequence[str] = TRANSACTION_KEY,
 ) -> DataFrame:
     """Write `scores` as headed CSV: the `keep` columns, probability and band."""
-    scores = scorer.score(windows_for(transactions, history), *keep)
+    scores = scorer.score(windows_for(transactions, history, live_device_risk), *keep)
     return write_csv(scores, f"{output}/scores")
 
 
@@ -154,6 +188,13 @@ def score_files(
     return write_csv(scorer.score_lines(accepted), f"{output}/scores")
 
 
+def publish_explanations(transactions: DataFrame, scorer: Scorer, output: str) -> DataFrame:
+    """Write every input's `contributions` to every score, and return the written `shap_summary`."""
+    explainer, inputs = scorer.explainer_for(transactions)
+    write_parquet(explainer.explain(inputs, "tx_id"), f"{output}/contributions")
+    return write_parquet(explainer.summarize(inputs), f"{output}/shap_summary")
+
+
 def publish_review_queue(
     transactions: DataFrame,
     history: DataFrame,
@@ -167,10 +208,7 @@ def publish_review_queue(
     the labelled `history` already shows to be compromised are left out. Ranking is by log-odds,
     which still tell transactions apart where probabilities round to 1.
     """
-    if not isinstance(scorer.model, LinearModel):
-        raise TypeError("main reasons can only be given for a linear model")
-    inputs = materialize(scorer.lookups.batch_inputs(transactions))
-    explainer = LinearExplainer.fit(scorer.model, inputs)
+    explainer, inputs = scorer.explainer_for(transactions)
 
     # Negated, so that the smallest struct is the riskiest row with the lowest id.
     scored = inputs.select(*TRANSACTION_KEY, (-scorer.model.log_odds()).alias("safety"))

@@ -17,8 +17,10 @@ from riskloom.models.classifiers import (
     TrainingSet,
     named,
 )
+from riskloom.models.explanations import LinearExplainer, coefficient_ranking, tree_importance
 from riskloom.models.linear import LinearModel
 from riskloom.operators.leaderboard import leaderboard
+from riskloom.operators.ranking_metrics import short_roc_curve
 from riskloom.operators.resampling import UNDERSAMPLING_RATIO, class_sizes, oversample, smote
 from riskloom.operators.time_splits import DEFAULT_PERIODS, Periods
 from riskloom.plans import evaluation, lookups
@@ -26,7 +28,7 @@ from riskloom.plans.matrix import TrainingMatrix, build_training_matrix
 from riskloom.runtime import run_concurrently, small_table
 from riskloom.schemas import BACKTEST_SCORES, BIGINT, DATE, DOUBLE, MODEL_INPUTS, STRING, schema
 from riskloom.sources.runs import finish_run, start_run
-from riskloom.sources.tables import write_parquet
+from riskloom.sources.tables import write_parquet, write_reports
 
 MODELS_FOLDER = "models"
 WEIGHTS_FOLDER = "weights"
@@ -109,9 +111,11 @@ def train_for_scoring(
     """
     spark = transactions.sparkSession
     run = start_run(spark, output)
-    classifiers = classifiers or named(PRODUCTION_MODEL)
-    _, parts = _publish_scoring_parts(transactions, run, periods, classifiers, rebalance)
-    finish_run(spark, run, parts)
+    matrix = build_training_matrix(transactions, run, periods)
+    trained = train_models(matrix, run, classifiers or named(PRODUCTION_MODEL), rebalance)
+    if not trained.models:
+        raise ValueError(f"no labelled rows from {periods.start} to {periods.train_end}")
+    finish_run(spark, run, _publish_scoring_parts(transactions, matrix, trained, run, periods))
     return run
 
 
@@ -122,26 +126,38 @@ def train_and_backtest(
     classifiers: Mapping[str, Classifier] = CLASSIFIERS,
     rebalance: Rebalance = oversample,
 ) -> DataFrame:
-    """Publish a run as `train_for_scoring` does, plus a comparison of its models.
+    """Publish a run as `train_for_scoring` does, plus the reports that compare its models.
 
-    The comparison is the decile reports of the test scores, and the leaderboard that is returned.
+    These are the `leaderboard`, which is returned, the decile reports and `roc_curves` of the test
+    scores, and the rankings of the inputs.
     """
     spark = transactions.sparkSession
     run = start_run(spark, output)
-    trained, parts = _publish_scoring_parts(transactions, run, periods, classifiers, rebalance)
+    matrix = build_training_matrix(transactions, run, periods)
+    trained = train_models(matrix, run, classifiers, rebalance)
+
     test_scores = trained.scores.where(F.col("split_name") == "test")
-    reports = run_concurrently(
+    reports = {
+        "leaderboard": lambda: leaderboard(trained.scores).join(trained.timings, "model_name"),
+        "roc_curves": lambda: short_roc_curve(test_scores),
+        "tree_importance": lambda: tree_importance(spark, trained.models),
+    }
+    if PRODUCTION_MODEL in trained.models:
+        linear, test = LinearModel.from_fitted(trained.models[PRODUCTION_MODEL]), matrix.test
+        reports["coefficient_ranking"] = lambda: coefficient_ranking(spark, linear)
+        reports["shap_summary"] = lambda: LinearExplainer.fit(linear, test).summarize(test)
+    done = run_concurrently(
         spark,
         {
-            "leaderboard": lambda: write_parquet(
-                leaderboard(trained.scores).join(trained.timings, "model_name"),
-                f"{run}/leaderboard",
-            ),
+            "reports": lambda: write_reports(spark, reports, run),
             "deciles": lambda: evaluation.publish_decile_reports(test_scores, run),
+            "parts": lambda: _publish_scoring_parts(transactions, matrix, trained, run, periods),
         },
     )
-    finish_run(spark, run, [*parts, "leaderboard", *evaluation.DECILE_REPORTS])
-    return reports["leaderboard"]
+    # A run without train rows has no models, and must not take the place of one that has.
+    if trained.models:
+        finish_run(spark, run, [*done["parts"], *done["reports"], *done["deciles"]])
+    return done["reports"]["leaderboard"]
 
 
 def rolling_backtest(
@@ -185,26 +201,24 @@ def _publish_scores(model: FittedModel, name: str, rows: DataFrame, path: str) -
 
 def _publish_scoring_parts(
     transactions: DataFrame,
+    matrix: TrainingMatrix,
+    trained: TrainedModels,
     run: str,
     periods: Periods,
-    classifiers: Mapping[str, Classifier],
-    rebalance: Rebalance,
-) -> tuple[TrainedModels, list[str]]:
-    """Write the models, their lookups and their band cuts, and list the folders."""
+) -> list[str]:
+    """Write the lookups and band cuts beside the models, and list all that scoring needs."""
     spark = transactions.sparkSession
-    matrix = build_training_matrix(transactions, run, periods)
-    trained = run_concurrently(
+    # Bands are filled equally by the test rows, which resemble new ones, if there are any.
+    banded_split = "train" if matrix.test.isEmpty() else "test"
+    banded = trained.scores.where(F.col("split_name") == banded_split)
+    run_concurrently(
         spark,
         {
-            "models": lambda: train_models(matrix, run, classifiers, rebalance),
             "devices": lambda: lookups.publish_device_snapshot(transactions, run, periods),
             "encodings": lambda: lookups.publish_encoding_rows(matrix.unencoded_train, run),
+            "cuts": lambda: evaluation.publish_band_cuts(banded, run),
         },
-    )["models"]
-    # Bands are filled equally by the test rows, which resemble new ones, if there are any.
-    banded_split = "train" if matrix.test.isEmpty() else "test"
-    evaluation.publish_band_cuts(trained.scores.where(F.col("split_name") == banded_split), run)
-
+    )
     parts = [lookups.DEVICE_SNAPSHOT_FOLDER, lookups.ENCODING_ROWS_FOLDER]
     parts += [evaluation.BAND_CUTS_FOLDER]
     parts += [f"{MODELS_FOLDER}/{name}/metadata" for name in trained.models]
@@ -212,4 +226,4 @@ def _publish_scoring_parts(
         weights = LinearModel.from_fitted(trained.models[PRODUCTION_MODEL]).to_table(spark)
         write_parquet(weights.coalesce(1), f"{run}/{WEIGHTS_FOLDER}")
         parts.append(WEIGHTS_FOLDER)
-    return trained, parts
+    return parts

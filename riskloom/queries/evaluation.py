@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import card_precision, deciles, ranking_metrics
+from riskloom.operators.leaderboard import leaderboard
 from riskloom.plans import evaluation
 from riskloom.runtime import scratch_folder
 from riskloom.schemas import SCORE_GROUPS
@@ -159,6 +160,24 @@ JOIN (SELECT {_GROUP}, avg(n_caught) / 100 AS mean_precision
 """
 
 
+def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unrounded leaderboard, with a card precision for each of the compared capacities."""
+    scores = read_table(spark, data_dir, "backtest_scores")
+    return leaderboard(scores, COMPARED_CAPACITIES, decimals=None)
+
+
+_PRECISION_COLUMNS = ", ".join(
+    f"max(mean_precision) FILTER (k = {k}) AS card_precision_{k}" for k in COMPARED_CAPACITIES
+)
+
+PERFORMANCE_REPORT_SQL = f"""
+SELECT {_GROUP}, n_frauds + n_genuine AS n_rows, n_frauds, roc_auc, average_precision,
+    {_PRECISION_COLUMNS}
+FROM ({ROC_AUC_SQL}) JOIN ({AVERAGE_PRECISION_SQL}) USING ({_GROUP})
+JOIN ({CARD_PRECISION_BY_CAPACITY_SQL}) USING ({_GROUP}) GROUP BY ALL
+"""
+
+
 def quantile_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored row's decile within its model and split, the riskiest first."""
     rows = deciles.add_decile(read_table(spark, data_dir, "backtest_scores"))

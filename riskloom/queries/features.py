@@ -134,11 +134,11 @@ JOIN ({DELAYED_RISK_SQL}) d USING (tx_id)
 
 def feature_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window features after the history has been added in loads, late rows included."""
-    table = features.window_feature_table(spark, scratch_folder(spark))
+    store = features.FeatureStore(spark, scratch_folder(spark))
     loads = ascending_loads(read_table(spark, data_dir, "card_transactions"), "tx_id")
     for number, load in enumerate(loads):
-        features.add_load(table, f"load_{number}", load)
-    return table.read().select("tx_id", "card_id", "tx_date", *features.WINDOW_FEATURES)
+        store.add(f"load_{number}", load)
+    return store.read()
 
 
 WINDOW_FEATURES_SQL = f"""

@@ -38,7 +38,8 @@ def checked_lines_sql(table: str, layout: FileLayout) -> str:
         FROM {table}),
     split AS (
         SELECT *, array_to_string(quoted, '{sep}') = line_text AS is_whole,
-            list_transform(quoted, lambda x: if(x[1] = '"', replace(x[2:-2], '""', '"'), x)) AS fields
+            list_transform(quoted, lambda x: if(x[1] = '"', replace(x[2:-2], '""', '"'), x))
+                AS fields
         FROM raw),
     texts AS (
         SELECT b.file_name, b.line_no, list_has_all(h.fields, {names}) AS has_header,

@@ -12,7 +12,8 @@ from riskloom.sources.tables import read_table
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """19 training days and, five days later, five test days without known compromised cards."""
     transactions = read_table(spark, data_dir, "card_transactions")
-    return time_splits.temporal_split(transactions.select("tx_id", "card_id", "tx_date", "is_fraud"))
+    rows = time_splits.temporal_split(transactions)
+    return rows.select("tx_id", "card_id", "tx_date", "is_fraud", "split_name")
 
 
 TEMPORAL_SPLIT_SQL = """

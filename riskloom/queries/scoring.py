@@ -3,23 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.scores import DEPLOYED_BAND_CUTS
-from riskloom.models.explanations import LinearExplainer
 from riskloom.operators import deciles
 from riskloom.operators.verdicts import latest_verdicts
 from riskloom.plans import scoring
 from riskloom.plans.scoring import Lookups, Scorer
 from riskloom.queries.encoding import target_encodings_sql
-from riskloom.queries.features import IN_DATE_ORDER_SQL, card_windows_sql, row_features_sql
+from riskloom.queries.features import (
+    DATED_HISTORY_SQL,
+    IN_DATE_ORDER_SQL,
+    card_windows_sql,
+    device_days_sql,
+    row_features_sql,
+)
 from riskloom.queries.files import SCORING_LINES_SQL
 from riskloom.queries.upkeep import LATEST_VERDICTS_SQL
-from riskloom.runtime import materialize, scratch_folder
+from riskloom.runtime import scratch_folder
 from riskloom.schemas import CATEGORIES, MODEL_INPUTS
 from riskloom.sources.tables import read_table
 
 DATED_BATCH_SQL = "SELECT * FROM new_transactions WHERE card_id IS NOT NULL AND tx_date IS NOT NULL"
 
 
-def model_inputs_sql(rows: str, windows: str, keep: str = "tx_id, card_id, tx_date") -> str:
+def model_inputs_sql(
+    rows: str,
+    windows: str,
+    keep: str = "tx_id, card_id, tx_date",
+    devices: str = "device_lookup USING (device)",
+) -> str:
     """SQL for the model inputs of a query's rows; `windows` may refer to them as `batch`."""
     inputs = ", ".join(f"coalesce({name}, 0) AS {name}" for name in MODEL_INPUTS)
     encodings = target_encodings_sql("FROM windowed", "FROM encoding_rows", CATEGORIES)
@@ -27,7 +37,7 @@ def model_inputs_sql(rows: str, windows: str, keep: str = "tx_id, card_id, tx_da
     WITH batch AS ({rows}),
     windowed AS (FROM ({row_features_sql("FROM batch")}) JOIN ({windows}) USING (tx_id))
     SELECT {keep}, {inputs}
-    FROM windowed JOIN ({encodings}) USING (tx_id) LEFT JOIN device_lookup USING (device)"""
+    FROM windowed JOIN ({encodings}) USING (tx_id) LEFT JOIN {devices}"""
 
 
 def scores_sql(inputs: str, keep: str) -> str:
@@ -88,6 +98,30 @@ SCORE_WITH_HISTORY_SQL = scores_sql(
 )
 
 
+def score_with_live_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores whose card and device windows both come from the history, not from a snapshot."""
+    return scoring.score_table(
+        read_table(spark, data_dir, "new_transactions"),
+        Scorer.from_tables(spark, data_dir),
+        scratch_folder(spark),
+        history=read_table(spark, data_dir, "card_transactions"),
+        live_device_risk=True,
+        keep=["tx_id", "card_id", "device_count_28d", "device_risk_28d"],
+    )
+
+
+_LIVE_DEVICE_DAYS = device_days_sql(f"({DATED_HISTORY_SQL}) UNION ALL BY NAME FROM batch")
+
+SCORE_WITH_LIVE_RISK_SQL = scores_sql(
+    model_inputs_sql(
+        DATED_BATCH_SQL,
+        _WINDOWS_WITH_HISTORY,
+        devices=f"({_LIVE_DEVICE_DAYS}) USING (device, tx_date)",
+    ),
+    "tx_id, card_id, device_count_28d, device_risk_28d",
+)
+
+
 def score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card, probability and band for each good line of the submitted files."""
     lines = read_table(spark, data_dir, "scoring_file_lines")
@@ -105,16 +139,10 @@ SCORE_FILES_SQL = scores_sql(
 )
 
 
-def _explained_batch(spark: SparkSession, data_dir: str) -> tuple[LinearExplainer, DataFrame]:
-    scorer = Scorer.from_tables(spark, data_dir)
-    transactions = read_table(spark, data_dir, "new_transactions")
-    inputs = materialize(scorer.lookups.batch_inputs(transactions))
-    return LinearExplainer.fit(scorer.model, inputs), inputs
-
-
 def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's contribution to each new transaction's log-odds, against the batch average."""
-    explainer, inputs = _explained_batch(spark, data_dir)
+    transactions = read_table(spark, data_dir, "new_transactions")
+    explainer, inputs = Scorer.from_tables(spark, data_dir).explainer_for(transactions)
     return explainer.explain(inputs, "tx_id")
 
 
@@ -131,7 +159,8 @@ LEFT JOIN model_weights USING (feature)
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs ranked by how much they move the batch's scores, and in which direction."""
-    explainer, inputs = _explained_batch(spark, data_dir)
+    transactions = read_table(spark, data_dir, "new_transactions")
+    explainer, inputs = Scorer.from_tables(spark, data_dir).explainer_for(transactions)
     return explainer.summarize(inputs)
 
 

@@ -20,9 +20,9 @@ HOT_KEY_ROWS = "spark.riskloom.hotKeyRows"
 CONCURRENT_JOBS = "spark.riskloom.concurrentJobs"
 
 _DEFAULT_SETTINGS = {
-    MAX_BROADCAST_BYTES: 32 * 1024 * 1024,
+    MAX_BROADCAST_BYTES: 64 * 1024 * 1024,
     HOT_KEY_ROWS: 50_000,
-    CONCURRENT_JOBS: 8,
+    CONCURRENT_JOBS: 16,
 }
 
 _SESSION_DEFAULTS = {

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom import schemas
-from riskloom.functions.csv_text import has_value, split_fields, typed_value, unquote
+from riskloom.functions.csv_text import split_fields, text_or_null, typed_value, unquote
 from riskloom.functions.numbers import count_true
 from riskloom.functions.transactions import all_present
 from riskloom.operators.joins import Lookup
@@ -106,12 +106,11 @@ def check_lines(lines: DataFrame, layout: FileLayout) -> CheckedLines:
     """Split, type and judge each line once, by the header of its own file."""
     names = layout.columns.names
     body = lines.where((F.col("line_no") != 0) & (F.col("line_text") != ""))
-    texts = {
-        f"_text_{name}": unquote(F.get("fields", F.col("positions")[index]))
-        for index, name in enumerate(names)
-    }
-    values = {c.name: typed_value(F.col(f"_text_{c.name}"), c.dataType) for c in layout.columns}
-    unreadable = count_true(has_value(F.col(f"_text_{n}")) & F.col(n).isNull() for n in names)
+    in_layout_order = F.transform("positions", lambda position: F.get("fields", position))
+    texts = F.transform(F.transform(in_layout_order, unquote), text_or_null)
+    text = {name: F.col("texts")[index] for index, name in enumerate(names)}
+    values = {c.name: typed_value(text[c.name], c.dataType) for c in layout.columns}
+    unreadable = count_true(text[name].isNotNull() & F.col(name).isNull() for name in names)
     outcome = (
         F.when(F.col("positions").isNull(), "bad_header")
         .when(~F.array_size("fields").eqNullSafe(F.col("n_fields")), "bad_shape")
@@ -124,7 +123,7 @@ def check_lines(lines: DataFrame, layout: FileLayout) -> CheckedLines:
         Lookup.computed(_complete_headers(lines, layout), ["file_name"])
         .join(body)
         .withColumn("fields", split_fields(F.col("line_text"), layout.separator))
-        .withColumns(texts)
+        .withColumn("texts", texts)
         .withColumns(values)
         .withColumn("outcome", outcome)
         .select("file_name", "line_no", *names, "outcome", rejected_text.alias("line_text"))

@@ -1,11 +1,14 @@
 """Parquet tables and headed CSV outputs, always read with a declared schema."""
 
 import uuid
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom import schemas
+from riskloom.runtime import run_concurrently
 
 # The tables of a data folder, each stored as NAME.parquet.
 TABLES = {
@@ -46,6 +49,17 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def write_reports(
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output: str
+) -> dict[str, DataFrame]:
+    """Build independent tables side by side, and write each to a folder of its name."""
+
+    def write(name: str) -> DataFrame:
+        return write_parquet(reports[name](), f"{output}/{name}")
+
+    return run_concurrently(spark, {name: partial(write, name) for name in reports})
+
+
 def write_days(rows: DataFrame, path: str) -> DataFrame:
     """Replace the days that occur in `rows`, keep all other days, and return the whole table."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy("tx_date")

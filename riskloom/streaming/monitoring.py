@@ -5,30 +5,17 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.transactions import all_present
 from riskloom.operators.card_precision import DAILY_CAPACITY, rank_cards
-from riskloom.operators.delayed_risk import add_risk_windows, daily_labels, risk_reach
-from riskloom.operators.joins import Lookup
 from riskloom.operators.ranking_metrics import scored
-from riskloom.operators.row_features import with_card_and_date
-from riskloom.runtime import materialize
-from riskloom.schemas import (
-    BIGINT,
-    DATE,
-    DEVICE_WINDOWS,
-    DOUBLE,
-    INT,
-    SCORE_GROUPS,
-    STRING,
-    risk_window_fields,
-    schema,
-)
+from riskloom.plans.features import DeviceRiskStore
+from riskloom.schemas import BIGINT, DATE, DOUBLE, INT, SCORE_GROUPS, STRING, schema
 from riskloom.streaming.base import StreamJob
 
 
 class DailyStats(StreamJob):
     """Upserts each changed day's transactions, frauds and defrauded cards into `daily_stats`.
 
-    Spark's state holds one row per day, and one per defrauded card and day. By default it is kept
-    for good, so that a row counts however late it is.
+    Spark's state holds one row per day, and one per defrauded card and day. It is kept for good,
+    so that a row counts however late it is.
     """
 
     output_mode = "update"
@@ -66,41 +53,17 @@ class DailyStats(StreamJob):
 
 
 class DeviceRisk(StreamJob):
-    """Upserts each device's delayed counts and risks per day into `device_risk`.
-
-    The table also holds each day's own totals, from which later days are corrected after late rows.
-    """
+    """Upserts each device's delayed counts and risks per day into `device_risk`."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        day = schema(device=STRING, tx_date=DATE, n_labelled=BIGINT, n_frauds=BIGINT)
-        columns = schema(day, risk_window_fields())
-        self.days = self.table("device_risk", columns, ["device", "tx_date"])
+        self.store = DeviceRiskStore(spark, output)
 
     def process(self, batch: DataFrame, load_id: str) -> None:
-        arrived = materialize(daily_labels(with_card_and_date(batch)).drop("first_tx_id"))
-        first_day = arrived.agg(F.min("tx_date")).first()[0]
-        if first_day is None:
-            return
-        values = F.struct("n_labelled", "n_frauds", *DEVICE_WINDOWS)
-        in_reach = self.days.read().where(F.col("tx_date") >= first_day - risk_reach())
-        devices = Lookup.computed(arrived.select("device").distinct(), ["device"])
-        stored = devices.join(in_reach, "left_semi").select(*arrived.columns, values.alias("stored"))
-        totals = (
-            stored.unionByName(arrived, allowMissingColumns=True)
-            .repartition("device")
-            .groupBy("device", "tx_date")
-            .agg(
-                F.sum("n_labelled").alias("n_labelled"),
-                F.sum("n_frauds").alias("n_frauds"),
-                F.max("stored").alias("stored"),
-            )
-        )
-        is_changed = (F.col("tx_date") >= first_day) & ~values.eqNullSafe(F.col("stored"))
-        self.days.add(load_id, add_risk_windows(totals).where(is_changed))
+        self.store.add(load_id, batch)
 
     def result(self) -> DataFrame:
-        return self.days.read().select("device", "tx_date", *DEVICE_WINDOWS)
+        return self.store.read()
 
 
 class TopCards(StreamJob):

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from riskloom.plans.scoring import Scorer
 from riskloom.runtime import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, build_session
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -23,20 +25,22 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def deployed(spark, small_data_dir):
+    return Scorer.from_tables(spark, small_data_dir)
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Take the routes meant for large data: nothing fits a broadcast, and five rows are hot."""
-    settings = {
+    values = {
         MAX_BROADCAST_BYTES: "-1",
         HOT_KEY_ROWS: "5",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with settings(spark, values):
+        yield
 
 
 @pytest.fixture(params=["small", "huge"])

@@ -1,13 +1,19 @@
 """Building small tables, and comparing results."""
 
+import contextlib
+import csv
 import datetime
+import io
 import math
 import random
+from unittest import mock
 
 import duckdb
+from pyspark.sql import functions as F
 
-from riskloom.runtime import small_table
+from riskloom.runtime import materialize, small_table
 from riskloom.schemas import BACKTEST_SCORES, CARD_TRANSACTIONS
+from riskloom.sources.loaded_table import LoadedTable
 from riskloom.sources.tables import TABLES
 
 START = datetime.date(2020, 1, 2)
@@ -73,6 +79,63 @@ def messy_records(n_rows, seed=0, days=range(-40, 35), fraud_rate=0.15):
     return records
 
 
+def write_records(path, records, names, separator, headers=None):
+    """Write dicts as a headed CSV file."""
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, delimiter=separator)
+        writer.writerow((headers or {}).get(name, name) for name in names)
+        writer.writerows([record[name] for name in names] for record in records)
+
+
+@contextlib.contextmanager
+def settings(spark, values):
+    """Change session settings that are otherwise at their defaults."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_writing(table_name):
+    """A context in which a job is stopped just as it is about to add a load to a table."""
+    add = LoadedTable.add
+
+    def add_or_stop(table, load_id, rows):
+        if table.path.endswith(f"/{table_name}"):
+            raise Stop
+        add(table, load_id, rows)
+
+    return mock.patch.object(LoadedTable, "add", add_or_stop)
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def largest_task_share(frame):
+    """The share of a result's rows that its busiest final task produces."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = materialize(frame).groupBy(F.spark_partition_id()).count().collect()
+    return max(row["count"] for row in sizes) / sum(row["count"] for row in sizes)
+
+
+def smoothed_rate(row, name, source, prior):
+    """The target encoding of a row's category, worked out from a list of rows."""
+    labels = [r["is_fraud"] for r in source if row[name] is not None and r[name] == row[name]]
+    return (sum(labels) + 5 * prior) / (len(labels) + 5)
+
+
 def by_key(frame, *key):
     """The rows as dicts, by their key."""
     rows = [row.asDict() for row in frame.collect()]
@@ -99,12 +162,18 @@ def assert_same_rows(actual, expected):
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
 
-    actual, expected = sorted(map(tuple, actual), key=order), sorted(map(tuple, expected), key=order)
+    actual, expected = (sorted(map(tuple, rows), key=order) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         assert all(is_close(*pair) for pair in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 
+def assert_near_quantile(estimate, values, probability):
+    """The estimate's rank in an array is right to within a thousandth of its length."""
+    assert (values < estimate).mean() <= probability + 0.001
+    assert (values <= estimate).mean() >= probability - 0.001
+
+
 def assert_matches_sql(frame, sql, data_dir):
     """The frame has the columns, types and rows that the SQL gives on a data folder."""
     with duckdb.connect() as database:

@@ -11,7 +11,6 @@ from riskloom.queries import (
     sampling,
     scoring,
     streams,
-    training,
     upkeep,
 )
 from tests.support import assert_matches_sql
@@ -53,6 +52,7 @@ STATED_IN_SQL = [
     (evaluation.card_precision_at_k, evaluation.CARD_PRECISION_AT_K_SQL),
     (evaluation.card_precision_by_capacity, evaluation.CARD_PRECISION_BY_CAPACITY_SQL),
     (evaluation.model_leaderboard, evaluation.MODEL_LEADERBOARD_SQL),
+    (evaluation.performance_report, evaluation.PERFORMANCE_REPORT_SQL),
     (evaluation.quantile_buckets, evaluation.QUANTILE_BUCKETS_SQL),
     (evaluation.ks_table, evaluation.KS_TABLE_SQL),
     (evaluation.ks_statistic, evaluation.KS_STATISTIC_SQL),
@@ -61,6 +61,7 @@ STATED_IN_SQL = [
     (scoring.scoring_features, scoring.SCORING_FEATURES_SQL),
     (scoring.score_batch, scoring.SCORE_BATCH_SQL),
     (scoring.score_with_history, scoring.SCORE_WITH_HISTORY_SQL),
+    (scoring.score_with_live_risk, scoring.SCORE_WITH_LIVE_RISK_SQL),
     (scoring.score_files, scoring.SCORE_FILES_SQL),
     (scoring.linear_shap, scoring.LINEAR_SHAP_SQL),
     (scoring.shap_summary, scoring.SHAP_SUMMARY_SQL),
