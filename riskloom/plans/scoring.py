@@ -30,7 +30,14 @@ from riskloom.plans.training import MODELS_FOLDER, WEIGHTS_FOLDER
 from riskloom.runtime import materialize
 from riskloom.sources.runs import finished_run
 from riskloom.sources.submitted_files import SCORING_LAYOUT, FileLayout
-from riskloom.sources.tables import read_csv, read_parquet, read_table, write_csv, write_days
+from riskloom.sources.tables import (
+    read_csv,
+    read_parquet,
+    read_table,
+    write_csv,
+    write_days,
+    write_parquet,
+)
 
 TRANSACTION_KEY = ("tx_id", "card_id", "tx_date")
 LINE_KEY = ("file_name", "line_no", "card_id")
