@@ -19,7 +19,7 @@ from riskloom.plans.matrix import build_training_matrix
 from riskloom.runtime import build_session
 from riskloom.sources.submitted_files import SCORING_LAYOUT, TRAINING_LAYOUT, FileLayout, read_lines
 from riskloom.sources.tables import read_parquet, write_parquet
-from riskloom.streaming.base import StreamJob, watch_parquet
+from riskloom.streaming.base import watch_parquet
 from riskloom.streaming.cards import RollingSpend, TransactionScoring
 from riskloom.streaming.files import FileScoring, watch_files
 from riskloom.streaming.labels import LabelJoin
@@ -67,11 +67,6 @@ def _scorer(spark: SparkSession, args: Arguments) -> scoring.Scorer:
     return scoring.Scorer.from_tables(spark, args.deployed)
 
 
-def _follow(job: StreamJob, args: Arguments, *streams: DataFrame) -> DataFrame:
-    job.start(*streams, every=args.every).awaitTermination()
-    return job.result()
-
-
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load labelled comma-separated files into a typed table, setting bad lines aside."""
     lines = read_lines(spark, args.input)
@@ -193,26 +188,26 @@ def _merge_labels(spark: SparkSession, args: Arguments) -> DataFrame:
 def _watch_files(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score each semicolon-separated file that arrives in a folder, once."""
     job = FileScoring(spark, args.output, _scorer(spark, args), _layout(SCORING_LAYOUT, args))
-    return _follow(job, args, watch_files(spark, args.input))
+    return job.run(watch_files(spark, args.input), every=args.every)
 
 
 def _watch_transactions(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score the transactions that arrive in a folder, remembering each card's past."""
     job = TransactionScoring(spark, args.output, _scorer(spark, args))
-    return _follow(job, args, watch_parquet(spark, args.input, schemas.NEW_TRANSACTIONS))
+    return job.run(watch_parquet(spark, args.input, schemas.NEW_TRANSACTIONS), every=args.every)
 
 
 def _watch_labels(spark: SparkSession, args: Arguments) -> DataFrame:
     """Pair the transactions that arrive in a folder with the reports that arrive in another."""
     transactions = watch_parquet(spark, args.input, schemas.NEW_TRANSACTIONS)
     reports = watch_parquet(spark, args.reports, schemas.LABEL_REPORTS)
-    return _follow(LabelJoin(spark, args.output), args, transactions, reports)
+    return LabelJoin(spark, args.output).run(transactions, reports, every=args.every)
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a table current from the rows that arrive in a folder."""
     job, columns = _MONITORS[args.table]
-    return _follow(job(spark, args.output), args, watch_parquet(spark, args.input, columns))
+    return job(spark, args.output).run(watch_parquet(spark, args.input, columns), every=args.every)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from riskloom.functions.numbers import constant_array
 from riskloom.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING
 
 # The spellings of a missing value, quoted or not.
@@ -17,7 +18,8 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL")
 _VALUE_PATTERNS = {
     INT: r"-?[0-9]++",
     BIGINT: r"-?[0-9]++",
-    DOUBLE: r"-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)",
+    # At least one digit, and too few before the point to overflow into infinity.
+    DOUBLE: r"-?(?=\.?[0-9])0*+[0-9]{0,308}+(?:\.[0-9]*+)?",
     DATE: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     BOOLEAN: r"(?i:1|0|true|false)",
 }
@@ -27,31 +29,30 @@ _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 
 
 def split_fields(line: Column, separator: str) -> Column:
-    """The line's fields, still quoted, or null if a quote stays open."""
-    sep = rf"\x{{{ord(separator):x}}}"
+    """The text of each of the line's fields, or null if a quote stays open."""
+    sep = rf"\{separator}"
     field = rf'(?:"{_INSIDE_QUOTES}"[^{sep}]*+|[^"{sep}][^{sep}]*+|)'
     terminated = F.concat(line, F.lit(separator))
-    is_closed = ~line.contains('"') | terminated.rlike(rf"\A(?:{field}{sep})*+\z")
-    return F.when(is_closed, F.regexp_extract_all(terminated, F.lit(f"({field}){sep}"), 1))
+    is_closed = terminated.rlike(rf"\A(?:{field}{sep})*+\z")
+    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({field}){sep}"), 1)
+    # Most lines hold no quote, and a plain split is several times faster than the patterns.
+    return F.when(~line.contains('"'), F.split(line, sep)).when(
+        is_closed, F.transform(quoted_fields, _unquote)
+    )
 
 
-def unquote(field: Column) -> Column:
-    """A field's text, without its enclosing quotes and with doubled quotes made single."""
-    inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def text_or_null(text: Column) -> Column:
-    """Null for every spelling of a missing value."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+def is_missing(text: Column) -> Column:
+    """True for every spelling of a missing value."""
+    return F.array_contains(constant_array(NULL_TOKENS, STRING), text)
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:
-    """The value that the text spells, or null if it does not fit the type."""
+    """The value that the text spells; null if it is missing or does not fit the type."""
     if data_type == STRING:
-        return text
-    value = text.try_cast(data_type)
-    fits = text.rlike(rf"\A{_VALUE_PATTERNS[data_type]}\z")
-    if data_type == DOUBLE:
-        fits &= F.abs(value) < float("inf")
-    return F.when(fits, value)
+        return F.when(~is_missing(text), text)
+    return F.when(text.rlike(rf"\A{_VALUE_PATTERNS[data_type]}\z"), text.try_cast(data_type))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

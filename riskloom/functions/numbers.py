@@ -5,7 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import DataType
 
 
 def share(part: Column | str, whole: Column | str) -> Column:
@@ -23,9 +23,18 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
 
 
-def constant_array(values: list, element_type: DataType) -> Column:
+def constant_array(values: Iterable, element_type: DataType) -> Column:
     """An array constant that reaches the JVM in one call; `lit` makes several per element."""
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type.simpleString()}>")
+
+
+def double_sql(value: float) -> str:
+    """A number as an exact SQL constant.
+
+    Wide expressions are written as SQL text, which reaches the JVM in one call instead of a dozen
+    per operator.
+    """
+    return f"double('{float(value)!r}')"
 
 
 def percent_text(fraction: Column) -> Column:

@@ -33,7 +33,4 @@ def fill_category(category: Column) -> Column:
 
 def all_present(*columns: str) -> Column:
     """True where none of the columns is null, in a form that is pushed down to the scan."""
-    condition = F.lit(True)
-    for column in columns:
-        condition &= F.col(column).isNotNull()
-    return condition
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

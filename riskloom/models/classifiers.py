@@ -1,132 +1,61 @@
-"""The six candidate classifiers, and fitting and applying any MLlib classifier."""
+"""The six candidate classifiers, and storing the models that they fit."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    ProbabilisticClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.sql import SparkSession
 
 from riskloom.functions.randomness import DEFAULT_SEED
-from riskloom.operators.resampling import class_sizes
-from riskloom.runtime import materialize, shuffle_partitions
-from riskloom.schemas import MODEL_INPUTS
+from riskloom.models.linear import INTERCEPT, LinearModel
+from riskloom.models.logistic import fit_logistic
+from riskloom.models.mllib import CLASS_WEIGHT, MllibClassifier, MllibModel
+from riskloom.models.training_set import TrainingSet
+from riskloom.runtime import small_table
+from riskloom.schemas import INT, MODEL_WEIGHTS, STRING, schema
+from riskloom.sources.folders import exists
+from riskloom.sources.tables import read_parquet
+
+Model = LinearModel | MllibModel
+Classifier = Callable[[TrainingSet], Model]
 
 PRODUCTION_MODEL = "logistic_regression"
 
-# Every task carries the trees since the last checkpoint, so boosting checkpoints often.
-_BOOSTING = {"maxIter": 100, "checkpointInterval": 3, "seed": DEFAULT_SEED}
-# Declaring both classes lets a set that happens to hold only one of them be fitted, too.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled rows as `features` and `label`, stored once for any number of fits.
-
-    The column `class_weight` gives both labels the same total weight.
-    """
-
-    vectors: DataFrame
-    assembler: VectorAssembler
-    n_frauds: int
-    n_genuine: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> "TrainingSet":
-        """Lay the rows out by `tx_id`, so that a fit does not depend on how they arrived."""
-        n_frauds, n_genuine = class_sizes(rows)
-        spread = rows.repartition(shuffle_partitions(rows.sparkSession), "tx_id")
-        laid_out = spread.sortWithinPartitions("tx_id", *inputs)
-        fraud_weight = n_genuine / n_frauds if n_frauds and n_genuine else 1.0
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-        vectors = assembler.transform(laid_out).select(
-            "features",
-            F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES),
-            F.when(F.col("is_fraud"), fraud_weight).otherwise(1.0).alias("class_weight"),
-        )
-        return cls(materialize(vectors), assembler, n_frauds, n_genuine)
-
-    @property
-    def n_rows(self) -> int:
-        return self.n_frauds + self.n_genuine
-
-
-@dataclass(frozen=True)
-class Classifier:
-    """Makes a probabilistic MLlib classifier for a training set.
-
-    A fit takes hundreds of passes, and tasks of fewer than `min_rows_per_task` rows would spend
-    them on scheduling. Large training sets use all of the session's shuffle partitions.
-    """
-
-    make: Callable[[TrainingSet], Estimator]
-    min_rows_per_task: int = 30_000
-
-
-def _logistic_regression(training: TrainingSet) -> Estimator:
-    """Summed log loss plus half the squared weights, on unscaled inputs.
-
-    MLlib averages the loss, so the same optimum takes a penalty of 1 / n.
-    """
-    return LogisticRegression(
-        regParam=1 / training.n_rows, standardization=False, maxIter=300, tol=1e-7
-    )
-
-
-def _shallow_tree(_: TrainingSet) -> Estimator:
-    """The baseline: one tree of depth two."""
-    return DecisionTreeClassifier(maxDepth=2, seed=DEFAULT_SEED)
+# The table of a stored model's inputs. It is written last, so it also marks the model as whole.
+INPUTS_FOLDER = "inputs"
+_INPUTS = schema(feature_no=INT, feature=STRING)
 
-
-def _deep_tree(_: TrainingSet) -> Estimator:
-    """One unpruned tree, as deep as MLlib allows."""
-    return DecisionTreeClassifier(maxDepth=30, cacheNodeIds=True, seed=DEFAULT_SEED)
-
-
-def _random_forest(_: TrainingSet) -> Estimator:
-    """100 trees on bootstrap samples. Their depth is capped, or they would grow with the data."""
-    return RandomForestClassifier(
-        numTrees=100,
-        maxDepth=10,
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        seed=DEFAULT_SEED,
-    )
-
-
-def _boosted_trees(_: TrainingSet) -> Estimator:
-    """100 boosted trees of depth six."""
-    return GBTClassifier(maxDepth=6, stepSize=0.3, **_BOOSTING)
-
-
-def _weighted_boosted_trees(_: TrainingSet) -> Estimator:
-    """100 deeper, slow-learning boosted trees that weigh both labels equally."""
-    return GBTClassifier(
-        maxDepth=10,
-        stepSize=0.01,
-        featureSubsetStrategy="0.6",
-        weightCol="class_weight",
-        **_BOOSTING,
-    )
-
-
-CLASSIFIERS = {
-    "logistic_regression": Classifier(_logistic_regression, min_rows_per_task=100_000),
-    "shallow_tree": Classifier(_shallow_tree),
-    "deep_tree": Classifier(_deep_tree),
-    "random_forest": Classifier(_random_forest, min_rows_per_task=2_000),
-    "boosted_trees": Classifier(_boosted_trees),
-    "weighted_boosted_trees": Classifier(_weighted_boosted_trees),
+# MLlib's classification trees merge sibling leaves that have the same majority label. With frauds
+# this rare that is nearly all of them, and the ranking is lost. A regression tree on a 0/1 label
+# makes the same splits, its variance being half the Gini impurity, and keeps each leaf's share.
+_TREE = {"seed": DEFAULT_SEED}
+_LARGE_TREE = {**_TREE, "cacheNodeIds": True}
+# Every task carries the trees since the last checkpoint, so boosting checkpoints often.
+_BOOSTING = {**_TREE, "maxIter": 100, "checkpointInterval": 5}
+
+CLASSIFIERS: dict[str, Classifier] = {
+    "logistic_regression": fit_logistic,
+    "shallow_tree": MllibClassifier(DecisionTreeRegressor, {**_TREE, "maxDepth": 2}),
+    # As deep as MLlib allows.
+    "deep_tree": MllibClassifier(DecisionTreeRegressor, {**_LARGE_TREE, "maxDepth": 30}),
+    # Without a depth limit, a hundred trees would grow with the data.
+    "random_forest": MllibClassifier(
+        RandomForestRegressor,
+        {**_LARGE_TREE, "numTrees": 100, "maxDepth": 10, "featureSubsetStrategy": "sqrt"},
+        min_rows_per_task=2_000,
+    ),
+    "boosted_trees": MllibClassifier(GBTClassifier, {**_BOOSTING, "maxDepth": 6, "stepSize": 0.3}),
+    "weighted_boosted_trees": MllibClassifier(
+        GBTClassifier,
+        {
+            **_BOOSTING,
+            "maxDepth": 10,
+            "stepSize": 0.01,
+            "featureSubsetStrategy": "0.6",
+            "weightCol": CLASS_WEIGHT,
+        },
+    ),
 }
 
 
@@ -135,39 +64,23 @@ def named(*names: str) -> dict[str, Classifier]:
     return {name: CLASSIFIERS[name] for name in names}
 
 
-@dataclass(frozen=True)
-class FittedModel:
-    """A fitted classifier together with its input order, so that it applies to named columns."""
-
-    assembler: VectorAssembler
-    classifier: ProbabilisticClassificationModel
-
-    @classmethod
-    def fit(cls, classifier: Classifier, training: TrainingSet) -> "FittedModel":
-        """Fit a classifier on a training set that has at least one row."""
-        tasks = max(2, training.n_rows // classifier.min_rows_per_task)
-        fitted = classifier.make(training).fit(training.vectors.coalesce(tasks))
-        return cls(training.assembler.copy(), fitted)
-
-    @classmethod
-    def load(cls, path: str) -> "FittedModel":
-        """Read what `save` wrote."""
-        return cls(*PipelineModel.load(path).stages)
-
-    def save(self, path: str) -> None:
-        """Store the model as an ordinary MLlib `PipelineModel`, at a path that is still free."""
-        PipelineModel([self.assembler, self.classifier]).save(path)
-
-    @property
-    def inputs(self) -> list[str]:
-        return self.assembler.getInputCols()
-
-    def predict(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add the fraud probability. After rebalancing it is a rank, not a true fraud rate."""
-        outputs = {
-            self.classifier.rawPredictionCol: "",
-            self.classifier.predictionCol: "",
-            self.classifier.probabilityCol: "_probabilities",
-        }
-        predicted = self.classifier.transform(self.assembler.transform(rows), outputs)
-        return predicted.select(*rows.columns, vector_to_array("_probabilities")[1].alias(name))
+def save_model(spark: SparkSession, model: Model, path: str) -> None:
+    """Store `inputs`, and either `weights` or an MLlib `pipeline`, at a path that is still free."""
+    if isinstance(model, LinearModel):
+        model.to_table(spark).coalesce(1).write.parquet(f"{path}/weights")
+    else:
+        model.pipeline.save(f"{path}/pipeline")
+    inputs = small_table(spark, enumerate(model.inputs, 1), _INPUTS)
+    inputs.coalesce(1).write.parquet(f"{path}/{INPUTS_FOLDER}")
+
+
+def load_model(spark: SparkSession, path: str) -> Model:
+    """Read what `save_model` wrote."""
+    if not exists(spark, f"{path}/weights"):
+        return MllibModel(PipelineModel.load(f"{path}/pipeline"))
+    inputs = sorted(read_parquet(spark, f"{path}/{INPUTS_FOLDER}", _INPUTS).collect())
+    table = read_parquet(spark, f"{path}/weights", MODEL_WEIGHTS)
+    weights = dict(table.select("feature", "weight").collect())
+    if set(weights) != {INTERCEPT, *(row.feature for row in inputs)}:
+        raise ValueError(f"the weights in {path} do not match its inputs")
+    return LinearModel(weights[INTERCEPT], {row.feature: weights[row.feature] for row in inputs})

@@ -1,15 +1,16 @@
 """Why a model scores as it does: contributions per transaction, and rankings of the inputs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.models.classifiers import FittedModel
+from riskloom.functions.numbers import double_sql
+from riskloom.models.classifiers import Model
 from riskloom.models.linear import INTERCEPT, LinearModel
+from riskloom.models.mllib import MllibModel
 from riskloom.operators.ordering import top_k
-from riskloom.operators.profiling import per_column
 from riskloom.runtime import small_table
 from riskloom.schemas import DOUBLE, STRING, schema
 
@@ -28,54 +29,51 @@ class LinearExplainer:
 
     @classmethod
     def fit(cls, model: LinearModel, background: DataFrame) -> "LinearExplainer":
-        """Take the mean of every input over the background rows."""
-
-        def mean(name: str) -> Column:
-            # Averaging can miss a constant by a rounding error, which would pass for an effect.
-            constant = F.when(F.min(name) == F.max(name), F.min(name))
-            return F.coalesce(constant, F.avg(name), F.lit(0.0)).alias(name)
-
-        return cls(model, background.agg(*map(mean, model.weights)).first().asDict())
-
-    def contribution(self, name: str) -> Column:
-        """What one input adds to a row's log-odds, against the average row."""
-        return self.model.weights[name] * (F.col(name) - self.means[name])
+        """Take the mean of every input over the background rows, which hold no nulls."""
+        # Averaging can miss a constant by a rounding error, which would pass for an effect.
+        means = (
+            f"if(min(`{name}`) = max(`{name}`), min(`{name}`), sum(double(`{name}`)) / count(*))"
+            for name in model.inputs
+        )
+        values = background.selectExpr(*(f"coalesce({mean}, 0)" for mean in means)).first()
+        return cls(model, dict(zip(model.inputs, values, strict=True)))
 
     def main_reason(self) -> Column:
         """The input that raises the row's score most, ties by name."""
-        reasons = (
-            F.struct((-self.contribution(name)).alias("against"), F.lit(name).alias("name"))
-            for name in self.model.weights
+        reasons = ", ".join(
+            f"struct(-{self._contribution(name)} AS against, '{name}' AS name)"
+            for name in self.model.inputs
         )
-        return F.array_min(F.array(*reasons))["name"]
+        return F.expr(f"array_min(array({reasons})).name")
 
     def explain(self, rows: DataFrame, *keep: str) -> DataFrame:
         """One row per row and input: `feature`, `feature_value` and `contribution`."""
-        cells = [
-            value
-            for name in self.model.weights
-            for value in (F.lit(name), F.col(name).cast("double"), self.contribution(name))
-        ]
-        stacked = F.stack(F.lit(len(self.model.weights)), *cells)
-        return rows.select(*keep, stacked.alias("feature", "feature_value", "contribution"))
+        cells = self._per_input(lambda name: f"double(`{name}`), {self._contribution(name)}")
+        return rows.select(*keep, cells.alias("feature", "feature_value", "contribution"))
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         """Rank the inputs by mean absolute contribution; `direction` is the weight's sign."""
-        effects = per_column(
-            rows,
-            list(self.model.weights),
-            lambda name: {
-                "mean_abs_contribution": F.avg(F.abs(self.contribution(name))),
-                "direction": F.signum(F.lit(self.model.weights[name])).cast("int"),
-            },
-        )
+        weights = self.model.weights
+        effects = (f"avg(abs({self._contribution(name)})) AS `{name}`" for name in weights)
+        cells = self._per_input(lambda name: f"`{name}`, int(sign({double_sql(weights[name])}))")
         strongest_first = Window.orderBy(F.desc("mean_abs_contribution"), "feature")
         return (
-            effects.withColumnRenamed("column_name", "feature")
+            rows.selectExpr(*effects)
+            .select(cells.alias("feature", "mean_abs_contribution", "direction"))
             .where(F.col("mean_abs_contribution").isNotNull())
             .withColumn("importance_rank", F.row_number().over(strongest_first))
         )
 
+    def _contribution(self, name: str) -> str:
+        """SQL for what one input adds to a row's log-odds, against the average row."""
+        weight, mean = double_sql(self.model.weights[name]), double_sql(self.means[name])
+        return f"({weight} * (`{name}` - {mean}))"
+
+    def _per_input(self, values_sql: Callable[[str], str]) -> Column:
+        """A generator of one row per input: its name, and the values given for it."""
+        cells = ", ".join(f"'{name}', {values_sql(name)}" for name in self.model.inputs)
+        return F.expr(f"stack({len(self.model.inputs)}, {cells})")
+
 
 def coefficient_ranking(
     spark: SparkSession, model: LinearModel, top: int = TOP_FEATURES
@@ -93,18 +91,18 @@ def coefficient_ranking(
 
 
 def tree_importance(
-    spark: SparkSession, models: Mapping[str, FittedModel], top: int = TOP_FEATURES
+    spark: SparkSession, models: Mapping[str, Model], top: int = TOP_FEATURES
 ) -> DataFrame:
     """Each tree model's `top` inputs, by their share of its impurity reduction.
 
     Models of other kinds are left out.
     """
-    shares = []
-    for model_name, model in models.items():
-        if not hasattr(type(model.classifier), "featureImportances"):
-            continue
-        importances = model.classifier.featureImportances.toArray().tolist()
-        shares += [(model_name, *entry) for entry in zip(model.inputs, importances, strict=True)]
+    shares = [
+        (model_name, feature, importance)
+        for model_name, model in models.items()
+        if isinstance(model, MllibModel)
+        for feature, importance in model.importances.items()
+    ]
     table = small_table(spark, shares, schema(model_name=STRING, feature=STRING, importance=DOUBLE))
     ranked = top_k(table, ["model_name"], [F.desc("importance"), "feature"], top, "importance_rank")
     return ranked.select("model_name", "importance_rank", "feature", "importance")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.randomness import DEFAULT_SEED, random_long
-from riskloom.models.classifiers import CLASSIFIERS, Classifier, FittedModel, TrainingSet
+from riskloom.models.classifiers import CLASSIFIERS, Classifier
+from riskloom.models.training_set import TrainingSet
 from riskloom.operators.random_splits import deal, stratified_folds
 from riskloom.runtime import materialize, run_concurrently, small_table
 from riskloom.schemas import BIGINT, DOUBLE, INT, MODEL_INPUTS, STRING, schema
@@ -88,8 +89,8 @@ def _accuracies(
     """Accuracy on the fitted and on the left-out rows. A set with one label predicts that label."""
     is_left_out = F.col("is_left_out")
     rows = trial.where(is_left_out | (F.col("first_size") <= size))
-    if training.n_frauds and training.n_genuine:
-        rows = FittedModel.fit(classifier, training).predict(rows)
+    if training.has_both_labels:
+        rows = classifier(training).predict(rows)
     else:
         rows = rows.withColumn("score", F.lit(1.0 if training.n_frauds else 0.0))
     is_right = ((F.col("score") > 0.5) == F.col("is_fraud")).cast("double")

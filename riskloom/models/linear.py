@@ -6,16 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.codegen import compiled_in_pieces
+from riskloom.functions.numbers import double_sql
 from riskloom.functions.scores import sigmoid
-from riskloom.models.classifiers import FittedModel
 from riskloom.runtime import small_table
 from riskloom.schemas import MODEL_INPUTS, MODEL_WEIGHTS
 
 INTERCEPT = "intercept"
 
-# A fit on a single label has an infinite intercept; this one gives the same probabilities.
-_CERTAIN_LOG_ODDS = 750.0
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -31,25 +29,21 @@ class LinearModel:
         stored = dict(known.select("feature", "weight").collect())
         return cls(stored.get(INTERCEPT, 0.0), {name: stored.get(name, 0.0) for name in inputs})
 
-    @classmethod
-    def from_fitted(cls, model: FittedModel) -> "LinearModel":
-        """Take the weights out of a fitted logistic regression."""
-        regression = model.classifier
-        weights = zip(model.inputs, regression.coefficients.toArray().tolist(), strict=True)
-        intercept = max(-_CERTAIN_LOG_ODDS, min(regression.intercept, _CERTAIN_LOG_ODDS))
-        return cls(intercept, dict(weights))
-
     def to_table(self, spark: SparkSession) -> DataFrame:
         """`feature`, `feature_no` and `weight`, with the intercept as number 0."""
         terms = [(INTERCEPT, self.intercept), *self.weights.items()]
         rows = [(name, number, weight) for number, (name, weight) in enumerate(terms)]
         return small_table(spark, rows, MODEL_WEIGHTS)
 
+    @property
+    def inputs(self) -> Sequence[str]:
+        return tuple(self.weights)
+
     def log_odds(self) -> Column:
         """The model's log-odds of fraud for a row that holds all inputs."""
-        terms = (F.col(name) * weight for name, weight in self.weights.items())
-        return sum(terms, F.lit(self.intercept))
+        terms = (f"`{name}` * {double_sql(weight)}" for name, weight in self.weights.items())
+        return F.expr(" + ".join([double_sql(self.intercept), *terms]))
 
     def predict(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add the fraud probability."""
-        return rows.withColumn(name, sigmoid(self.log_odds()))
+        """Add the fraud probability. After rebalancing it is a rank, not a true fraud rate."""
+        return rows.withColumn(name, compiled_in_pieces(sigmoid(self.log_odds())))

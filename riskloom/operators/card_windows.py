@@ -90,6 +90,10 @@ def _add_totals_before(
     entries: DataFrame, card: Sequence[str], sequence: str, windows: Sequence[int]
 ) -> DataFrame:
     """Add `_gap`, and `_count_N` and `_sum_N` over the entries that precede each entry."""
+    if not windows:
+        previous_day = F.lag("_day").over(Window.partitionBy(*card).orderBy("_day", sequence))
+        return entries.withColumn("_gap", F.coalesce(F.col("_day") - previous_day, F.lit(0)))
+
     by_day = Window.partitionBy(*card).orderBy("_day")
     earlier_today = (
         Window.partitionBy(*card, "_day")
@@ -110,7 +114,8 @@ def _add_totals_before(
     is_first_today = F.col("_count_today").isNull()
     totals["_gap"] = F.coalesce(F.when(is_first_today, F.col("_day") - previous_day), F.lit(0))
     # One exchange by card and one sort serve all of the windows.
-    return entries.repartition(*card).withColumns(today).withColumns(totals)
+    in_order = entries.repartition(*card).sortWithinPartitions(*card, "_day", sequence)
+    return in_order.withColumns(today).withColumns(totals)
 
 
 def _add_totals_in_pieces(

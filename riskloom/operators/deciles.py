@@ -11,6 +11,7 @@ from riskloom.operators.joins import Lookup
 from riskloom.operators.ordering import slice_by_value, values_at_positions
 from riskloom.operators.quantiles import approximate_quantiles, exact_quantiles, position_below
 from riskloom.operators.ranking_metrics import scored
+from riskloom.runtime import in_few_partitions
 from riskloom.schemas import SCORE_GROUPS
 
 _DECILE_EDGES = tuple(Fraction(tenths, 10) for tenths in range(9, 0, -1))
@@ -125,7 +126,8 @@ def band_cuts(scores: DataFrame, groups: Sequence[str] = SCORE_GROUPS) -> DataFr
 def approximate_band_cuts(scores: DataFrame, groups: Sequence[str] = SCORE_GROUPS) -> DataFrame:
     """`band_cuts` estimated in one pass, with the group's size as `n_scores`."""
     quantiles = approximate_quantiles(F.col("score"), _DECILE_EDGES).alias("quantiles")
-    estimates = scored(scores).groupBy(*groups).agg(F.count("*").alias("n_scores"), quantiles)
+    rows = in_few_partitions(scored(scores))
+    estimates = rows.groupBy(*groups).agg(F.count("*").alias("n_scores"), quantiles)
     return _by_band(estimates, groups, "n_scores")
 
 

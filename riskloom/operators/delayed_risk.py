@@ -83,11 +83,13 @@ def add_delayed_risk(
     or not, for every entity and day that occurs in `rows`.
     """
     names = risk_window_fields(entity, windows).names
-    days = daily_labels(rows if evidence is None else evidence, entity)
+    evidence = rows if evidence is None else evidence
+    days = daily_labels(evidence, entity)
     risks = add_risk_windows(days, entity, windows, delay_days).select(entity, "tx_date", *names)
     # Most entities are seen too rarely to have a past, and zeros need no row in the lookup.
     risks = risks.where(F.col(f"{entity}_count_{max(windows)}d") > 0)
-    return Lookup.computed(risks, [entity, "tx_date"]).join(rows).fillna(0, subset=names)
+    lookup = Lookup.computed(risks, [entity, "tx_date"])
+    return lookup.join(rows, keys_from=evidence).fillna(0, subset=names)
 
 
 def device_snapshot(

@@ -1,18 +1,17 @@
 """The shape of numeric columns: the numbers behind summaries, histograms and box plots."""
 
-import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import share
+from riskloom.functions.numbers import constant_array, double_sql, share
 from riskloom.functions.transactions import all_present
 from riskloom.operators.profiling import per_column
 from riskloom.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles
 from riskloom.operators.row_features import labelled
-from riskloom.runtime import small_table
+from riskloom.runtime import in_few_partitions, small_table
 from riskloom.schemas import DOUBLE, INT, MEASURES, STRING, schema
 
 SUMMARY_COLUMNS = ("tx_hour", *MEASURES)
@@ -51,7 +50,7 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) -
 def approximate_quartiles(rows: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) -> DataFrame:
     """Per column: exact count and extremes, and quartiles estimated in the same single pass."""
     summary = per_column(
-        rows,
+        in_few_partitions(rows),
         columns,
         lambda name: {
             **_count_and_extremes(name),
@@ -79,6 +78,7 @@ def histogram(
     width = span / bins
     bin_low = low + F.col("bin_no") * width
     n_values = F.coalesce(F.try_element_at("filled_bins", "bin_no"), F.lit(0))
+    # The broadcast has one row per column.
     return (
         _as_values(rows, columns)
         .join(F.broadcast(range_per_column), "column_name")
@@ -150,6 +150,7 @@ def box_stats(rows: DataFrame, columns: Sequence[str] = MONEY_COLUMNS) -> DataFr
     )
     q25, q75, value = F.col("q25"), F.col("q75"), F.col("value")
     inside = value.between(q25 - 1.5 * (q75 - q25), q75 + 1.5 * (q75 - q25))
+    # The broadcast has two rows per column.
     return (
         values.join(F.broadcast(quartiles_per_box), box)
         .groupBy(*quartiles_per_box.columns)
@@ -165,56 +166,54 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] = CORRELATED_COLU
     """Pearson's coefficient for each ordered pair of columns, over the rows where both are filled.
 
     It is null where either column is constant on those rows. Booleans count as 0 and 1. Rows are
-    aggregated once, by which columns they have filled; each pair then pools the groups it can use.
+    summed up once, by which columns they have filled; each pair then pools the groups it can use.
     """
-    pairs = list(itertools.combinations_with_replacement(columns, 2))
+    doubles = [f"double(`{column}`)" for column in columns]
+    means = rows.selectExpr(*(f"coalesce(avg({value}), 0)" for value in doubles)).first()
+    # Centring keeps sums of products precise, and a row of nulls keeps every pair in the result.
+    centred = rows.selectExpr(
+        *(f"{value} - {double_sql(means[i])} AS x{i}" for i, value in enumerate(doubles))
+    )
+    nullable = schema(**dict.fromkeys(centred.columns, DOUBLE))
+    centred = centred.union(small_table(rows.sparkSession, [[None] * len(columns)], nullable))
 
-    def moments(pair_no: int, a: str, b: str) -> Column:
-        sides = (
-            measure(column).alias(f"{name}_{side}")
-            for side, column in (("a", a), ("b", b))
-            for name, measure in (("mean", F.avg), ("min", F.min), ("max", F.max))
-        )
-        covariances = (
-            F.covar_pop(*operands).alias(f"covariance_{name}")
-            for name, operands in (("ab", (a, b)), ("aa", (a, a)), ("bb", (b, b)))
-        )
-        return F.struct(F.lit(pair_no).alias("pair_no"), *sides, *covariances)
+    def each(template: str) -> str:
+        return f"array({', '.join(map(template.format, centred.columns))})"
 
-    def from_pooled_mean(side: str) -> Column:
-        mean, pair = F.col(f"mean_{side}"), Window.partitionBy("pair_no")
-        return mean - F.sum(F.col("n") * mean).over(pair) / F.sum("n").over(pair)
+    products = ", ".join(
+        f"array({', '.join(f'sum({min(x, y)} * {max(x, y)})' for y in centred.columns)})"
+        for x in centred.columns
+    )
+    groups = centred.groupBy(*map(F.isnull, centred.columns)).agg(
+        F.count("*").alias("n"),
+        F.expr(f"{each('sum({})')} AS sums"),
+        F.expr(f"{each('min({})')} AS lows"),
+        F.expr(f"{each('max({})')} AS highs"),
+        F.expr(f"array({products}) AS products"),
+    )
 
-    def pooled(x: str, y: str) -> Column:
-        between_groups = F.col(f"offset_{x}") * F.col(f"offset_{y}")
-        return F.sum(F.col("n") * (F.col(f"covariance_{x}{y}") + between_groups))
+    def pooled(aggregate: str) -> Column:
+        return F.expr(f"{aggregate} FILTER (WHERE products[a][b] IS NOT NULL)")
 
-    both_vary = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
-    coefficient = share(pooled("a", "b"), F.sqrt(pooled("a", "a")) * F.sqrt(pooled("b", "b")))
-    measured = (
-        rows.select(*(F.col(column).cast("double") for column in columns))
-        .groupBy(*(F.col(column).isNull() for column in columns))
+    def comoment(x: str, y: str) -> Column:
+        from_means = pooled(f"sum(sums[{x}])") * pooled(f"sum(sums[{y}])") / pooled("sum(n)")
+        return pooled(f"sum(products[{x}][{y}])") - from_means
+
+    def varies(x: str) -> Column:
+        return pooled(f"min(lows[{x}])") < pooled(f"max(highs[{x}])")
+
+    coefficient = share(comoment("a", "b"), F.sqrt(comoment("a", "a") * comoment("b", "b")))
+    names = constant_array(columns, STRING)
+    return (
+        groups.select("*", F.posexplode(names).alias("a", "column_a"))
+        .select("*", F.posexplode(names).alias("b", "column_b"))
+        .groupBy("column_a", "column_b")
         .agg(
-            F.count("*").alias("n"),
-            F.array(*(moments(no, *pair) for no, pair in enumerate(pairs))).alias("pairs"),
+            F.coalesce(pooled("sum(n)"), F.lit(0)).alias("n_pairs"),
+            F.when(varies("a") & varies("b"), coefficient).alias("r"),
         )
-        .select("n", F.inline("pairs"))
-        .where(all_present("covariance_ab"))
-        .withColumns({f"offset_{side}": from_pooled_mean(side) for side in "ab"})
-        .groupBy("pair_no")
-        .agg(F.sum("n").alias("n_pairs"), F.when(both_vary, coefficient).alias("r"))
-    )
-    cells = small_table(
-        rows.sparkSession,
-        sorted({(no, *cell) for no, pair in enumerate(pairs) for cell in (pair, pair[::-1])}),
-        schema(pair_no=INT, column_a=STRING, column_b=STRING),
-    )
-    is_perfect = (F.col("column_a") == F.col("column_b")) | (F.abs("r") > 1)
-    return cells.join(measured, "pair_no", "left").select(
-        "column_a",
-        "column_b",
-        F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
-        F.when(is_perfect, F.signum("r")).otherwise(F.col("r")).alias("correlation"),
+        .withColumn("correlation", F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r")))
+        .drop("r")
     )
 
 

@@ -9,18 +9,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from riskloom.functions.numbers import constant_array, share
-from riskloom.functions.randomness import DEFAULT_SEED, normal, random_long
+from riskloom.functions.numbers import constant_array
+from riskloom.functions.randomness import DEFAULT_SEED, normal
 from riskloom.functions.transactions import all_present
 from riskloom.operators.joins import Lookup, row_bytes
-from riskloom.operators.ordering import SLICE, number_rows, slice_by_draw
+from riskloom.operators.ordering import number_rows
 from riskloom.operators.random_splits import DEFAULT_FOLDS
 from riskloom.operators.row_features import labelled
-from riskloom.runtime import materialize, shuffle_partitions
+from riskloom.runtime import materialize
 from riskloom.schemas import BIGINT, STRING, encoded_name, schema
 
 # A category's fraud rate is shrunk towards the overall rate as if by this many average rows.
@@ -45,7 +45,7 @@ def add_ordinal_code(rows: DataFrame, mapping: DataFrame, column: str) -> DataFr
 
 def as_categories(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per row and column: the `keep` columns, `column_name` and `category` as text."""
-    as_text = rows.select(*keep, *(F.col(column).cast("string") for column in columns))
+    as_text = rows.withColumns({column: F.expr(f"string(`{column}`)") for column in columns})
     return as_text.unpivot(list(keep), list(columns), "column_name", "category")
 
 
@@ -233,68 +233,6 @@ def encode_out_of_fold(
     return with_rates.select(*rows.columns, *_encodings(rates, statistics.prior, noise))
 
 
-def encode_expanding(
-    rows: DataFrame,
-    columns: Sequence[str],
-    *,
-    noise: Noise | None = None,
-    label: str = "is_fraud",
-    row_id: str = "tx_id",
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Shuffle the labelled rows, and encode each by the fraud rate of its category's earlier rows.
-
-    Adds `shuffle_no` as well. A category's first row, and a null, gets the overall rate; noise is
-    added to those too. The shuffled order is cut into slices, and a row's earlier rows are those of
-    the earlier slices, counted beforehand, plus those ahead of it in its own. One exchange by slice
-    thus serves every column, and no category is ever brought together.
-    """
-    rows = labelled(rows, label)
-    sliced = slice_by_draw(rows.withColumn("_draw", random_long("shuffle", seed, row_id)), "_draw")
-
-    def sum_ahead(amount: Column | str, partition: Sequence[str], order: str) -> Column:
-        ahead = Window.partitionBy(*partition).orderBy(order)
-        total = F.sum(amount).over(ahead.rowsBetween(Window.unboundedPreceding, -1))
-        return F.coalesce(total, F.lit(0))
-
-    counted = {"rows": F.lit(1), "frauds": F.col(label).cast("int")}
-    category = ["column_name", "category"]
-    statistics = CategoryStatistics.of(
-        category_counts(sliced, columns, label, by=[SLICE]).withColumns(
-            {f"earlier_{n}": sum_ahead(f"n_{n}", category, SLICE) for n in counted}
-        )
-    )
-    start_per_slice = (
-        statistics.counts.where(F.col("column_name") == columns[0])
-        .groupBy(SLICE)
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .select(SLICE, sum_ahead("n_rows", [], SLICE).alias("_start"))
-    )
-
-    in_slice = {"_place": sum_ahead(F.lit(1), [SLICE], "_draw")}
-    for column in columns:
-        for name, amount in counted.items():
-            in_slice[f"_{name}_{column}"] = sum_ahead(amount, [SLICE, column], "_draw")
-    encoded = (
-        sliced.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
-        .withColumns(in_slice)
-        .join(F.broadcast(start_per_slice), SLICE)
-        .withColumn("shuffle_no", F.col("_start") + F.col("_place"))
-    )
-
-    encodings = []
-    for column in columns:
-        earlier = [F.col(f"earlier_{n}").alias(f"_earlier_{n}_{column}") for n in counted]
-        data_type = rows.schema[column].dataType
-        encoded = statistics.lookup(column, data_type, *earlier, by=[SLICE]).join(encoded)
-        n_rows, n_frauds = (
-            F.col(f"_earlier_{n}_{column}") + F.col(f"_{n}_{column}") for n in counted
-        )
-        rate = F.coalesce(share(n_frauds, n_rows), statistics.prior)
-        encodings.append((rate + noise.draw(column) if noise else rate).alias(encoded_name(column)))
-    return encoded.select(*rows.columns, "shuffle_no", *encodings)
-
-
 def _encodings(rates: Mapping[str, Column], prior: Column, noise: Noise | None) -> list[Column]:
     return [
         F.coalesce(rate + noise.draw(column) if noise else rate, prior).alias(encoded_name(column))

@@ -22,16 +22,16 @@ _SAMPLE_HITS = 50
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """The memory that a row of the table takes up in a broadcast."""
-    size = F.lit(24 + 8 * len(table.columns)).cast("long")
+    """The memory that a row takes up in a broadcast. Its structs and arrays must hold numbers."""
+    sizes = [f"{24 + 8 * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, T.StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, T.StructType):
+            sizes.append(f"{16 * len(field.dataType)}")
         elif isinstance(field.dataType, T.ArrayType):
-            element = field.dataType.elementType
-            width = 16 + 8 * len(element) if isinstance(element, T.StructType) else 8
-            size += 16 + width * F.coalesce(F.array_size(field.name), F.lit(0))
-    return size
+            sizes.append(f"16 + 8 * coalesce(array_size(`{field.name}`), 0)")
+    return F.expr(" + ".join(sizes))
 
 
 def planning_fraction(spark: SparkSession) -> float:
@@ -70,14 +70,21 @@ def mark_hot_keys(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataF
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hint: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    hint: str | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which the rows of a hot key are spread over many tasks.
 
     The table's row for such a key is repeated once per task. The salt is the number of the input
-    partition, which a retried task reproduces whatever order its rows come in.
+    partition, which a retried task reproduces whatever order its rows come in. Hot keys are looked
+    for in `rows`, or in `keys_from`: a table with much the same keys that is cheaper to read.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if keys_from is None else keys_from, keys)
     if hot is not None:
         table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
         pieces = F.coalesce("_pieces", F.lit(1))
@@ -110,8 +117,13 @@ class Lookup:
         """Compute a table once, and measure it."""
         return cls.stored(materialize(table), keys)
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join `rows` to the table; `how` is left, inner, left_semi or left_anti."""
+    def join(
+        self, rows: DataFrame, how: str = "left", *, keys_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Join `rows` to the table; `how` is left, inner, left_semi or left_anti.
+
+        If `rows` are costly to compute, name their source as `keys_from`, as for `salted_join`.
+        """
         spark = rows.sparkSession
         limit = setting(spark, MAX_BROADCAST_BYTES)
         if self.n_bytes <= limit:
@@ -120,5 +132,5 @@ class Lookup:
             # While one task's share of the table fits in memory, the rows need not be sorted.
             share_fits = self.n_bytes <= limit * shuffle_partitions(spark)
             hint = "shuffle_hash" if share_fits else "merge"
-            joined = salted_join(rows, self.table, self.keys, how, hint)
+            joined = salted_join(rows, self.table, self.keys, how, hint=hint, keys_from=keys_from)
         return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))

@@ -34,9 +34,9 @@ def slice_by_value(rows: DataFrame, column: str) -> DataFrame:
     return sliced.select(*rows.columns, number.alias(SLICE))
 
 
-def slice_by_draw(rows: DataFrame, column: str) -> DataFrame:
+def slice_by_draw(rows: DataFrame, column: str, min_slices: int = 1) -> DataFrame:
     """Add `SLICE` for a column of `random_long` draws, whose top bits already split evenly."""
-    bits = math.ceil(math.log2(slice_count(rows.sparkSession)))
+    bits = math.ceil(math.log2(max(min_slices, slice_count(rows.sparkSession))))
     return rows.withColumn(SLICE, F.shiftright(column, 64 - bits).cast("int"))
 
 
@@ -140,6 +140,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         .agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
         .select(SLICE, (rows_before - F.col("_first")).alias("_shift"))
     )
+    # The broadcast has one row per partition.
     return placed.join(F.broadcast(shift_per_partition), SLICE).select(
         *rows.columns, (F.col(name) + F.col("_shift")).alias(name)
     )

@@ -6,11 +6,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import whole_quotient
+from riskloom.functions.numbers import constant_array, whole_quotient
 from riskloom.operators.ordering import slice_by_value, values_at_positions
+from riskloom.schemas import DOUBLE
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
-DEFAULT_RANK_ERROR = 0.0001
+DEFAULT_RANK_ERROR = 0.0005
 
 
 def position_below(n_values: Column, probability: Fraction) -> Column:
@@ -45,4 +46,5 @@ def approximate_quantiles(
     column: Column, probabilities: Sequence[Fraction], rank_error: float = DEFAULT_RANK_ERROR
 ) -> Column:
     """An aggregate that estimates quantiles in one pass, to within a share of the rows."""
-    return F.percentile_approx(column, [float(p) for p in probabilities], round(1 / rank_error))
+    wanted = constant_array(map(float, probabilities), DOUBLE)
+    return F.percentile_approx(column, wanted, round(1 / rank_error))

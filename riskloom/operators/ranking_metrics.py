@@ -15,6 +15,7 @@ from riskloom.functions.scores import is_scored
 from riskloom.operators.joins import Lookup
 from riskloom.operators.ordering import SLICE, running_totals, slice_by_value
 from riskloom.operators.quantiles import approximate_quantiles
+from riskloom.runtime import in_few_partitions
 from riskloom.schemas import SCORE_GROUPS
 
 
@@ -69,7 +70,7 @@ def short_roc_curve(
     n_edges = (max_points - 1) // 2
     probabilities = [Fraction(i + 1, n_edges + 1) for i in range(n_edges)]
     edges = (
-        rows.where("is_fraud")
+        in_few_partitions(rows.where("is_fraud"))
         .groupBy(*groups)
         .agg(approximate_quantiles(F.col("score"), probabilities).alias("edges"))
     )

@@ -34,5 +34,4 @@ def add_row_features(rows: DataFrame) -> DataFrame:
 
 def select_model_inputs(rows: DataFrame, *leading: str) -> DataFrame:
     """The `leading` columns, then the model inputs in order, with 0 for a missing input."""
-    inputs = (F.coalesce(name, F.lit(0)).alias(name) for name in MODEL_INPUTS)
-    return rows.select(*leading, *inputs)
+    return rows.select(*leading, *MODEL_INPUTS).fillna(0, subset=MODEL_INPUTS)

@@ -47,7 +47,7 @@ def build_feature_table(transactions: DataFrame, output: str) -> DataFrame:
     devices = Lookup.computed(
         device_days.select(*_DEVICE_DAY, "device_code", *DEVICE_WINDOWS), _DEVICE_DAY
     )
-    features = add_row_features(devices.join(add_card_windows(rows)))
+    features = add_row_features(devices.join(add_card_windows(rows), keys_from=rows))
     ordered = features.select(*rows.columns, "weekday", *FLAGS, "device_code", *WINDOW_FEATURES)
     return write_parquet(ordered.fillna(0, subset=DEVICE_WINDOWS), f"{output}/features")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.functions.scores import DEPLOYED_BAND_CUTS, risk_band, sigmoid
-from riskloom.models.classifiers import PRODUCTION_MODEL, FittedModel
+from riskloom.models.classifiers import PRODUCTION_MODEL, Model, load_model
 from riskloom.models.explanations import LinearExplainer
 from riskloom.models.linear import LinearModel
 from riskloom.operators.card_precision import DAILY_CAPACITY
@@ -26,7 +26,7 @@ from riskloom.operators.time_splits import exclude_known_cards, known_fraud_card
 from riskloom.plans.evaluation import BAND_CUTS_FOLDER
 from riskloom.plans.ingestion import quarantine_bad_lines
 from riskloom.plans.lookups import DEVICE_SNAPSHOT_FOLDER, ENCODING_ROWS_FOLDER
-from riskloom.plans.training import MODELS_FOLDER, WEIGHTS_FOLDER
+from riskloom.plans.training import MODELS_FOLDER, scoring_parts
 from riskloom.runtime import materialize
 from riskloom.sources.runs import finished_run
 from riskloom.sources.submitted_files import SCORING_LAYOUT, FileLayout
@@ -89,7 +89,7 @@ class Lookups:
 class Scorer:
     """A model with the lookups and band cuts that belong to it."""
 
-    model: LinearModel | FittedModel
+    model: Model
     lookups: Lookups
     cuts: Sequence[float] = DEPLOYED_BAND_CUTS
 
@@ -107,17 +107,8 @@ class Scorer:
 
         Raises `IncompleteRunError` rather than score with a part missing.
         """
-        is_linear = model_name == PRODUCTION_MODEL
-        model_folder = f"{MODELS_FOLDER}/{model_name}"
-        model_part = WEIGHTS_FOLDER if is_linear else f"{model_folder}/metadata"
-        needed = [model_part, DEVICE_SNAPSHOT_FOLDER, ENCODING_ROWS_FOLDER, BAND_CUTS_FOLDER]
-        run = finished_run(spark, path, needed)
-
-        if is_linear:
-            weights = read_parquet(spark, f"{run}/{WEIGHTS_FOLDER}", schemas.MODEL_WEIGHTS)
-            model = LinearModel.from_table(weights)
-        else:
-            model = FittedModel.load(f"{run}/{model_folder}")
+        run = finished_run(spark, path, scoring_parts(model_name))
+        model = load_model(spark, f"{run}/{MODELS_FOLDER}/{model_name}")
         devices = read_csv(spark, f"{run}/{DEVICE_SNAPSHOT_FOLDER}", schemas.DEVICE_LOOKUP)
         rows = read_csv(spark, f"{run}/{ENCODING_ROWS_FOLDER}", schemas.ENCODING_ROWS)
         all_cuts = read_parquet(spark, f"{run}/{BAND_CUTS_FOLDER}", schemas.BAND_CUTS)

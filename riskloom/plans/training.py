@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from riskloom.models.classifiers import (
     CLASSIFIERS,
+    INPUTS_FOLDER,
     PRODUCTION_MODEL,
     Classifier,
-    FittedModel,
-    TrainingSet,
+    Model,
     named,
+    save_model,
 )
 from riskloom.models.explanations import LinearExplainer, coefficient_ranking, tree_importance
 from riskloom.models.linear import LinearModel
+from riskloom.models.training_set import TrainingSet
 from riskloom.operators.leaderboard import leaderboard
 from riskloom.operators.ranking_metrics import short_roc_curve
 from riskloom.operators.resampling import UNDERSAMPLING_RATIO, class_sizes, oversample, smote
@@ -31,7 +33,6 @@ from riskloom.sources.runs import finish_run, start_run
 from riskloom.sources.tables import write_parquet, write_reports
 
 MODELS_FOLDER = "models"
-WEIGHTS_FOLDER = "weights"
 
 Rebalance = Callable[[DataFrame], DataFrame]
 """Turns the train rows into the rows that models are fitted on."""
@@ -53,11 +54,21 @@ class TrainedModels:
     `fit_seconds` includes rebalancing, and `scoring_seconds` is for the test rows.
     """
 
-    models: Mapping[str, FittedModel]
+    models: Mapping[str, Model]
     scores: DataFrame
     timings: DataFrame
 
 
+def scoring_parts(*model_names: str) -> list[str]:
+    """The folders of a run without which the named models must not be used for scoring."""
+    return [
+        lookups.DEVICE_SNAPSHOT_FOLDER,
+        lookups.ENCODING_ROWS_FOLDER,
+        evaluation.BAND_CUTS_FOLDER,
+        *(f"{MODELS_FOLDER}/{name}/{INPUTS_FOLDER}" for name in model_names),
+    ]
+
+
 def train_models(
     matrix: TrainingMatrix,
     output: str,
@@ -75,14 +86,14 @@ def train_models(
     training = TrainingSet.of(rebalance(matrix.train))
     rebalancing_seconds = time.perf_counter() - started
 
-    def train(name: str) -> tuple[FittedModel, DataFrame, tuple]:
+    def train(name: str) -> tuple[Model, DataFrame, tuple]:
         fit_started = time.perf_counter()
-        model = FittedModel.fit(classifiers[name], training)
+        model = classifiers[name](training)
         fitted = time.perf_counter()
         test = _publish_scores(model, name, matrix.test, f"{output}/scores/{name}/test")
         timing = (name, rebalancing_seconds + fitted - fit_started, time.perf_counter() - fitted)
         scores = _publish_scores(model, name, matrix.train, f"{output}/scores/{name}/train")
-        model.save(f"{output}/{MODELS_FOLDER}/{name}")
+        save_model(spark, model, f"{output}/{MODELS_FOLDER}/{name}")
         return model, scores.unionByName(test), timing
 
     names = list(classifiers) if training.n_rows else []
@@ -142,8 +153,8 @@ def train_and_backtest(
         "roc_curves": lambda: short_roc_curve(test_scores),
         "tree_importance": lambda: tree_importance(spark, trained.models),
     }
-    if PRODUCTION_MODEL in trained.models:
-        linear, test = LinearModel.from_fitted(trained.models[PRODUCTION_MODEL]), matrix.test
+    linear, test = trained.models.get(PRODUCTION_MODEL), matrix.test
+    if isinstance(linear, LinearModel):
         reports["coefficient_ranking"] = lambda: coefficient_ranking(spark, linear)
         reports["shap_summary"] = lambda: LinearExplainer.fit(linear, test).summarize(test)
     done = run_concurrently(
@@ -179,8 +190,7 @@ def rolling_backtest(
         matrix = build_training_matrix(transactions, folder, replace(periods, start=start))
         train_sizes, test_sizes = class_sizes(matrix.train), class_sizes(matrix.test)
         if all(train_sizes):
-            training = TrainingSet.of(oversample(matrix.train))
-            model = FittedModel.fit(CLASSIFIERS[model_name], training)
+            model = CLASSIFIERS[model_name](TrainingSet.of(oversample(matrix.train)))
             scores = _publish_scores(model, model_name, matrix.test, f"{folder}/scores")
         else:
             scores = write_parquet(small_table(spark, [], BACKTEST_SCORES), f"{folder}/scores")
@@ -194,7 +204,7 @@ def rolling_backtest(
     return write_parquet(all_sizes.join(metrics, "start_date", "left"), f"{output}/backtest")
 
 
-def _publish_scores(model: FittedModel, name: str, rows: DataFrame, path: str) -> DataFrame:
+def _publish_scores(model: Model, name: str, rows: DataFrame, path: str) -> DataFrame:
     scores = model.predict(rows).withColumn("model_name", F.lit(name))
     return write_parquet(scores.select(*BACKTEST_SCORES.names), path)
 
@@ -219,11 +229,4 @@ def _publish_scoring_parts(
             "cuts": lambda: evaluation.publish_band_cuts(banded, run),
         },
     )
-    parts = [lookups.DEVICE_SNAPSHOT_FOLDER, lookups.ENCODING_ROWS_FOLDER]
-    parts += [evaluation.BAND_CUTS_FOLDER]
-    parts += [f"{MODELS_FOLDER}/{name}/metadata" for name in trained.models]
-    if PRODUCTION_MODEL in trained.models:
-        weights = LinearModel.from_fitted(trained.models[PRODUCTION_MODEL]).to_table(spark)
-        write_parquet(weights.coalesce(1), f"{run}/{WEIGHTS_FOLDER}")
-        parts.append(WEIGHTS_FOLDER)
-    return parts
+    return scoring_parts(*trained.models)

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.encoding import Noise, TargetEncoder, encode_expanding, encode_out_of_fold
+from riskloom.operators.encoding import Noise, TargetEncoder, encode_out_of_fold
+from riskloom.operators.expanding_encoding import encode_expanding
 from riskloom.operators.random_splits import stratified_folds
 from riskloom.operators.row_features import add_row_features, labelled
 from riskloom.queries.features import row_features_sql

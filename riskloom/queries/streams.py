@@ -1,4 +1,8 @@
-"""The streaming jobs, backfilled from the stored tables over several micro-batches."""
+"""The streaming jobs, run over the stored tables.
+
+A job that takes its rows in any order streams the table's files where they lie. One that needs
+transactions in order of arrival, or submitted files whole, has the table replayed in such loads.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +14,7 @@ from riskloom.queries.scoring import DATED_BATCH_SQL, model_inputs_sql, scores_s
 from riskloom.runtime import scratch_folder
 from riskloom.sources.loads import ascending_loads, mixed_loads
 from riskloom.sources.tables import read_table
+from riskloom.streaming.base import watch_table
 from riskloom.streaming.cards import RollingSpend, TransactionScoring
 from riskloom.streaming.files import FileScoring
 from riskloom.streaming.labels import LabelJoin
@@ -51,9 +56,8 @@ SCORES_ON_ARRIVAL_SQL = scores_sql(
 
 def stream_device_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's delayed volume and fraud rate per day, corrected as rows arrive."""
-    transactions = read_table(spark, data_dir, "card_transactions")
-    rows = transactions.select("tx_id", "card_id", "tx_date", "device", "is_fraud")
-    return DeviceRisk(spark, scratch_folder(spark)).backfill(ascending_loads(rows, "tx_id"))
+    transactions = watch_table(spark, data_dir, "card_transactions")
+    return DeviceRisk(spark, scratch_folder(spark)).run(transactions)
 
 
 DEVICE_RISK_BY_DAY_SQL = device_days_sql(f"{DATED_HISTORY_SQL} AND device IS NOT NULL")
@@ -61,9 +65,8 @@ DEVICE_RISK_BY_DAY_SQL = device_days_sql(f"{DATED_HISTORY_SQL} AND device IS NOT
 
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of transactions, frauds and defrauded cards, updated as rows arrive."""
-    transactions = read_table(spark, data_dir, "card_transactions")
-    rows = transactions.select("tx_id", "card_id", "tx_date", "is_fraud")
-    return DailyStats(spark, scratch_folder(spark)).backfill(mixed_loads(rows, "tx_id"))
+    transactions = watch_table(spark, data_dir, "card_transactions")
+    return DailyStats(spark, scratch_folder(spark)).run(transactions)
 
 
 DAILY_COUNTS_SQL = f"SELECT * EXCLUDE (day_offset) FROM ({DAILY_STATS_SQL})"
@@ -71,8 +74,8 @@ DAILY_COUNTS_SQL = f"SELECT * EXCLUDE (day_offset) FROM ({DAILY_STATS_SQL})"
 
 def stream_top_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 100 most suspicious cards, updated as scores arrive."""
-    loads = mixed_loads(read_table(spark, data_dir, "backtest_scores"), "tx_id")
-    return TopCards(spark, scratch_folder(spark)).backfill(loads)
+    scores = watch_table(spark, data_dir, "backtest_scores")
+    return TopCards(spark, scratch_folder(spark)).run(scores)
 
 
 SUSPICIOUS_CARDS_SQL = f"SELECT * EXCLUDE (any_fraud) FROM ({DAILY_TOP_CARDS_SQL})"
@@ -80,10 +83,9 @@ SUSPICIOUS_CARDS_SQL = f"SELECT * EXCLUDE (any_fraud) FROM ({DAILY_TOP_CARDS_SQL
 
 def stream_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """New transactions paired with the verdicts that came within seven days of them."""
-    return LabelJoin(spark, scratch_folder(spark)).backfill(
-        mixed_loads(read_table(spark, data_dir, "new_transactions"), "tx_id"),
-        mixed_loads(read_table(spark, data_dir, "label_reports"), "report_id"),
-    )
+    transactions = watch_table(spark, data_dir, "new_transactions")
+    reports = watch_table(spark, data_dir, "label_reports")
+    return LabelJoin(spark, scratch_folder(spark)).run(transactions, reports)
 
 
 TIMELY_VERDICTS_SQL = """

@@ -1,23 +1,20 @@
 """Fitting, comparing and inspecting models on the labelled transactions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models import explanations
-from riskloom.models.classifiers import (
-    CLASSIFIERS,
-    PRODUCTION_MODEL,
-    FittedModel,
-    TrainingSet,
-    named,
-)
+from riskloom.models.classifiers import PRODUCTION_MODEL, named
 from riskloom.models.learning_curve import learning_curve as accuracy_by_size
-from riskloom.models.linear import LinearModel
+from riskloom.models.logistic import fit_logistic
+from riskloom.models.training_set import TrainingSet
 from riskloom.operators.resampling import oversample
 from riskloom.operators.time_splits import DEFAULT_PERIODS
 from riskloom.plans import training
 from riskloom.plans.matrix import TrainingMatrix, build_training_matrix
 from riskloom.plans.scoring import Scorer, score_table
-from riskloom.runtime import scratch_folder
+from riskloom.runtime import run_concurrently, scratch_folder
 from riskloom.sources.tables import read_table, write_parquet
 
 
@@ -114,13 +111,13 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight inputs that matter most to the baseline tree and to each boosted model."""
     classifiers = named("shallow_tree", "boosted_trees", "weighted_boosted_trees")
-    trained = training.train_models(_matrix(spark, data_dir), scratch_folder(spark), classifiers)
-    return explanations.tree_importance(spark, trained.models)
+    rebalanced = TrainingSet.of(oversample(_matrix(spark, data_dir).train))
+    fits = {name: partial(classifier, rebalanced) for name, classifier in classifiers.items()}
+    return explanations.tree_importance(spark, run_concurrently(spark, fits))
 
 
 def coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh production model's inputs by signed coefficient; its fitted rows are stored."""
     rebalanced = oversample(_matrix(spark, data_dir).train)
     fitted_rows = write_parquet(rebalanced, f"{scratch_folder(spark)}/rebalanced")
-    model = FittedModel.fit(CLASSIFIERS[PRODUCTION_MODEL], TrainingSet.of(fitted_rows))
-    return explanations.coefficient_ranking(spark, LinearModel.from_fitted(model))
+    return explanations.coefficient_ranking(spark, fit_logistic(TrainingSet.of(fitted_rows)))

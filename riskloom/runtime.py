@@ -58,6 +58,12 @@ def slice_count(spark: SparkSession) -> int:
     return 4 * shuffle_partitions(spark)
 
 
+def in_few_partitions(rows: DataFrame) -> DataFrame:
+    """About one partition per core, so that a sketch of each is all that is left to merge."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext

@@ -34,7 +34,9 @@ class LoadedTable:
 
     def has(self, load_id: str) -> bool:
         """Whether the load has been written in full."""
-        return _quoted(load_id) in (folder.partition("-")[2] for folder in self._folders())
+        name = _quoted(load_id)
+        attempts = (folder for folder in self._attempts() if folder.partition("-")[2] == name)
+        return any(map(self._is_whole, attempts))
 
     def add(self, load_id: str, rows: DataFrame) -> None:
         """Write a load, unless it is already there. In a keyed table it has one row per key."""
@@ -65,20 +67,24 @@ class LoadedTable:
     def _write(self, name: str, rows: DataFrame) -> None:
         # A write that was cut short keeps its number, so nothing needs to be overwritten.
         load_no = 1 + max((int(folder[:8]) for folder in self._attempts()), default=0)
-        typed = (F.col(column.name).cast(column.dataType) for column in self.columns)
-        stored = rows.select(*typed, F.lit(load_no).alias("_load_no"))
+        typed = (f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self.columns)
+        stored = rows.selectExpr(*typed, f"{load_no} AS _load_no")
         stored.write.parquet(f"{self.path}/{load_no:08d}-{name}")
 
     def _attempts(self) -> list[str]:
         return [name for name in names_in(self.spark, self.path) if name[:8].isdigit()]
 
-    def _folders(self) -> list[str]:
-        return [name for name in self._attempts() if is_written(self.spark, f"{self.path}/{name}")]
+    def _is_whole(self, folder: str) -> bool:
+        return is_written(self.spark, f"{self.path}/{folder}")
 
     def _current_folders(self) -> list[str]:
-        folders = self._folders()
-        snapshots = [index for index, name in enumerate(folders) if name.endswith(_SNAPSHOT)]
-        return folders[max(snapshots, default=0) :]
+        """The finished loads from the latest back to the last snapshot."""
+        folders = []
+        for folder in filter(self._is_whole, reversed(self._attempts())):
+            folders.append(folder)
+            if folder.endswith(_SNAPSHOT):
+                break
+        return folders
 
 
 def _quoted(load_id: str) -> str:

@@ -4,17 +4,20 @@ Lines are spread over tasks regardless of their file, so one huge file is no slo
 ones. Only a file's header is shared among them.
 """
 
+import operator
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom import schemas
-from riskloom.functions.csv_text import split_fields, text_or_null, typed_value, unquote
-from riskloom.functions.numbers import count_true
+from riskloom.functions.codegen import compiled_in_pieces
+from riskloom.functions.csv_text import is_missing, split_fields, typed_value
+from riskloom.functions.numbers import constant_array
 from riskloom.functions.transactions import all_present
 from riskloom.operators.joins import Lookup
 from riskloom.runtime import materialize
@@ -32,6 +35,10 @@ class FileLayout:
     separator: str
     headers: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if len(self.separator) != 1 or self.separator.isalnum() or self.separator == '"':
+            raise ValueError("the separator must be one character, and no letter, digit or quote")
+
 
 TRAINING_LAYOUT = FileLayout(schemas.TRAINING_FILE, ",")
 SCORING_LAYOUT = FileLayout(schemas.SCORING_FILE, ";")
@@ -105,26 +112,23 @@ class CheckedLines:
 def check_lines(lines: DataFrame, layout: FileLayout) -> CheckedLines:
     """Split, type and judge each line once, by the header of its own file."""
     names = layout.columns.names
-    body = lines.where((F.col("line_no") != 0) & (F.col("line_text") != ""))
-    in_layout_order = F.transform("positions", lambda position: F.get("fields", position))
-    texts = F.transform(F.transform(in_layout_order, unquote), text_or_null)
-    text = {name: F.col("texts")[index] for index, name in enumerate(names)}
+    text = {name: F.get("fields", F.get("positions", index)) for index, name in enumerate(names)}
     values = {c.name: typed_value(text[c.name], c.dataType) for c in layout.columns}
-    unreadable = count_true(text[name].isNotNull() & F.col(name).isNull() for name in names)
+    parsed = [c.name for c in layout.columns if c.dataType != schemas.STRING]
+    unreadable = (F.isnull(name) & ~is_missing(text[name]) for name in parsed)
     outcome = (
-        F.when(F.col("positions").isNull(), "bad_header")
-        .when(~F.array_size("fields").eqNullSafe(F.col("n_fields")), "bad_shape")
-        .when(unreadable > 0, "bad_value")
+        F.when(F.isnull("positions"), "bad_header")
+        .when(~F.equal_null(F.array_size("fields"), "n_fields"), "bad_shape")
+        .when(reduce(operator.or_, unreadable), "bad_value")
         .when(~all_present("card_id", "tx_date"), "no_key")
         .otherwise("accepted")
     )
     rejected_text = F.when(F.col("outcome") != "accepted", F.col("line_text"))
     checked = (
         Lookup.computed(_complete_headers(lines, layout), ["file_name"])
-        .join(body)
+        .join(lines.where("line_no != 0 AND line_text != ''"))
         .withColumn("fields", split_fields(F.col("line_text"), layout.separator))
-        .withColumn("texts", texts)
-        .withColumns(values)
+        .withColumns({**values, "card_id": compiled_in_pieces(values["card_id"])})
         .withColumn("outcome", outcome)
         .select("file_name", "line_no", *names, "outcome", rejected_text.alias("line_text"))
     )
@@ -133,12 +137,14 @@ def check_lines(lines: DataFrame, layout: FileLayout) -> CheckedLines:
 
 def _complete_headers(lines: DataFrame, layout: FileLayout) -> DataFrame:
     """Per file with a usable header: `n_fields`, and the `positions` of the layout's columns."""
-    wanted = F.lit([layout.headers.get(name, name) for name in layout.columns.names])
-    positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
-    names = F.transform(split_fields(F.col("line_text"), layout.separator), unquote)
+    wanted = (layout.headers.get(name, name) for name in layout.columns.names)
+    positions = F.transform(
+        constant_array(wanted, schemas.STRING),
+        lambda name: F.array_position("names", name).cast("int") - 1,
+    )
     return (
-        lines.where(F.col("line_no") == 0)
-        .withColumn("names", names)
+        lines.where("line_no = 0")
+        .withColumn("names", split_fields(F.col("line_text"), layout.separator))
         .select("file_name", F.array_size("names").alias("n_fields"), positions.alias("positions"))
         .where(F.array_min("positions") >= 0)
     )

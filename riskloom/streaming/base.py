@@ -8,6 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskloom.sources.loaded_table import LoadedTable
+from riskloom.sources.tables import TABLES
+
+# A backlog is worked off in micro-batches of this size, so that a stop loses little.
+MAX_BATCH_BYTES = 256 * 1024**3
 
 
 class StreamJob(ABC):
@@ -35,8 +39,13 @@ class StreamJob(ABC):
             .start()
         )
 
+    def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
+        """`start` the job, wait for it to end, and return its `result`."""
+        self.start(*streams, every=every).awaitTermination()
+        return self.result()
+
     def backfill(self, *loads_per_stream: Sequence[DataFrame]) -> DataFrame:
-        """Feed stored rows through the job, one load per micro-batch, and return its `result`.
+        """Replay stored rows in a chosen order, one load per micro-batch, and return the `result`.
 
         The loads are delivered to `inbox` in the output folder, and the job resumes for each.
         """
@@ -66,6 +75,18 @@ class StreamJob(ABC):
         return LoadedTable(self.spark, f"{self.output}/{name}", columns, key)
 
 
-def watch_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(columns).parquet(path)
+def watch_parquet(
+    spark: SparkSession, path: str, columns: StructType, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder.
+
+    A micro-batch takes all new files, or with `max_batch_bytes` the oldest that fit.
+    """
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return spark.readStream.schema(columns).options(**limit).parquet(path)
+
+
+def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the `TABLES` of a data folder as a stream, in no particular order."""
+    # As a pattern, the name matches a single file as well as a folder of them.
+    return watch_parquet(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name], MAX_BATCH_BYTES)

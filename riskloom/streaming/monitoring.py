@@ -7,9 +7,11 @@ from riskloom.functions.transactions import all_present
 from riskloom.operators.card_precision import DAILY_CAPACITY, rank_cards
 from riskloom.operators.ranking_metrics import scored
 from riskloom.plans.features import DeviceRiskStore
-from riskloom.schemas import BIGINT, DATE, DOUBLE, INT, SCORE_GROUPS, STRING, schema
+from riskloom.schemas import BIGINT, DATE, DOUBLE, INT, STRING, schema
 from riskloom.streaming.base import StreamJob
 
+_DAY = schema(model_name=STRING, split_name=STRING, tx_date=DATE)
+
 
 class DailyStats(StreamJob):
     """Upserts each changed day's transactions, frauds and defrauded cards into `daily_stats`.
@@ -59,6 +61,9 @@ class DeviceRisk(StreamJob):
         super().__init__(spark, output)
         self.store = DeviceRiskStore(spark, output)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("tx_id", "card_id", "tx_date", "device", "is_fraud")
+
     def process(self, batch: DataFrame, load_id: str) -> None:
         self.store.add(load_id, batch)
 
@@ -76,17 +81,18 @@ class TopCards(StreamJob):
     def __init__(self, spark: SparkSession, output: str, k: int = DAILY_CAPACITY) -> None:
         super().__init__(spark, output)
         self.k = k
-        day = schema(model_name=STRING, split_name=STRING, tx_date=DATE)
-        columns = schema(day, card_rank=INT, card_id=BIGINT, max_score=DOUBLE)
-        self.lists = self.table("top_cards", columns, [*day.names, "card_rank"])
+        columns = schema(_DAY, card_rank=INT, card_id=BIGINT, max_score=DOUBLE)
+        self.lists = self.table("top_cards", columns, [*_DAY.names, "card_rank"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return scored(stream).select(*_DAY.names, "card_id", F.col("score").alias("max_score"))
 
     def process(self, batch: DataFrame, load_id: str) -> None:
-        day = [*SCORE_GROUPS, "tx_date"]
-        arrived = scored(batch).select(*day, "card_id", F.col("score").alias("max_score"))
-        listed = self.lists.read().join(arrived.select(*day).distinct(), day, "left_semi")
+        day = _DAY.names
+        listed = self.lists.read().join(batch.select(*day).distinct(), day, "left_semi")
         cards = (
             listed.drop("card_rank")
-            .unionByName(arrived)
+            .unionByName(batch)
             .groupBy(*day, "card_id")
             .agg(F.max("max_score").alias("max_score"))
         )

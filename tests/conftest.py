@@ -9,7 +9,11 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    conf = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("riskloom-tests", "local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -25,6 +29,11 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def deployed(spark, small_data_dir):
     return Scorer.from_tables(spark, small_data_dir)

@@ -9,6 +9,7 @@ import random
 from unittest import mock
 
 import duckdb
+import numpy as np
 from pyspark.sql import functions as F
 
 from riskloom.runtime import materialize, small_table
@@ -51,6 +52,7 @@ def messy_records(n_rows, seed=0, days=range(-40, 35), fraud_rate=0.15):
     def sometimes_null(value):
         return None if rng.random() < 0.05 else value
 
+    devices = ["hot", "hot", "Hot", " hot", 'a,"b";c', "端末"]
     records = []
     for number in range(n_rows):
         amount = rng.choice([0.0, -12.5, *(round(rng.uniform(1, 900), 2) for _ in range(10))])
@@ -60,7 +62,7 @@ def messy_records(n_rows, seed=0, days=range(-40, 35), fraud_rate=0.15):
             "tx_hour": rng.randrange(-1, 25),
             "amount": amount,
             "gender": rng.choice(["F", "M", "f", ""]),
-            "device": rng.choice(["hot", "hot", "Hot", " hot", 'a,"b";c', "端末", f"d{number % 9}"]),
+            "device": rng.choice([*devices, f"d{number % 9}"]),
             "merchant": rng.choice([None, "fuel", "Nulo", "café, bar"]),
             "city": rng.choice([None, "Alba", "Alba "]),
             "card_type": rng.choice(["physical", "virtual"]),
@@ -136,6 +138,14 @@ def smoothed_rate(row, name, source, prior):
     return (sum(labels) + 5 * prior) / (len(labels) + 5)
 
 
+def roc_area(scores, labels):
+    """The share of fraud-genuine pairs in which the fraud scores higher, a tie counting half."""
+    scores, labels = np.asarray(scores), np.asarray(labels, bool)
+    genuine = np.sort(scores[~labels])
+    beaten = [np.searchsorted(genuine, scores[labels], side) for side in ("left", "right")]
+    return float(np.mean(beaten) / len(genuine))
+
+
 def by_key(frame, *key):
     """The rows as dicts, by their key."""
     rows = [row.asDict() for row in frame.collect()]

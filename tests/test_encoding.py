@@ -7,10 +7,10 @@ from riskloom.operators.encoding import (
     Noise,
     TargetEncoder,
     add_ordinal_code,
-    encode_expanding,
     encode_out_of_fold,
     ordinal_mapping,
 )
+from riskloom.operators.expanding_encoding import encode_expanding
 from riskloom.operators.random_splits import stratified_folds
 from riskloom.operators.row_features import labelled
 from tests.support import column, messy_records, smoothed_rate, transactions

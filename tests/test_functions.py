@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from riskloom.functions.csv_text import split_fields, text_or_null, typed_value, unquote
+from riskloom.functions.csv_text import split_fields, typed_value
 from riskloom.functions.numbers import percent_text, share, whole_quotient
 from riskloom.functions.randomness import normal, uniform
 from riskloom.functions.scores import risk_band, sigmoid
@@ -66,7 +66,7 @@ def test_draws_have_their_distribution_and_differ_by_purpose_and_seed(spark):
 
 
 def fields_of(spark, lines, separator):
-    return evaluate(spark, lambda x: F.transform(split_fields(x, separator), unquote), lines, STRING)
+    return evaluate(spark, lambda x: split_fields(x, separator), lines, STRING)
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -114,4 +114,5 @@ def test_values_are_typed_strictly(spark, data_type, readable, unreadable):
 
 def test_missing_values_are_recognised_by_their_exact_spelling(spark):
     texts = ["", "NA", "N/A", "NaN", "null", "NULL", "na", " NA", "Nulo"]
-    assert evaluate(spark, text_or_null, texts, STRING) == [*[None] * 6, "na", " NA", "Nulo"]
+    values = evaluate(spark, lambda x: typed_value(x, STRING), texts, STRING)
+    assert values == [*[None] * 6, "na", " NA", "Nulo"]

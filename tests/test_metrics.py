@@ -32,8 +32,8 @@ def test_a_constant_score_is_chance_and_one_label_is_undefined(spark):
     board = by_key(leaderboard(rows, [2]), "model_name")
     assert list(board["flat"].values())[2:] == [4, 1, 0.5, 0.25, 0.5]
     assert list(board["no frauds"].values())[2:] == [1, 0, None, None, 0]
-    statistic = deciles.ks_statistic(deciles.decile_counts(rows))
-    assert sorted(statistic.collect()) == [("flat", "test", 0, 10), ("no frauds", "test", None, None)]
+    statistics = deciles.ks_statistic(deciles.decile_counts(rows)).collect()
+    assert sorted(statistics) == [("flat", "test", 0, 10), ("no frauds", "test", None, None)]
     assert column(short_roc_curve(rows), "roc_auc", order="model_name") == [0.5]
 
 

@@ -36,7 +36,8 @@ def test_running_totals_match_a_plain_scan(spark, values, any_size):
         )
         for row in values
     ]
-    assert_same_rows(totals.select(*VALUES.names, "running_value", "total_value").collect(), expected)
+    actual = totals.select(*VALUES.names, "running_value", "total_value").collect()
+    assert_same_rows(actual, expected)
 
 
 def test_quantiles_match_numpy_despite_ties(spark, values, any_size):

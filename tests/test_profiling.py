@@ -47,7 +47,8 @@ def test_the_density_integrates_to_one(spark):
 
 def test_whiskers_never_end_inside_the_box(spark):
     box = distributions.box_stats(amounts(spark, [0, 0, 0, 100])).first()
-    assert (box.q25, box.q75, box.whisker_low, box.whisker_high, box.n_outliers) == (0, 25, 0, 25, 1)
+    assert (box.q25, box.q75) == (box.whisker_low, box.whisker_high) == (0, 25)
+    assert box.n_outliers == 1
 
 
 def test_correlations_match_pandas_with_gaps_constants_and_a_large_offset(spark):

@@ -57,7 +57,8 @@ def test_daily_stats_resume_after_a_written_but_unacknowledged_batch(spark, rows
 def test_a_late_label_corrects_the_later_days_of_its_device(spark, tmp_path):
     def load(*entries):
         shared = {"card_id": 1, "device": "d"}
-        return transactions(spark, [{**shared, "tx_date": day(n), "is_fraud": f} for n, f in entries])
+        records = [{**shared, "tx_date": day(n), "is_fraud": label} for n, label in entries]
+        return transactions(spark, records)
 
     loads = [load((6, None), (7, False), (34, None), (35, None)), load((0, True))]
     result = DeviceRisk(spark, str(tmp_path)).backfill(loads).orderBy("tx_date")

@@ -1,14 +1,19 @@
 import statistics
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
-from riskloom.models.classifiers import CLASSIFIERS, Classifier, FittedModel, TrainingSet, named
+from riskloom.models.classifiers import CLASSIFIERS, load_model, named, save_model
 from riskloom.models.learning_curve import learning_curve
-from riskloom.models.linear import LinearModel
+from riskloom.models.logistic import fit_logistic
+from riskloom.models.mllib import MllibClassifier
+from riskloom.models.training_set import TrainingSet
 from riskloom.operators.resampling import oversample
 from riskloom.operators.time_splits import temporal_split
 from riskloom.plans import training
@@ -18,32 +23,39 @@ from riskloom.plans.scoring import Scorer, score_table
 from riskloom.schemas import CATEGORIES, MODEL_INPUTS
 from riskloom.sources.runs import IncompleteRunError, finished_run
 from riskloom.sources.tables import read_table
-from tests.support import assert_same_rows, by_key, day, messy_records, smoothed_rate, transactions
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    day,
+    messy_records,
+    roc_area,
+    smoothed_rate,
+    transactions,
+)
+
+# How far a model's test ROC AUC may fall short of simply ranking by amount.
+SHORTFALL_ON_LATER_DAYS = {
+    "logistic_regression": 0.01,
+    "shallow_tree": 0.07,
+    "random_forest": 0.02,
+    "boosted_trees": 0.04,
+    "weighted_boosted_trees": 0.08,
+}
 
 
 def with_ten_trees(classifier):
-    """The same classifier with a smaller ensemble, to keep the whole-job test short."""
-
-    def make(training_set):
-        estimator = classifier.make(training_set)
-        if estimator.hasParam("numTrees"):
-            return estimator.setNumTrees(10)
-        return estimator.setMaxIter(10) if estimator.hasParam("stepSize") else estimator
-
-    return Classifier(make, classifier.min_rows_per_task)
-
-
-def area(scores, labels):
-    scores, labels = np.asarray(scores), np.asarray(labels, bool)
-    return float((np.sign(scores[labels, None] - scores[None, ~labels]).mean() + 1) / 2)
+    """The same classifier with a smaller ensemble, for tests that are not about quality."""
+    if not isinstance(classifier, MllibClassifier):
+        return classifier
+    sizes = dict.fromkeys({"numTrees", "maxIter"} & set(classifier.parameters), 10)
+    return replace(classifier, parameters={**classifier.parameters, **sizes})
 
 
 @pytest.fixture(scope="module")
-def run(spark, data_dir, tmp_path_factory):
+def run(spark, large_data_dir, tmp_path_factory):
+    """All six models at full size, on a table with enough frauds to judge them by."""
     output = str(tmp_path_factory.mktemp("runs"))
-    classifiers = {name: with_ten_trees(classifier) for name, classifier in CLASSIFIERS.items()}
-    history = read_table(spark, data_dir, "card_transactions")
-    training.train_and_backtest(history, output, classifiers=classifiers)
+    training.train_and_backtest(read_table(spark, large_data_dir, "card_transactions"), output)
     return finished_run(spark, output)
 
 
@@ -70,7 +82,7 @@ def test_the_matrix_matches_brute_force(messy, messy_matrix, tmp_path):
     assert {tx_id: row["split_name"] for tx_id, row in rows.items()} == splits
     assert "test" in splits.values()
 
-    train = [{**features[n], "fold": row["fold"]} for n, row in rows.items() if splits[n] == "train"]
+    train = [{**features[n], "fold": rows[n]["fold"]} for n in rows if splits[n] == "train"]
     folded = [row for row in train if row["fold"] is not None]
     for label in (True, False):
         sizes = Counter(row["fold"] for row in train if row["is_fraud"] == label)
@@ -88,22 +100,21 @@ def test_the_matrix_matches_brute_force(messy, messy_matrix, tmp_path):
 
 def test_later_labels_and_row_order_do_not_reach_a_model(messy, messy_matrix, tmp_path):
     flipped = F.when(F.col("tx_date") > day(18), ~F.col("is_fraud")).otherwise(F.col("is_fraud"))
-    other = build_training_matrix(messy.withColumn("is_fraud", flipped).repartition(5), str(tmp_path))
+    relabelled = messy.withColumn("is_fraud", flipped).repartition(5)
+    other = build_training_matrix(relabelled, str(tmp_path))
     assert_same_rows(other.train.collect(), messy_matrix.train.collect())
 
     forest = with_ten_trees(CLASSIFIERS["random_forest"])
     first, second = (
-        FittedModel.fit(forest, TrainingSet.of(oversample(rows))).predict(messy_matrix.test)
+        forest(TrainingSet.of(oversample(rows))).predict(messy_matrix.test)
         for rows in (messy_matrix.train, other.train.repartition(3))
     )
     assert_same_rows(first.collect(), second.collect())
 
 
 def test_the_logistic_weights_minimise_the_penalised_loss(messy_matrix):
-    model = FittedModel.fit(CLASSIFIERS["logistic_regression"], TrainingSet.of(messy_matrix.train))
-    linear = LinearModel.from_fitted(model)
-    rows = linear.predict(model.predict(messy_matrix.train), "from_weights").toPandas()
-    assert rows["from_weights"].to_numpy() == pytest.approx(rows["score"].to_numpy())
+    linear = fit_logistic(TrainingSet.of(messy_matrix.train))
+    rows = linear.predict(messy_matrix.train).toPandas()
 
     x = np.column_stack([np.ones(len(rows)), rows[list(MODEL_INPUTS)].to_numpy(float)])
     y, penalty = rows["is_fraud"].to_numpy(float), np.diag([0.0] + [1.0] * len(MODEL_INPUTS))
@@ -117,28 +128,77 @@ def test_the_logistic_weights_minimise_the_penalised_loss(messy_matrix):
         return np.sum(np.logaddexp(0, log_odds) - y * log_odds) + np.sum(weights[1:] ** 2) / 2
 
     fitted = np.array([linear.intercept, *linear.weights.values()])
-    assert loss(fitted) == pytest.approx(loss(best), rel=1e-3)
+    assert loss(fitted) == pytest.approx(loss(best), rel=1e-9)
+    assert rows["score"].to_numpy() == pytest.approx(1 / (1 + np.exp(-x @ fitted)))
+
+
+def test_the_logistic_fit_copes_with_separable_collinear_and_constant_inputs(spark):
+    rows = spark.range(60_000).selectExpr(
+        "id AS tx_id",
+        "id >= 59990 AS is_fraud",
+        "pow(id, 2) AS huge",
+        "2 * pow(id, 2) AS collinear",
+        "7 AS constant",
+        "0.0D AS zero",
+    )
+    scores = fit_logistic(TrainingSet.of(rows, rows.columns[2:])).predict(rows)
+    assert scores.where("(score > 0.5) = is_fraud").count() == 60_000
+
+
+def test_any_probabilistic_classifier_can_be_fitted_and_stored(spark, messy_matrix, tmp_path):
+    classifier = MllibClassifier(NaiveBayes, {"modelType": "gaussian"})
+    model = classifier(TrainingSet.of(messy_matrix.train, ["cashback", "amount"]))
+    save_model(spark, model, str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
+    assert (loaded.inputs, loaded.importances) == (("cashback", "amount"), {})
+    scores = loaded.predict(messy_matrix.train).toPandas()
+    assert roc_area(scores["score"], scores["is_fraud"]) > 0.55
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_a_stored_model_reproduces_its_scores_and_its_metrics(spark, run, matrix, name):
-    model = FittedModel.load(f"{run}/models/{name}")
-    assert tuple(model.inputs) == MODEL_INPUTS
-    rows = model.predict(matrix.rows).select("tx_id", "split_name", "is_fraud", "score").toPandas()
-    written = spark.read.parquet(f"{run}/scores/{name}/*").select("tx_id", "score")
-    assert_same_rows(written.collect(), zip(rows["tx_id"].tolist(), rows["score"].tolist()))
+    model = load_model(spark, f"{run}/models/{name}")
+    assert model.inputs == MODEL_INPUTS
+    rows = model.predict(matrix.rows).toArrow().to_pandas().sort_values("tx_id")
+    written = pd.read_parquet(f"{run}/scores/{name}").sort_values("tx_id")
+    assert np.array_equal(written[["tx_id", "score"]], rows[["tx_id", "score"]])
     assert rows["score"].between(0, 1).all()
 
     board = by_key(spark.read.parquet(f"{run}/leaderboard"), "model_name", "split_name")
     for split, part in rows.groupby("split_name"):
         entry = board[name, split]
         assert (entry["n_rows"], entry["n_frauds"]) == (len(part), part["is_fraud"].sum())
-        assert entry["roc_auc"] == pytest.approx(area(part["score"], part["is_fraud"]), abs=5e-4)
+        area = roc_area(part["score"], part["is_fraud"])
+        assert entry["roc_auc"] == pytest.approx(area, abs=5e-4)
         assert entry["fit_seconds"] > 0 and entry["scoring_seconds"] > 0
     # A fully grown tree memorises its train rows; the others must also work on later days.
     assert board[name, "train" if name == "deep_tree" else "test"]["roc_auc"] > 0.7
 
 
+def test_the_models_keep_up_with_ranking_by_amount(spark, run):
+    board = by_key(spark.read.parquet(f"{run}/leaderboard"), "model_name", "split_name")
+    train, test = (pd.read_parquet(f"{run}/{split}") for split in ("train", "test"))
+    by_amount = roc_area(test["amount"], test["is_fraud"])
+    for name, shortfall in SHORTFALL_ON_LATER_DAYS.items():
+        assert board[name, "test"]["roc_auc"] >= by_amount - shortfall, name
+    for name in set(CLASSIFIERS) - {"shallow_tree"}:
+        assert board[name, "train"]["roc_auc"] > roc_area(train["amount"], train["is_fraud"]), name
+
+
+@pytest.mark.parametrize("name", ["logistic_regression", "shallow_tree", "deep_tree"])
+def test_scores_average_to_the_rebalanced_fraud_share(run, name):
+    train = pd.read_parquet(f"{run}/scores/{name}/train")
+    weights = np.where(train["is_fraud"], 5, 1)
+    fraud_share = np.average(train["is_fraud"], weights=weights)
+    assert np.average(train["score"], weights=weights) == pytest.approx(fraud_share, abs=0.02)
+
+
+def test_a_tree_keeps_leaves_apart_in_which_fraud_is_the_minority(spark):
+    rows = spark.range(400).selectExpr("id tx_id", "id % 4 level", "id div 4 < id % 4 * 9 is_fraud")
+    scores = CLASSIFIERS["shallow_tree"](TrainingSet.of(rows, ["level"])).predict(rows)
+    assert dict(scores.select("level", "score").collect()) == {0: 0, 1: 0.09, 2: 0.18, 3: 0.27}
+
+
 def test_the_run_explains_its_models(spark, run):
     importances = spark.read.parquet(f"{run}/tree_importance").toPandas()
     assert importances.groupby("model_name").size().tolist() == [8] * 5
@@ -165,7 +225,7 @@ def test_scoring_uses_the_runs_own_cuts(spark, data_dir, run, name, tmp_path):
 
 def test_scoring_refuses_a_run_that_has_lost_a_part(spark, messy, tmp_path):
     run = training.train_for_scoring(messy, str(tmp_path), classifiers=named("shallow_tree"))
-    with pytest.raises(IncompleteRunError, match="weights"):
+    with pytest.raises(IncompleteRunError, match="models/logistic_regression"):
         Scorer.from_run(spark, str(tmp_path))
     Path(run, "encoding_rows", "_SUCCESS").unlink()
     with pytest.raises(IncompleteRunError, match="encoding_rows"):
@@ -178,24 +238,26 @@ def test_a_model_fitted_on_synthetic_frauds_ranks_later_days(matrix, tmp_path):
     )
     assert trained.scores.count() == matrix.rows.count()
     test = matrix.test.join(trained.scores.select("tx_id", "score"), "tx_id").toPandas()
-    assert area(test["score"], test["is_fraud"]) > area(test["amount"], test["is_fraud"]) - 0.02
+    by_score, by_amount = (roc_area(test[name], test["is_fraud"]) for name in ("score", "amount"))
+    assert by_score > by_amount - 0.02
 
 
 def test_rows_of_one_label_give_a_model_that_predicts_it(messy_matrix):
     genuine = TrainingSet.of(messy_matrix.train.where("not is_fraud"))
     for name, classifier in CLASSIFIERS.items():
-        scores = FittedModel.fit(with_ten_trees(classifier), genuine).predict(messy_matrix.test)
+        scores = with_ten_trees(classifier)(genuine).predict(messy_matrix.test)
         assert 0 <= scores.agg(F.max("score")).first()[0] < 0.5, name
 
 
-def test_a_backtest_reports_every_start_even_one_without_rows(spark, messy, tmp_path):
-    starts = [day(0), day(500)]
-    result = training.rolling_backtest(messy, str(tmp_path), starts, model_name="shallow_tree")
+def test_a_backtest_reports_every_start_even_one_without_rows(spark, data_dir, tmp_path):
+    history, starts = read_table(spark, data_dir, "card_transactions"), [day(0), day(500)]
+    result = training.rolling_backtest(history, str(tmp_path), starts, model_name="shallow_tree")
     usable, empty = result.orderBy("start_date").collect()
     assert empty == (day(500), 0, 0, 0, 0, None, None, None)
     written = spark.read.parquet(f"{tmp_path}/{day(0)}/scores").toPandas()
     assert (usable.n_test, usable.n_test_frauds) == (len(written), written["is_fraud"].sum())
-    assert usable.roc_auc == pytest.approx(area(written["score"], written["is_fraud"]), abs=5e-4)
+    area = roc_area(written["score"], written["is_fraud"])
+    assert usable.roc_auc == pytest.approx(area, abs=5e-4)
 
 
 def test_the_learning_curve_shows_a_deep_tree_overfitting(messy_matrix):
