@@ -63,8 +63,12 @@ def _history(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 def _scorer(spark: SparkSession, args: Arguments) -> scoring.Scorer:
     if args.run:
-        return scoring.Scorer.from_run(spark, args.run, args.model)
-    return scoring.Scorer.from_tables(spark, args.deployed)
+        scorer = scoring.Scorer.from_run(spark, args.run, args.model)
+    else:
+        scorer = scoring.Scorer.from_tables(spark, args.deployed)
+    if args.lookups:
+        return replace(scorer, lookups=scoring.Lookups.from_maintained(spark, args.lookups))
+    return scorer
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -162,7 +166,8 @@ def _add_features(spark: SparkSession, args: Arguments) -> DataFrame:
 def _add_counts(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add a load of labelled transactions to the stored category counts."""
     table = lookups.encoder_counts_table(spark, args.output)
-    lookups.add_encoder_counts(table, args.load_id, lookups.with_categories(_labelled(spark, args)))
+    rows = lookups.with_categories(_labelled(spark, args), _history(spark, args))
+    lookups.add_encoder_counts(table, args.load_id, rows)
     return table.read()
 
 
@@ -185,6 +190,12 @@ def _merge_labels(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.transactions.read()
 
 
+def _export_labelled(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the output of `merge-labels` as a table of labelled transactions to train on."""
+    rows = LabelledStore(spark, args.input).training_rows(args.genuine_before)
+    return write_parquet(rows, f"{args.output}/labelled")
+
+
 def _watch_files(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score each semicolon-separated file that arrives in a folder, once."""
     job = FileScoring(spark, args.output, _scorer(spark, args), _layout(SCORING_LAYOUT, args))
@@ -239,6 +250,9 @@ def build_parser() -> argparse.ArgumentParser:
     source = scorer.add_mutually_exclusive_group(required=True)
     source.add_argument("--run", help="output folder of `train`, or one run inside it")
     source.add_argument("--deployed", help="folder with the weight and lookup tables")
+    scorer.add_argument(
+        "--lookups", help="use fresher lookups: output folder of `refresh-devices` and `add-counts`"
+    )
 
     load = argparse.ArgumentParser(add_help=False)
     load.add_argument("--load-id", required=True, help="a load with this id is applied only once")
@@ -285,11 +299,17 @@ def build_parser() -> argparse.ArgumentParser:
     queue.add_argument("--capacity", type=int, default=DAILY_CAPACITY, help="cards checked a day")
 
     add("add-features", _add_features, load)
-    add("add-counts", _add_counts, labelled, load)
+    counts = add("add-counts", _add_counts, labelled, load)
+    counts.add_argument("--history", help="earlier transactions for the day gaps to see")
     refresh = add("refresh-devices", _refresh_devices, labelled, periods)
     refresh.add_argument("--adopt", help="an existing device lookup to start from")
     merge = add("merge-labels", _merge_labels, load)
     merge.add_argument("--transactions", help="unlabelled transactions to store first")
+    add("export-labelled", _export_labelled).add_argument(
+        "--genuine-before",
+        type=datetime.date.fromisoformat,
+        help="transactions before this day that have no verdict count as genuine",
+    )
 
     add("watch-files", _watch_files, headers, scorer, stream)
     add("watch-transactions", _watch_transactions, scorer, stream)

@@ -1,6 +1,7 @@
 """The six candidate classifiers, and storing the models that they fit."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -12,7 +13,7 @@ from riskloom.models.linear import INTERCEPT, LinearModel
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.mllib import CLASS_WEIGHT, MllibClassifier, MllibModel
 from riskloom.models.training_set import TrainingSet
-from riskloom.runtime import small_table
+from riskloom.runtime import run_concurrently, small_table
 from riskloom.schemas import INT, MODEL_WEIGHTS, STRING, schema
 from riskloom.sources.folders import exists
 from riskloom.sources.tables import read_parquet
@@ -64,6 +65,12 @@ def named(*names: str) -> dict[str, Classifier]:
     return {name: CLASSIFIERS[name] for name in names}
 
 
+def fit_all(classifiers: Mapping[str, Classifier], training: TrainingSet) -> dict[str, Model]:
+    """Fit the classifiers side by side. An empty training set gives no models."""
+    fits = {name: partial(fit, training) for name, fit in classifiers.items() if training.n_rows}
+    return run_concurrently(training.rows.sparkSession, fits)
+
+
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
     """Store `inputs`, and either `weights` or an MLlib `pipeline`, at a path that is still free."""
     if isinstance(model, LinearModel):

@@ -99,21 +99,27 @@ class TemporalSplit:
         test_start, test_end = periods.test_start + shift, periods.test_end + shift
         last_reported = test_end - datetime.timedelta(days=periods.delay_days + 1)
         reported = usable.where(in_train | date.between(periods.train_end + shift, last_reported))
-        known = known_fraud_cards(reported, periods.delay_days).withColumn(
-            "known_from", F.greatest("known_from", F.lit(test_start))
-        )
-        return cls(periods, test_start, test_end, known)
+        return cls(periods, test_start, test_end, known_fraud_cards(reported, periods.delay_days))
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Keep the labelled train and test rows, and add `split_name`."""
+    def name_days(self, rows: DataFrame) -> DataFrame:
+        """Keep the labelled rows of the train and test days, and add `split_name`."""
         in_train = F.col("tx_date").between(self.periods.start, self.periods.train_end)
         in_test = F.col("tx_date").between(self.test_start, self.test_end)
         chosen = rows.where(all_present("card_id", "is_fraud") & (in_train | in_test))
-        return exclude_known_cards(chosen, self.known_cards).withColumn(
-            "split_name", F.when(in_train, "train").otherwise("test")
-        )
+        return chosen.withColumn("split_name", F.when(in_train, "train").otherwise("test"))
+
+    def train(self, named: DataFrame) -> DataFrame:
+        """The train rows of a result of `name_days`."""
+        return named.where(F.col("tx_date") <= self.periods.train_end)
+
+    def test(self, named: DataFrame) -> DataFrame:
+        """The test rows of a result of `name_days`, without the cards known by their day."""
+        on_test_days = named.where(F.col("tx_date") >= self.test_start)
+        return exclude_known_cards(on_test_days, self.known_cards)
 
 
 def temporal_split(transactions: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """The table's train and test rows, with `split_name`; empty if there are no train rows."""
-    return TemporalSplit.of(transactions, periods).apply(transactions)
+    split = TemporalSplit.of(transactions, periods)
+    named = split.name_days(transactions)
+    return split.train(named).unionByName(split.test(named))

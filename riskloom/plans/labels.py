@@ -1,5 +1,7 @@
 """Merging late verdicts into stored transactions, which makes them rows to train on."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,3 +72,15 @@ class LabelledStore:
             self.quarantine.add(load, rejected)
 
         run_concurrently(reports.sparkSession, {"update": update, "set aside": set_aside})
+
+    def training_rows(self, genuine_before: datetime.date | None = None) -> DataFrame:
+        """The stored transactions in the shape that the training jobs read.
+
+        Most transactions never get a verdict. Those dated before `genuine_before` have had their
+        time to be disputed and count as genuine; the others stay unlabelled.
+        """
+        rows = self.transactions.read().select(*schemas.CARD_TRANSACTIONS.names)
+        if genuine_before is None:
+            return rows
+        undisputed = F.when(F.col("tx_date") < genuine_before, False)
+        return rows.withColumn("is_fraud", F.coalesce("is_fraud", undisputed))

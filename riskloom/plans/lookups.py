@@ -29,16 +29,21 @@ def publish_device_snapshot(
     return write_csv(snapshot, f"{output}/{DEVICE_SNAPSHOT_FOLDER}", "gzip")
 
 
-def with_categories(transactions: DataFrame, periods: Periods | None = None) -> DataFrame:
-    """The labelled rows with all ten categories; given `periods`, only the training rows.
+def with_categories(transactions: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """The labelled rows with all ten categories.
 
-    `day_gap` also sees a card's earlier and unlabelled rows.
+    `day_gap` also sees a card's unlabelled rows, and the other transactions in `history`.
     """
-    rows, history = with_card_and_date(transactions), None
-    if periods:
-        history = history_before(rows, periods.start, windows=())
-        rows = rows.where(F.col("tx_date").between(periods.start, periods.train_end))
-    return add_row_features(labelled(add_card_windows(rows, history, windows=())))
+    past = None if history is None else with_card_and_date(history)
+    rows = add_card_windows(with_card_and_date(transactions), past, windows=())
+    return add_row_features(labelled(rows))
+
+
+def training_categories(transactions: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+    """`with_categories` for the training days, with the table's earlier days as history."""
+    in_training = transactions.where(F.col("tx_date").between(periods.start, periods.train_end))
+    history = history_before(with_card_and_date(transactions), periods.start, windows=())
+    return with_categories(in_training, history)
 
 
 def publish_encoding_rows(categorised: DataFrame, output: str) -> DataFrame:

@@ -35,20 +35,6 @@ class TrainingMatrix:
         return self.train.unionByName(self.test)
 
 
-def split_features(transactions: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
-    """The train and test rows with the features that they have in the table as a whole.
-
-    Later days are not read, and earlier ones only as far as the windows reach back.
-    """
-    split = TemporalSplit.of(transactions, periods)
-    rows, date = with_card_and_date(transactions), F.col("tx_date")
-    windowed = add_card_windows(
-        rows.where(date.between(periods.start, split.test_end)), history_before(rows, periods.start)
-    )
-    evidence = rows.where(date.between(periods.start - risk_reach(), split.test_end))
-    return add_row_features(add_delayed_risk(split.apply(windowed), evidence))
-
-
 def build_training_matrix(
     transactions: DataFrame, output: str, periods: Periods = DEFAULT_PERIODS
 ) -> TrainingMatrix:
@@ -57,9 +43,9 @@ def build_training_matrix(
     Four fifths of the train rows are dealt into folds and encoded from the other folds. The last
     fifth is encoded from all folds, and the test rows from all train rows, as scoring would do.
     """
-    features = materialize(split_features(transactions, periods))
-    train = features.where(F.col("split_name") == "train")
-    test = features.where(F.col("split_name") == "test").withColumn("fold", F.lit(None).cast("int"))
+    split = TemporalSplit.of(transactions, periods)
+    features = materialize(_features_for(transactions, split))
+    train = split.train(features)
 
     def write_train() -> DataFrame:
         folded = stratified_folds(train, held_out_share=VALIDATION_SHARE)
@@ -67,8 +53,21 @@ def build_training_matrix(
         return write_parquet(select_model_inputs(encoded, *_ROW_COLUMNS), f"{output}/train")
 
     def write_test() -> DataFrame:
+        test = split.test(features).withColumn("fold", F.lit(None).cast("int"))
         encoded = TargetEncoder.fit(train, CATEGORIES).transform(test)
         return write_parquet(select_model_inputs(encoded, *_ROW_COLUMNS), f"{output}/test")
 
     tables = run_concurrently(features.sparkSession, {"train": write_train, "test": write_test})
     return TrainingMatrix(tables["train"], tables["test"], train)
+
+
+def _features_for(transactions: DataFrame, split: TemporalSplit) -> DataFrame:
+    """The rows of the train and test days, with the features that they have in the whole table.
+
+    Later days are not read, and earlier ones only as far as the windows reach back.
+    """
+    rows, date, start = with_card_and_date(transactions), F.col("tx_date"), split.periods.start
+    in_split = rows.where(date.between(start, split.test_end))
+    windowed = add_card_windows(in_split, history_before(rows, start))
+    evidence = rows.where(date.between(start - risk_reach(), split.test_end))
+    return add_row_features(add_delayed_risk(split.name_days(windowed), evidence))

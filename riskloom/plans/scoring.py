@@ -25,7 +25,13 @@ from riskloom.operators.row_features import (
 from riskloom.operators.time_splits import exclude_known_cards, known_fraud_cards
 from riskloom.plans.evaluation import BAND_CUTS_FOLDER
 from riskloom.plans.ingestion import quarantine_bad_lines
-from riskloom.plans.lookups import DEVICE_SNAPSHOT_FOLDER, ENCODING_ROWS_FOLDER
+from riskloom.plans.lookups import (
+    DEVICE_SNAPSHOT_FOLDER,
+    ENCODING_ROWS_FOLDER,
+    device_lookup_table,
+    encoder_counts_table,
+    stored_encoder,
+)
 from riskloom.plans.training import MODELS_FOLDER, scoring_parts
 from riskloom.runtime import materialize
 from riskloom.sources.runs import finished_run
@@ -69,6 +75,15 @@ class Lookups:
         encoder = TargetEncoder.fit(rows, schemas.CATEGORIES)
         return cls.of(read_table(spark, data_dir, "device_lookup"), encoder)
 
+    @classmethod
+    def from_maintained(cls, spark: SparkSession, folder: str) -> "Lookups":
+        """From the tables that `refresh_device_lookup` and `add_encoder_counts` keep current."""
+        devices, counts = device_lookup_table(spark, folder), encoder_counts_table(spark, folder)
+        for table in (devices, counts):
+            if not table.exists():
+                raise FileNotFoundError(f"nothing has been loaded into {table.path}")
+        return cls.of(devices.read(), stored_encoder(counts))
+
     def model_inputs(self, windowed: DataFrame, *keep: str) -> DataFrame:
         """The `keep` columns and the model inputs of rows that have their card windows.
 

@@ -145,7 +145,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CORRELATED_CELLS = _for_each(
     distributions.CORRELATED_COLUMNS,
-    "SELECT tx_id, '$c' AS name, $c::DOUBLE AS x FROM card_transactions",
+    """SELECT tx_id, '$c' AS name, $c::DOUBLE AS x FROM card_transactions
+       UNION ALL SELECT 0, '$c', NULL""",
 )
 
 CORRELATION_MATRIX_SQL = f"""

@@ -1,11 +1,9 @@
 """Fitting, comparing and inspecting models on the labelled transactions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models import explanations
-from riskloom.models.classifiers import PRODUCTION_MODEL, named
+from riskloom.models.classifiers import PRODUCTION_MODEL, fit_all, named
 from riskloom.models.learning_curve import learning_curve as accuracy_by_size
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.training_set import TrainingSet
@@ -14,7 +12,7 @@ from riskloom.operators.time_splits import DEFAULT_PERIODS
 from riskloom.plans import training
 from riskloom.plans.matrix import TrainingMatrix, build_training_matrix
 from riskloom.plans.scoring import Scorer, score_table
-from riskloom.runtime import run_concurrently, scratch_folder
+from riskloom.runtime import scratch_folder
 from riskloom.sources.tables import read_table, write_parquet
 
 
@@ -112,8 +110,7 @@ def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight inputs that matter most to the baseline tree and to each boosted model."""
     classifiers = named("shallow_tree", "boosted_trees", "weighted_boosted_trees")
     rebalanced = TrainingSet.of(oversample(_matrix(spark, data_dir).train))
-    fits = {name: partial(classifier, rebalanced) for name, classifier in classifiers.items()}
-    return explanations.tree_importance(spark, run_concurrently(spark, fits))
+    return explanations.tree_importance(spark, fit_all(classifiers, rebalanced))
 
 
 def coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ FROM ({_TRAINING_FEATURES}) t WHERE device IS NOT NULL GROUP BY device
 def publish_encoding_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows' label and ten categories, as read back from gzip CSV."""
     transactions = read_table(spark, data_dir, "card_transactions")
-    training_rows = lookups.with_categories(transactions, lookups.DEFAULT_PERIODS)
+    training_rows = lookups.training_categories(transactions)
     return lookups.publish_encoding_rows(training_rows, scratch_folder(spark))
 
 

@@ -32,6 +32,10 @@ class LoadedTable:
     columns: StructType
     key: Sequence[str] = ()
 
+    def exists(self) -> bool:
+        """Whether any load has been written in full."""
+        return any(map(self._is_whole, self._attempts()))
+
     def has(self, load_id: str) -> bool:
         """Whether the load has been written in full."""
         name = _quoted(load_id)

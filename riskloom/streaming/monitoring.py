@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.randomness import DEFAULT_SEED, random_below
 from riskloom.functions.transactions import all_present
 from riskloom.operators.card_precision import DAILY_CAPACITY, rank_cards
 from riskloom.operators.ranking_metrics import scored
@@ -11,13 +12,14 @@ from riskloom.schemas import BIGINT, DATE, DOUBLE, INT, STRING, schema
 from riskloom.streaming.base import StreamJob
 
 _DAY = schema(model_name=STRING, split_name=STRING, tx_date=DATE)
+_SALTS = 1024
 
 
 class DailyStats(StreamJob):
     """Upserts each changed day's transactions, frauds and defrauded cards into `daily_stats`.
 
-    Spark's state holds one row per day, and one per defrauded card and day. It is kept for good,
-    so that a row counts however late it is.
+    Spark's state holds each day's counts and its defrauded cards. It is kept for good, so that a
+    row counts however late it is.
     """
 
     output_mode = "update"
@@ -28,14 +30,19 @@ class DailyStats(StreamJob):
         self.days = self.table("daily_stats", columns, ["tx_date"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rows = stream.where(all_present("tx_date")).select("tx_date", "card_id", "is_fraud")
+        rows = stream.where(all_present("tx_date"))
+        # A stream drops duplicates only after the shuffle, so a salted round thins them out first.
+        salt = random_below(_SALTS, "salt", DEFAULT_SEED, "tx_id")
         first_frauds = (
             rows.where(F.col("is_fraud") & all_present("card_id"))
-            .select("tx_date", F.col("card_id").alias("new_fraud_card"))
+            .select("tx_date", F.col("card_id").alias("new_fraud_card"), salt.alias("salt"))
+            .dropDuplicates()
+            .drop("salt")
             .dropDuplicates()
         )
         return (
-            rows.unionByName(first_frauds, allowMissingColumns=True)
+            rows.select("tx_date", "card_id", "is_fraud")
+            .unionByName(first_frauds, allowMissingColumns=True)
             .groupBy("tx_date")
             .agg(
                 F.count("card_id").alias("n_tx"),

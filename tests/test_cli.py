@@ -2,7 +2,7 @@ import pandas as pd
 import pytest
 
 from riskloom.cli import main
-from riskloom.schemas import SCORING_FILE, SPANISH_HEADERS, TRAINING_FILE
+from riskloom.schemas import CARD_TRANSACTIONS, SCORING_FILE, SPANISH_HEADERS, TRAINING_FILE
 from tests.support import messy_records, write_records
 
 
@@ -41,3 +41,27 @@ def test_scoring_needs_a_model(capsys):
     with pytest.raises(SystemExit):
         run("score-files", "in", "out")
     assert "--run" in capsys.readouterr().err
+
+
+def test_scoring_with_lookups_that_are_kept_current(spark, small_data_dir, tmp_path):
+    history, new = (f"{small_data_dir}/{kind}_transactions.parquet" for kind in ("card", "new"))
+    lookups = tmp_path / "lookups"
+    score = ["score-table", new, tmp_path, "--deployed", small_data_dir, "--lookups", lookups]
+    run("refresh-devices", history, lookups, "--adopt", f"{small_data_dir}/device_lookup.parquet")
+    with pytest.raises(FileNotFoundError, match="encoder_counts"):
+        run(*score)
+    run("add-counts", history, lookups, "--load-id", "history")
+    run(*score)
+    scores = pd.concat(map(pd.read_csv, tmp_path.glob("scores/*.csv")))
+    assert len(scores) == len(pd.read_parquet(new).dropna(subset=["card_id", "tx_date"]))
+
+
+def test_merged_verdicts_become_rows_to_train_on(spark, small_data_dir, tmp_path):
+    new, store = f"{small_data_dir}/new_transactions.parquet", tmp_path / "store"
+    reports = f"{small_data_dir}/label_reports.parquet"
+    run("merge-labels", reports, store, "--transactions", new, "--load-id", "march")
+    run("export-labelled", store, tmp_path, "--genuine-before", "2020-02-17")
+    rows = spark.read.parquet(f"{tmp_path}/labelled")
+    assert rows.schema == CARD_TRANSACTIONS and rows.count() == len(pd.read_parquet(new))
+    assert rows.where("is_fraud").count() > 0
+    assert str(rows.where("is_fraud IS NULL").agg({"tx_date": "min"}).first()[0]) == "2020-02-17"

@@ -13,6 +13,10 @@ from riskloom.queries import (
     streams,
     upkeep,
 )
+from riskloom.sources.loads import mixed_loads
+from riskloom.sources.tables import read_table
+from riskloom.streaming.labels import LabelJoin
+from riskloom.streaming.monitoring import DailyStats, DeviceRisk, TopCards
 from tests.support import assert_matches_sql
 
 STATED_IN_SQL = [
@@ -81,11 +85,25 @@ STATED_IN_SQL = [
     (streams.stream_label_join, streams.TIMELY_VERDICTS_SQL),
 ]
 
-each_query = pytest.mark.parametrize(
+
+@pytest.mark.parametrize(
     ("query", "sql"), STATED_IN_SQL, ids=[query.__name__ for query, _ in STATED_IN_SQL]
 )
-
-
-@each_query
 def test_on_the_sample_tables(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "tables", "sql"),
+    [
+        (DeviceRisk, ["card_transactions"], streams.DEVICE_RISK_BY_DAY_SQL),
+        (DailyStats, ["card_transactions"], streams.DAILY_COUNTS_SQL),
+        (TopCards, ["backtest_scores"], streams.SUSPICIOUS_CARDS_SQL),
+        (LabelJoin, ["new_transactions", "label_reports"], streams.TIMELY_VERDICTS_SQL),
+    ],
+    ids=["device risk", "daily stats", "top cards", "label join"],
+)
+def test_streams_in_random_order_and_several_batches(spark, data_dir, tmp_path, job, tables, sql):
+    sources = [read_table(spark, data_dir, name) for name in tables]
+    loads = [mixed_loads(rows, rows.columns[0]) for rows in sources]
+    assert_matches_sql(job(spark, str(tmp_path)).backfill(*loads), sql, data_dir)

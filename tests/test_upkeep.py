@@ -74,7 +74,7 @@ def test_published_day_gaps_see_earlier_and_unlabelled_rows(spark, tmp_path):
     entries = [(-90, False), (0, False), (1, None), (3, True), (9, True)]
     records = [{"card_id": 1, "tx_date": day(n), "is_fraud": label} for n, label in entries]
     rows = transactions(spark, records)
-    training_rows = lookups.with_categories(rows, Periods(day(0), train_days=5))
+    training_rows = lookups.training_categories(rows, Periods(day(0), train_days=5))
     published = lookups.publish_encoding_rows(training_rows, str(tmp_path))
     assert dict(published.select("row_id", "day_gap").collect()) == {1: 90, 3: 2}
 
