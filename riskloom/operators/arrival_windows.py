@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.transactions import all_present
 from riskloom.operators.card_windows import spend_entry, spend_features
-from riskloom.operators.joins import Lookup, hot_keys
-from riskloom.operators.ordering import running_totals, slice_by_value
+from riskloom.operators.joins import Lookup, hot_keys, split_hot_keys
+from riskloom.operators.ordering import SLICE, running_totals, slice_by_value
+from riskloom.runtime import materialize
 from riskloom.schemas import BIGINT, DATE, DOUBLE, WINDOW_DAYS, schema
 
 DAILY_SPEND = schema(card_id=BIGINT, tx_date=DATE, n_amounts=BIGINT, total_amount=DOUBLE)
@@ -42,32 +44,37 @@ def add_arrival_windows(
     )
     entries = rows.withColumns(spend_entry())
     card_days = Lookup.computed(_card_days(entries, relevant_past, windows), ["card_id", "_day"])
-
-    has_hot_card = hot_keys(rows, ["card_id"]) is not None
-    if has_hot_card:
-        entries = slice_by_value(entries, "tx_id")
     day_gap = F.when(F.col("tx_id") == F.col("_first_id"), F.col("_first_gap")).otherwise(0)
     new_entries = card_days.join(entries).withColumn(
         "_row", F.struct(*rows.columns, day_gap.alias("day_gap"))
     )
-    # Past totals have no `tx_id` and no slice, which puts them ahead of all new rows.
-    past_entries = card_days.table.where(F.col("_past_count").isNotNull()).withColumns(
+    # Past totals have no `tx_id`, which puts them ahead of all new rows.
+    past_entries = card_days.table.where(all_present("_past_count")).withColumns(
         {"_count": F.col("_past_count"), "_sum": F.col("_past_sum")}
     )
+    all_entries = new_entries.unionByName(past_entries, allowMissingColumns=True)
+
+    hot = hot_keys(rows, ["card_id"])
+    if hot is None:
+        return _sum_postings(all_entries, windows)
+    ordinary, busy = split_hot_keys(all_entries, ["card_id"], hot)
+    return _sum_postings(ordinary, windows).unionByName(
+        _sum_postings(slice_by_value(materialize(busy), "tx_id"), windows)
+    )
+
 
-    age = F.col("_posted_to") - F.col("_day")
+def _sum_postings(entries: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Each entry's `_row` with its windows. Sliced entries are summed up slice by slice."""
     amounts = {
-        f"{name}_{days}": F.when(age < days, F.col(f"_{name}")).otherwise(0)
+        f"{name}_{days}": F.expr(f"if(_posted_to - _day < {days}, _{name}, 0)")
         for name in ("count", "sum")
         for days in windows
     }
-    day = ["card_id", "_posted_to"]
-    postings = (
-        new_entries.unionByName(past_entries, allowMissingColumns=True)
-        .withColumn("_posted_to", F.explode("_reached_days"))
-        .withColumns({**amounts, "_row": F.when(age == 0, F.col("_row"))})
+    postings = entries.withColumn("_posted_to", F.explode("_reached_days")).withColumns(
+        {**amounts, "_row": F.expr("if(_posted_to = _day, _row, NULL)")}
     )
-    if has_hot_card:
+    day = ["card_id", "_posted_to"]
+    if SLICE in entries.columns:
         totals = running_totals(postings, day, "tx_id", list(amounts))
     else:
         so_far = Window.partitionBy(*day).orderBy("tx_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -78,7 +85,7 @@ def add_arrival_windows(
         for n in windows
         for feature in spend_features(n, F.col(f"running_count_{n}"), F.col(f"running_sum_{n}"))
     ]
-    return totals.where(F.col("_row").isNotNull()).select("_row.*", *features)
+    return totals.where(all_present("_row")).select("_row.*", *features)
 
 
 def _card_days(entries: DataFrame, past: DataFrame, windows: Sequence[int]) -> DataFrame:

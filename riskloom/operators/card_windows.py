@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import share
-from riskloom.operators.joins import hot_keys, mark_hot_keys
+from riskloom.operators.joins import hot_keys, split_hot_keys
 from riskloom.operators.ordering import SLICE, slice_by_value
 from riskloom.schemas import WINDOW_DAYS
 
@@ -42,9 +42,7 @@ def add_card_windows(
     if hot is None:
         totals = _add_totals_before(entries, card, sequence, windows)
     else:
-        marked = mark_hot_keys(entries, card, hot)
-        ordinary = marked.where(F.col("_pieces").isNull())
-        busy = marked.where(F.col("_pieces").isNotNull())
+        ordinary, busy = split_hot_keys(entries, card, hot)
         totals = _add_totals_before(ordinary, card, sequence, windows).unionByName(
             _add_totals_in_pieces(busy, card, sequence, windows)
         )

@@ -7,6 +7,7 @@ Every slice is sorted on its own, and only a table of per-slice totals is ever o
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ from riskloom.operators.joins import Lookup, planning_fraction
 from riskloom.runtime import materialize, shuffle_partitions, slice_count
 
 SLICE = "_slice"
+# Looking up a few positions sorts only the slices that hold them, so fine slices leave less to do.
+FINE_SLICES = 1024
+
+_MAX_SAMPLE = 2_000_000
+_SAMPLE_PER_SLICE = 20
 
 
 def slice_by_value(rows: DataFrame, column: str) -> DataFrame:
@@ -22,16 +28,25 @@ def slice_by_value(rows: DataFrame, column: str) -> DataFrame:
 
     Equal values share a slice, and nulls get one of their own before all others.
     """
-    slices = slice_count(rows.sparkSession)
     # Adding 0.0 turns a negative zero, which would get a slice of its own, into a plain one.
     numeric = rows.withColumn("_sliced_value", F.col(column).cast("double") + 0.0)
-    sample = numeric.select("_sliced_value").sample(planning_fraction(rows.sparkSession), seed=0)
-    probabilities = [i / slices for i in range(1, slices)]
-    limits = sample.approxQuantile("_sliced_value", probabilities, 0.25 / slices)
+    sample = np.sort(_bounded_sample(numeric.select("_sliced_value").dropna()))
+    slices = max(slice_count(rows.sparkSession), min(len(sample) // _SAMPLE_PER_SLICE, FINE_SLICES))
+    limits = sample[:: max(1, len(sample) // slices)].tolist()
     splits = sorted({-math.inf, 0.0, *limits, math.inf})
     sliced = Bucketizer(splits=splits, inputCol="_sliced_value", outputCol=SLICE).transform(numeric)
     number = F.coalesce(F.col(SLICE).cast("int"), F.lit(-1))
-    return sliced.select(*rows.columns, number.alias(SLICE))
+    return sliced.withColumn(SLICE, number).drop("_sliced_value")
+
+
+def _bounded_sample(values: DataFrame) -> np.ndarray:
+    """At most `_MAX_SAMPLE` values of a one-column table. They only balance the slices."""
+    sample = values.sample(planning_fraction(values.sparkSession), seed=0)
+    drawn = sample.limit(_MAX_SAMPLE).toArrow()
+    if len(drawn) == _MAX_SAMPLE:
+        thinned = sample.sample(0.9 * _MAX_SAMPLE / sample.count(), seed=1)
+        drawn = thinned.limit(_MAX_SAMPLE).toArrow()
+    return drawn[0].to_numpy()
 
 
 def slice_by_draw(rows: DataFrame, column: str, min_slices: int = 1) -> DataFrame:

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import count_true, whole_quotient
 from riskloom.functions.randomness import DEFAULT_SEED, random_long
 from riskloom.operators.joins import Lookup
-from riskloom.operators.ordering import running_totals, slice_by_draw, values_at_positions
+from riskloom.operators.ordering import (
+    FINE_SLICES,
+    running_totals,
+    slice_by_draw,
+    values_at_positions,
+)
 
 DEFAULT_FOLDS = 4
 VALIDATION_SHARE = 0.2
 
-# Only the slices in which a part ends are sorted, so finer slices leave less to sort.
-_MIN_SLICES = 1024
-
 
 def deal(
     rows: DataFrame,
@@ -33,7 +35,7 @@ def deal(
     the last part. Only the draws at those counts are looked for, and every row compares its own
     draw with them, so the rows themselves are neither sorted nor shuffled.
     """
-    draws = slice_by_draw(rows.select(*strata, draw.alias("_draw")), "_draw", _MIN_SLICES)
+    draws = slice_by_draw(rows.select(*strata, draw.alias("_draw")), "_draw", FINE_SLICES)
     limits = values_at_positions(draws, strata, "_draw", part_ends).select(*strata, "picked")
     n_limits = len(part_ends(F.lit(0)))
     part = count_true(F.get("picked", index) <= F.col("_draw") for index in range(n_limits))

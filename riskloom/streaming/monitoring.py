@@ -31,7 +31,7 @@ class DailyStats(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         rows = stream.where(all_present("tx_date"))
-        # A stream drops duplicates only after the shuffle, so a salted round thins them out first.
+        # A stream drops duplicates only after the shuffle, so a salted pass thins them out first.
         salt = random_below(_SALTS, "salt", DEFAULT_SEED, "tx_id")
         first_frauds = (
             rows.where(F.col("is_fraud") & all_present("card_id"))
