@@ -4,14 +4,15 @@ import argparse
 import datetime
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import schemas
 from riskloom.models.classifiers import CLASSIFIERS, PRODUCTION_MODEL, named
 from riskloom.models.learning_curve import learning_curve
+from riskloom.operators import resampling
 from riskloom.operators.card_precision import DAILY_CAPACITY
-from riskloom.operators.resampling import oversample
 from riskloom.operators.time_splits import DEFAULT_PERIODS, Periods
 from riskloom.plans import evaluation, exploration, features, ingestion, lookups, scoring, training
 from riskloom.plans.labels import LabelledStore
@@ -28,7 +29,6 @@ from riskloom.streaming.monitoring import DailyStats, DeviceRisk, TopCards
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
-_REBALANCING = {"oversample": oversample, "smote": training.smote_then_undersample}
 _MONITORS = {
     "rolling-spend": (RollingSpend, schemas.NEW_TRANSACTIONS),
     "device-risk": (DeviceRisk, schemas.CARD_TRANSACTIONS),
@@ -45,6 +45,13 @@ def _periods(args: Arguments) -> Periods:
     return Periods(args.start, args.train_days, args.delay_days, args.test_days)
 
 
+def _rebalance(args: Arguments) -> training.Rebalance:
+    if args.rebalance == "oversample":
+        return partial(resampling.oversample, factor=args.oversampling_factor)
+    ratios = {"ratio": args.smote_ratio, "undersample_to": args.undersampling_ratio}
+    return partial(training.smote_then_undersample, **ratios)
+
+
 def _labelled(spark: SparkSession, args: Arguments) -> DataFrame:
     if not args.csv:
         return read_parquet(spark, args.input, schemas.CARD_TRANSACTIONS)
@@ -101,7 +108,7 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
         args.output,
         _periods(args),
         named(*args.models),
-        _REBALANCING[args.rebalance],
+        _rebalance(args),
     )
 
 
@@ -277,7 +284,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("features", _features, labelled)
 
     train = add("train", _train, labelled, periods, models)
-    train.add_argument("--rebalance", choices=_REBALANCING, default="oversample")
+    train.add_argument("--rebalance", choices=["oversample", "smote"], default="oversample")
+    for option, default, meaning in (
+        ("--oversampling-factor", resampling.OVERSAMPLING_FACTOR, "frauds drawn per fraud"),
+        ("--smote-ratio", resampling.SMOTE_RATIO, "frauds per genuine row with synthetic ones"),
+        ("--undersampling-ratio", resampling.UNDERSAMPLING_RATIO, "the same after dropping rows"),
+    ):
+        train.add_argument(option, type=type(default), default=default, help=meaning)
     backtest = add("backtest", _backtest, labelled, periods, model)
     backtest.add_argument("--splits", type=int, default=3)
     backtest.add_argument("--step-days", type=int, default=5, help="days between their starts")

@@ -92,6 +92,13 @@ def add_delayed_risk(
     return lookup.join(rows, keys_from=evidence).fillna(0, subset=names)
 
 
+def add_stored_risk(rows: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Add the windows of a stored `device_snapshot`, as zeros where `is_known_device` is false."""
+    windows = [name for name in snapshot.columns if name != "device"]
+    lookup = Lookup.stored(snapshot.withColumn("is_known_device", F.lit(True)), ["device"])
+    return lookup.join(rows).fillna(0, subset=windows).fillna(False, subset="is_known_device")
+
+
 def device_snapshot(
     rows: DataFrame,
     first_day: datetime.date,

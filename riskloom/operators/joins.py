@@ -87,15 +87,16 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join in which the rows of a hot key are spread over many tasks.
 
-    The table's row for such a key is repeated once per task. The salt is the number of the input
-    partition, which a retried task reproduces whatever order its rows come in. Hot keys are looked
-    for in `rows`, or in `keys_from`: a table with much the same keys that is cheaper to read.
+    The table's row for such a key is repeated once per task. A row's salt hashes its partition and
+    its first other column, usually its id, so a retried task reproduces it in any row order. Hot
+    keys are looked for in `rows`, or in `keys_from`: a cheaper table with much the same keys.
     """
     hot = hot_keys(rows if keys_from is None else keys_from, keys)
     if hot is not None:
         table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
         pieces = F.coalesce("_pieces", F.lit(1))
-        one_salt = F.spark_partition_id() % pieces
+        others = [name for name in rows.columns if name not in keys]
+        one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *others[:1]), pieces)
         every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
         rows = _add_pieces(rows, keys, hot).withColumn("_salt", one_salt).drop("_pieces")
         table = _add_pieces(table, keys, hot).withColumn("_salt", every_salt).drop("_pieces")

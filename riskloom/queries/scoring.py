@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.scores import DEPLOYED_BAND_CUTS
 from riskloom.operators import deciles
+from riskloom.operators.delayed_risk import add_stored_risk
 from riskloom.operators.verdicts import latest_verdicts
 from riskloom.plans import scoring
 from riskloom.plans.scoring import Lookups, Scorer
@@ -18,7 +19,7 @@ from riskloom.queries.features import (
 from riskloom.queries.files import SCORING_LINES_SQL
 from riskloom.queries.upkeep import LATEST_VERDICTS_SQL
 from riskloom.runtime import scratch_folder
-from riskloom.schemas import CATEGORIES, MODEL_INPUTS
+from riskloom.schemas import CATEGORIES, DEVICE_WINDOWS, MODEL_INPUTS
 from riskloom.sources.tables import read_table
 
 DATED_BATCH_SQL = "SELECT * FROM new_transactions WHERE card_id IS NOT NULL AND tx_date IS NOT NULL"
@@ -51,6 +52,19 @@ def scores_sql(inputs: str, keep: str) -> str:
                 FROM ({inputs})))"""
 
 
+def attach_device_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new transaction's stored device windows, and whether the lookup knows its device."""
+    transactions = read_table(spark, data_dir, "new_transactions").select("tx_id", "device")
+    return add_stored_risk(transactions, read_table(spark, data_dir, "device_lookup"))
+
+
+STORED_DEVICE_RISK_SQL = f"""
+SELECT tx_id, t.device, {", ".join(f"coalesce({name}, 0) AS {name}" for name in DEVICE_WINDOWS)},
+    d.device IS NOT NULL AS is_known_device
+FROM new_transactions t LEFT JOIN device_lookup d ON d.device = t.device
+"""
+
+
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31 model inputs of the new transactions, from the batch itself and the two lookups."""
     transactions = read_table(spark, data_dir, "new_transactions")

@@ -1,5 +1,6 @@
 """The Spark session, the library's settings, and the shared folder for intermediate results."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -40,6 +41,9 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        # Without spark-submit, all tasks would share 1 GB, which is too little for the forest.
+        builder = builder.config("spark.driver.memory", "8g")
     return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 

@@ -62,6 +62,7 @@ STATED_IN_SQL = [
     (evaluation.ks_statistic, evaluation.KS_STATISTIC_SQL),
     (evaluation.gain_lift_table, evaluation.GAIN_LIFT_TABLE_SQL),
     (evaluation.fit_band_cuts, evaluation.BAND_CUTS_SQL),
+    (scoring.attach_device_risk, scoring.STORED_DEVICE_RISK_SQL),
     (scoring.scoring_features, scoring.SCORING_FEATURES_SQL),
     (scoring.score_batch, scoring.SCORE_BATCH_SQL),
     (scoring.score_with_history, scoring.SCORE_WITH_HISTORY_SQL),
