@@ -4,16 +4,16 @@ A row sees itself and those rows of its card that arrived before it and are not
 a late row changes nothing that was worked out earlier, which is what a live scorer needs.
 """
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.transactions import all_present
 from riskloom.operators.card_windows import spend_entry, spend_features
-from riskloom.operators.joins import Lookup, hot_keys, split_hot_keys
-from riskloom.operators.ordering import SLICE, running_totals, slice_by_value
-from riskloom.runtime import materialize
+from riskloom.operators.joins import Lookup, add_pieces, hot_keys
+from riskloom.operators.ordering import SLICE, slice_by_value
 from riskloom.schemas import BIGINT, DATE, DOUBLE, WINDOW_DAYS, schema
 
 DAILY_SPEND = schema(card_id=BIGINT, tx_date=DATE, n_amounts=BIGINT, total_amount=DOUBLE)
@@ -34,90 +34,78 @@ def add_arrival_windows(
 
     `past` holds the `daily_spend` of everything that arrived before these rows.
 
-    Every amount is posted to each day whose longest window holds it and on which the card has a new
-    row. A day's postings are then summed in order of arrival, and its own rows read off the totals.
+    Ordinary cards take one shuffle. A card with too many rows for one task is cut into consecutive
+    pieces, and each piece is treated like a card whose past includes the pieces before it.
     """
-    relevant_past = (
-        Lookup.computed(rows.select("card_id").distinct(), ["card_id"])
-        .join(past, "left_semi")
-        .select("card_id", F.unix_date("tx_date").alias("_day"), "n_amounts", "total_amount")
-    )
-    entries = rows.withColumns(spend_entry())
-    card_days = Lookup.computed(_card_days(entries, relevant_past, windows), ["card_id", "_day"])
-    day_gap = F.when(F.col("tx_id") == F.col("_first_id"), F.col("_first_gap")).otherwise(0)
-    new_entries = card_days.join(entries).withColumn(
-        "_row", F.struct(*rows.columns, day_gap.alias("day_gap"))
-    )
-    # Past totals have no `tx_id`, which puts them ahead of all new rows.
-    past_entries = card_days.table.where(all_present("_past_count")).withColumns(
-        {"_count": F.col("_past_count"), "_sum": F.col("_past_sum")}
+    cards = Lookup.computed(rows.select("card_id").distinct(), ["card_id"])
+    past = cards.join(past, "left_semi").selectExpr(
+        "card_id", "unix_date(tx_date) AS _day", "n_amounts AS _count", "total_amount AS _sum"
     )
-    all_entries = new_entries.unionByName(past_entries, allowMissingColumns=True)
+    new = rows.withColumns({**spend_entry(), "_row": F.struct("*")})
+    new = new.select(*past.columns, "tx_id", "_row")
 
     hot = hot_keys(rows, ["card_id"])
     if hot is None:
-        return _sum_postings(all_entries, windows)
-    ordinary, busy = split_hot_keys(all_entries, ["card_id"], hot)
-    return _sum_postings(ordinary, windows).unionByName(
-        _sum_postings(slice_by_value(materialize(busy), "tx_id"), windows)
-    )
+        return _add_windows(new.unionByName(past, allowMissingColumns=True), ["card_id"], windows)
+    return _add_windows(_in_pieces(new, past, hot), ["card_id", "_piece"], windows)
+
 
+def _add_windows(entries: DataFrame, card: Sequence[str], windows: Sequence[int]) -> DataFrame:
+    """Each entry's `_row` with its windows. Past totals have no `tx_id`, and so come first.
 
-def _sum_postings(entries: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Each entry's `_row` with its windows. Sliced entries are summed up slice by slice."""
-    amounts = {
-        f"{name}_{days}": F.expr(f"if(_posted_to - _day < {days}, _{name}, 0)")
-        for name in ("count", "sum")
-        for days in windows
-    }
-    postings = entries.withColumn("_posted_to", F.explode("_reached_days")).withColumns(
-        {**amounts, "_row": F.expr("if(_posted_to = _day, _row, NULL)")}
+    Every amount is posted to each day whose longest window holds it and on which the card has a new
+    row. A day's postings are then summed in order of arrival, and its own rows read off the totals.
+    """
+    before = Window.partitionBy(*card).orderBy("tx_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_reach = Window.partitionBy(*card).orderBy("_day").rangeBetween(0, max(windows) - 1)
+    so_far = (
+        Window.partitionBy(*card, "_posted_to")
+        .orderBy("tx_id")
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    day = ["card_id", "_posted_to"]
-    if SLICE in entries.columns:
-        totals = running_totals(postings, day, "tx_id", list(amounts))
-    else:
-        so_far = Window.partitionBy(*day).orderBy("tx_id").rowsBetween(Window.unboundedPreceding, 0)
-        totals = postings.withColumns({f"running_{a}": F.sum(a).over(so_far) for a in amounts})
+    day_gap = F.expr(
+        "if(array_contains(_seen_days, _day), 0,"
+        " coalesce(_day - array_max(filter(_seen_days, day -> day < _day)), 0))"
+    )
+    new_day = F.when(all_present("tx_id"), F.col("_day"))
 
-    features = [
-        feature
-        for n in windows
-        for feature in spend_features(n, F.col(f"running_count_{n}"), F.col(f"running_sum_{n}"))
-    ]
-    return totals.where(all_present("_row")).select("_row.*", *features)
+    def total(name: str, days: int) -> Column:
+        return F.sum(F.expr(f"if(_posted_to - _day < {days}, {name}, 0)")).over(so_far)
 
+    totals = {f"{name}_{n}": total(name, n) for name in ("_count", "_sum") for n in windows}
+    features = (spend_features(n, F.col(f"_count_{n}"), F.col(f"_sum_{n}")) for n in windows)
+    return (
+        entries.withColumn("_seen_days", F.collect_set("_day").over(before))
+        .withColumn("day_gap", day_gap)
+        .withColumn("_reached_days", F.collect_set(new_day).over(in_reach))
+        .withColumn("_posted_to", F.explode("_reached_days"))
+        .withColumn("_row", F.expr("if(_posted_to = _day, _row, NULL)"))
+        .withColumns(totals)
+        .where(all_present("_row"))
+        .select("_row.*", "day_gap", *itertools.chain(*features))
+    )
 
-def _card_days(entries: DataFrame, past: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Per card and day: its past totals, the days it is posted to, and the gap of its first row.
 
-    Only the first row to arrive for a day can have a gap, since all others see that one.
-    """
-    by_day = Window.partitionBy("card_id").orderBy("_day")
-    has_new_row = F.col("_first_id").isNotNull()
-    new_day = F.when(has_new_row, F.struct("_day", "_first_id"))
-    arrived_earlier = F.filter("_new_days", lambda other: other["_first_id"] < F.col("_first_id"))
-    last_seen = F.greatest("_last_past_day", F.array_max(arrived_earlier["_day"]))
-    return (
-        entries.select("card_id", "_day", "tx_id")
+def _in_pieces(new: DataFrame, past: DataFrame, hot: DataFrame) -> DataFrame:
+    """The new entries with a `_piece`, and for every piece the daily totals that precede it."""
+    sliced = slice_by_value(new, "tx_id")
+    n_slices = sliced.agg(F.max(SLICE)).first()[0] + 1
+    piece = F.expr(f"coalesce({SLICE} * _pieces div {n_slices}, 0)")
+    new = add_pieces(sliced, ["card_id"], hot).withColumn("_piece", piece).drop(SLICE)
+    past = add_pieces(past, ["card_id"], hot).withColumn("_piece", F.lit(0))
+
+    # A piece's totals count from the next piece on, and hold until that day's totals change again.
+    by_piece = Window.partitionBy("card_id", "_day").orderBy("_piece")
+    next_change = F.coalesce(F.lead("_piece").over(by_piece), "_pieces")
+    running = {name: F.sum(name).over(by_piece) for name in ("_count", "_sum")}
+    carried = (
+        new.withColumn("_piece", F.col("_piece") + 1)
         .unionByName(past, allowMissingColumns=True)
-        .groupBy("card_id", "_day")
-        .agg(
-            F.min("tx_id").alias("_first_id"),
-            F.sum("n_amounts").alias("_past_count"),
-            F.sum("total_amount").alias("_past_sum"),
-        )
-        .withColumns(
-            {
-                "_reached_days": F.collect_list(new_day["_day"]).over(
-                    by_day.rangeBetween(0, max(windows) - 1)
-                ),
-                "_new_days": F.collect_list(new_day).over(by_day),
-                "_last_past_day": F.max(
-                    F.when(F.col("_past_count").isNotNull(), F.col("_day"))
-                ).over(by_day),
-            }
-        )
-        .withColumn("_first_gap", F.coalesce(F.col("_day") - last_seen, F.lit(0)))
-        .drop("_new_days", "_last_past_day")
+        .where("_piece < _pieces")
+        .groupBy("card_id", "_day", "_piece", "_pieces")
+        .agg(F.sum("_count").alias("_count"), F.sum("_sum").alias("_sum"))
+        .withColumns({**running, "_last_piece": next_change - 1})
+        .withColumn("_piece", F.explode(F.sequence("_piece", "_last_piece")))
     )
+    all_past = past.where(F.isnull("_pieces")).unionByName(carried.drop("_last_piece"))
+    return new.unionByName(all_past, allowMissingColumns=True)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import share
-from riskloom.operators.joins import hot_keys, split_hot_keys
+from riskloom.operators.joins import add_pieces, hot_keys
 from riskloom.operators.ordering import SLICE, slice_by_value
 from riskloom.schemas import WINDOW_DAYS
 
@@ -42,7 +42,8 @@ def add_card_windows(
     if hot is None:
         totals = _add_totals_before(entries, card, sequence, windows)
     else:
-        ordinary, busy = split_hot_keys(entries, card, hot)
+        marked = add_pieces(entries, card, hot)
+        ordinary, busy = marked.where(F.isnull("_pieces")), marked.where(F.isnotnull("_pieces"))
         totals = _add_totals_before(ordinary, card, sequence, windows).unionByName(
             _add_totals_in_pieces(busy, card, sequence, windows)
         )
@@ -55,13 +56,14 @@ def add_card_windows(
 
 
 def history_before(
-    rows: DataFrame, first_day: datetime.date, windows: Sequence[int] = WINDOW_DAYS
+    rows: DataFrame, first_day: datetime.date | Column, windows: Sequence[int] = WINDOW_DAYS
 ) -> DataFrame:
     """What the card windows of `first_day` and later need to know about earlier rows.
 
     Rows beyond the longest window matter only to `day_gap`, so they shrink to one date per card.
+    As a column, `first_day` may differ from card to card.
     """
-    reach = first_day - datetime.timedelta(days=max(windows, default=1) - 1)
+    reach = F.date_sub(F.lit(first_day), max(windows, default=1) - 1)
     date = F.col("tx_date")
     in_reach = rows.where((date >= reach) & (date < first_day))
     last_seen = rows.where(date < reach).groupBy("card_id").agg(F.max(date).alias("tx_date"))

@@ -63,15 +63,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return small_table(spark, hot, found.schema) if hot else None
 
 
-def split_hot_keys(
-    rows: DataFrame, keys: Sequence[str], hot: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, and the rows of the keys in a result of `hot_keys`."""
-    marked, is_ordinary = _add_pieces(rows, keys, hot), F.isnull("_pieces")
-    return marked.where(is_ordinary).drop("_pieces"), marked.where(~is_ordinary).drop("_pieces")
-
-
-def _add_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+def add_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add `_pieces` from a result of `hot_keys`; it is null for every ordinary key."""
     hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
     return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
 
@@ -98,8 +91,8 @@ def salted_join(
         others = [name for name in rows.columns if name not in keys]
         one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *others[:1]), pieces)
         every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-        rows = _add_pieces(rows, keys, hot).withColumn("_salt", one_salt).drop("_pieces")
-        table = _add_pieces(table, keys, hot).withColumn("_salt", every_salt).drop("_pieces")
+        rows = add_pieces(rows, keys, hot).withColumn("_salt", one_salt).drop("_pieces")
+        table = add_pieces(table, keys, hot).withColumn("_salt", every_salt).drop("_pieces")
         keys = [*keys, "_salt"]
     return rows.join(table.hint(hint) if hint else table, list(keys), how).drop("_salt")
 

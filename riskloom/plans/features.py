@@ -71,12 +71,13 @@ class DeviceRiskStore:
         first_day = arrived.agg(F.min("tx_date")).first()[0]
         if first_day is None:
             return
-        in_reach = self.days.read().where(F.col("tx_date") >= first_day - risk_reach())
-        devices = Lookup.computed(arrived.select("device").distinct(), ["device"])
-        stored = devices.join(in_reach.select(*arrived.columns), "left_semi")
+        # A device has one row a day, so this join needs no care for hot keys.
+        in_reach = F.col("tx_date") >= first_day - risk_reach()
+        devices = arrived.select("device").distinct()
+        stored = self.days.read(lambda days: days.where(in_reach).join(devices, "device", "semi"))
         totals = (
             arrived.withColumn("n_arrived", F.col("n_labelled"))
-            .unionByName(stored, allowMissingColumns=True)
+            .unionByName(stored.select(*arrived.columns), allowMissingColumns=True)
             .repartition("device")
             .groupBy(*_DEVICE_DAY)
             .agg(*(F.sum(name).alias(name) for name in ("n_labelled", "n_frauds", "n_arrived")))
@@ -107,19 +108,22 @@ class FeatureStore:
     def add(self, load_id: str, transactions: DataFrame) -> None:
         """Add a load of new transactions, once, and correct the rows whose windows they enter.
 
-        Only the load's cards are windowed again, nothing dated before its earliest row can change,
-        and only rows that did change are written.
+        Only the load's cards are windowed again, each from its earliest day in the load, and only
+        rows that did change are written.
         """
         # Devices come first, so that a reader finds a day for every stored transaction.
         self.devices.add(load_id, transactions)
+        if self.cards.has(load_id):
+            return
         load = with_card_and_date(transactions).select(*_STORED_SOURCES.names)
-        first_day = load.agg(F.min("tx_date")).first()[0]
-        if first_day is None or self.cards.has(load_id):
+        if not self.cards.exists():
+            self.cards.add(load_id, add_card_windows(load))
             return
 
-        features = F.struct(*_CARD_FEATURES.names)
-        cards = Lookup.computed(load.select("card_id").distinct(), ["card_id"])
-        stored = materialize(cards.join(self.cards.read(), "left_semi"))
+        first_days = load.groupBy("card_id").agg(F.min("tx_date").alias("first_day"))
+        cards = Lookup.computed(first_days, ["card_id"])
+        stored = materialize(self.cards.read(lambda rows: cards.join(rows, "inner")))
+        features, first_day = F.struct(*_CARD_FEATURES.names), F.col("first_day")
         open_rows = stored.where(F.col("tx_date") >= first_day).select(
             *load.columns, features.alias("stored_features")
         )

@@ -54,8 +54,7 @@ class LabelledStore:
         verdicts = Lookup.computed(
             latest_verdicts(reports).select("tx_id", incoming.alias("incoming")), ["tx_id"]
         )
-        named = verdicts.join(self.transactions.read(), "left_semi")
-        matched = materialize(verdicts.join(named, "inner"))
+        matched = materialize(self.transactions.read(lambda rows: verdicts.join(rows, "inner")))
 
         def update() -> None:
             is_newer = F.col("report_id").isNull() | (F.col("incoming.recency") > recency())

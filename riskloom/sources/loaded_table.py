@@ -1,6 +1,6 @@
 """A Parquet table that grows load by load, exactly once per load."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -54,19 +54,24 @@ class LoadedTable:
         """Write the whole table as one folder, so that readers can skip all earlier ones."""
         self._write(_SNAPSHOT, self.read())
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as of now; later loads do not change the returned DataFrame.
 
-        Filters and semi-joins on key columns are applied before superseded rows are sorted out.
+        `narrow` filters or joins the rows by key columns before the superseded ones are sorted out,
+        so that only the wanted keys are shuffled.
         """
+        columns = schema(self.columns, _load_no=INT)
         paths = [f"{self.path}/{folder}" for folder in self._current_folders()]
-        if not paths:
-            return small_table(self.spark, [], self.columns)
-        rows = self.spark.read.schema(schema(self.columns, _load_no=INT)).parquet(*paths)
+        if paths:
+            rows = self.spark.read.schema(columns).parquet(*paths)
+        else:
+            rows = small_table(self.spark, [], columns)
+        if narrow:
+            rows = narrow(rows)
         if self.key and len(paths) > 1:
             latest_first = Window.partitionBy(*self.key).orderBy(F.desc("_load_no"))
             rows = rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1")
-        return rows.select(*self.columns.names)
+        return rows.drop("_load_no", "_age")
 
     def _write(self, name: str, rows: DataFrame) -> None:
         # A write that was cut short keeps its number, so nothing needs to be overwritten.

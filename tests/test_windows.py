@@ -90,14 +90,19 @@ def test_ordinary_cards_take_one_shuffle_and_one_sort(one_card):
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
 
 
-def test_a_card_with_half_the_rows_on_one_day_is_spread(spark):
+@pytest.mark.parametrize(
+    "add_windows",
+    [add_card_windows, lambda rows: add_arrival_windows(rows, daily_spend(rows.limit(0)))],
+    ids=["by date", "on arrival"],
+)
+def test_a_card_with_half_the_rows_on_one_day_is_spread(spark, add_windows):
     rows = spark.range(400_000).select(
         F.col("id").alias("tx_id"),
         F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("card_id"),
         F.lit(day(0)).alias("tx_date"),
         F.lit(2.0).alias("amount"),
     )
-    windowed = add_card_windows(rows)
+    windowed = add_windows(rows)
     assert largest_task_share(windowed) < 0.25
     hot = windowed.where("card_id = 0")
     assert hot.where("card_count_7d = tx_id / 2 + 1 and card_mean_7d = 2").count() == 200_000
