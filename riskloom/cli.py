@@ -2,6 +2,7 @@
 
 import argparse
 import datetime
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
@@ -334,6 +335,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
     result = args.command(build_session(), args)
     if args.show:
         result.show(args.show, truncate=40)

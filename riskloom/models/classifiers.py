@@ -31,7 +31,7 @@ _INPUTS = schema(feature_no=INT, feature=STRING)
 # this rare that is nearly all of them, and the ranking is lost. A regression tree on a 0/1 label
 # makes the same splits, its variance being half the Gini impurity, and keeps each leaf's share.
 _TREE = {"seed": DEFAULT_SEED}
-_LARGE_TREE = {**_TREE, "cacheNodeIds": True, "maxMemoryInMB": 64}
+_LARGE_TREE = {**_TREE, "cacheNodeIds": True}
 # Every task carries the trees since the last checkpoint, so boosting checkpoints often.
 _BOOSTING = {**_TREE, "maxIter": 100, "checkpointInterval": 5}
 
@@ -43,7 +43,13 @@ CLASSIFIERS: dict[str, Classifier] = {
     # Without a depth limit, a hundred trees would grow with the data.
     "random_forest": MllibClassifier(
         RandomForestRegressor,
-        {**_LARGE_TREE, "numTrees": 100, "maxDepth": 10, "featureSubsetStrategy": "sqrt"},
+        {
+            **_LARGE_TREE,
+            "numTrees": 100,
+            "maxDepth": 10,
+            "featureSubsetStrategy": "sqrt",
+            "maxMemoryInMB": 128,
+        },
         min_rows_per_task=2_000,
     ),
     "boosted_trees": MllibClassifier(GBTClassifier, {**_BOOSTING, "maxDepth": 6, "stepSize": 0.3}),

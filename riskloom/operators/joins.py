@@ -1,5 +1,6 @@
 """Joins of many rows to a table with one row per key, whatever its size and however hot a key."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from riskloom.runtime import (
 # A key of `hotKeyRows` rows is expected this often in the sample that finds hot keys.
 _SAMPLE_HITS = 50
 
+_log = logging.getLogger(__name__)
+
 
 def row_bytes(table: DataFrame) -> Column:
     """The memory that a row takes up in a broadcast. Its structs and arrays must hold numbers."""
@@ -60,7 +63,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .select("_key_hash", F.least(F.ceil(4 * F.col("_load")), F.lit(slices)).alias("_pieces"))
     )
     hot = found.collect()
-    return small_table(spark, hot, found.schema) if hot else None
+    if not hot:
+        return None
+    _log.info("spreading %d hot values of %s over several tasks", len(hot), keys)
+    return small_table(spark, hot, found.schema)
 
 
 def add_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
@@ -130,6 +136,7 @@ class Lookup:
         if self.n_bytes <= limit:
             joined = rows.join(F.broadcast(self.table), list(self.keys), how)
         else:
+            _log.info("shuffling by %s for a lookup of %d bytes", self.keys, self.n_bytes)
             # While one task's share of the table fits in memory, the rows need not be sorted.
             share_fits = self.n_bytes <= limit * shuffle_partitions(spark)
             hint = "shuffle_hash" if share_fits else "merge"

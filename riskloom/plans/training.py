@@ -1,6 +1,7 @@
 """The training jobs: from labelled transactions to stored models and out-of-time results."""
 
 import datetime
+import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -46,6 +47,8 @@ _SPLIT_SIZES = schema(
     start_date=DATE, n_train=BIGINT, n_train_frauds=BIGINT, n_test=BIGINT, n_test_frauds=BIGINT
 )
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrainedModels:
@@ -85,11 +88,13 @@ def train_models(
     started = time.perf_counter()
     training = TrainingSet.of(rebalance(matrix.train))
     rebalancing_seconds = time.perf_counter() - started
+    _log.info("fitting on %d frauds and %d genuine rows", training.n_frauds, training.n_genuine)
 
     def train(name: str) -> tuple[Model, DataFrame, tuple]:
         fit_started = time.perf_counter()
         model = classifiers[name](training)
         fitted = time.perf_counter()
+        _log.info("fitted %s in %.0f s", name, fitted - fit_started)
         test = _publish_scores(model, name, matrix.test, f"{output}/scores/{name}/test")
         timing = (name, rebalancing_seconds + fitted - fit_started, time.perf_counter() - fitted)
         scores = _publish_scores(model, name, matrix.train, f"{output}/scores/{name}/train")
@@ -168,6 +173,8 @@ def train_and_backtest(
     # A run without train rows has no models, and must not take the place of one that has.
     if trained.models:
         finish_run(spark, run, [*done["parts"], *done["reports"], *done["deciles"]])
+    else:
+        _log.warning("no labelled rows from %s to %s", periods.start, periods.train_end)
     return done["reports"]["leaderboard"]
 
 

@@ -1,5 +1,6 @@
 """A Parquet table that grows load by load, exactly once per load."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -16,6 +17,8 @@ from riskloom.sources.folders import is_written, names_in
 _SNAPSHOT = "+snapshot"
 _LOADS_BETWEEN_SNAPSHOTS = 32
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadedTable:
@@ -45,8 +48,10 @@ class LoadedTable:
     def add(self, load_id: str, rows: DataFrame) -> None:
         """Write a load, unless it is already there. In a keyed table it has one row per key."""
         if self.has(load_id):
+            _log.info("%s already has the load %s", self.path, load_id)
             return
         self._write(_quoted(load_id), rows)
+        _log.info("added the load %s to %s", load_id, self.path)
         if self.key and len(self._current_folders()) > _LOADS_BETWEEN_SNAPSHOTS:
             self.compact()
 

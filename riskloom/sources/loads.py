@@ -1,17 +1,25 @@
-"""Cutting a stored table into loads, to backfill an incremental or streaming job from it."""
+"""Cutting a stored table into loads, to backfill an incremental or streaming job from it.
+
+The same table always gives the same loads, so a backfill that was stopped can carry on.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.randomness import DEFAULT_SEED, random_below
+from riskloom.functions.randomness import DEFAULT_SEED, random_below, random_long
+from riskloom.runtime import in_few_partitions
 
 DEFAULT_LOADS = 3
 
+_SAMPLE_PER_LOAD = 100
+
 
 def ascending_loads(rows: DataFrame, column: str, n_loads: int = DEFAULT_LOADS) -> list[DataFrame]:
     """Consecutive ranges of a non-null numeric column, of about equal size, covering all rows."""
-    probabilities = [i / n_loads for i in range(1, n_loads)]
-    limits = rows.agg(F.percentile_approx(column, probabilities, 100)).first()[0] or []
+    draw = random_long("load", DEFAULT_SEED, column)
+    drawn = in_few_partitions(rows.select(column)).orderBy(draw).take(_SAMPLE_PER_LOAD * n_loads)
+    sample = sorted(value for (value,) in drawn)
+    limits = [sample[len(sample) * number // n_loads] for number in range(1, n_loads) if sample]
     loads = []
     for limit in limits:
         loads.append(rows.where(F.col(column) <= limit))

@@ -4,6 +4,7 @@ Every run writes to a folder of its own and lists its parts in a manifest last.
 short has no manifest and is never picked up, and an earlier run is never touched.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -16,6 +17,8 @@ from riskloom.sources.folders import is_written, names_in
 _MANIFEST = schema(part=STRING)
 _RUN_NAME = re.compile(r"run-\d{6}")
 
+_log = logging.getLogger(__name__)
+
 
 class IncompleteRunError(RuntimeError):
     """There is no finished run, or a part of it has gone missing."""
@@ -32,6 +35,7 @@ def finish_run(spark: SparkSession, run: str, parts: Sequence[str]) -> None:
     _require_parts(spark, run, parts)
     manifest = small_table(spark, [(part,) for part in parts], _MANIFEST)
     manifest.coalesce(1).write.json(f"{run}/manifest")
+    _log.info("published %s", run)
 
 
 def finished_run(spark: SparkSession, path: str, needed: Sequence[str] = ()) -> str:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskloom.sources.folders import exists, is_written
 from riskloom.sources.loaded_table import LoadedTable
-from riskloom.sources.tables import TABLES
+from riskloom.sources.tables import TABLES, write_parquet
 
 # A backlog is worked off in micro-batches of this size, so that a stop loses little.
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -44,17 +45,23 @@ class StreamJob(ABC):
         self.start(*streams, every=every).awaitTermination()
         return self.result()
 
-    def backfill(self, *loads_per_stream: Sequence[DataFrame]) -> DataFrame:
+    def backfill(self, *loads_per_stream: Sequence[DataFrame], name: str = "backfill") -> DataFrame:
         """Replay stored rows in a chosen order, one load per micro-batch, and return the `result`.
 
-        The loads are delivered to `inbox` in the output folder, and the job resumes for each.
+        The loads are delivered to `inbox` in the output folder, and the job resumes for each. After
+        a stop, the same call carries on where it left off; other rows need another `name`.
         """
         inboxes = [f"{self.output}/inbox/{number}" for number in range(len(loads_per_stream))]
-        for loads in zip(*loads_per_stream, strict=True):
+        deliveries = list(zip(*loads_per_stream, strict=True))
+        # Starting again before the last delivery would show the job one that was cut short.
+        begun = sum(exists(self.spark, f"{inboxes[0]}/{name}-{n}") for n in range(len(deliveries)))
+        for number in range(max(begun - 1, 0), len(deliveries)):
             streams = []
-            for inbox, load in zip(inboxes, loads, strict=True):
-                load.write.parquet(inbox, mode="append")
-                streams.append(watch_parquet(self.spark, inbox, load.schema))
+            for inbox, load in zip(inboxes, deliveries[number], strict=True):
+                folder = f"{inbox}/{name}-{number}"
+                if not is_written(self.spark, folder):
+                    write_parquet(load, folder)
+                streams.append(watch_parquet(self.spark, f"{inbox}/*", load.schema))
             self.start(*streams).awaitTermination()
         return self.result()
 

@@ -148,7 +148,10 @@ def test_only_a_finished_and_intact_run_is_found(spark, tmp_path):
 
 
 @pytest.mark.parametrize("cut", [ascending_loads, mixed_loads])
-def test_loads_cover_every_row_once(spark, cut):
-    loads = [[row.id for row in load.collect()] for load in cut(spark.range(100), "id", 4)]
-    assert len(loads) == 4 and all(loads)
-    assert sorted(sum(loads, [])) == list(range(100))
+def test_loads_cover_every_row_once_and_repeatably(spark, cut):
+    loads, again = (
+        [sorted(row.id for row in load.collect()) for load in cut(rows, "id", 4)]
+        for rows in (spark.range(1000), spark.range(1000).repartition(3))
+    )
+    assert len(loads) == 4 and all(loads) and loads == again
+    assert sorted(sum(loads, [])) == list(range(1000))

@@ -34,9 +34,11 @@ def rows(spark):
 
 
 def test_spend_resumes_with_each_cards_past_counted_once(spark, rows, tmp_path):
+    loads = [rows.where("tx_id < 600"), rows.where("tx_id >= 600")]
     with stop_before_writing("daily_spend"), pytest.raises(StreamingQueryException):
-        RollingSpend(spark, str(tmp_path)).backfill([rows.where("tx_id < 600")])
-    result = RollingSpend(spark, str(tmp_path)).backfill([rows.where("tx_id >= 600")])
+        RollingSpend(spark, str(tmp_path)).backfill(loads)
+    for _ in range(2):
+        result = RollingSpend(spark, str(tmp_path)).backfill(loads)
 
     at_once = add_arrival_windows(with_card_and_date(rows), daily_spend(rows.limit(0)))
     assert_same_rows(result.collect(), at_once.select(*result.columns).collect())
@@ -48,9 +50,10 @@ def test_daily_stats_resume_after_a_written_but_unacknowledged_batch(spark, rows
             super().process(batch, load_id)
             raise Stop
 
+    loads = [rows.where("tx_id % 2 = 0"), rows.where("tx_id % 2 != 0")]
     with pytest.raises(StreamingQueryException):
-        StopsAfterWriting(spark, str(tmp_path)).backfill([rows.where("tx_id % 2 = 0")])
-    result = DailyStats(spark, str(tmp_path)).backfill([rows.where("tx_id % 2 != 0")])
+        StopsAfterWriting(spark, str(tmp_path)).backfill(loads)
+    result = DailyStats(spark, str(tmp_path)).backfill(loads)
     assert_same_rows(result.collect(), daily_stats(rows).drop("day_offset").collect())
 
 
@@ -73,7 +76,7 @@ def test_a_displaced_card_returns_with_a_higher_score(spark, tmp_path):
     job = TopCards(spark, str(tmp_path), k=2)
     first = job.backfill([load((1, 0.3), (2, 0.4)), load((3, 0.5), (4, float("nan")))])
     assert [row[3:] for row in sorted(first.collect())] == [(1, 3, 0.5), (2, 2, 0.4)]
-    second = job.backfill([load((1, 0.5), (3, 0.1))])
+    second = job.backfill([load((1, 0.5), (3, 0.1))], name="later")
     assert [row[3:] for row in sorted(second.collect())] == [(1, 1, 0.5), (2, 3, 0.5)]
 
 
@@ -91,9 +94,8 @@ def test_reports_pair_up_once_whichever_side_comes_first(spark, tmp_path):
     job = LabelJoin(spark, str(tmp_path))
     with stop_before_writing("seen_transactions"), pytest.raises(StreamingQueryException):
         job.backfill([arrivals(1)], [reports((10, 1, 2), (10, 1, 2), (11, 2, 9), (12, 2, 10))])
-    result = job.backfill(
-        [arrivals(2), arrivals()], [reports(), reports((11, 2, 9), (13, 1, 9), (14, 1, 1))]
-    )
+    later_reports = [reports(), reports((11, 2, 9), (13, 1, 9), (14, 1, 1))]
+    result = job.backfill([arrivals(2), arrivals()], later_reports, name="later")
     pairs = result.select("report_id", "tx_id", "delay_days")
     assert sorted(pairs.collect()) == [(10, 1, 0), (11, 2, 7), (13, 1, 7)]
 
