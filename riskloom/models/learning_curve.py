@@ -1,6 +1,7 @@
 """Whether more training data would help: cross-validated accuracy at growing sizes."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.randomness import DEFAULT_SEED, random_long
 from riskloom.models.classifiers import CLASSIFIERS, Classifier
 from riskloom.models.training_set import TrainingSet
-from riskloom.operators.random_splits import deal, stratified_folds
+from riskloom.operators.random_splits import RandomParts, stratified_folds
 from riskloom.runtime import materialize, run_concurrently, small_table
 from riskloom.schemas import BIGINT, DOUBLE, INT, MODEL_INPUTS, STRING, schema
 
@@ -44,10 +45,9 @@ def learning_curve(
         """Add `first_size`, the first training set that holds the row; null if it is left out."""
         marked = folded.withColumn("is_left_out", F.col("fold") == left_out)
         draw = random_long("learning curve", seed, "tx_id")
-        dealt = deal(marked, ["is_left_out"], draw, lambda _: [*map(F.lit, sizes)], "first_size")
-        return materialize(
-            dealt.withColumn("first_size", F.when(~F.col("is_left_out"), F.col("first_size")))
-        )
+        parts = RandomParts.of(marked, ["is_left_out"], draw, lambda _: [*map(F.lit, sizes)])
+        first_size = F.when(~F.col("is_left_out"), parts.part)
+        return replace(parts, part=first_size).assign(marked, "first_size")
 
     trials = run_concurrently(spark, {n: partial(trial_rows, n) for n in range(folds) if sizes})
     sets = run_concurrently(

@@ -21,6 +21,7 @@ FINE_SLICES = 1024
 
 _MAX_SAMPLE = 2_000_000
 _SAMPLE_PER_SLICE = 20
+_HEATS_PER_TASK = 128
 
 
 def slice_by_value(rows: DataFrame, column: str) -> DataFrame:
@@ -176,6 +177,8 @@ def top_k(
 
     spark = rows.sparkSession
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        heat = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark)))
-        rows = leaders(rows, *groups, heat)
+        draw, n_heats = F.xxhash64(*rows.columns), shuffle_partitions(spark)
+        while n_heats > 1:
+            rows = leaders(rows, *groups, F.pmod(draw, F.lit(n_heats)))
+            n_heats //= _HEATS_PER_TASK
     return leaders(rows, *groups)

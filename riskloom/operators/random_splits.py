@@ -4,6 +4,7 @@ Rows are identified by a unique integer column, and `strata` columns must not be
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,28 +23,38 @@ DEFAULT_FOLDS = 4
 VALIDATION_SHARE = 0.2
 
 
-def deal(
-    rows: DataFrame,
-    strata: Sequence[str],
-    draw: Column,
-    part_ends: Callable[[Column], Sequence[Column]],
-    name: str,
-) -> DataFrame:
-    """Put each stratum in the order of a `random_long` draw, and cut it into parts 0, 1, 2, ...
+@dataclass(frozen=True)
+class RandomParts:
+    """Each stratum, put in the order of a `random_long` draw and cut into parts 0, 1, 2, ...
 
-    `part_ends` turns the stratum's size into the running row counts at which parts end; the rest is
-    the last part. Only the draws at those counts are looked for, and every row compares its own
-    draw with them, so the rows themselves are neither sorted nor shuffled.
+    Only the draws at which parts end are looked for, and every row compares its own draw with
+    them, so the rows themselves are neither sorted nor shuffled.
     """
-    draws = slice_by_draw(rows.select(*strata, draw.alias("_draw")), "_draw", FINE_SLICES)
-    limits = values_at_positions(draws, strata, "_draw", part_ends).select(*strata, "picked")
-    n_limits = len(part_ends(F.lit(0)))
-    part = count_true(F.get("picked", index) <= F.col("_draw") for index in range(n_limits))
-    return (
-        Lookup.computed(limits, strata)
-        .join(rows.withColumn("_draw", draw))
-        .select(*rows.columns, part.alias(name))
-    )
+
+    limits: Lookup
+    part: Column
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        strata: Sequence[str],
+        draw: Column,
+        part_ends: Callable[[Column], Sequence[Column]],
+    ) -> "RandomParts":
+        """`part_ends` turns a stratum's size into the running row counts at which parts end.
+
+        The rest of the stratum is its last part.
+        """
+        draws = slice_by_draw(rows.select(*strata, draw.alias("_draw")), "_draw", FINE_SLICES)
+        limits = values_at_positions(draws, strata, "_draw", part_ends).select(*strata, "picked")
+        n_limits = len(part_ends(F.lit(0)))
+        part = count_true(F.get("picked", index) <= draw for index in range(n_limits))
+        return cls(Lookup.computed(limits, strata), part)
+
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the part to the rows that were cut, or to the same rows with other columns."""
+        return self.limits.join(rows).withColumn(name, self.part).drop("picked")
 
 
 def stratified_split(
@@ -56,12 +67,12 @@ def stratified_split(
 ) -> DataFrame:
     """Add `split_name`: 'validation' for the given share of each stratum, 'train' for the rest."""
     draw = random_long("split", seed, row_id)
-    dealt = deal(rows, strata, draw, lambda n: [F.round(n * validation_share)], "split_name")
-    name = F.when(F.col("split_name") == 0, "validation").otherwise("train")
-    return dealt.withColumn("split_name", name)
+    parts = RandomParts.of(rows, strata, draw, lambda n: [F.round(n * validation_share)])
+    name = F.when(parts.part == 0, "validation").otherwise("train")
+    return replace(parts, part=name).assign(rows, "split_name")
 
 
-def stratified_folds(
+def cut_into_folds(
     rows: DataFrame,
     folds: int = DEFAULT_FOLDS,
     *,
@@ -69,8 +80,8 @@ def stratified_folds(
     strata: Sequence[str] = ("is_fraud",),
     row_id: str = "tx_id",
     seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Add `fold`, from 0, so that a stratum's folds differ in size by at most one row.
+) -> RandomParts:
+    """Folds from 0 that differ in size by at most one row within each stratum.
 
     `held_out_share` of each stratum is set aside first, with a null fold.
     """
@@ -81,8 +92,13 @@ def stratified_folds(
         held_out = F.round(n * held_out_share).cast("long")
         return [held_out + whole_quotient((n - held_out) * i, folds) for i in range(folds)]
 
-    dealt = deal(rows, strata, random_long("fold", seed, row_id), part_ends, "fold")
-    return dealt.withColumn("fold", F.when(F.col("fold") > 0, F.col("fold") - 1))
+    parts = RandomParts.of(rows, strata, random_long("fold", seed, row_id), part_ends)
+    return replace(parts, part=F.nullif(parts.part, F.lit(0)) - 1)
+
+
+def stratified_folds(rows: DataFrame, folds: int = DEFAULT_FOLDS, **options) -> DataFrame:
+    """Add `fold`; the options are those of `cut_into_folds`."""
+    return cut_into_folds(rows, folds, **options).assign(rows, "fold")
 
 
 def shuffle(

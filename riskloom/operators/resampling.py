@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.randomness import DEFAULT_SEED, random_below, random_long, uniform
 from riskloom.operators.joins import Lookup
 from riskloom.operators.neighbours import DEFAULT_NEIGHBOURS, as_point, nearest_neighbours
-from riskloom.operators.random_splits import deal, shuffle
+from riskloom.operators.random_splits import RandomParts, shuffle
 from riskloom.operators.row_features import labelled
 from riskloom.runtime import HOT_KEY_ROWS, materialize, setting, shuffle_partitions
 
@@ -118,8 +118,8 @@ def _genuine_rows_for(rows: DataFrame, n_frauds: int, ratio: float, seed: int) -
     quota = math.floor(n_frauds / _exact(ratio))
     draw = random_long("undersample", seed, "tx_id")
     genuine = rows.where(~F.col("is_fraud"))
-    dealt = deal(genuine, ["is_fraud"], draw, lambda _: [F.lit(quota)], "_part")
-    return dealt.where(F.col("_part") == 0).drop("_part")
+    parts = RandomParts.of(genuine, ["is_fraud"], draw, lambda _: [F.lit(quota)])
+    return parts.assign(genuine, "_part").where(F.col("_part") == 0).drop("_part")
 
 
 def _move_towards_neighbours(starts: DataFrame, frauds: DataFrame, k: int, seed: int) -> DataFrame:

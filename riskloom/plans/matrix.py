@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.card_windows import add_card_windows, history_before
 from riskloom.operators.delayed_risk import add_delayed_risk, risk_reach
 from riskloom.operators.encoding import TargetEncoder, encode_out_of_fold
-from riskloom.operators.random_splits import VALIDATION_SHARE, stratified_folds
+from riskloom.operators.random_splits import VALIDATION_SHARE, cut_into_folds
 from riskloom.operators.row_features import (
     add_row_features,
     select_model_inputs,
@@ -43,13 +43,20 @@ def build_training_matrix(
     Four fifths of the train rows are dealt into folds and encoded from the other folds. The last
     fifth is encoded from all folds, and the test rows from all train rows, as scoring would do.
     """
-    split = TemporalSplit.of(transactions, periods)
-    features = materialize(_features_for(transactions, split))
+    spark, split = transactions.sparkSession, TemporalSplit.of(transactions, periods)
+    # Folds need only ids and labels, so they are cut from the source while the features are built.
+    train_ids = split.train(split.name_days(transactions))
+    features, folds = run_concurrently(
+        spark,
+        {
+            "features": lambda: materialize(_features_for(transactions, split)),
+            "folds": lambda: cut_into_folds(train_ids, held_out_share=VALIDATION_SHARE),
+        },
+    ).values()
     train = split.train(features)
 
     def write_train() -> DataFrame:
-        folded = stratified_folds(train, held_out_share=VALIDATION_SHARE)
-        encoded = encode_out_of_fold(folded, CATEGORIES)
+        encoded = encode_out_of_fold(folds.assign(train, "fold"), CATEGORIES)
         return write_parquet(select_model_inputs(encoded, *_ROW_COLUMNS), f"{output}/train")
 
     def write_test() -> DataFrame:
@@ -57,7 +64,7 @@ def build_training_matrix(
         encoded = TargetEncoder.fit(train, CATEGORIES).transform(test)
         return write_parquet(select_model_inputs(encoded, *_ROW_COLUMNS), f"{output}/test")
 
-    tables = run_concurrently(features.sparkSession, {"train": write_train, "test": write_test})
+    tables = run_concurrently(spark, {"train": write_train, "test": write_test})
     return TrainingMatrix(tables["train"], tables["test"], train)
 
 
