@@ -2,7 +2,7 @@
 
 The inputs range from credit lines in the tens of thousands to fraud rates that vary in the third
 decimal, and the penalty applies to the weights as they are. MLlib's `LogisticRegression` needs
-hundreds of passes over such rows. Newton's method needs about six, each a plain aggregation: the
+hundreds of passes over such rows. Newton's method needs about seven, each a plain aggregation: the
 tasks sum up the loss and its derivatives, and only those sums are collected.
 """
 
@@ -17,7 +17,8 @@ from riskloom.models.linear import LinearModel
 from riskloom.models.training_set import TrainingSet
 
 _MAX_PASSES = 100
-_RELATIVE_TOLERANCE = 1e-7
+# Tight, because one extreme row makes the steps tiny until its probability has saturated.
+_RELATIVE_TOLERANCE = 1e-12
 _MIN_ROWS_PER_TASK = 20_000
 # Log-odds at which a probability is exactly 0 or 1 in double precision.
 _CERTAIN_LOG_ODDS = 750.0
@@ -40,12 +41,14 @@ def fit_logistic(training: TrainingSet, penalty: float = 1.0) -> LinearModel:
         trial = best + step
         loss, gradient, hessian = _log_loss(rows, trial)
         loss += trial @ ridge @ trial / 2
-        if not loss <= best_loss:
+        if not math.isfinite(loss):
+            raise ValueError("the inputs of a logistic regression must be finite numbers")
+        if loss <= best_loss:
+            best, best_loss, slope = trial, loss, gradient + ridge @ trial
+            step = _newton_step(slope, hessian + ridge)
+        else:
             step /= 2
-            continue
-        best, best_loss, gradient = trial, loss, gradient + ridge @ trial
-        step = _newton_step(gradient, hessian + ridge)
-        if -gradient @ step <= _RELATIVE_TOLERANCE * loss:
+        if -slope @ step <= _RELATIVE_TOLERANCE * best_loss:
             intercept, *weights = (best + step).tolist()
             return LinearModel(intercept, dict(zip(training.inputs, weights, strict=True)))
     raise ArithmeticError(f"the logistic regression did not converge in {_MAX_PASSES} passes")

@@ -168,29 +168,6 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] = CORRELATED_COLU
     It is null where either column is constant on those rows. Booleans count as 0 and 1. Rows are
     summed up once, by which columns they have filled; each pair then pools the groups it can use.
     """
-    doubles = [f"double(`{column}`)" for column in columns]
-    means = rows.selectExpr(*(f"coalesce(avg({value}), 0)" for value in doubles)).first()
-    # Centring keeps sums of products precise, and a row of nulls keeps every pair in the result.
-    centred = rows.selectExpr(
-        *(f"{value} - {double_sql(means[i])} AS x{i}" for i, value in enumerate(doubles))
-    )
-    nullable = schema(**dict.fromkeys(centred.columns, DOUBLE))
-    centred = centred.union(small_table(rows.sparkSession, [[None] * len(columns)], nullable))
-
-    def each(template: str) -> str:
-        return f"array({', '.join(map(template.format, centred.columns))})"
-
-    products = ", ".join(
-        f"array({', '.join(f'sum({min(x, y)} * {max(x, y)})' for y in centred.columns)})"
-        for x in centred.columns
-    )
-    groups = centred.groupBy(*map(F.isnull, centred.columns)).agg(
-        F.count("*").alias("n"),
-        F.expr(f"{each('sum({})')} AS sums"),
-        F.expr(f"{each('min({})')} AS lows"),
-        F.expr(f"{each('max({})')} AS highs"),
-        F.expr(f"array({products}) AS products"),
-    )
 
     def pooled(aggregate: str) -> Column:
         return F.expr(f"{aggregate} FILTER (WHERE products[a][b] IS NOT NULL)")
@@ -205,7 +182,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] = CORRELATED_COLU
     coefficient = share(comoment("a", "b"), F.sqrt(comoment("a", "a") * comoment("b", "b")))
     names = constant_array(columns, STRING)
     return (
-        groups.select("*", F.posexplode(names).alias("a", "column_a"))
+        _sums_by_filled_columns(rows, columns)
+        .select("*", F.posexplode(names).alias("a", "column_a"))
         .select("*", F.posexplode(names).alias("b", "column_b"))
         .groupBy("column_a", "column_b")
         .agg(
@@ -217,6 +195,40 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] = CORRELATED_COLU
     )
 
 
+def _sums_by_filled_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per pattern of nulls: `n`, and by column position `sums`, `lows`, `highs` and `products`.
+
+    Values count from their column's rough median, which keeps the sums of products precise. The
+    pattern without any value is always there, even for an empty table.
+    """
+    values = [f"double(`{column}`)" for column in columns]
+    rough_medians = (f"coalesce(percentile_approx({value}, 0.5, 10), 0)" for value in values)
+    medians = in_few_partitions(rows).selectExpr(*rough_medians).first()
+    names = [f"x{position}" for position in range(len(columns))]
+    centred = rows.selectExpr(
+        *(f"{value} - {double_sql(median)}" for value, median in zip(values, medians, strict=True))
+    )
+    no_values = small_table(
+        rows.sparkSession, [[None] * len(names)], schema(**dict.fromkeys(names, DOUBLE))
+    )
+
+    def products_with(x: str) -> Column:
+        # Naming a pair in one order lets Spark compute each product once.
+        return F.array(*(F.expr(f"sum({min(x, y)} * {max(x, y)})") for y in names))
+
+    return (
+        no_values.union(centred)
+        .groupBy(*map(F.isnull, names))
+        .agg(
+            F.count("*").alias("n"),
+            F.array(*map(F.sum, names)).alias("sums"),
+            F.array(*map(F.min, names)).alias("lows"),
+            F.array(*map(F.max, names)).alias("highs"),
+            F.array(*map(products_with, names)).alias("products"),
+        )
+    )
+
+
 def _as_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-null cell: the `keep` columns, `column_name` and `value` as a double."""
     doubles = rows.select(*keep, *(F.col(name).cast("double") for name in columns))

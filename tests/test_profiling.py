@@ -64,6 +64,12 @@ def test_correlations_match_pandas_with_gaps_constants_and_a_large_offset(spark)
         assert cell["n_pairs"] == sum(None not in (record[a], record[b]) for record in records)
 
 
+def test_an_outlier_does_not_blur_the_pairs_that_it_is_no_part_of(spark):
+    records = [{"amount": float(n), "cashback": n / 64} for n in range(99)] + [{"amount": 1e18}]
+    matrix = distributions.correlation_matrix(transactions(spark, records), ["amount", "cashback"])
+    assert [row.correlation for row in matrix.collect()] == pytest.approx([1, 1, 1, 1])
+
+
 def test_a_day_without_fraud_has_zero_defrauded_cards(spark):
     rows = [(0, 1, False), (0, 2, None), (-1, None, True), (-1, 3, True), (-1, 3, True)]
     records = [{"tx_date": day(n), "card_id": card, "is_fraud": label} for n, card, label in rows]

@@ -145,6 +145,13 @@ def test_the_logistic_fit_copes_with_separable_collinear_and_constant_inputs(spa
     assert scores.where("(score > 0.5) = is_fraud").count() == 60_000
 
 
+def test_one_enormous_fraud_does_not_end_the_logistic_fit_early(spark):
+    rows = spark.range(2000).selectExpr("id tx_id", "id % 7 < id / 500 is_fraud", "double(id) x")
+    with_outlier = rows.union(spark.range(1).selectExpr("-1L", "true", "1e12D"))
+    plain, robust = (fit_logistic(TrainingSet.of(r, ["x"])) for r in (rows, with_outlier))
+    assert robust.weights == pytest.approx(plain.weights)
+
+
 def test_any_probabilistic_classifier_can_be_fitted_and_stored(spark, messy_matrix, tmp_path):
     classifier = MllibClassifier(NaiveBayes, {"modelType": "gaussian"})
     model = classifier(TrainingSet.of(messy_matrix.train, ["cashback", "amount"]))
