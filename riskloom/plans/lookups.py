@@ -15,10 +15,11 @@ from riskloom.operators.row_features import add_row_features, labelled, with_car
 from riskloom.operators.time_splits import DEFAULT_PERIODS, Periods
 from riskloom.schemas import CATEGORIES, DEVICE_LOOKUP, ENCODING_ROWS, STRING, schema
 from riskloom.sources.loaded_table import LoadedTable
-from riskloom.sources.tables import write_csv
+from riskloom.sources.tables import write_csv, write_parquet
 
 DEVICE_SNAPSHOT_FOLDER = "device_snapshot"
 ENCODING_ROWS_FOLDER = "encoding_rows"
+CATEGORY_COUNTS_FOLDER = "category_counts"
 
 
 def publish_device_snapshot(
@@ -52,6 +53,12 @@ def publish_encoding_rows(categorised: DataFrame, output: str) -> DataFrame:
     return write_csv(rows, f"{output}/{ENCODING_ROWS_FOLDER}", "gzip")
 
 
+def publish_category_counts(categorised: DataFrame, output: str) -> DataFrame:
+    """Write the rows' counts per category, so that scoring need not go through the rows again."""
+    counts = category_counts(categorised, CATEGORIES)
+    return write_parquet(counts, f"{output}/{CATEGORY_COUNTS_FOLDER}")
+
+
 def device_lookup_table(spark: SparkSession, output: str) -> LoadedTable:
     """The table `device_lookup`; `merge_action` tells what last happened to each device."""
     columns = schema(DEVICE_LOOKUP, merge_action=STRING)

@@ -14,7 +14,7 @@ from riskloom.models.linear import LinearModel
 from riskloom.operators.card_precision import DAILY_CAPACITY
 from riskloom.operators.card_windows import add_card_windows, history_before
 from riskloom.operators.delayed_risk import add_delayed_risk, risk_reach
-from riskloom.operators.encoding import TargetEncoder
+from riskloom.operators.encoding import CATEGORY_COUNTS, CategoryStatistics, TargetEncoder
 from riskloom.operators.joins import Lookup
 from riskloom.operators.ordering import top_k
 from riskloom.operators.row_features import (
@@ -26,8 +26,8 @@ from riskloom.operators.time_splits import exclude_known_cards, known_fraud_card
 from riskloom.plans.evaluation import BAND_CUTS_FOLDER
 from riskloom.plans.ingestion import quarantine_bad_lines
 from riskloom.plans.lookups import (
+    CATEGORY_COUNTS_FOLDER,
     DEVICE_SNAPSHOT_FOLDER,
-    ENCODING_ROWS_FOLDER,
     device_lookup_table,
     encoder_counts_table,
     stored_encoder,
@@ -125,11 +125,11 @@ class Scorer:
         run = finished_run(spark, path, scoring_parts(model_name))
         model = load_model(spark, f"{run}/{MODELS_FOLDER}/{model_name}")
         devices = read_csv(spark, f"{run}/{DEVICE_SNAPSHOT_FOLDER}", schemas.DEVICE_LOOKUP)
-        rows = read_csv(spark, f"{run}/{ENCODING_ROWS_FOLDER}", schemas.ENCODING_ROWS)
+        counts = read_parquet(spark, f"{run}/{CATEGORY_COUNTS_FOLDER}", CATEGORY_COUNTS)
+        encoder = TargetEncoder(CategoryStatistics.of(counts), schemas.CATEGORIES)
         all_cuts = read_parquet(spark, f"{run}/{BAND_CUTS_FOLDER}", schemas.BAND_CUTS)
         cuts = [row.cut for row in all_cuts.where(F.col("model_name") == model_name).collect()]
-        lookups = Lookups.of(devices, TargetEncoder.fit(rows, schemas.CATEGORIES))
-        return cls(model, lookups, sorted(cuts, reverse=True))
+        return cls(model, Lookups.of(devices, encoder), sorted(cuts, reverse=True))
 
     def score(self, windowed: DataFrame, *keep: str) -> DataFrame:
         """The `keep` columns, `probability` and `band` of rows that have their card windows."""

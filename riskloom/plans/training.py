@@ -67,6 +67,7 @@ def scoring_parts(*model_names: str) -> list[str]:
     return [
         lookups.DEVICE_SNAPSHOT_FOLDER,
         lookups.ENCODING_ROWS_FOLDER,
+        lookups.CATEGORY_COUNTS_FOLDER,
         evaluation.BAND_CUTS_FOLDER,
         *(f"{MODELS_FOLDER}/{name}/{INPUTS_FOLDER}" for name in model_names),
     ]
@@ -233,6 +234,7 @@ def _publish_scoring_parts(
         {
             "devices": lambda: lookups.publish_device_snapshot(transactions, run, periods),
             "encodings": lambda: lookups.publish_encoding_rows(matrix.unencoded_train, run),
+            "counts": lambda: lookups.publish_category_counts(matrix.unencoded_train, run),
             "cuts": lambda: evaluation.publish_band_cuts(banded, run),
         },
     )

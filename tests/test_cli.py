@@ -37,6 +37,28 @@ def test_evaluating_at_several_capacities(spark, small_data_dir, tmp_path):
     assert len(pd.read_parquet(tmp_path / "band_cuts")) == 9 * len(board)
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("features {history}", "features"),
+        ("add-features {history} --load-id first", "card_windows"),
+        ("explain {new} --deployed {data}", "contributions"),
+        ("queue {new} --deployed {data} --history {history} --capacity 3", "review_queue"),
+        ("monitor {history}* --table daily-stats", "daily_stats"),
+        ("watch-labels {new}* --reports {data}/label_reports*", "pairs"),
+    ],
+)
+def test_a_command_writes_its_table(spark, small_data_dir, tmp_path, command, written):
+    paths = {
+        "data": small_data_dir,
+        "history": f"{small_data_dir}/card_transactions.parquet",
+        "new": f"{small_data_dir}/new_transactions.parquet",
+    }
+    name, source, *options = (word.format(**paths) for word in command.split())
+    run(name, source, tmp_path, *options)
+    assert not spark.read.parquet(f"{tmp_path}/{written}", recursiveFileLookup=True).isEmpty()
+
+
 def test_scoring_needs_a_model(capsys):
     with pytest.raises(SystemExit):
         run("score-files", "in", "out")

@@ -230,6 +230,21 @@ def test_scoring_uses_the_runs_own_cuts(spark, data_dir, run, name, tmp_path):
     assert all(row.band == 1 + sum(cut > row.probability for cut in scorer.cuts) for row in scores)
 
 
+def test_scoring_gives_test_rows_the_scores_of_the_backtest(spark, large_data_dir, run, tmp_path):
+    history = read_table(spark, large_data_dir, "card_transactions")
+    is_first_test_day = F.col("tx_date") == day(24)
+    scores = score_table(
+        history.where(is_first_test_day).drop("is_fraud"),
+        Scorer.from_run(spark, run),
+        str(tmp_path),
+        history=history.where(F.col("tx_date") < day(24)),
+        live_device_risk=True,
+    )
+    backtest = spark.read.parquet(f"{run}/scores/logistic_regression/test").where(is_first_test_day)
+    both = backtest.join(scores, "tx_id", "left").select("score", "probability").toPandas()
+    assert len(both) > 1000 and np.allclose(both["probability"], both["score"], rtol=1e-9, atol=0)
+
+
 def test_scoring_refuses_a_run_that_has_lost_a_part(spark, messy, tmp_path):
     run = training.train_for_scoring(messy, str(tmp_path), classifiers=named("shallow_tree"))
     with pytest.raises(IncompleteRunError, match="models/logistic_regression"):
