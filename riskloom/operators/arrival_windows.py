@@ -14,6 +14,7 @@ from riskloom.functions.transactions import all_present
 from riskloom.operators.card_windows import spend_entry, spend_features
 from riskloom.operators.joins import Lookup, add_pieces, hot_keys
 from riskloom.operators.ordering import SLICE, slice_by_value
+from riskloom.runtime import shuffle_partitions
 from riskloom.schemas import BIGINT, DATE, DOUBLE, WINDOW_DAYS, schema
 
 DAILY_SPEND = schema(card_id=BIGINT, tx_date=DATE, n_amounts=BIGINT, total_amount=DOUBLE)
@@ -47,7 +48,11 @@ def add_arrival_windows(
     hot = hot_keys(rows, ["card_id"])
     if hot is None:
         return _add_windows(new.unionByName(past, allowMissingColumns=True), ["card_id"], windows)
-    return _add_windows(_in_pieces(new, past, hot), ["card_id", "_piece"], windows)
+    # A card's pieces go to consecutive tasks; hashing so few would heap several on one.
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    task = F.pmod(F.hash("card_id") + F.col("_piece"), F.lit(n_tasks)).cast("int")
+    spread = _in_pieces(new, past, hot).withColumn("_task", task).repartitionById(n_tasks, "_task")
+    return _add_windows(spread, ["card_id", "_piece", "_task"], windows)
 
 
 def _add_windows(entries: DataFrame, card: Sequence[str], windows: Sequence[int]) -> DataFrame:

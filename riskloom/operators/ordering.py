@@ -42,10 +42,10 @@ def slice_by_value(rows: DataFrame, column: str) -> DataFrame:
 
 def _bounded_sample(values: DataFrame) -> np.ndarray:
     """At most `_MAX_SAMPLE` values of a one-column table. They only balance the slices."""
-    sample = values.sample(planning_fraction(values.sparkSession), seed=0)
+    sample = values.sample(fraction=planning_fraction(values.sparkSession), seed=0)
     drawn = sample.limit(_MAX_SAMPLE).toArrow()
     if len(drawn) == _MAX_SAMPLE:
-        thinned = sample.sample(0.9 * _MAX_SAMPLE / sample.count(), seed=1)
+        thinned = sample.sample(fraction=0.9 * _MAX_SAMPLE / sample.count(), seed=1)
         drawn = thinned.limit(_MAX_SAMPLE).toArrow()
     return drawn[0].to_numpy()
 
