@@ -86,11 +86,26 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join in which the rows of a hot key are spread over many tasks.
 
-    The table's row for such a key is repeated once per task. A row's salt hashes its partition and
-    its first other column, usually its id, so a retried task reproduces it in any row order. Hot
-    keys are looked for in `rows`, or in `keys_from`: a cheaper table with much the same keys.
+    Hot keys are looked for in `rows`, or in `keys_from`: a cheaper table with much the same keys.
     """
     hot = hot_keys(rows if keys_from is None else keys_from, keys)
+    return join_in_pieces(rows, table, keys, how, hot, hint=hint)
+
+
+def join_in_pieces(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: DataFrame | None,
+    *,
+    hint: str | None = None,
+) -> DataFrame:
+    """A shuffle join that spreads each key of `hot`, a result of `hot_keys`, over its pieces.
+
+    The table's row for such a key is repeated once per task. A row's salt hashes its partition and
+    its first other column, usually its id, so a retried task reproduces it in any row order.
+    """
     if hot is not None:
         table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
         pieces = F.coalesce("_pieces", F.lit(1))
