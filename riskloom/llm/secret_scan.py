@@ -69,7 +69,7 @@ class RandomnessModel:
 
     def score(self, token: Column) -> Column:
         """A token's log-likelihood ratio per transition; above 0 it is more likely random."""
-        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
+        table = F.lit(self.log_ratios)
 
         def mean(pairs: Column) -> Column:
             total = F.aggregate(pairs, F.lit(0.0), lambda so_far, pair: so_far + table[pair])
