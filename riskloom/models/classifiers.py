@@ -4,21 +4,22 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import SparkSession
 
 from riskloom.functions.randomness import DEFAULT_SEED
+from riskloom.models.boosting import BoostedTrees, Booster, fit_together
 from riskloom.models.linear import INTERCEPT, LinearModel
 from riskloom.models.logistic import fit_logistic
-from riskloom.models.mllib import CLASS_WEIGHT, MllibClassifier, MllibModel
+from riskloom.models.mllib import MllibClassifier, MllibModel
 from riskloom.models.training_set import TrainingSet
-from riskloom.runtime import run_concurrently, small_table
+from riskloom.models.trees import Penalties
+from riskloom.runtime import Key, run_concurrently, small_table
 from riskloom.schemas import INT, MODEL_WEIGHTS, STRING, schema
 from riskloom.sources.folders import exists
 from riskloom.sources.tables import read_parquet
 
-Model = LinearModel | MllibModel
+Model = LinearModel | MllibModel | BoostedTrees
 Classifier = Callable[[TrainingSet], Model]
 
 PRODUCTION_MODEL = "logistic_regression"
@@ -32,8 +33,6 @@ _INPUTS = schema(feature_no=INT, feature=STRING)
 # makes the same splits, its variance being half the Gini impurity, and keeps each leaf's share.
 _TREE = {"seed": DEFAULT_SEED}
 _LARGE_TREE = {**_TREE, "cacheNodeIds": True}
-# Every task carries the trees since the last checkpoint, so boosting checkpoints often.
-_BOOSTING = {**_TREE, "maxIter": 100, "checkpointInterval": 5}
 
 CLASSIFIERS: dict[str, Classifier] = {
     "logistic_regression": fit_logistic,
@@ -50,18 +49,15 @@ CLASSIFIERS: dict[str, Classifier] = {
             "featureSubsetStrategy": "sqrt",
             "maxMemoryInMB": 128,
         },
-        min_rows_per_task=2_000,
     ),
-    "boosted_trees": MllibClassifier(GBTClassifier, {**_BOOSTING, "maxDepth": 6, "stepSize": 0.3}),
-    "weighted_boosted_trees": MllibClassifier(
-        GBTClassifier,
-        {
-            **_BOOSTING,
-            "maxDepth": 10,
-            "stepSize": 0.01,
-            "featureSubsetStrategy": "0.6",
-            "weightCol": CLASS_WEIGHT,
-        },
+    "boosted_trees": Booster(max_depth=6, learning_rate=0.3),
+    "weighted_boosted_trees": Booster(
+        max_depth=10,
+        learning_rate=0.01,
+        max_leaves=128,
+        input_share=0.6,
+        balanced=True,
+        penalties=Penalties(l1=1.0, l2=1.0, min_leaf_weight=5.0),
     ),
 }
 
@@ -71,29 +67,40 @@ def named(*names: str) -> dict[str, Classifier]:
     return {name: CLASSIFIERS[name] for name in names}
 
 
-def fit_all(classifiers: Mapping[str, Classifier], training: TrainingSet) -> dict[str, Model]:
-    """Fit the classifiers side by side. An empty training set gives no models."""
-    fits = {name: partial(fit, training) for name, fit in classifiers.items() if training.n_rows}
-    return run_concurrently(training.rows.sparkSession, fits)
+def fit_all(wanted: Mapping[Key, tuple[Classifier, TrainingSet]]) -> dict[Key, Model]:
+    """Fit each classifier on its set, side by side. An empty set gives no model."""
+    wanted = {key: (fit, training) for key, (fit, training) in wanted.items() if training.n_rows}
+    if not wanted:
+        return {}
+    boosted = {key: pair for key, pair in wanted.items() if isinstance(pair[0], Booster)}
+    others = {key: partial(*pair) for key, pair in wanted.items() if key not in boosted}
+    spark = next(training.rows.sparkSession for _, training in wanted.values())
+    models = run_concurrently(spark, {Booster: partial(fit_together, boosted), **others})
+    models |= models.pop(Booster)
+    return {key: models[key] for key in wanted}
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Store `inputs`, and either `weights` or an MLlib `pipeline`, at a path that is still free."""
-    if isinstance(model, LinearModel):
-        model.to_table(spark).coalesce(1).write.parquet(f"{path}/weights")
-    else:
+    """Store `inputs`, and `weights`, `nodes` or an MLlib `pipeline`, at a free path."""
+    if isinstance(model, MllibModel):
         model.pipeline.save(f"{path}/pipeline")
+    else:
+        table = "weights" if isinstance(model, LinearModel) else "nodes"
+        model.to_table(spark).coalesce(1).write.parquet(f"{path}/{table}")
     inputs = small_table(spark, enumerate(model.inputs, 1), _INPUTS)
     inputs.coalesce(1).write.parquet(f"{path}/{INPUTS_FOLDER}")
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """Read what `save_model` wrote."""
-    if not exists(spark, f"{path}/weights"):
+    if exists(spark, f"{path}/pipeline"):
         return MllibModel(PipelineModel.load(f"{path}/pipeline"))
-    inputs = sorted(read_parquet(spark, f"{path}/{INPUTS_FOLDER}", _INPUTS).collect())
+    numbered = sorted(read_parquet(spark, f"{path}/{INPUTS_FOLDER}", _INPUTS).collect())
+    inputs = [row.feature for row in numbered]
+    if exists(spark, f"{path}/nodes"):
+        return BoostedTrees.from_table(spark.read.parquet(f"{path}/nodes"), inputs)
     table = read_parquet(spark, f"{path}/weights", MODEL_WEIGHTS)
     weights = dict(table.select("feature", "weight").collect())
-    if set(weights) != {INTERCEPT, *(row.feature for row in inputs)}:
+    if set(weights) != {INTERCEPT, *inputs}:
         raise ValueError(f"the weights in {path} do not match its inputs")
-    return LinearModel(weights[INTERCEPT], {row.feature: weights[row.feature] for row in inputs})
+    return LinearModel(weights[INTERCEPT], {name: weights[name] for name in inputs})

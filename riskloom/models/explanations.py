@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import double_sql
 from riskloom.models.classifiers import Model
 from riskloom.models.linear import INTERCEPT, LinearModel
-from riskloom.models.mllib import MllibModel
 from riskloom.operators.ordering import top_k
 from riskloom.runtime import small_table
 from riskloom.schemas import DOUBLE, STRING, schema
@@ -93,14 +92,14 @@ def coefficient_ranking(
 def tree_importance(
     spark: SparkSession, models: Mapping[str, Model], top: int = TOP_FEATURES
 ) -> DataFrame:
-    """Each tree model's `top` inputs, by their share of its impurity reduction.
+    """Each tree model's `top` inputs, by their share of its impurity reduction or gain.
 
     Models of other kinds are left out.
     """
     shares = [
         (model_name, feature, importance)
         for model_name, model in models.items()
-        if isinstance(model, MllibModel)
+        if not isinstance(model, LinearModel)
         for feature, importance in model.importances.items()
     ]
     table = small_table(spark, shares, schema(model_name=STRING, feature=STRING, importance=DOUBLE))

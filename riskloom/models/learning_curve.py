@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.randomness import DEFAULT_SEED, random_long
-from riskloom.models.classifiers import CLASSIFIERS, Classifier
-from riskloom.models.training_set import TrainingSet
+from riskloom.models.classifiers import CLASSIFIERS, Classifier, Model, fit_all
+from riskloom.models.training_set import TrainingSet, at_most
 from riskloom.operators.random_splits import RandomParts, stratified_folds
-from riskloom.runtime import materialize, run_concurrently, small_table
+from riskloom.runtime import MAX_FIT_ROWS, materialize, run_concurrently, setting, small_table
 from riskloom.schemas import BIGINT, DOUBLE, INT, MODEL_INPUTS, STRING, schema
 
 TRAIN_FRACTIONS = (0.1, 0.325, 0.55, 0.775, 1.0)
@@ -28,16 +28,15 @@ def learning_curve(
 ) -> DataFrame:
     """Per model and size: mean and spread, over folds, of accuracy on fitted and left-out rows.
 
-    The rows are not rebalanced. For each left-out fold, a model is fitted on the ascending
-    `fractions` of the other folds, larger sets containing smaller ones. Every fit is a distributed
-    job of its own, and only its two accuracies are collected.
+    The rows are not rebalanced, and `maxFitRows` of them are used at most. For each left-out fold,
+    a model is fitted on the ascending `fractions` of the other folds, larger sets containing
+    smaller ones. Every fit is distributed, and the boosted ones all share the same passes.
     """
     spark = rows.sparkSession
     # A seed of its own keeps these folds apart from those that the inputs were encoded with.
     seed = DEFAULT_SEED + 1
-    folded = materialize(
-        stratified_folds(rows.select("tx_id", "is_fraud", *inputs), folds, seed=seed)
-    )
+    used = at_most(rows.select("tx_id", "is_fraud", *inputs), setting(spark, MAX_FIT_ROWS))
+    folded = materialize(stratified_folds(used, folds, seed=seed))
     available = folded.agg(*(F.count_if(F.col("fold") != fold) for fold in range(folds))).first()
     sizes = [max(1, round(fraction * min(available))) for fraction in fractions if min(available)]
 
@@ -58,15 +57,19 @@ def learning_curve(
             for fold, trial in trials.items()
         },
     )
-    # The last models and sizes take longest, so they start first.
-    accuracies = run_concurrently(
-        spark,
+    points = [(name, fold, size) for name in classifiers for fold, size in sets]
+    models = fit_all(
         {
-            (name, fold, size): partial(_accuracies, classifier, training, trials[fold], size)
-            for name, classifier in reversed(list(classifiers.items()))
-            for (fold, size), training in reversed(sets.items())
-        },
+            (name, fold, size): (classifiers[name], sets[fold, size])
+            for name, fold, size in points
+            if sets[fold, size].has_both_labels
+        }
     )
+
+    def judge(name: str, fold: int, size: int) -> tuple[float, float]:
+        return _accuracies(models.get((name, fold, size)), sets[fold, size], trials[fold], size)
+
+    accuracies = run_concurrently(spark, {point: partial(judge, *point) for point in points})
     results = small_table(
         spark,
         [
@@ -84,13 +87,13 @@ def learning_curve(
 
 
 def _accuracies(
-    classifier: Classifier, training: TrainingSet, trial: DataFrame, size: int
+    model: Model | None, training: TrainingSet, trial: DataFrame, size: int
 ) -> tuple[float, float]:
     """Accuracy on the fitted and on the left-out rows. A set with one label predicts that label."""
     is_left_out = F.col("is_left_out")
     rows = trial.where(is_left_out | (F.col("first_size") <= size))
-    if training.has_both_labels:
-        rows = classifier(training).predict(rows)
+    if model is not None:
+        rows = model.predict(rows)
     else:
         rows = rows.withColumn("score", F.lit(1.0 if training.n_frauds else 0.0))
     is_right = ((F.col("score") > 0.5) == F.col("is_fraud")).cast("double")

@@ -19,7 +19,6 @@ from riskloom.models.training_set import TrainingSet
 _MAX_PASSES = 100
 # Tight, because one extreme row makes the steps tiny until its probability has saturated.
 _RELATIVE_TOLERANCE = 1e-12
-_MIN_ROWS_PER_TASK = 20_000
 # Log-odds at which a probability is exactly 0 or 1 in double precision.
 _CERTAIN_LOG_ODDS = 750.0
 
@@ -33,7 +32,7 @@ def fit_logistic(training: TrainingSet, penalty: float = 1.0) -> LinearModel:
         intercept = _CERTAIN_LOG_ODDS if training.n_frauds else -_CERTAIN_LOG_ODDS
         return LinearModel(intercept, dict.fromkeys(training.inputs, 0.0))
 
-    rows = training.in_tasks_of(_MIN_ROWS_PER_TASK)
+    rows = training.rows.select("is_fraud", *training.inputs)
     ridge = np.diag([0.0, *(penalty for _ in training.inputs)])
     best, best_loss, step = np.zeros(len(ridge)), math.inf, np.zeros(len(ridge))
     best[0] = math.log(training.n_frauds / training.n_genuine)

@@ -51,14 +51,12 @@ class MllibClassifier:
 
     estimator: type[Estimator]
     parameters: Mapping[str, object] = field(default_factory=dict)
-    min_rows_per_task: int = 30_000
 
     def __call__(self, training: TrainingSet) -> MllibModel:
-        fraud_weight = training.n_genuine / training.n_frauds if training.has_both_labels else 1.0
-        rows = training.in_tasks_of(self.min_rows_per_task).withColumns(
+        rows = training.rows.withColumns(
             {
                 "label": F.col("is_fraud").cast("double"),
-                CLASS_WEIGHT: F.when(F.col("is_fraud"), fraud_weight).otherwise(1.0),
+                CLASS_WEIGHT: F.when(F.col("is_fraud"), training.fraud_weight).otherwise(1.0),
             }
         )
         assembler = VectorAssembler(inputCols=list(training.inputs), outputCol="features")

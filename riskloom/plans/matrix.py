@@ -71,7 +71,8 @@ def build_training_matrix(
 def _features_for(transactions: DataFrame, split: TemporalSplit) -> DataFrame:
     """The rows of the train and test days, with the features that they have in the whole table.
 
-    Later days are not read, and earlier ones only as far as the windows reach back.
+    Later days are not read. Of the days before the windows' reach, only cards and dates are, since
+    `day_gap` needs each card's previous transaction however long ago it was.
     """
     rows, date, start = with_card_and_date(transactions), F.col("tx_date"), split.periods.start
     in_split = rows.where(date.between(start, split.test_end))

@@ -46,6 +46,9 @@ _TIMINGS = schema(model_name=STRING, fit_seconds=DOUBLE, scoring_seconds=DOUBLE)
 _SPLIT_SIZES = schema(
     start_date=DATE, n_train=BIGINT, n_train_frauds=BIGINT, n_test=BIGINT, n_test_frauds=BIGINT
 )
+_FIT_SETTINGS = schema(
+    fit_partitions=BIGINT, max_fit_rows=BIGINT, n_frauds=BIGINT, n_genuine=BIGINT
+)
 
 _log = logging.getLogger(__name__)
 
@@ -82,14 +85,16 @@ def train_models(
 ) -> TrainedModels:
     """Fit the classifiers on the same rebalanced rows, and write `models` and `scores` by name.
 
-    The original rows are scored, not the rebalanced ones. Models are fitted side by side unless
-    `one_at_a_time` is set for undisturbed timings. Without train rows there are no models.
+    All original rows are scored, not the fitted ones. Beside each model, `fit_settings` tells how
+    those were bounded and laid out. Models are fitted side by side unless `one_at_a_time` is set
+    for undisturbed timings. Without train rows there are no models.
     """
     spark = matrix.train.sparkSession
     started = time.perf_counter()
     training = TrainingSet.of(rebalance(matrix.train))
     rebalancing_seconds = time.perf_counter() - started
     _log.info("fitting on %d frauds and %d genuine rows", training.n_frauds, training.n_genuine)
+    fit_settings = (training.n_partitions, training.max_rows, training.n_frauds, training.n_genuine)
 
     def train(name: str) -> tuple[Model, DataFrame, tuple]:
         fit_started = time.perf_counter()
@@ -99,7 +104,9 @@ def train_models(
         test = _publish_scores(model, name, matrix.test, f"{output}/scores/{name}/test")
         timing = (name, rebalancing_seconds + fitted - fit_started, time.perf_counter() - fitted)
         scores = _publish_scores(model, name, matrix.train, f"{output}/scores/{name}/train")
-        save_model(spark, model, f"{output}/{MODELS_FOLDER}/{name}")
+        folder = f"{output}/{MODELS_FOLDER}/{name}"
+        write_parquet(small_table(spark, [fit_settings], _FIT_SETTINGS), f"{folder}/fit_settings")
+        save_model(spark, model, folder)
         return model, scores.unionByName(test), timing
 
     names = list(classifiers) if training.n_rows else []
@@ -124,14 +131,15 @@ def train_for_scoring(
 ) -> str:
     """Publish a run with all that scoring needs, by default for the production model alone.
 
-    Returns the run's folder under `output`.
+    Returns the run's folder under `output`. Without train rows there is no model, and without test
+    rows there are no band cuts; either is an error.
     """
     spark = transactions.sparkSession
     run = start_run(spark, output)
     matrix = build_training_matrix(transactions, run, periods)
+    if lack := _lack_of_rows(matrix, periods):
+        raise ValueError(lack)
     trained = train_models(matrix, run, classifiers or named(PRODUCTION_MODEL), rebalance)
-    if not trained.models:
-        raise ValueError(f"no labelled rows from {periods.start} to {periods.train_end}")
     finish_run(spark, run, _publish_scoring_parts(transactions, matrix, trained, run, periods))
     return run
 
@@ -146,7 +154,8 @@ def train_and_backtest(
     """Publish a run as `train_for_scoring` does, plus the reports that compare its models.
 
     These are the `leaderboard`, which is returned, the decile reports and `roc_curves` of the test
-    scores, and the rankings of the inputs.
+    scores, and the rankings of the inputs. Without train or test rows the reports are written, but
+    the run is not published, so it never takes the place of one that can be scored with.
     """
     spark = transactions.sparkSession
     run = start_run(spark, output)
@@ -171,11 +180,10 @@ def train_and_backtest(
             "parts": lambda: _publish_scoring_parts(transactions, matrix, trained, run, periods),
         },
     )
-    # A run without train rows has no models, and must not take the place of one that has.
-    if trained.models:
-        finish_run(spark, run, [*done["parts"], *done["reports"], *done["deciles"]])
+    if lack := _lack_of_rows(matrix, periods):
+        _log.warning("%s is not published: %s", run, lack)
     else:
-        _log.warning("no labelled rows from %s to %s", periods.start, periods.train_end)
+        finish_run(spark, run, [*done["parts"], *done["reports"], *done["deciles"]])
     return done["reports"]["leaderboard"]
 
 
@@ -212,6 +220,15 @@ def rolling_backtest(
     return write_parquet(all_sizes.join(metrics, "start_date", "left"), f"{output}/backtest")
 
 
+def _lack_of_rows(matrix: TrainingMatrix, periods: Periods) -> str | None:
+    """Why a run on this matrix could not be scored with, if there is a reason."""
+    if matrix.train.isEmpty():
+        return f"no labelled rows from {periods.start} to {periods.train_end}"
+    if matrix.test.isEmpty():
+        return f"no test rows from {periods.test_start} on to take band cuts from"
+    return None
+
+
 def _publish_scores(model: Model, name: str, rows: DataFrame, path: str) -> DataFrame:
     scores = model.predict(rows).withColumn("model_name", F.lit(name))
     return write_parquet(scores.select(*BACKTEST_SCORES.names), path)
@@ -226,9 +243,8 @@ def _publish_scoring_parts(
 ) -> list[str]:
     """Write the lookups and band cuts beside the models, and list all that scoring needs."""
     spark = transactions.sparkSession
-    # Bands are filled equally by the test rows, which resemble new ones, if there are any.
-    banded_split = "train" if matrix.test.isEmpty() else "test"
-    banded = trained.scores.where(F.col("split_name") == banded_split)
+    # Bands are filled equally by the test rows, which resemble new ones.
+    banded = trained.scores.where(F.col("split_name") == "test")
     run_concurrently(
         spark,
         {

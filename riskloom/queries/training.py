@@ -110,7 +110,8 @@ def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight inputs that matter most to the baseline tree and to each boosted model."""
     classifiers = named("shallow_tree", "boosted_trees", "weighted_boosted_trees")
     rebalanced = TrainingSet.of(oversample(_matrix(spark, data_dir).train))
-    return explanations.tree_importance(spark, fit_all(classifiers, rebalanced))
+    models = fit_all({name: (classifier, rebalanced) for name, classifier in classifiers.items()})
+    return explanations.tree_importance(spark, models)
 
 
 def coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,15 @@ Result = TypeVar("Result")
 MAX_BROADCAST_BYTES = "spark.riskloom.maxBroadcastBytes"
 HOT_KEY_ROWS = "spark.riskloom.hotKeyRows"
 CONCURRENT_JOBS = "spark.riskloom.concurrentJobs"
+MAX_FIT_ROWS = "spark.riskloom.maxFitRows"
+FIT_PARTITIONS = "spark.riskloom.fitPartitions"
 
 _DEFAULT_SETTINGS = {
     MAX_BROADCAST_BYTES: 64 * 1024 * 1024,
     HOT_KEY_ROWS: 50_000,
     CONCURRENT_JOBS: 16,
+    MAX_FIT_ROWS: 5_000_000,
+    FIT_PARTITIONS: 4,
 }
 
 _SESSION_DEFAULTS = {

@@ -92,14 +92,18 @@ def write_records(path, records, names, separator, headers=None):
 
 @contextlib.contextmanager
 def settings(spark, values):
-    """Change session settings that are otherwise at their defaults."""
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class Stop(Exception):

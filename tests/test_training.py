@@ -9,17 +9,20 @@ import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
+from riskloom.models.boosting import Booster
 from riskloom.models.classifiers import CLASSIFIERS, load_model, named, save_model
 from riskloom.models.learning_curve import learning_curve
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.mllib import MllibClassifier
 from riskloom.models.training_set import TrainingSet
 from riskloom.operators.resampling import oversample
-from riskloom.operators.time_splits import temporal_split
+from riskloom.operators.time_splits import Periods, temporal_split
 from riskloom.plans import training
 from riskloom.plans.features import build_feature_table
 from riskloom.plans.matrix import TrainingMatrix, build_training_matrix
 from riskloom.plans.scoring import Scorer, score_table
+from riskloom.queries import training as queries
+from riskloom.runtime import MAX_FIT_ROWS
 from riskloom.schemas import CATEGORIES, MODEL_INPUTS
 from riskloom.sources.runs import IncompleteRunError, finished_run
 from riskloom.sources.tables import read_table
@@ -29,6 +32,7 @@ from tests.support import (
     day,
     messy_records,
     roc_area,
+    settings,
     smoothed_rate,
     transactions,
 )
@@ -45,9 +49,11 @@ SHORTFALL_ON_LATER_DAYS = {
 
 def with_ten_trees(classifier):
     """The same classifier with a smaller ensemble, for tests that are not about quality."""
+    if isinstance(classifier, Booster):
+        return replace(classifier, n_trees=10)
     if not isinstance(classifier, MllibClassifier):
         return classifier
-    sizes = dict.fromkeys({"numTrees", "maxIter"} & set(classifier.parameters), 10)
+    sizes = dict.fromkeys({"numTrees"} & set(classifier.parameters), 10)
     return replace(classifier, parameters={**classifier.parameters, **sizes})
 
 
@@ -112,6 +118,33 @@ def test_later_labels_and_row_order_do_not_reach_a_model(messy, messy_matrix, tm
     assert_same_rows(first.collect(), second.collect())
 
 
+@pytest.mark.parametrize("name", ["deep_tree", "random_forest"])
+def test_the_shuffle_setting_does_not_reach_a_model(spark, matrix, name):
+    classifier, rows, scores = with_ten_trees(CLASSIFIERS[name]), matrix.train, []
+    for n_partitions in ("4", "16"):
+        with settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            model = classifier(TrainingSet.of(oversample(rows.where("tx_id % 8 = 0"))))
+        scores.append(dict(model.predict(matrix.test).select("tx_id", "score").collect()))
+    assert scores[0] == scores[1]
+
+
+def test_a_bound_on_the_fitted_rows_bounds_the_tree_but_not_the_scores(spark):
+    def noise(n_rows):
+        return spark.range(n_rows).selectExpr(
+            "id tx_id", "id % 5 = 0 is_fraud", "hash(id, 1) a", "hash(id, 2) b", "hash(id, 3) c"
+        )
+
+    sizes = []
+    for n_rows in (1000, 20_000):
+        with settings(spark, {MAX_FIT_ROWS: "500"}):
+            fitted = TrainingSet.of(noise(n_rows), "abc")
+        assert (fitted.n_frauds, fitted.n_genuine) == (100, 400)
+        model = CLASSIFIERS["deep_tree"](fitted)
+        assert model.predict(noise(n_rows)).where("score BETWEEN 0 AND 1").count() == n_rows
+        sizes.append(model.pipeline.stages[-1].numNodes)
+    assert sizes[1] == pytest.approx(sizes[0], rel=0.3)
+
+
 def test_the_logistic_weights_minimise_the_penalised_loss(messy_matrix):
     linear = fit_logistic(TrainingSet.of(messy_matrix.train))
     rows = linear.predict(messy_matrix.train).toPandas()
@@ -166,6 +199,9 @@ def test_any_probabilistic_classifier_can_be_fitted_and_stored(spark, messy_matr
 def test_a_stored_model_reproduces_its_scores_and_its_metrics(spark, run, matrix, name):
     model = load_model(spark, f"{run}/models/{name}")
     assert model.inputs == MODEL_INPUTS
+    fitted = spark.read.parquet(f"{run}/models/{name}/fit_settings").first()
+    assert fitted.n_frauds == 5 * matrix.train.where("is_fraud").count()
+    assert fitted.fit_partitions > 1
     rows = model.predict(matrix.rows).toArrow().to_pandas().sort_values("tx_id")
     written = pd.read_parquet(f"{run}/scores/{name}").sort_values("tx_id")
     assert np.array_equal(written[["tx_id", "score"]], rows[["tx_id", "score"]])
@@ -254,6 +290,16 @@ def test_scoring_refuses_a_run_that_has_lost_a_part(spark, messy, tmp_path):
         Scorer.from_run(spark, str(tmp_path), "shallow_tree")
 
 
+def test_a_run_without_test_rows_gets_no_band_cuts_and_is_not_published(spark, messy, tmp_path):
+    rows, tree = messy.where(F.col("tx_date") < day(24)), named("shallow_tree")
+    with pytest.raises(ValueError, match="no test rows"):
+        training.train_for_scoring(rows, str(tmp_path), classifiers=tree)
+    board = training.train_and_backtest(rows, str(tmp_path), classifiers=tree)
+    assert [row.split_name for row in board.collect()] == ["train"]
+    with pytest.raises(IncompleteRunError, match="no finished run"):
+        Scorer.from_run(spark, str(tmp_path), "shallow_tree")
+
+
 def test_a_model_fitted_on_synthetic_frauds_ranks_later_days(matrix, tmp_path):
     trained = training.train_models(
         matrix, str(tmp_path), named("logistic_regression"), training.smote_then_undersample
@@ -295,3 +341,48 @@ def test_the_learning_curve_shows_a_deep_tree_overfitting(messy_matrix):
     assert deep["n_train"] == pytest.approx(rows.count() * 2 / 3, abs=2)
     assert deep["train_mean"] > curve["shallow_tree", 2]["train_mean"] > 0.8
     assert deep["train_mean"] > deep["validation_mean"] > 0.6
+
+
+def test_the_learning_curve_of_all_six_models(spark, data_dir):
+    curve = by_key(queries.learning_curve(spark, data_dir), "model_name", "size_no")
+    assert curve.keys() == {(name, size_no) for name in CLASSIFIERS for size_no in range(1, 6)}
+    split = temporal_split(read_table(spark, data_dir, "card_transactions"))
+    labels = split.where("split_name = 'train'").select("is_fraud").toPandas()["is_fraud"]
+    for (_, size_no), point in curve.items():
+        assert point["train_fraction"] == (0.1, 0.325, 0.55, 0.775, 1)[size_no - 1]
+        assert abs(point["n_train"] - point["train_fraction"] * len(labels) * 2 / 3) <= 3
+        assert 0.5 < point["validation_mean"] <= 1 and 0 <= point["validation_std"] < 0.1
+    assert curve["logistic_regression", 5]["validation_mean"] >= 1 - labels.mean() - 0.01
+    assert curve["deep_tree", 5]["train_mean"] >= curve["shallow_tree", 5]["train_mean"]
+
+
+def test_the_production_model_holds_up_over_three_splits(spark, large_data_dir):
+    history = read_table(spark, large_data_dir, "card_transactions")
+    results = by_key(queries.rolling_backtest(spark, large_data_dir), "start_date")
+    assert results.keys() == {day(0), day(5), day(10)}
+    for start, result in results.items():
+        split = temporal_split(history, Periods(start)).where("split_name = 'test'")
+        test = split.select("amount", "is_fraud").fillna(0).toPandas()
+        assert (result["n_test"], result["n_test_frauds"]) == (len(test), test["is_fraud"].sum())
+        assert result["roc_auc"] >= roc_area(test["amount"], test["is_fraud"]) - 0.01
+
+
+@pytest.fixture
+def ten_trees_each(monkeypatch):
+    for name, classifier in CLASSIFIERS.items():
+        monkeypatch.setitem(CLASSIFIERS, name, with_ten_trees(classifier))
+
+
+def test_models_are_timed_one_at_a_time(spark, small_data_dir, ten_trees_each):
+    timings = by_key(queries.model_timings(spark, small_data_dir), "model_name")
+    assert timings.keys() == CLASSIFIERS.keys()
+    assert all(min(row["fit_seconds"], row["scoring_seconds"]) > 0 for row in timings.values())
+
+
+def test_importances_rank_eight_inputs_of_three_models(spark, data_dir, ten_trees_each):
+    ranked = queries.tree_importance(spark, data_dir).toPandas().sort_values("importance_rank")
+    assert set(ranked["model_name"]) == {"shallow_tree", "boosted_trees", "weighted_boosted_trees"}
+    for _, own in ranked.groupby("model_name"):
+        assert own["importance_rank"].tolist() == list(range(1, 9)) and own["feature"].is_unique
+        assert own["importance"].is_monotonic_decreasing and 0 < own["importance"].sum() < 1 + 1e-9
+        assert {"amount", "cashback"} & set(own["feature"][:3])
