@@ -11,7 +11,7 @@ from riskloom.functions.transactions import all_present
 from riskloom.operators.profiling import per_column
 from riskloom.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles
 from riskloom.operators.row_features import labelled
-from riskloom.runtime import in_few_partitions, small_table
+from riskloom.runtime import in_few_partitions, materialize, small_table
 from riskloom.schemas import DOUBLE, INT, MEASURES, STRING, schema
 
 SUMMARY_COLUMNS = ("tx_hour", *MEASURES)
@@ -24,21 +24,28 @@ _KERNEL_REACH = 39
 _SMALLEST_DENSITY = 1e-15
 
 
-def numeric_summary(rows: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) -> DataFrame:
+def value_counts(rows: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) -> DataFrame:
+    """A stored table of `n` cells per `column_name`, non-null `value`, and label if there is one.
+
+    It takes one pass, and is all that summaries, histograms, densities and box plots need. Each of
+    these makes its own, unless it is given one as `counts`.
+    """
+    label = [name for name in rows.columns if name == "is_fraud" and name not in columns]
+    cells = _as_values(rows, columns, label)
+    return materialize(cells.groupBy(*cells.columns).agg(F.count("*").alias("n")))
+
+
+def numeric_summary(
+    rows: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS, counts: DataFrame | None = None
+) -> DataFrame:
     """Per column: count, mean, sample standard deviation, extremes and exact quartiles."""
-    moments = per_column(
-        rows,
-        columns,
-        lambda name: {
-            **_count_and_extremes(name),
-            "mean_value": F.avg(name),
-            "std_value": F.stddev_samp(name),
-        },
-    )
-    quartiles = exact_quantiles(_as_values(rows, columns), ["column_name"], "value", QUARTILES)
-    return moments.join(quartiles.drop("n_values"), "column_name", "left").select(
+    counts = _counts_of(rows, columns, counts)
+    names = small_table(rows.sparkSession, zip(columns), schema(column_name=STRING))
+    quartiles = exact_quantiles(counts, ["column_name"], "value", QUARTILES, "n").drop("n_values")
+    summaries = _moments(counts).join(quartiles, "column_name")
+    return names.join(summaries, "column_name", "left").select(
         "column_name",
-        "n_values",
+        F.coalesce("n_values", F.lit(0)).alias("n_values"),
         "mean_value",
         "std_value",
         "min_value",
@@ -61,17 +68,19 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str] = SUMMARY_COLU
 
 
 def histogram(
-    rows: DataFrame, columns: Sequence[str] = MONEY_COLUMNS, bins: int = 100
+    rows: DataFrame,
+    columns: Sequence[str] = MONEY_COLUMNS,
+    bins: int = 100,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per column, count and density in equal-width bins between its extremes, empty bins included.
 
     The largest value belongs to the last bin, and a constant column gets a range of width 1.
     """
-    padding = F.when(F.col("min_value") == F.col("max_value"), 0.5).otherwise(0.0)
-    range_per_column = per_column(rows, columns, _count_and_extremes).select(
-        "column_name",
-        (F.col("min_value") - padding).alias("low"),
-        (F.col("max_value") + padding).alias("high"),
+    counts = _counts_of(rows, columns, counts)
+    padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
+    range_per_column = counts.groupBy("column_name").agg(
+        (F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high")
     )
     low, span = F.col("low"), F.col("high") - F.col("low")
     bin_no = F.least(F.floor(share(bins * (F.col("value") - low), span)), F.lit(bins - 1))
@@ -80,10 +89,9 @@ def histogram(
     n_values = F.coalesce(F.try_element_at("filled_bins", "bin_no"), F.lit(0))
     # The broadcast has one row per column.
     return (
-        _as_values(rows, columns)
-        .join(F.broadcast(range_per_column), "column_name")
+        counts.join(F.broadcast(range_per_column), "column_name")
         .groupBy("column_name", "low", "high", bin_no.cast("int").alias("bin_no"))
-        .count()
+        .agg(F.sum("n").alias("count"))
         .groupBy("column_name", "low", "high")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("filled_bins"),
@@ -101,20 +109,22 @@ def histogram(
     )
 
 
-def density_estimate(rows: DataFrame, column: str = "amount", points: int = 200) -> DataFrame:
+def density_estimate(
+    rows: DataFrame, column: str = "amount", points: int = 200, counts: DataFrame | None = None
+) -> DataFrame:
     """A Gaussian kernel density on an even grid, with Scott's bandwidth.
 
     The grid runs three bandwidths past both extremes. Equal values are weighed once, against the
     grid points that their kernel reaches. A column without two distinct values gives no rows.
     """
     spark = rows.sparkSession
-    values = _as_values(rows, [column])
-    n_values, std, smallest, largest = values.agg(
-        F.count("value"), F.stddev_samp("value"), F.min("value"), F.max("value")
-    ).first()
-    if smallest == largest:
+    counts = _counts_of(rows, [column], counts)
+    varied = _moments(counts).where(F.col("min_value") < F.col("max_value"))
+    moments = varied.select("n_values", "std_value", "min_value", "max_value").first()
+    if moments is None:
         return small_table(spark, [], _DENSITY)
 
+    n_values, std, smallest, largest = moments
     bandwidth = std * n_values**-0.2
     start = smallest - 3 * bandwidth
     step = (largest + 3 * bandwidth - start) / (points - 1)
@@ -125,11 +135,8 @@ def density_estimate(rows: DataFrame, column: str = "amount", points: int = 200)
         F.least(F.ceil(own_point + reach), F.lit(points - 1)),
     )
     offset = (grid_amount - F.col("value")) / bandwidth
-    weights = (
-        values.groupBy("value")
-        .count()
-        .withColumn("point_no", F.explode(points_in_reach))
-        .select("point_no", (F.col("count") * F.exp(-offset * offset / 2)).alias("weight"))
+    weights = counts.withColumn("point_no", F.explode(points_in_reach)).select(
+        "point_no", (F.col("n") * F.exp(-offset * offset / 2)).alias("weight")
     )
     every_point = spark.range(points, numPartitions=1).select("id", F.lit(0.0))
     density = F.sum("weight") / (n_values * bandwidth * math.sqrt(2 * math.pi))
@@ -141,11 +148,13 @@ def density_estimate(rows: DataFrame, column: str = "amount", points: int = 200)
     )
 
 
-def box_stats(rows: DataFrame, columns: Sequence[str] = MONEY_COLUMNS) -> DataFrame:
+def box_stats(
+    rows: DataFrame, columns: Sequence[str] = MONEY_COLUMNS, counts: DataFrame | None = None
+) -> DataFrame:
     """Per column and label: quartiles, whiskers, and the values beyond 1.5 interquartile ranges."""
     box = ["column_name", "is_fraud"]
-    values = _as_values(labelled(rows), columns, ["is_fraud"])
-    quartiles_per_box = exact_quantiles(values, box, "value", QUARTILES).select(
+    values = labelled(_counts_of(rows, columns, counts))
+    quartiles_per_box = exact_quantiles(values, box, "value", QUARTILES, "n").select(
         *box, "n_values", *_quartile_columns()
     )
     q25, q75, value = F.col("q25"), F.col("q75"), F.col("value")
@@ -157,7 +166,7 @@ def box_stats(rows: DataFrame, columns: Sequence[str] = MONEY_COLUMNS) -> DataFr
         .agg(
             F.least(F.min(F.when(inside, value)), q25).alias("whisker_low"),
             F.greatest(F.max(F.when(inside, value)), q75).alias("whisker_high"),
-            F.count_if(~inside).alias("n_outliers"),
+            F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("n_outliers"),
         )
     )
 
@@ -229,6 +238,29 @@ def _sums_by_filled_columns(rows: DataFrame, columns: Sequence[str]) -> DataFram
     )
 
 
+def _counts_of(rows: DataFrame, columns: Sequence[str], counts: DataFrame | None) -> DataFrame:
+    if counts is None:
+        return value_counts(rows, columns)
+    return counts.where(F.col("column_name").isin(*columns))
+
+
+def _moments(counts: DataFrame) -> DataFrame:
+    """Per column of some `value_counts`: count, mean, sample standard deviation and extremes."""
+    value, n = F.col("value"), F.col("n")
+    # Rounding must not take the mean of a constant column away from that constant.
+    mean = F.least(F.greatest(F.sum(n * value) / F.sum(n), F.min(value)), F.max(value))
+    centres = counts.groupBy("column_name").agg(
+        F.sum(n).alias("n_values"),
+        mean.alias("mean_value"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
+    variance = share(F.sum(n * (value - F.col("mean_value")) ** 2), F.col("n_values") - 1)
+    # The broadcast has one row per column.
+    centred = counts.join(F.broadcast(centres), "column_name")
+    return centred.groupBy(*centres.columns).agg(F.sqrt(variance).alias("std_value"))
+
+
 def _as_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-null cell: the `keep` columns, `column_name` and `value` as a double."""
     doubles = rows.select(*keep, *(F.col(name).cast("double") for name in columns))

@@ -7,19 +7,19 @@ Every slice is sorted on its own, and only a table of per-slice totals is ever o
 import math
 from collections.abc import Callable, Sequence
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import constant_array
 from riskloom.operators.joins import Lookup, planning_fraction
-from riskloom.runtime import materialize, shuffle_partitions, slice_count
+from riskloom.runtime import in_few_partitions, materialize, shuffle_partitions, slice_count
+from riskloom.schemas import DOUBLE
 
 SLICE = "_slice"
 # Looking up a few positions sorts only the slices that hold them, so fine slices leave less to do.
 FINE_SLICES = 1024
 
-_MAX_SAMPLE = 2_000_000
 _SAMPLE_PER_SLICE = 20
 _HEATS_PER_TASK = 128
 
@@ -31,23 +31,23 @@ def slice_by_value(rows: DataFrame, column: str) -> DataFrame:
     """
     # Adding 0.0 turns a negative zero, which would get a slice of its own, into a plain one.
     numeric = rows.withColumn("_sliced_value", F.col(column).cast("double") + 0.0)
-    sample = np.sort(_bounded_sample(numeric.select("_sliced_value").dropna()))
-    slices = max(slice_count(rows.sparkSession), min(len(sample) // _SAMPLE_PER_SLICE, FINE_SLICES))
-    limits = sample[:: max(1, len(sample) // slices)].tolist()
-    splits = sorted({-math.inf, 0.0, *limits, math.inf})
+    splits = sorted({-math.inf, 0.0, *_slice_limits(numeric, "_sliced_value"), math.inf})
     sliced = Bucketizer(splits=splits, inputCol="_sliced_value", outputCol=SLICE).transform(numeric)
     number = F.coalesce(F.col(SLICE).cast("int"), F.lit(-1))
     return sliced.withColumn(SLICE, number).drop("_sliced_value")
 
 
-def _bounded_sample(values: DataFrame) -> np.ndarray:
-    """At most `_MAX_SAMPLE` values of a one-column table. They only balance the slices."""
-    sample = values.sample(fraction=planning_fraction(values.sparkSession), seed=0)
-    drawn = sample.limit(_MAX_SAMPLE).toArrow()
-    if len(drawn) == _MAX_SAMPLE:
-        thinned = sample.sample(fraction=0.9 * _MAX_SAMPLE / sample.count(), seed=1)
-        drawn = thinned.limit(_MAX_SAMPLE).toArrow()
-    return drawn[0].to_numpy()
+def _slice_limits(rows: DataFrame, column: str) -> list[float]:
+    """Rough quantiles, from one sketch of a sample at any size. They only balance the slices."""
+    spark = rows.sparkSession
+    fewest = slice_count(spark)
+    most = max(fewest, FINE_SLICES)
+    shares = constant_array((n / most for n in range(most)), DOUBLE)
+    sample = rows.select(column).dropna().sample(fraction=planning_fraction(spark), seed=0)
+    sketch = F.percentile_approx(column, shares, 2 * most)
+    n_sampled, limits = in_few_partitions(sample).agg(F.count("*"), sketch.alias("limits")).first()
+    slices = max(fewest, min(n_sampled // _SAMPLE_PER_SLICE, most))
+    return (limits or [])[:: most // slices]
 
 
 def slice_by_draw(rows: DataFrame, column: str, min_slices: int = 1) -> DataFrame:
@@ -103,13 +103,16 @@ def values_at_positions(
     groups: Sequence[str],
     column: str,
     positions: Callable[[Column], Sequence[Column]],
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group: `n_values`, and in `picked` the values at some 0-based positions in sorted order.
 
     `positions` turns the group's size into the wanted positions; those outside the group are left
     out. Counting the slices tells which few hold a wanted position, and only those are sorted, with
-    equal values collapsed first. Neither the groups nor the column may be null.
+    equal values collapsed first. Neither the groups nor the column may be null. With a `weight`,
+    each row stands for that many values.
     """
+    count = (F.sum(weight) if weight else F.count("*")).alias("count")
     slices = Window.partitionBy(*groups).orderBy(SLICE)
     whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     wanted = F.array(*(position.cast("long") for position in positions(F.col("n_values"))))
@@ -119,7 +122,7 @@ def values_at_positions(
 
     wanted_slices = (
         sliced.groupBy(*groups, SLICE)
-        .count()
+        .agg(count)
         .withColumns(
             {
                 "_start": F.sum("count").over(slices) - F.col("count"),
@@ -132,9 +135,9 @@ def values_at_positions(
     in_slice = Window.partitionBy(*groups, SLICE).orderBy(column)
     return (
         Lookup.computed(wanted_slices, [*groups, SLICE])
-        .join(sliced.select(*groups, SLICE, column), "inner")
+        .join(sliced.select(*groups, SLICE, column, *filter(None, [weight])), "inner")
         .groupBy(*groups, SLICE, "_start", "n_values", column)
-        .count()
+        .agg(count)
         .withColumn("_start", F.col("_start") + F.sum("count").over(in_slice) - F.col("count"))
         .select("*", F.posexplode(wanted).alias("_index", "_position"))
         .where(is_covered(F.col("_position")))

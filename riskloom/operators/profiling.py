@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.transactions import all_present
 from riskloom.operators.encoding import as_categories
 from riskloom.operators.row_features import labelled, with_card_and_date
-from riskloom.operators.time_splits import DEFAULT_PERIODS, Periods, temporal_split
+from riskloom.operators.time_splits import DEFAULT_PERIODS, Periods, TemporalSplit
+from riskloom.runtime import materialize
 
 PROFILED_CATEGORIES = ("merchant", "city", "card_type", "status", "is_prime")
 
@@ -60,15 +61,33 @@ def missing_report(overview: DataFrame) -> DataFrame:
     )
 
 
-def class_balance(transactions: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+def day_tallies(transactions: DataFrame) -> DataFrame:
+    """The `n` rows per day, label and `card_id`, where all cards outside frauds count as card 0.
+
+    It takes one pass, and is all that daily statistics and the limits of a split need. Each of
+    these makes its own, unless it is given one as `tallies`.
+    """
+    card = F.when(F.col("is_fraud"), F.col("card_id")).when(all_present("card_id"), 0)
+    return transactions.groupBy("tx_date", "is_fraud", card.alias("card_id")).agg(
+        F.count("*").alias("n")
+    )
+
+
+def class_balance(
+    transactions: DataFrame, periods: Periods = DEFAULT_PERIODS, tallies: DataFrame | None = None
+) -> DataFrame:
     """Count and share of each label among 'all' labelled rows and in 'train' and 'test'."""
-    everything = labelled(transactions).select(F.lit("all").alias("split_name"), "is_fraud")
-    splits = temporal_split(transactions.select("card_id", "tx_date", "is_fraud"), periods)
+    tallies = materialize(day_tallies(transactions)) if tallies is None else tallies
+    split = TemporalSplit.of(tallies, periods)
+    everything = labelled(tallies).withColumn("split_name", F.lit("all"))
+    # Test rows go by their own cards, so their days are read again.
+    test = split.test(split.name_days(transactions)).withColumn("n", F.lit(1))
     split_size = F.sum("n_rows").over(Window.partitionBy("split_name"))
     return (
-        everything.unionByName(splits.select("split_name", "is_fraud"))
+        everything.unionByName(split.train(split.name_days(tallies)))
+        .unionByName(test.select(*everything.columns))
         .groupBy("split_name", "is_fraud")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("n").alias("n_rows"))
         .withColumn("row_share", F.col("n_rows") / split_size)
     )
 
@@ -95,24 +114,29 @@ def volume_by(transactions: DataFrame, column: str) -> DataFrame:
 
 
 def daily_stats(
-    transactions: DataFrame, origin: datetime.date = DEFAULT_PERIODS.start
+    transactions: DataFrame,
+    origin: datetime.date = DEFAULT_PERIODS.start,
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """Per day: rows with a card, frauds, distinct defrauded cards, and the days since `origin`."""
+    tallies = day_tallies(transactions) if tallies is None else tallies
     return (
-        transactions.where(all_present("tx_date"))
+        tallies.where(all_present("tx_date"))
         .groupBy("tx_date")
         .agg(
-            F.count("card_id").alias("n_tx"),
-            F.count_if("is_fraud").alias("n_frauds"),
+            F.sum(F.when(all_present("card_id"), F.col("n")).otherwise(0)).alias("n_tx"),
+            F.sum(F.when(F.col("is_fraud"), F.col("n")).otherwise(0)).alias("n_frauds"),
             F.count_distinct(F.when(F.col("is_fraud"), F.col("card_id"))).alias("n_fraud_cards"),
         )
         .withColumn("day_offset", F.datediff("tx_date", F.lit(origin)))
     )
 
 
-def period_timeline(transactions: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+def period_timeline(
+    transactions: DataFrame, periods: Periods = DEFAULT_PERIODS, tallies: DataFrame | None = None
+) -> DataFrame:
     """`daily_stats`, with the period that each day belongs to."""
-    return daily_stats(transactions, periods.start).select(
+    return daily_stats(transactions, periods.start, tallies).select(
         "tx_date",
         periods.name_of(F.col("tx_date")).alias("period_name"),
         "day_offset",

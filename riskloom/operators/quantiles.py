@@ -20,11 +20,16 @@ def position_below(n_values: Column, probability: Fraction) -> Column:
 
 
 def exact_quantiles(
-    rows: DataFrame, groups: Sequence[str], column: str, probabilities: Sequence[Fraction]
+    rows: DataFrame,
+    groups: Sequence[str],
+    column: str,
+    probabilities: Sequence[Fraction],
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group: `n_values` and the array `quantiles`, linearly interpolated. Nulls are ignored.
 
     Spark's own `percentile` gathers all of a group's distinct values in one task; this does not.
+    With a `weight`, each row stands for that many values.
     """
 
     def neighbours(n_values: Column) -> list[Column]:
@@ -36,8 +41,8 @@ def exact_quantiles(
         remainder = (F.col("n_values") - 1) * probability.numerator % probability.denominator
         return low + (high - low) * (remainder / probability.denominator)
 
-    values = rows.select(*groups, column).where(F.col(column).isNotNull())
-    picked = values_at_positions(slice_by_value(values, column), groups, column, neighbours)
+    sliced = slice_by_value(rows.where(F.col(column).isNotNull()), column)
+    picked = values_at_positions(sliced, groups, column, neighbours, weight)
     quantiles = F.array(*(interpolated(*entry) for entry in enumerate(probabilities)))
     return picked.select(*groups, "n_values", quantiles.alias("quantiles"))
 

@@ -1,33 +1,64 @@
 """The exploration job: every report that an analyst reads before modelling a labelled table."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.operators import distributions, profiling
 from riskloom.operators.time_splits import DEFAULT_PERIODS, Periods
+from riskloom.runtime import materialize, run_concurrently
 from riskloom.sources.tables import write_parquet, write_reports
 
 
 def profile_transactions(
     transactions: DataFrame, output: str, periods: Periods = DEFAULT_PERIODS
 ) -> DataFrame:
-    """Write each report to a folder of its name, and return the `overview` of the columns."""
-    reports: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "box_stats": distributions.box_stats,
-        "numeric_summary": distributions.numeric_summary,
-        "correlation_matrix": distributions.correlation_matrix,
-        "class_balance": partial(profiling.class_balance, periods=periods),
-        "density_estimate": distributions.density_estimate,
-        "histogram": distributions.histogram,
-        "overview": profiling.column_overview,
-        "category_by_label": profiling.category_by_label,
-        "period_timeline": partial(profiling.period_timeline, periods=periods),
-        "hourly_volume": partial(profiling.volume_by, column="tx_hour"),
-        "daily_volume": partial(profiling.volume_by, column="tx_date"),
-    }
-    bound = {name: partial(report, transactions) for name, report in reports.items()}
-    overview = write_reports(transactions.sparkSession, bound, output)["overview"]
-    write_parquet(profiling.missing_report(overview), f"{output}/missing_report")
-    return overview
+    """Write each report to a folder of its name, and return the `overview` of the columns.
+
+    Twelve reports take seven narrow scans, because most are derived from three tables of counts.
+    """
+    spark, rows = transactions.sparkSession, transactions
+
+    def columns() -> DataFrame:
+        overview = write_parquet(profiling.column_overview(rows), f"{output}/overview")
+        write_parquet(profiling.missing_report(overview), f"{output}/missing_report")
+        return overview
+
+    def measures() -> None:
+        counts = distributions.value_counts(rows)
+        reports = {
+            "box_stats": lambda: distributions.box_stats(rows, counts=counts),
+            "numeric_summary": lambda: distributions.numeric_summary(rows, counts=counts),
+            "density_estimate": lambda: distributions.density_estimate(rows, counts=counts),
+            "histogram": lambda: distributions.histogram(rows, counts=counts),
+        }
+        write_reports(spark, reports, output)
+
+    def correlations() -> None:
+        write_parquet(distributions.correlation_matrix(rows), f"{output}/correlation_matrix")
+
+    def days() -> None:
+        tallies = materialize(profiling.day_tallies(rows))
+        reports = {
+            "class_balance": lambda: profiling.class_balance(rows, periods, tallies),
+            "period_timeline": lambda: profiling.period_timeline(rows, periods, tallies),
+        }
+        write_reports(spark, reports, output)
+
+    def categories() -> None:
+        names = profiling.PROFILED_CATEGORIES
+        counts = materialize(profiling.category_by_label(rows, [*names, "tx_hour", "tx_date"]))
+
+        def volume(column: str) -> DataFrame:
+            value = F.col("category").cast(rows.schema[column].dataType).alias(column)
+            own = counts.where(F.col("column_name") == column)
+            return own.select(value, "is_fraud", F.col("n_rows").alias("n_tx"))
+
+        reports = {
+            "category_by_label": lambda: counts.where(F.col("column_name").isin(*names)),
+            "hourly_volume": lambda: volume("tx_hour"),
+            "daily_volume": lambda: volume("tx_date"),
+        }
+        write_reports(spark, reports, output)
+
+    jobs = (measures, correlations, days, categories, columns)
+    return run_concurrently(spark, {job: job for job in jobs})[columns]

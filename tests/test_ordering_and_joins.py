@@ -57,8 +57,7 @@ def test_slices_stay_even_when_values_crowd_together(spark):
     assert max(row["count"] for row in sizes) < 2 * 2_000_000 / slice_count(spark)
 
 
-def test_slices_stay_even_when_the_sample_has_to_be_thinned(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr("riskloom.operators.ordering._MAX_SAMPLE", 2000)
+def test_slices_stay_even_when_the_sample_outgrows_its_sketch(spark, as_if_huge):
     sizes = slice_by_value(spark.range(100_000), "id").groupBy(SLICE).count().collect()
     assert max(row["count"] for row in sizes) < 2 * 100_000 / slice_count(spark)
 

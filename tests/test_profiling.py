@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import distributions, profiling
 from riskloom.plans.exploration import profile_transactions
-from tests.support import assert_near_quantile, by_key, column, day, messy_records, transactions
+from tests.support import (
+    assert_near_quantile,
+    assert_same_rows,
+    by_key,
+    column,
+    day,
+    messy_records,
+    transactions,
+)
 
 
 def amounts(spark, values):
@@ -21,6 +29,68 @@ def test_an_empty_table_gets_every_report(spark, tmp_path):
     assert filled == {"overview": 17, "numeric_summary": 6, "correlation_matrix": 64}
 
 
+def test_reports_from_shared_counts_equal_those_made_alone(spark, tmp_path):
+    rows = transactions(spark, messy_records(300))
+    profile_transactions(rows, str(tmp_path))
+    alone = {
+        "hourly_volume": profiling.volume_by(rows, "tx_hour"),
+        "daily_volume": profiling.volume_by(rows, "tx_date"),
+        "category_by_label": profiling.category_by_label(rows),
+        "class_balance": profiling.class_balance(rows),
+        "histogram": distributions.histogram(rows),
+        "box_stats": distributions.box_stats(rows),
+        "density_estimate": distributions.density_estimate(rows),
+    }
+    for name, report in alone.items():
+        written = spark.read.parquet(f"{tmp_path}/{name}")
+        assert written.dtypes == report.dtypes
+        assert_same_rows(written.collect(), report.collect())
+
+
+def test_counting_reports_worked_out_by_hand(spark):
+    entries = [
+        (1, 0, 9, "fuel", True),
+        (2, 0, 9, "fuel", False),
+        (1, 24, 9, "Fuel", False),
+        (2, 24, None, None, True),
+        (None, 3, 23, None, False),
+        (3, 20, 23, "fuel", None),
+    ]
+    names = ("card_id", "tx_date", "tx_hour", "merchant", "is_fraud")
+    records = [dict(zip(names, (card, day(n), *rest), strict=True)) for card, n, *rest in entries]
+    rows = transactions(spark, records).select("tx_id", *names)
+
+    missing = profiling.missing_report(profiling.column_overview(rows))
+    assert [(row[0], row[1], round(row[2]), row[3]) for row in missing.collect()] == [
+        ("merchant", 2, 33, 1),
+        ("card_id", 1, 17, 2),
+        ("is_fraud", 1, 17, 3),
+        ("tx_hour", 1, 17, 4),
+    ]
+    assert sorted(profiling.class_balance(rows).collect()) == [
+        ("all", False, 3, 0.6),
+        ("all", True, 2, 0.4),
+        ("test", True, 1, 1),
+        ("train", False, 1, 0.5),
+        ("train", True, 1, 0.5),
+    ]
+    merchants = profiling.category_by_label(rows, ["merchant"]).drop("column_name")
+    expected = [("Fuel", False, 1), ("fuel", False, 1), ("fuel", True, 1)]
+    assert sorted(merchants.collect()) == expected
+    hourly, daily = (sorted(profiling.volume_by(rows, c).collect()) for c in ("tx_hour", "tx_date"))
+    assert hourly == [(9, False, 2), (9, True, 1), (23, False, 1)]
+    days = [(0, False), (0, True), (3, False), (24, False), (24, True)]
+    assert daily == [(day(n), label, 1) for n, label in days]
+    assert [row[1:] for row in sorted(profiling.period_timeline(rows).collect())] == [
+        ("train", 0, 2, 1, 1),
+        ("train", 3, 0, 0, 0),
+        ("delay", 20, 1, 0, 0),
+        ("test", 24, 2, 1, 1),
+    ]
+    ends = [row[:3] for row in profiling.preview(rows, 2).collect()]
+    assert sorted(ends) == [("head", 1, 0), ("head", 2, 1), ("tail", 1, 2), ("tail", 2, 3)]
+
+
 def test_a_single_value_has_quartiles_but_no_spread(spark):
     summary = by_key(distributions.numeric_summary(amounts(spark, [3, None])), "column_name")
     assert list(summary["amount"].values()) == ["amount", 1, 3, None, 3, 3, 3, 3, 3]
