@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.column_names import takes_column_names
 from riskloom.operators.joins import Lookup
 from riskloom.operators.ordering import top_k
 from riskloom.operators.ranking_metrics import scored
@@ -37,6 +38,7 @@ def rank_cards(cards: DataFrame, k: int, groups: Sequence[str] = SCORE_GROUPS) -
     return top_k(cards, [*groups, "tx_date"], [F.desc("max_score"), "card_id"], k, "card_rank")
 
 
+@takes_column_names
 def daily_top_cards(
     scores: DataFrame, k: int = DAILY_CAPACITY, groups: Sequence[str] = SCORE_GROUPS
 ) -> DataFrame:
@@ -46,6 +48,7 @@ def daily_top_cards(
     )
 
 
+@takes_column_names
 def card_precision_daily(
     scores: DataFrame, k: int = DAILY_CAPACITY, groups: Sequence[str] = SCORE_GROUPS
 ) -> DataFrame:
@@ -59,6 +62,7 @@ def card_precision_daily(
     return sizes.join(hits, day).withColumn("card_precision", F.col("n_hits") / k)
 
 
+@takes_column_names
 def card_precision_at_k(
     scores: DataFrame, k: int = DAILY_CAPACITY, groups: Sequence[str] = SCORE_GROUPS
 ) -> DataFrame:
@@ -83,6 +87,7 @@ def card_precision_at_k(
     )
 
 
+@takes_column_names
 def card_precision_by_capacity(
     scores: DataFrame, capacities: Sequence[int], groups: Sequence[str] = SCORE_GROUPS
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import count_true, percent_text, share
+from riskloom.operators.column_names import takes_column_names
 from riskloom.operators.joins import Lookup
 from riskloom.operators.ordering import slice_by_value, values_at_positions
 from riskloom.operators.quantiles import approximate_quantiles, exact_quantiles, position_below
@@ -18,6 +19,7 @@ _DECILE_EDGES = tuple(Fraction(tenths, 10) for tenths in range(9, 0, -1))
 _SHARES = ("fraud_share", "genuine_share", "cum_fraud_share", "cum_genuine_share")
 
 
+@takes_column_names
 def add_decile(scores: DataFrame, groups: Sequence[str] = SCORE_GROUPS) -> DataFrame:
     """Add `decile`, from 1 for a group's highest scores to 10 for its lowest.
 
@@ -39,6 +41,7 @@ def add_decile(scores: DataFrame, groups: Sequence[str] = SCORE_GROUPS) -> DataF
     )
 
 
+@takes_column_names
 def decile_counts(scores: DataFrame, groups: Sequence[str] = SCORE_GROUPS) -> DataFrame:
     """Per non-empty decile: its score range, and its rows by label with running and grand totals.
 
@@ -118,11 +121,13 @@ def gain_lift_table(counts: DataFrame, groups: Sequence[str] = SCORE_GROUPS) ->
     )
 
 
+@takes_column_names
 def band_cuts(scores: DataFrame, groups: Sequence[str] = SCORE_GROUPS) -> DataFrame:
     """Per group and `band` 1 to 9, the `cut` that fills ten risk bands equally."""
     return _by_band(exact_quantiles(scored(scores), groups, "score", _DECILE_EDGES), groups)
 
 
+@takes_column_names
 def approximate_band_cuts(scores: DataFrame, groups: Sequence[str] = SCORE_GROUPS) -> DataFrame:
     """`band_cuts` estimated in one pass, with the group's size as `n_scores`."""
     quantiles = approximate_quantiles(F.col("score"), _DECILE_EDGES).alias("quantiles")
@@ -131,6 +136,7 @@ def approximate_band_cuts(scores: DataFrame, groups: Sequence[str] = SCORE_GROUP
     return _by_band(estimates, groups, "n_scores")
 
 
+@takes_column_names
 def band_outcomes(banded: DataFrame) -> DataFrame:
     """Fraud rate, gain and lift per risk band; a row with a null `is_fraud` counts as genuine."""
     so_far = Window.orderBy("band")

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.card_precision import DAILY_CAPACITY, card_precision_by_capacity
+from riskloom.operators.column_names import takes_column_names
 from riskloom.operators.ranking_metrics import ranking_metrics
 from riskloom.runtime import run_concurrently
 from riskloom.schemas import SCORE_GROUPS
 
 
+@takes_column_names
 def leaderboard(
     scores: DataFrame,
     capacities: Sequence[int] = (DAILY_CAPACITY,),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import share
 from riskloom.functions.scores import is_scored
+from riskloom.operators.column_names import takes_column_names
 from riskloom.operators.joins import Lookup
 from riskloom.operators.ordering import SLICE, running_totals, slice_by_value
 from riskloom.operators.quantiles import approximate_quantiles
@@ -24,6 +25,7 @@ def scored(scores: DataFrame) -> DataFrame:
     return scores.where(is_scored(F.col("score")))
 
 
+@takes_column_names
 def roc_curve(scores: DataFrame, groups: Sequence[str] = SCORE_GROUPS) -> DataFrame:
     """Per distinct score: the frauds and genuine rows that reach it, as counts and as rates."""
     return _score_levels(scores, groups).select(
@@ -36,6 +38,7 @@ def roc_curve(scores: DataFrame, groups: Sequence[str] = SCORE_GROUPS) -> DataFr
     )
 
 
+@takes_column_names
 def ranking_metrics(scores: DataFrame, groups: Sequence[str] = SCORE_GROUPS) -> DataFrame:
     """Per group: `n_frauds`, `n_genuine`, `roc_auc`, `average_precision` and its `chance_level`.
 
@@ -57,6 +60,7 @@ def ranking_metrics(scores: DataFrame, groups: Sequence[str] = SCORE_GROUPS) ->
     )
 
 
+@takes_column_names
 def short_roc_curve(
     scores: DataFrame, groups: Sequence[str] = SCORE_GROUPS, max_points: int = 1000
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.randomness import DEFAULT_SEED, random_below, random_long, uniform
+from riskloom.operators.column_names import takes_column_names
 from riskloom.operators.joins import Lookup
 from riskloom.operators.neighbours import DEFAULT_NEIGHBOURS, as_point, nearest_neighbours
 from riskloom.operators.random_splits import RandomParts, shuffle
@@ -26,6 +27,7 @@ def class_sizes(rows: DataFrame) -> tuple[int, int]:
     return n_frauds, n_genuine
 
 
+@takes_column_names
 def oversample(
     rows: DataFrame, factor: int = OVERSAMPLING_FACTOR, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -39,6 +41,7 @@ def oversample(
     return genuine.unionByName(_draw(frauds, n_frauds, factor * n_frauds, "copy_no", seed))
 
 
+@takes_column_names
 def undersample(
     rows: DataFrame, ratio: float = UNDERSAMPLING_RATIO, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -47,6 +50,7 @@ def undersample(
     return frauds.unionByName(_genuine_rows_for(rows, frauds.count(), ratio, seed))
 
 
+@takes_column_names
 def smote(
     rows: DataFrame,
     columns: Sequence[str],

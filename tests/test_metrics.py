@@ -119,3 +119,12 @@ def test_no_scores_give_empty_reports(spark):
     rows = scored(spark, [(None, 1)])
     reports = [leaderboard, roc_curve, short_roc_curve, deciles.decile_counts, deciles.band_cuts]
     assert all(report(rows).isEmpty() for report in [*reports, card_precision.card_precision_at_k])
+
+
+def test_metrics_read_the_label_and_score_that_they_are_given(twenty):
+    renamed = twenty.selectExpr(
+        "* EXCEPT (score, is_fraud)", "score AS risk", "int(is_fraud) AS y", "-score AS score"
+    )
+    for report in (leaderboard, roc_curve, deciles.decile_counts):
+        result = report(renamed, label="y", score="risk")
+        assert_same_rows(result.collect(), report(twenty).collect())

@@ -129,3 +129,14 @@ def test_synthetic_frauds_lie_between_near_frauds(spark, any_size):
 def test_smote_then_undersampling_gives_exact_class_sizes(spark, before, after):
     rows = smote(classes(spark, *before), MEASURES, undersample_to=0.5)
     assert rows.agg(F.count_if("is_fraud"), F.count_if(~F.col("is_fraud"))).first() == after
+
+
+def test_resampling_keeps_the_name_and_type_of_the_label_it_is_given(spark):
+    rows = classes(spark, 4, 60).select("tx_id", "amount", "is_fraud")
+    renamed = rows.selectExpr("tx_id", "amount", "int(is_fraud) AS y", "'other' AS is_fraud")
+    for rebalance in (oversample, undersample):
+        result = rebalance(renamed, label="y")
+        assert result.dtypes[:4] == renamed.dtypes
+        expected = rebalance(rows).select("tx_id", "is_fraud").collect()
+        assert sorted(result.select("tx_id", "y").collect()) == sorted(expected)
+    assert smote(renamed, ["amount"], label="y").where("y = 1").count() == 6
