@@ -8,6 +8,7 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom import schemas
 from riskloom.models.classifiers import CLASSIFIERS, PRODUCTION_MODEL, named
@@ -21,9 +22,9 @@ from riskloom.plans.matrix import build_training_matrix
 from riskloom.runtime import build_session
 from riskloom.sources.submitted_files import SCORING_LAYOUT, TRAINING_LAYOUT, FileLayout, read_lines
 from riskloom.sources.tables import read_parquet, write_parquet
-from riskloom.streaming.base import watch_parquet
+from riskloom.streaming.base import MAX_BATCH_BYTES, watch_parquet
 from riskloom.streaming.cards import RollingSpend, TransactionScoring
-from riskloom.streaming.files import FileScoring, watch_files
+from riskloom.streaming.files import FileScoring
 from riskloom.streaming.labels import LabelJoin
 from riskloom.streaming.monitoring import DailyStats, DeviceRisk, TopCards
 
@@ -70,13 +71,18 @@ def _history(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 
 def _scorer(spark: SparkSession, args: Arguments) -> scoring.Scorer:
-    if args.run:
-        scorer = scoring.Scorer.from_run(spark, args.run, args.model)
-    else:
-        scorer = scoring.Scorer.from_tables(spark, args.deployed)
+    other = None
     if args.lookups:
-        return replace(scorer, lookups=scoring.Lookups.from_maintained(spark, args.lookups))
-    return scorer
+        other = scoring.Lookups.from_maintained(spark, args.lookups)
+    elif args.published:
+        other = scoring.Lookups.from_published(spark, args.published)
+    if args.run:
+        return scoring.Scorer.from_run(spark, args.run, args.model, other)
+    return scoring.Scorer.from_tables(spark, args.deployed, other)
+
+
+def _arrivals(spark: SparkSession, args: Arguments, path: str, columns: StructType) -> DataFrame:
+    return watch_parquet(spark, path, columns, args.max_batch_bytes)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -161,7 +167,9 @@ def _explain(spark: SparkSession, args: Arguments) -> DataFrame:
 def _queue(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write each day's list of cards for the investigators."""
     batch, history, scorer = _unlabelled(spark, args), _history(spark, args), _scorer(spark, args)
-    return scoring.publish_review_queue(batch, history, scorer, args.output, args.capacity)
+    return scoring.publish_review_queue(
+        batch, history, scorer, args.output, args.capacity, args.rebuild_days
+    )
 
 
 def _add_features(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -179,12 +187,19 @@ def _add_counts(spark: SparkSession, args: Arguments) -> DataFrame:
     return table.read()
 
 
+def _publish_lookups(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a training period's device snapshot and encoding rows as gzip CSV."""
+    transactions, periods = _labelled(spark, args), _periods(args)
+    lookups.publish_encoding_rows(lookups.training_categories(transactions, periods), args.output)
+    return lookups.publish_device_snapshot(transactions, args.output, periods)
+
+
 def _refresh_devices(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a training period's device snapshot into the stored lookup."""
     table = lookups.device_lookup_table(spark, args.output)
     if args.adopt:
         lookups.adopt_device_lookup(table, read_parquet(spark, args.adopt, schemas.DEVICE_LOOKUP))
-    lookups.refresh_device_lookup(table, _labelled(spark, args), _periods(args))
+    lookups.refresh_device_lookup(table, args.load_id, _labelled(spark, args), _periods(args))
     return table.read()
 
 
@@ -207,26 +222,27 @@ def _export_labelled(spark: SparkSession, args: Arguments) -> DataFrame:
 def _watch_files(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score each semicolon-separated file that arrives in a folder, once."""
     job = FileScoring(spark, args.output, _scorer(spark, args), _layout(SCORING_LAYOUT, args))
-    return job.run(watch_files(spark, args.input), every=args.every)
+    return job.watch(args.input, args.every)
 
 
 def _watch_transactions(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score the transactions that arrive in a folder, remembering each card's past."""
     job = TransactionScoring(spark, args.output, _scorer(spark, args))
-    return job.run(watch_parquet(spark, args.input, schemas.NEW_TRANSACTIONS), every=args.every)
+    return job.run(_arrivals(spark, args, args.input, schemas.NEW_TRANSACTIONS), every=args.every)
 
 
 def _watch_labels(spark: SparkSession, args: Arguments) -> DataFrame:
     """Pair the transactions that arrive in a folder with the reports that arrive in another."""
-    transactions = watch_parquet(spark, args.input, schemas.NEW_TRANSACTIONS)
-    reports = watch_parquet(spark, args.reports, schemas.LABEL_REPORTS)
+    transactions = _arrivals(spark, args, args.input, schemas.NEW_TRANSACTIONS)
+    reports = _arrivals(spark, args, args.reports, schemas.LABEL_REPORTS)
     return LabelJoin(spark, args.output).run(transactions, reports, every=args.every)
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a table current from the rows that arrive in a folder."""
     job, columns = _MONITORS[args.table]
-    return job(spark, args.output).run(watch_parquet(spark, args.input, columns), every=args.every)
+    stream = _arrivals(spark, args, args.input, columns)
+    return job(spark, args.output).run(stream, every=args.every)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -258,14 +274,22 @@ def build_parser() -> argparse.ArgumentParser:
     source = scorer.add_mutually_exclusive_group(required=True)
     source.add_argument("--run", help="output folder of `train`, or one run inside it")
     source.add_argument("--deployed", help="folder with the weight and lookup tables")
-    scorer.add_argument(
+    other_lookups = scorer.add_mutually_exclusive_group()
+    other_lookups.add_argument(
         "--lookups", help="use fresher lookups: output folder of `refresh-devices` and `add-counts`"
     )
+    other_lookups.add_argument(
+        "--published", help="use gzip CSV lookups: output folder of `publish-lookups`"
+    )
 
     load = argparse.ArgumentParser(add_help=False)
     load.add_argument("--load-id", required=True, help="a load with this id is applied only once")
     stream = argparse.ArgumentParser(add_help=False)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    arrivals = argparse.ArgumentParser(add_help=False, parents=[stream])
+    arrivals.add_argument(
+        "--max-batch-bytes", type=int, default=MAX_BATCH_BYTES, help="input per micro-batch"
+    )
 
     parser = argparse.ArgumentParser(prog="riskloom", description="Card-fraud jobs on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -311,11 +335,19 @@ def build_parser() -> argparse.ArgumentParser:
     queue = add("queue", _queue, scorer)
     queue.add_argument("--history", required=True, help="labelled transactions")
     queue.add_argument("--capacity", type=int, default=DAILY_CAPACITY, help="cards checked a day")
+    queue.add_argument(
+        "--rebuild-days",
+        type=datetime.date.fromisoformat,
+        nargs="+",
+        default=[],
+        help="days whose lists are made from this batch alone",
+    )
 
+    add("publish-lookups", _publish_lookups, labelled, periods)
     add("add-features", _add_features, load)
     counts = add("add-counts", _add_counts, labelled, load)
     counts.add_argument("--history", help="earlier transactions for the day gaps to see")
-    refresh = add("refresh-devices", _refresh_devices, labelled, periods)
+    refresh = add("refresh-devices", _refresh_devices, labelled, periods, load)
     refresh.add_argument("--adopt", help="an existing device lookup to start from")
     merge = add("merge-labels", _merge_labels, load)
     merge.add_argument("--transactions", help="unlabelled transactions to store first")
@@ -326,9 +358,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
 
     add("watch-files", _watch_files, headers, scorer, stream)
-    add("watch-transactions", _watch_transactions, scorer, stream)
-    add("watch-labels", _watch_labels, stream).add_argument("--reports", required=True)
-    add("monitor", _monitor, stream).add_argument("--table", required=True, choices=_MONITORS)
+    add("watch-transactions", _watch_transactions, scorer, arrivals)
+    add("watch-labels", _watch_labels, arrivals).add_argument("--reports", required=True)
+    add("monitor", _monitor, arrivals).add_argument("--table", required=True, choices=_MONITORS)
     return parser
 
 

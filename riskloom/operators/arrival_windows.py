@@ -28,6 +28,12 @@ def daily_spend(rows: DataFrame) -> DataFrame:
     )
 
 
+def merge_daily_spend(parts: DataFrame) -> DataFrame:
+    """Sum the `daily_spend` of several batches up to one row per card and day."""
+    totals = (F.sum(name).alias(name) for name in ("n_amounts", "total_amount"))
+    return parts.groupBy("card_id", "tx_date").agg(*totals)
+
+
 def add_arrival_windows(
     rows: DataFrame, past: DataFrame, windows: Sequence[int] = WINDOW_DAYS
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from riskloom.operators.row_features import add_row_features, with_card_and_date
 from riskloom.runtime import materialize
 from riskloom.schemas import (
     BIGINT,
+    BOOLEAN,
     DATE,
     DEVICE_WINDOWS,
     DOUBLE,
@@ -22,11 +23,14 @@ from riskloom.schemas import (
     risk_window_fields,
     schema,
 )
-from riskloom.sources.loaded_table import LoadedTable
+from riskloom.sources.loaded_table import LoadedTable, by_bucket, by_week, weeks
 from riskloom.sources.tables import write_parquet
 
 _DEVICE_DAY = ("device", "tx_date")
-_STORED_SOURCES = schema(tx_id=BIGINT, card_id=BIGINT, tx_date=DATE, amount=DOUBLE, device=STRING)
+_DAY_TOTALS = ("n_labelled", "n_frauds")
+_STORED_SOURCES = schema(
+    tx_id=BIGINT, card_id=BIGINT, tx_date=DATE, amount=DOUBLE, device=STRING, is_fraud=BOOLEAN
+)
 _CARD_FEATURES = schema(schema(day_gap=INT), card_window_fields())
 
 WINDOW_FEATURES = (*_CARD_FEATURES.names, *DEVICE_WINDOWS)
@@ -61,26 +65,37 @@ class DeviceRiskStore:
     def __init__(self, spark: SparkSession, output: str) -> None:
         day = schema(device=STRING, tx_date=DATE, n_labelled=BIGINT, n_frauds=BIGINT)
         columns = schema(day, risk_window_fields())
-        self.days = LoadedTable(spark, f"{output}/device_risk", columns, _DEVICE_DAY)
+        path = f"{output}/device_risk"
+        self.days = LoadedTable(spark, path, columns, _DEVICE_DAY, by_week("tx_date"))
 
-    def add(self, load_id: str, transactions: DataFrame) -> None:
-        """Count a load in, once. Only its devices are read, and only changed days are written."""
+    def add(self, load_id: str, transactions: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Count a load in, and the earlier rows that it has `replaced` out, once.
+
+        Only its devices and the weeks in its reach are read, and only changed days are written.
+        """
         if self.days.has(load_id):
             return
-        arrived = materialize(daily_labels(with_card_and_date(transactions)).drop("first_tx_id"))
+        changes = daily_labels(with_card_and_date(transactions))
+        if replaced is not None:
+            negated = {name: -F.col(name) for name in _DAY_TOTALS}
+            changes = changes.union(daily_labels(replaced).withColumns(negated))
+        arrived = materialize(changes.drop("first_tx_id"))
         first_day = arrived.agg(F.min("tx_date")).first()[0]
         if first_day is None:
             return
         # A device has one row a day, so this join needs no care for hot keys.
         in_reach = F.col("tx_date") >= first_day - risk_reach()
         devices = arrived.select("device").distinct()
-        stored = self.days.read(lambda days: days.where(in_reach).join(devices, "device", "semi"))
+        stored = self.days.read(
+            lambda days: days.where(in_reach).join(devices, "device", "semi"),
+            weeks(first_day - risk_reach()),
+        )
         totals = (
-            arrived.withColumn("n_arrived", F.col("n_labelled"))
+            arrived.withColumn("n_arrived", F.abs("n_labelled"))
             .unionByName(stored.select(*arrived.columns), allowMissingColumns=True)
             .repartition("device")
             .groupBy(*_DEVICE_DAY)
-            .agg(*(F.sum(name).alias(name) for name in ("n_labelled", "n_frauds", "n_arrived")))
+            .agg(*(F.sum(name).alias(name) for name in (*_DAY_TOTALS, "n_arrived")))
         )
         is_changed = F.col("n_arrived").isNotNull() | (F.sum("n_arrived").over(risk_frame()) > 0)
         updated = add_risk_windows(totals).withColumn("is_changed", is_changed)
@@ -102,27 +117,39 @@ class FeatureStore:
         # A transaction's card and date never change. As keys, filters on them reach the files.
         key = ["tx_id", "card_id", "tx_date"]
         columns = schema(_STORED_SOURCES, _CARD_FEATURES)
-        self.cards = LoadedTable(spark, f"{output}/card_windows", columns, key)
+        path = f"{output}/card_windows"
+        self.cards = LoadedTable(spark, path, columns, key, by_bucket("card_id"))
         self.devices = DeviceRiskStore(spark, output)
 
     def add(self, load_id: str, transactions: DataFrame) -> None:
-        """Add a load of new transactions, once, and correct the rows whose windows they enter.
+        """Upsert a load by `tx_id`, once, and correct the rows whose windows it changes.
 
-        Only the load's cards are windowed again, each from its earliest day in the load, and only
-        rows that did change are written.
+        A transaction that is sent again replaces the stored one; all but its card and date may have
+        been corrected. Only the load's cards are windowed again, each from its earliest day in the
+        load, and of the stored rows only those that did change are written.
         """
-        # Devices come first, so that a reader finds a day for every stored transaction.
-        self.devices.add(load_id, transactions)
         if self.cards.has(load_id):
             return
         load = with_card_and_date(transactions).select(*_STORED_SOURCES.names)
+        load = materialize(load.dropDuplicates(["tx_id"]))
+        # Devices come first, so that a reader finds a day for every stored transaction.
         if not self.cards.exists():
+            self.devices.add(load_id, load)
             self.cards.add(load_id, add_card_windows(load))
             return
 
         first_days = load.groupBy("card_id").agg(F.min("tx_date").alias("first_day"))
         cards = Lookup.computed(first_days, ["card_id"])
-        stored = materialize(self.cards.read(lambda rows: cards.join(rows, "inner")))
+        parts = self.cards.parts_of(cards.table)
+        is_replaced = F.col("is_replaced").isNotNull()
+        of_cards = materialize(
+            self.cards.read(lambda rows: cards.join(rows, "inner"), parts).join(
+                load.select("tx_id", F.lit(True).alias("is_replaced")), "tx_id", "left"
+            )
+        )
+        self.devices.add(load_id, load, of_cards.where(is_replaced))
+
+        stored = of_cards.where(~is_replaced)
         features, first_day = F.struct(*_CARD_FEATURES.names), F.col("first_day")
         open_rows = stored.where(F.col("tx_date") >= first_day).select(
             *load.columns, features.alias("stored_features")

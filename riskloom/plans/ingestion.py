@@ -1,8 +1,11 @@
 """Taking in submitted CSV files: good lines become a typed table, and the rest is set aside."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.operators.ordering import number_rows
+from riskloom.operators.ordering import SLICE, running_totals
 from riskloom.sources.submitted_files import (
     SCORING_LAYOUT,
     TRAINING_LAYOUT,
@@ -12,10 +15,12 @@ from riskloom.sources.submitted_files import (
 )
 from riskloom.sources.tables import write_parquet
 
+_LINES_PER_SLICE = 2**20
+
 
 def quarantine_bad_lines(lines: DataFrame, layout: FileLayout, output: str) -> CheckedLines:
-    """Check the lines, and write the rejected ones with their reason to `quarantine`."""
-    checked = check_lines(lines, layout)
+    """Write all `checked_lines`, and the rejected ones with their reason to `quarantine`."""
+    checked = check_lines(lines, layout, partial(write_parquet, path=f"{output}/checked_lines"))
     write_parquet(checked.rejected, f"{output}/quarantine")
     return checked
 
@@ -33,5 +38,8 @@ def ingest_files(lines: DataFrame, output: str, layout: FileLayout = TRAINING_LA
     `tx_id` counts the accepted lines from 0 by file name and line, so a rerun gives the same ids.
     """
     accepted = quarantine_bad_lines(lines, layout, output).accepted
-    numbered = number_rows(accepted, ["file_name", "line_no"], "tx_id")
-    return write_parquet(numbered.select("tx_id", *accepted.columns), f"{output}/transactions")
+    run_of_lines = F.struct("file_name", F.floor(F.col("line_no") / _LINES_PER_SLICE))
+    sliced = accepted.withColumns({SLICE: run_of_lines, "lines": F.lit(1)})
+    counted = running_totals(sliced, [], "line_no", ["lines"])
+    numbered = counted.select((F.col("running_lines") - 1).alias("tx_id"), *accepted.columns)
+    return write_parquet(numbered, f"{output}/transactions")

@@ -9,7 +9,7 @@ from riskloom import schemas
 from riskloom.operators.joins import Lookup
 from riskloom.operators.verdicts import delay_days, is_decided, latest_verdicts, recency
 from riskloom.runtime import materialize, run_concurrently
-from riskloom.sources.loaded_table import LoadedTable
+from riskloom.sources.loaded_table import LoadedTable, by_bucket
 
 _VERDICT = schemas.schema(
     is_fraud=schemas.BOOLEAN,
@@ -28,6 +28,7 @@ class LabelledStore:
             f"{output}/transactions",
             schemas.schema(schemas.NEW_TRANSACTIONS, _VERDICT),
             ["tx_id"],
+            by_bucket("tx_id"),
         )
         self.quarantine = LoadedTable(
             spark,
@@ -38,7 +39,10 @@ class LabelledStore:
 
     def add_transactions(self, load_id: str, transactions: DataFrame) -> None:
         """Store transactions without a verdict. Those that are already stored keep theirs."""
-        unseen = transactions.join(self.transactions.read(), "tx_id", "left_anti")
+        unseen = transactions
+        if self.transactions.exists():
+            ids = Lookup.computed(transactions.select("tx_id"), ["tx_id"])
+            unseen = transactions.join(self._stored_with(ids), "tx_id", "left_anti")
         no_verdict = {name: F.lit(None) for name in _VERDICT.names}
         self.transactions.add(f"transactions_{load_id}", unseen.withColumns(no_verdict))
 
@@ -54,7 +58,7 @@ class LabelledStore:
         verdicts = Lookup.computed(
             latest_verdicts(reports).select("tx_id", incoming.alias("incoming")), ["tx_id"]
         )
-        matched = materialize(self.transactions.read(lambda rows: verdicts.join(rows, "inner")))
+        matched = materialize(self._stored_with(verdicts))
 
         def update() -> None:
             is_newer = F.col("report_id").isNull() | (F.col("incoming.recency") > recency())
@@ -83,3 +87,12 @@ class LabelledStore:
             return rows
         undisputed = F.when(F.col("tx_date") < genuine_before, False)
         return rows.withColumn("is_fraud", F.coalesce("is_fraud", undisputed))
+
+    def _stored_with(self, ids: Lookup) -> DataFrame:
+        """The stored transactions that a lookup names, joined to it.
+
+        Ids follow arrival and files are sorted by them, so their range skips the older rows.
+        """
+        is_near = F.col("tx_id").between(*ids.table.agg(F.min("tx_id"), F.max("tx_id")).first())
+        parts = self.transactions.parts_of(ids.table)
+        return self.transactions.read(lambda rows: ids.join(rows.where(is_near), "inner"), parts)

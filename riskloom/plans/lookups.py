@@ -71,13 +71,16 @@ def adopt_device_lookup(table: LoadedTable, lookup: DataFrame) -> None:
 
 
 def refresh_device_lookup(
-    table: LoadedTable, transactions: DataFrame, periods: Periods = DEFAULT_PERIODS
+    table: LoadedTable, load_id: str, transactions: DataFrame, periods: Periods = DEFAULT_PERIODS
 ) -> None:
-    """Upsert the snapshot of a training period, once; devices absent from it stay as they are."""
+    """Upsert the snapshot of a training period; devices absent from it stay as they are.
+
+    A load id is applied once. To refresh the same period after late labels, give another.
+    """
     fresh = device_snapshot(transactions, periods.start, periods.train_end)
     known = table.read().select("device", F.lit("updated").alias("merge_action"))
     merged = fresh.join(known, "device", "left").fillna("inserted", subset="merge_action")
-    table.add(f"{periods.start}_to_{periods.train_end}", merged)
+    table.add(f"refresh_{load_id}", merged)
 
 
 def encoder_counts_table(spark: SparkSession, output: str) -> LoadedTable:

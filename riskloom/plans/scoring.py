@@ -1,6 +1,7 @@
 """The production jobs: score unlabelled transactions, and queue the riskiest cards."""
 
-from collections.abc import Sequence
+import datetime
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from riskloom.plans.ingestion import quarantine_bad_lines
 from riskloom.plans.lookups import (
     CATEGORY_COUNTS_FOLDER,
     DEVICE_SNAPSHOT_FOLDER,
+    ENCODING_ROWS_FOLDER,
     device_lookup_table,
     encoder_counts_table,
     stored_encoder,
@@ -38,6 +40,7 @@ from riskloom.sources.runs import finished_run
 from riskloom.sources.submitted_files import SCORING_LAYOUT, FileLayout
 from riskloom.sources.tables import (
     read_csv,
+    read_days,
     read_parquet,
     read_table,
     write_csv,
@@ -75,6 +78,21 @@ class Lookups:
         encoder = TargetEncoder.fit(rows, schemas.CATEGORIES)
         return cls.of(read_table(spark, data_dir, "device_lookup"), encoder)
 
+    @classmethod
+    def from_run(cls, spark: SparkSession, run: str) -> "Lookups":
+        """From a finished run, whose category counts spare a pass over its encoding rows."""
+        devices = read_csv(spark, f"{run}/{DEVICE_SNAPSHOT_FOLDER}", schemas.DEVICE_LOOKUP)
+        counts = read_parquet(spark, f"{run}/{CATEGORY_COUNTS_FOLDER}", CATEGORY_COUNTS)
+        encoder = TargetEncoder(CategoryStatistics.of(counts), schemas.CATEGORIES)
+        return cls.of(devices, encoder)
+
+    @classmethod
+    def from_published(cls, spark: SparkSession, folder: str) -> "Lookups":
+        """From the gzip CSV that `publish_device_snapshot` and `publish_encoding_rows` wrote."""
+        devices = read_csv(spark, f"{folder}/{DEVICE_SNAPSHOT_FOLDER}", schemas.DEVICE_LOOKUP)
+        rows = read_csv(spark, f"{folder}/{ENCODING_ROWS_FOLDER}", schemas.ENCODING_ROWS)
+        return cls.of(devices, TargetEncoder.fit(rows, schemas.CATEGORIES))
+
     @classmethod
     def from_maintained(cls, spark: SparkSession, folder: str) -> "Lookups":
         """From the tables that `refresh_device_lookup` and `add_encoder_counts` keep current."""
@@ -84,20 +102,23 @@ class Lookups:
                 raise FileNotFoundError(f"nothing has been loaded into {table.path}")
         return cls.of(devices.read(), stored_encoder(counts))
 
-    def model_inputs(self, windowed: DataFrame, *keep: str) -> DataFrame:
+    def model_inputs(
+        self, windowed: DataFrame, *keep: str, source: DataFrame | None = None
+    ) -> DataFrame:
         """The `keep` columns and the model inputs of rows that have their card windows.
 
         Device windows that the rows lack come from the lookup, and are 0 for an unknown device.
+        Hot devices are looked for in `source`, the rows before their windows, if it is given.
         """
         own = [name for name in schemas.DEVICE_WINDOWS if name in windowed.columns]
         devices = replace(self.devices, table=self.devices.table.drop(*own))
-        rows = self.encoder.transform(add_row_features(devices.join(windowed)))
+        rows = self.encoder.transform(add_row_features(devices.join(windowed, keys_from=source)))
         enc_device = F.coalesce("enc_device", self.encoder.statistics.prior)
         return select_model_inputs(rows.withColumn("enc_device", enc_device), *keep)
 
     def batch_inputs(self, transactions: DataFrame) -> DataFrame:
         """The model inputs of a batch whose card windows see only the batch itself."""
-        return self.model_inputs(windows_for(transactions), *TRANSACTION_KEY)
+        return self.model_inputs(windows_for(transactions), *TRANSACTION_KEY, source=transactions)
 
 
 @dataclass(frozen=True)
@@ -109,39 +130,44 @@ class Scorer:
     cuts: Sequence[float] = DEPLOYED_BAND_CUTS
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> "Scorer":
-        """The deployed model: `model_weights` and the lookups of a data folder, with fixed cuts."""
+    def from_tables(
+        cls, spark: SparkSession, data_dir: str, lookups: Lookups | None = None
+    ) -> "Scorer":
+        """A data folder's deployed `model_weights`, with fixed cuts and by default its lookups."""
         model = LinearModel.from_table(read_table(spark, data_dir, "model_weights"))
-        return cls(model, Lookups.from_tables(spark, data_dir))
+        return cls(model, lookups or Lookups.from_tables(spark, data_dir))
 
     @classmethod
     def from_run(
-        cls, spark: SparkSession, path: str, model_name: str = PRODUCTION_MODEL
+        cls,
+        spark: SparkSession,
+        path: str,
+        model_name: str = PRODUCTION_MODEL,
+        lookups: Lookups | None = None,
     ) -> "Scorer":
         """A model from the training run at `path`, or from the latest finished run under it.
 
-        Raises `IncompleteRunError` rather than score with a part missing.
+        Other `lookups` may take the place of the run's own. Raises `IncompleteRunError` rather than
+        score with a part missing.
         """
         run = finished_run(spark, path, scoring_parts(model_name))
         model = load_model(spark, f"{run}/{MODELS_FOLDER}/{model_name}")
-        devices = read_csv(spark, f"{run}/{DEVICE_SNAPSHOT_FOLDER}", schemas.DEVICE_LOOKUP)
-        counts = read_parquet(spark, f"{run}/{CATEGORY_COUNTS_FOLDER}", CATEGORY_COUNTS)
-        encoder = TargetEncoder(CategoryStatistics.of(counts), schemas.CATEGORIES)
         all_cuts = read_parquet(spark, f"{run}/{BAND_CUTS_FOLDER}", schemas.BAND_CUTS)
         cuts = [row.cut for row in all_cuts.where(F.col("model_name") == model_name).collect()]
-        return cls(model, Lookups.of(devices, encoder), sorted(cuts, reverse=True))
+        return cls(model, lookups or Lookups.from_run(spark, run), sorted(cuts, reverse=True))
 
-    def score(self, windowed: DataFrame, *keep: str) -> DataFrame:
+    def score(self, windowed: DataFrame, *keep: str, source: DataFrame | None = None) -> DataFrame:
         """The `keep` columns, `probability` and `band` of rows that have their card windows."""
         plain = [name for name in keep if name not in schemas.MODEL_INPUTS]
-        scored = self.model.predict(self.lookups.model_inputs(windowed, *plain), "probability")
+        inputs = self.lookups.model_inputs(windowed, *plain, source=source)
+        scored = self.model.predict(inputs, "probability")
         band = risk_band(F.col("probability"), self.cuts)
         return scored.select(*keep, "probability", band.alias("band"))
 
     def score_lines(self, accepted: DataFrame) -> DataFrame:
         """Score the accepted lines of submitted files, each file as a batch of its own."""
         windowed = add_card_windows(accepted, card=["file_name", "card_id"], sequence="line_no")
-        return self.score(windowed, *LINE_KEY)
+        return self.score(windowed, *LINE_KEY, source=accepted)
 
     def explainer_for(self, transactions: DataFrame) -> tuple[LinearExplainer, DataFrame]:
         """An explainer with a batch as its background, and that batch's model inputs."""
@@ -189,8 +215,8 @@ def score_table(
     keep: Sequence[str] = TRANSACTION_KEY,
 ) -> DataFrame:
     """Write `scores` as headed CSV: the `keep` columns, probability and band."""
-    scores = scorer.score(windows_for(transactions, history, live_device_risk), *keep)
-    return write_csv(scores, f"{output}/scores")
+    windowed = windows_for(transactions, history, live_device_risk)
+    return write_csv(scorer.score(windowed, *keep, source=transactions), f"{output}/scores")
 
 
 def score_files(
@@ -214,36 +240,52 @@ def publish_review_queue(
     scorer: Scorer,
     output: str,
     capacity: int = DAILY_CAPACITY,
+    rebuild_days: Collection[datetime.date] = (),
 ) -> DataFrame:
-    """Replace the batch's days in `review_queue` with their riskiest cards, and return the queue.
+    """Bring the batch's days in `review_queue` up to date, and return the whole queue.
+
+    A day's list holds its riskiest cards, each with its worst transaction and the input that raised
+    that score most. Cards that the labelled `history` already shows to be compromised are left out.
+    Ranking is by log-odds, which still tell transactions apart where probabilities round to 1.
 
-    Each card comes with its worst transaction and the input that raised that score most. Cards that
-    the labelled `history` already shows to be compromised are left out. Ranking is by log-odds,
-    which still tell transactions apart where probabilities round to 1.
+    A batch replaces what its own transactions had put on a list, so a rerun replaces the list, or
+    clears it if no card is left. Entries from other batches stay in the ranking, so a few late rows
+    do not displace a full day. Lists of the `rebuild_days` are made from this batch alone.
     """
+    path, known = f"{output}/review_queue", materialize(known_fraud_cards(history))
     explainer, inputs = scorer.explainer_for(transactions)
-
     # Negated, so that the smallest struct is the riskiest row with the lowest id.
     scored = inputs.select(*TRANSACTION_KEY, (-scorer.model.log_odds()).alias("safety"))
-    worst_per_card = (
-        exclude_known_cards(scored, known_fraud_cards(history))
-        .groupBy("tx_date", "card_id")
-        .agg(F.min(F.struct("safety", "tx_id")).alias("worst"))
-        .select("tx_date", "card_id", "worst.*")
-    )
-    listed = top_k(worst_per_card, ["tx_date"], ["safety", "card_id"], capacity, "queue_rank")
-    queue = (
+    listed = _riskiest_cards(exclude_known_cards(scored, known), capacity)
+    entries = (
         Lookup.computed(listed.select("tx_id", "queue_rank", "safety"), ["tx_id"])
         .join(inputs, "inner")
-        .withColumn("probability", sigmoid(-F.col("safety")))
-        .select(
-            "tx_date",
-            "queue_rank",
-            "card_id",
-            "tx_id",
-            "probability",
-            risk_band(F.col("probability"), scorer.cuts).alias("band"),
-            explainer.main_reason().alias("main_reason"),
-        )
+        .select(*listed.columns, explainer.main_reason().alias("main_reason"))
+    )
+
+    stored, days = read_days(transactions.sparkSession, path, entries.schema), set()
+    if not stored.isEmpty():
+        days = {*rebuild_days, *(day for (day,) in inputs.select("tx_date").distinct().collect())}
+        earlier = stored.where(F.col("tx_date").isin(days.difference(rebuild_days)))
+        rescored = Lookup.stored(earlier, TRANSACTION_KEY).join(scored, "left_semi")
+        others = exclude_known_cards(earlier.join(rescored, [*TRANSACTION_KEY], "left_anti"), known)
+        entries = materialize(_riskiest_cards(entries.unionByName(others), capacity, "main_reason"))
+        days -= {day for (day,) in entries.select("tx_date").distinct().collect()}
+
+    probability = sigmoid(-F.col("safety"))
+    queue = entries.repartition("tx_date").withColumns(
+        {"probability": probability, "band": risk_band(probability, scorer.cuts)}
+    )
+    return write_days(queue, path, emptied=days).select(
+        "tx_date", "queue_rank", "card_id", "tx_id", "probability", "band", "main_reason"
+    )
+
+
+def _riskiest_cards(scored: DataFrame, capacity: int, *carried: str) -> DataFrame:
+    """Each day's cards with the lowest `safety`, each by its worst row, and their `queue_rank`."""
+    worst_per_card = (
+        scored.groupBy("tx_date", "card_id")
+        .agg(F.min(F.struct("safety", "tx_id", *carried)).alias("worst"))
+        .select("tx_date", "card_id", "worst.*")
     )
-    return write_days(queue.repartition("tx_date"), f"{output}/review_queue")
+    return top_k(worst_per_card, ["tx_date"], ["safety", "card_id"], capacity, "queue_rank")

@@ -50,7 +50,7 @@ def refresh_device_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored device lookup after the newer training period has been merged into it."""
     table = lookups.device_lookup_table(spark, scratch_folder(spark))
     lookups.adopt_device_lookup(table, read_table(spark, data_dir, "device_lookup"))
-    lookups.refresh_device_lookup(table, read_table(spark, data_dir, "card_transactions"))
+    lookups.refresh_device_lookup(table, "newer", read_table(spark, data_dir, "card_transactions"))
     return table.read()
 
 

@@ -1,7 +1,13 @@
 """Looking into folders on whatever file system Spark writes to."""
 
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
+# What Hadoop's own writers leave beside data files.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -27,6 +33,51 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It gets its name only once it is whole."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"{path} has been written by another job")
+
+
+def hidden_entries(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders at or under a path that Spark's readers pass over, by absolute path.
+
+    These have a name that starts with an underscore or a dot.
+    """
+    file_system, _ = _locate(spark, path)
+
+    def matching(pattern: str):
+        return file_system.globStatus(_locate(spark, pattern)[1]) or []
+
+    entries = list(matching(path))
+    while len(matching(f"{path}/*")):
+        entries += matching(f"{path}/{{_,.}}*")
+        path += "/*"
+    named = ((entry.getPath().getName(), entry.getPath()) for entry in entries)
+    return [
+        location.toUri().getPath()
+        for name, location in named
+        if name.startswith(("_", ".")) and not _BOOKKEEPING.fullmatch(name)
+    ]
+
+
 def folder_of(spark: SparkSession, path: str) -> str:
     """The absolute path, without scheme or host, of a folder or of the folder that holds a file."""
     file_system, location = _locate(spark, path)

@@ -1,105 +1,198 @@
 """A Parquet table that grows load by load, exactly once per load."""
 
+import datetime
+import itertools
+import json
 import logging
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.runtime import small_table
 from riskloom.schemas import INT, schema
-from riskloom.sources.folders import is_written, names_in
+from riskloom.sources.folders import exists, names_in, read_text, write_text
 
-# No quoted load id can look like this, so it is safe as the name of a compacted copy.
-_SNAPSHOT = "+snapshot"
-_LOADS_BETWEEN_SNAPSHOTS = 32
+# This many folders of equally many loads are merged into one.
+_FOLDERS_PER_MERGE = 8
+_KEY_BUCKETS = 64
 
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+def by_week(date: Column | str) -> Column:
+    """Partition a table by a date that is never null."""
+    return F.floor(F.unix_date(date) / 7)
+
+
+def weeks(first_day: datetime.date, last_day: datetime.date = datetime.date.max) -> range:
+    """The partitions of a table `by_week` that hold these days."""
+    first, last = ((day - datetime.date(1970, 1, 1)).days // 7 for day in (first_day, last_day))
+    return range(first, last + 1)
+
+
+def by_bucket(key: str) -> Column:
+    """Partition a table by the hash of an integer key."""
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(_KEY_BUCKETS))
+
+
+class _Folder(NamedTuple):
+    name: str
+    n_loads: int
+    parts: list[int] | None = None
+
+
+class _Version(NamedTuple):
+    number: int
+    load_id: str | None
+    folders: list[_Folder]
+
+
+@dataclass(frozen=True, eq=False)
 class LoadedTable:
-    """One folder per load, named `<number>-<load id>`, for a single writer at a time.
+    """A folder per load, and in `_versions` the list of current folders, for one writer at a time.
+
+    A load counts only once it is listed, so readers see all of it or none, and a load id that is
+    already there is skipped. With a `key`, a load upserts: it holds only new and changed rows, and
+    the latest row of each key wins on reading. Without one, loads are appended.
 
-    A load counts only once its write has finished, so readers see all of it or none, and a load id
-    that is already there is skipped. With a `key`, a load upserts: it holds only new and changed
-    rows, and the latest row of each key wins on reading. Without one, loads are appended. Nothing
-    is ever deleted.
+    Eight loads are merged into one folder, eight of those into another, and so on. After n loads a
+    reader opens about log n folders, and a row has been rewritten about as often. A merged folder
+    is split by `partition`, an integer that follows from the key, and its rows pass through `fold`,
+    which may sum them up. Nothing is ever deleted.
     """
 
     spark: SparkSession
     path: str
     columns: StructType
     key: Sequence[str] = ()
+    partition: Column | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether any load has been written in full."""
-        return any(map(self._is_whole, self._attempts()))
+        return exists(self.spark, self._version_path(1))
 
     def has(self, load_id: str) -> bool:
         """Whether the load has been written in full."""
-        name = _quoted(load_id)
-        attempts = (folder for folder in self._attempts() if folder.partition("-")[2] == name)
-        return any(map(self._is_whole, attempts))
+        return exists(self.spark, self._mark_path(load_id)) or self._latest().load_id == load_id
 
     def add(self, load_id: str, rows: DataFrame) -> None:
         """Write a load, unless it is already there. In a keyed table it has one row per key."""
         if self.has(load_id):
             _log.info("%s already has the load %s", self.path, load_id)
             return
-        self._write(_quoted(load_id), rows)
+        latest = self._latest()
+        number = latest.number + 1
+        name = self._free_name(number, quote(load_id, safe=""))
+        self._as_stored(rows, number).write.parquet(f"{self.path}/{name}")
+        folders = [*latest.folders, _Folder(name, 1)]
+        while sum(f.n_loads == folders[-1].n_loads for f in folders) >= _FOLDERS_PER_MERGE:
+            folders[-_FOLDERS_PER_MERGE:] = [self._merge(folders[-_FOLDERS_PER_MERGE:], number)]
+        self._publish(_Version(number, load_id, folders), latest)
         _log.info("added the load %s to %s", load_id, self.path)
-        if self.key and len(self._current_folders()) > _LOADS_BETWEEN_SNAPSHOTS:
-            self.compact()
 
     def compact(self) -> None:
-        """Write the whole table as one folder, so that readers can skip all earlier ones."""
-        self._write(_SNAPSHOT, self.read())
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Merge all folders into one now, for instance to partition a large backfill."""
+        latest = self._latest()
+        if latest.folders:
+            merged = self._merge(latest.folders, latest.number + 1)
+            self._publish(_Version(latest.number + 1, None, [merged]), latest)
+
+    def read(
+        self,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        parts: Container[int] | None = None,
+    ) -> DataFrame:
         """The table as of now; later loads do not change the returned DataFrame.
 
         `narrow` filters or joins the rows by key columns before the superseded ones are sorted out,
-        so that only the wanted keys are shuffled.
+        so that only the wanted keys are shuffled. If all that it keeps lies in certain `parts`, the
+        other partitions are not opened.
         """
+        return self._read(self._latest().folders, narrow, parts)
+
+    def parts_of(self, rows: DataFrame) -> set[int] | None:
+        """The partitions that such rows belong in, or None while nothing is partitioned."""
+        if all(folder.parts is None for folder in self._latest().folders):
+            return None
+        return {part for (part,) in rows.select(self.partition).distinct().collect()}
+
+    def _read(
+        self,
+        folders: Sequence[_Folder],
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        parts: Container[int] | None = None,
+    ) -> DataFrame:
+        paths = [f"{self.path}/{folder.name}" for folder in folders if folder.parts is None]
+        paths += [
+            f"{self.path}/{folder.name}/part={part}"
+            for folder in folders
+            for part in folder.parts or ()
+            if parts is None or part in parts
+        ]
         columns = schema(self.columns, _load_no=INT)
-        paths = [f"{self.path}/{folder}" for folder in self._current_folders()]
         if paths:
             rows = self.spark.read.schema(columns).parquet(*paths)
         else:
             rows = small_table(self.spark, [], columns)
         if narrow:
             rows = narrow(rows)
-        if self.key and len(paths) > 1:
+        if self.key and len(folders) > 1:
             latest_first = Window.partitionBy(*self.key).orderBy(F.desc("_load_no"))
             rows = rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1")
         return rows.drop("_load_no", "_age")
 
-    def _write(self, name: str, rows: DataFrame) -> None:
-        # A write that was cut short keeps its number, so nothing needs to be overwritten.
-        load_no = 1 + max((int(folder[:8]) for folder in self._attempts()), default=0)
+    def _merge(self, folders: Sequence[_Folder], number: int) -> _Folder:
+        n_loads = sum(folder.n_loads for folder in folders)
+        name, rows = self._free_name(number, f"+{n_loads}-loads"), self._read(folders)
+        rows = self._as_stored(self.fold(rows) if self.fold else rows, number)
+        if self.partition is None:
+            rows.hint("rebalance").write.parquet(f"{self.path}/{name}")
+            return _Folder(name, n_loads)
+        rows = rows.withColumn("part", self.partition).hint("rebalance", "part")
+        rows.sortWithinPartitions("part", *self.key).write.parquet(
+            f"{self.path}/{name}", partitionBy="part"
+        )
+        found = (entry.partition("=") for entry in names_in(self.spark, f"{self.path}/{name}"))
+        return _Folder(name, n_loads, [int(part) for column, _, part in found if column == "part"])
+
+    def _as_stored(self, rows: DataFrame, number: int) -> DataFrame:
         typed = (f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self.columns)
-        stored = rows.selectExpr(*typed, f"{load_no} AS _load_no")
-        stored.write.parquet(f"{self.path}/{load_no:08d}-{name}")
-
-    def _attempts(self) -> list[str]:
-        return [name for name in names_in(self.spark, self.path) if name[:8].isdigit()]
-
-    def _is_whole(self, folder: str) -> bool:
-        return is_written(self.spark, f"{self.path}/{folder}")
-
-    def _current_folders(self) -> list[str]:
-        """The finished loads from the latest back to the last snapshot."""
-        folders = []
-        for folder in filter(self._is_whole, reversed(self._attempts())):
-            folders.append(folder)
-            if folder.endswith(_SNAPSHOT):
-                break
-        return folders
-
-
-def _quoted(load_id: str) -> str:
-    return quote(load_id, safe="")
+        return rows.selectExpr(*typed, f"{number} AS _load_no")
+
+    def _free_name(self, number: int, label: str) -> str:
+        """A write that was cut short keeps its folder, so nothing needs to be overwritten."""
+        name = f"{number:08d}-{label}"
+        names = itertools.chain([name], (f"{name}+{attempt}" for attempt in itertools.count(2)))
+        return next(free for free in names if not exists(self.spark, f"{self.path}/{free}"))
+
+    def _publish(self, version: _Version, previous: _Version) -> None:
+        """The latest version names its own load, and each earlier load is left a mark."""
+        mark = None if previous.load_id is None else self._mark_path(previous.load_id)
+        if mark and not exists(self.spark, mark):
+            write_text(self.spark, mark, "")
+        write_text(self.spark, self._version_path(version.number), json.dumps(version))
+
+    def _latest(self) -> _Version:
+        """Versions are numbered without gaps, so the last is found without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._version_path(number))
+
+        limit = next(filter(is_free, (2**power for power in itertools.count())))
+        if not (last := bisect_left(range(1, limit), True, key=is_free)):
+            return _Version(0, None, [])
+        number, load_id, folders = json.loads(read_text(self.spark, self._version_path(last)))
+        return _Version(number, load_id, [_Folder(*folder) for folder in folders])
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:08d}.json"
+
+    def _mark_path(self, load_id: str) -> str:
+        return f"{self.path}/_versions/load-{quote(load_id, safe='')}"

@@ -6,11 +6,11 @@ ones. Only a file's header is shared among them.
 
 import operator
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,8 +20,8 @@ from riskloom.functions.csv_text import is_missing, split_fields, typed_value
 from riskloom.functions.numbers import constant_array
 from riskloom.functions.transactions import all_present
 from riskloom.operators.joins import Lookup
-from riskloom.runtime import materialize
-from riskloom.sources.folders import folder_of
+from riskloom.runtime import materialize, small_table
+from riskloom.sources.folders import folder_of, hidden_entries
 
 
 @dataclass(frozen=True)
@@ -43,10 +43,22 @@ class FileLayout:
 TRAINING_LAYOUT = FileLayout(schemas.TRAINING_FILE, ",")
 SCORING_LAYOUT = FileLayout(schemas.SCORING_FILE, ";")
 
+_TEXT_BLOCKS = schemas.schema(
+    file_name=schemas.STRING, block_start=schemas.BIGINT, line_text=schemas.STRING
+)
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A file or folder as `file_name`, `line_no` and `line_text`; line 0 is a file's header."""
-    return number_lines(text_blocks(spark.read.text(path), path))
+    """The `text_blocks` of a file, or of all files under a folder, followed by `hidden_files`."""
+    text = spark.read.text(path, recursiveFileLookup=True)
+    return text_blocks(text, path).union(hidden_files(spark, path))
+
+
+def hidden_files(spark: SparkSession, path: str) -> DataFrame:
+    """One line without text for each file or folder that Spark will not read for its name."""
+    folder = folder_of(spark, path).rstrip("/") + "/"
+    found = [(name.removeprefix(folder), 0, None) for name in hidden_entries(spark, path)]
+    return small_table(spark, found, _TEXT_BLOCKS)
 
 
 def text_blocks(text: DataFrame, path: str) -> DataFrame:
@@ -61,9 +73,16 @@ def text_blocks(text: DataFrame, path: str) -> DataFrame:
     )
 
 
-def number_lines(blocks: DataFrame) -> DataFrame:
-    """Number `text_blocks` within their files, from each block's line count and without sorting."""
-    placed = materialize(blocks.withColumn("place", F.monotonically_increasing_id()))
+def with_places(blocks: DataFrame) -> DataFrame:
+    """Add `place`, which counts up through each of the `text_blocks` as it is read."""
+    return blocks.withColumn("place", F.monotonically_increasing_id())
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """Turn the `block_start` and `place` of stored lines into `line_no`, counted from 0 per file.
+
+    That takes only each block's line count, and no sorting.
+    """
     block = ["file_name", "block_start"]
     so_far = Window.partitionBy("file_name").orderBy("block_start")
     lines_before = F.sum("n_lines").over(so_far) - F.col("n_lines")
@@ -75,7 +94,8 @@ def number_lines(blocks: DataFrame) -> DataFrame:
     return (
         Lookup.computed(shifts, block)
         .join(placed)
-        .select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text")
+        .withColumn("line_no", F.col("place") + F.col("shift"))
+        .drop("block_start", "place", "shift")
     )
 
 
@@ -85,6 +105,7 @@ class CheckedLines:
 
     The outcome is the first of these that applies:
 
+    - `hidden_file`: the name of the file or folder starts with `_` or `.`, so it was not read
     - `bad_header`: the file has no header, or the header lacks a column
     - `bad_shape`: a quote stays open, or the line has more or fewer fields than the header
     - `bad_value`: a field does not fit its column's type
@@ -109,33 +130,56 @@ class CheckedLines:
         )
 
 
-def check_lines(lines: DataFrame, layout: FileLayout) -> CheckedLines:
-    """Split, type and judge each line once, by the header of its own file."""
+def check_lines(
+    lines: DataFrame, layout: FileLayout, store: Callable[[DataFrame], DataFrame] = materialize
+) -> CheckedLines:
+    """Split, type and judge each line once, by the header of its own file.
+
+    `lines` are either numbered, with 0 for a header, or `text_blocks`. Those are numbered from the
+    one copy that `store` makes of the result.
+    """
+    is_numbered = "line_no" in lines.columns
+    if is_numbered:
+        position, first_lines = ["line_no"], lines.where("line_no = 0")
+    else:
+        first_line = F.min_by("line_text", "place").alias("line_text")
+        first_blocks = with_places(lines.where("block_start = 0"))
+        first_lines = first_blocks.groupBy("file_name").agg(first_line)
+        position, lines = ["block_start", "place"], with_places(lines)
+
     names = layout.columns.names
     text = {name: F.get("fields", F.get("positions", index)) for index, name in enumerate(names)}
     values = {c.name: typed_value(text[c.name], c.dataType) for c in layout.columns}
     parsed = [c.name for c in layout.columns if c.dataType != schemas.STRING]
     unreadable = (F.isnull(name) & ~is_missing(text[name]) for name in parsed)
     outcome = (
-        F.when(F.isnull("positions"), "bad_header")
+        F.when(F.isnull("line_text"), "hidden_file")
+        .when(F.isnull("positions"), "bad_header")
         .when(~F.equal_null(F.array_size("fields"), "n_fields"), "bad_shape")
         .when(reduce(operator.or_, unreadable), "bad_value")
         .when(~all_present("card_id", "tx_date"), "no_key")
         .otherwise("accepted")
     )
     rejected_text = F.when(F.col("outcome") != "accepted", F.col("line_text"))
-    checked = (
-        Lookup.computed(_complete_headers(lines, layout), ["file_name"])
-        .join(lines.where("line_no != 0 AND line_text != ''"))
+    checked = store(
+        Lookup.computed(_complete_headers(first_lines, layout), ["file_name"])
+        .join(lines)
         .withColumn("fields", split_fields(F.col("line_text"), layout.separator))
         .withColumns({**values, "card_id": compiled_in_pieces(values["card_id"])})
         .withColumn("outcome", outcome)
-        .select("file_name", "line_no", *names, "outcome", rejected_text.alias("line_text"))
+        .select("file_name", *position, *names, "outcome", rejected_text.alias("line_text"))
     )
-    return CheckedLines(materialize(checked))
+    numbered = checked if is_numbered else number_lines(checked)
+    reported = numbered.where(_is_reported())
+    return CheckedLines(reported.select("file_name", "line_no", *names, "outcome", "line_text"))
+
+
+def _is_reported() -> Column:
+    is_data = (F.col("line_no") != 0) & ~F.col("line_text").eqNullSafe("")
+    return is_data | (F.col("outcome") == "hidden_file")
 
 
-def _complete_headers(lines: DataFrame, layout: FileLayout) -> DataFrame:
+def _complete_headers(first_lines: DataFrame, layout: FileLayout) -> DataFrame:
     """Per file with a usable header: `n_fields`, and the `positions` of the layout's columns."""
     wanted = (layout.headers.get(name, name) for name in layout.columns.names)
     positions = F.transform(
@@ -143,8 +187,7 @@ def _complete_headers(lines: DataFrame, layout: FileLayout) -> DataFrame:
         lambda name: F.array_position("names", name).cast("int") - 1,
     )
     return (
-        lines.where("line_no = 0")
-        .withColumn("names", split_fields(F.col("line_text"), layout.separator))
+        first_lines.withColumn("names", split_fields(F.col("line_text"), layout.separator))
         .select("file_name", F.array_size("names").alias("n_fields"), positions.alias("positions"))
         .where(F.array_min("positions") >= 0)
     )

@@ -1,14 +1,16 @@
 """Parquet tables and headed CSV outputs, always read with a declared schema."""
 
+import datetime
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom import schemas
-from riskloom.runtime import run_concurrently
+from riskloom.runtime import run_concurrently, small_table
+from riskloom.sources.folders import exists
 
 # The tables of a data folder, each stored as NAME.parquet.
 TABLES = {
@@ -60,11 +62,22 @@ def write_reports(
     return run_concurrently(spark, {name: partial(write, name) for name in reports})
 
 
-def write_days(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the days that occur in `rows`, keep all other days, and return the whole table."""
+def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What `write_days` has written, which is nothing before its first call."""
+    if not exists(spark, path):
+        return small_table(spark, [], schema)
+    return read_parquet(spark, path, schema).select(*schema.names)
+
+
+def write_days(rows: DataFrame, path: str, emptied: Collection[datetime.date] = ()) -> DataFrame:
+    """Replace the days in `rows`, clear the `emptied` ones, and return the whole table."""
+    spark = rows.sparkSession
     writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy("tx_date")
     writer.parquet(path, mode="overwrite")
-    return read_parquet(rows.sparkSession, path, rows.schema).select(*rows.columns)
+    for day in emptied:
+        if exists(spark, folder := f"{path}/tx_date={day}"):
+            write_parquet(rows.drop("tx_date").limit(0), folder)
+    return read_days(spark, path, rows.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -22,8 +22,6 @@ class StreamJob(ABC):
     a batch as one load named by that number, so nothing is lost and nothing is doubled.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
@@ -33,8 +31,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.output}/checkpoint")
             .foreachBatch(lambda batch, number: self.process(batch, f"batch_{number}"))
             .trigger(**trigger)
             .start()
@@ -61,7 +58,7 @@ class StreamJob(ABC):
                 folder = f"{inbox}/{name}-{number}"
                 if not is_written(self.spark, folder):
                     write_parquet(load, folder)
-                streams.append(watch_parquet(self.spark, f"{inbox}/*", load.schema))
+                streams.append(watch_parquet(self.spark, f"{inbox}/*", load.schema, None))
             self.start(*streams).awaitTermination()
         return self.result()
 
@@ -77,17 +74,22 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of now."""
 
-    def table(self, name: str, columns: StructType, key: Sequence[str] = ()) -> LoadedTable:
-        """A table in the job's output folder."""
-        return LoadedTable(self.spark, f"{self.output}/{name}", columns, key)
+    def table(
+        self, name: str, columns: StructType, key: Sequence[str] = (), **layout
+    ) -> LoadedTable:
+        """A table in the job's output folder; `layout` is its `partition` and `fold`, if any."""
+        return LoadedTable(self.spark, f"{self.output}/{name}", columns, key, **layout)
 
 
 def watch_parquet(
-    spark: SparkSession, path: str, columns: StructType, max_batch_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    columns: StructType,
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder.
 
-    A micro-batch takes all new files, or with `max_batch_bytes` the oldest that fit.
+    A micro-batch takes the oldest new files that fit `max_batch_bytes`, or all if that is None.
     """
     limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
     return spark.readStream.schema(columns).options(**limit).parquet(path)
@@ -96,4 +98,4 @@ def watch_parquet(
 def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the `TABLES` of a data folder as a stream, in no particular order."""
     # As a pattern, the name matches a single file as well as a folder of them.
-    return watch_parquet(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name], MAX_BATCH_BYTES)
+    return watch_parquet(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])

@@ -1,15 +1,22 @@
 """Giving each arriving transaction its card's windows, and a score from them.
 
 A card's past is kept as daily totals in a table, not in executor memory. It has no expiry, since a
-row may be any number of days late, and a busy card is never handed to a single task.
+row may be any number of days late, and a busy card is never handed to a single task. The table is
+bucketed by card, and a batch opens only the buckets of its own cards.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.arrival_windows import DAILY_SPEND, add_arrival_windows, daily_spend
+from riskloom.operators.arrival_windows import (
+    DAILY_SPEND,
+    add_arrival_windows,
+    daily_spend,
+    merge_daily_spend,
+)
 from riskloom.operators.row_features import with_card_and_date
 from riskloom.plans.scoring import TRANSACTION_KEY, Scorer
 from riskloom.schemas import BIGINT, DATE, DOUBLE, INT, card_window_fields, schema
+from riskloom.sources.loaded_table import by_bucket
 from riskloom.streaming.base import StreamJob
 
 _TRANSACTION = schema(tx_id=BIGINT, card_id=BIGINT, tx_date=DATE)
@@ -24,16 +31,19 @@ class RollingSpend(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.emitted = self.table(self.table_name, self.columns)
-        self.past = self.table("daily_spend", DAILY_SPEND)
+        self.past = self.table(
+            "daily_spend", DAILY_SPEND, partition=by_bucket("card_id"), fold=merge_daily_spend
+        )
 
     def process(self, batch: DataFrame, load_id: str) -> None:
         rows = with_card_and_date(batch)
+        past = self.past.read(parts=self.past.parts_of(rows))
         # The past is extended last, so that a repeated batch never finds itself in it.
-        self.emitted.add(load_id, self.emit(add_arrival_windows(rows, self.past.read())))
+        self.emitted.add(load_id, self.emit(add_arrival_windows(rows, past), rows))
         self.past.add(load_id, daily_spend(rows))
 
-    def emit(self, windowed: DataFrame) -> DataFrame:
-        """The output rows for transactions that have their windows."""
+    def emit(self, windowed: DataFrame, source: DataFrame) -> DataFrame:
+        """The output rows for the transactions of `source`, now that they have their windows."""
         return windowed
 
     def result(self) -> DataFrame:
@@ -50,5 +60,5 @@ class TransactionScoring(RollingSpend):
         super().__init__(spark, output)
         self.scorer = scorer
 
-    def emit(self, windowed: DataFrame) -> DataFrame:
-        return self.scorer.score(windowed, *TRANSACTION_KEY)
+    def emit(self, windowed: DataFrame, source: DataFrame) -> DataFrame:
+        return self.scorer.score(windowed, *TRANSACTION_KEY, source=source)

@@ -1,5 +1,7 @@
 """Scoring submitted files as they arrive."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.scoring import Scorer
@@ -8,7 +10,7 @@ from riskloom.sources.submitted_files import (
     SCORING_LAYOUT,
     FileLayout,
     check_lines,
-    number_lines,
+    hidden_files,
     text_blocks,
 )
 from riskloom.streaming.base import StreamJob
@@ -18,8 +20,8 @@ _SCORES = schema(file_name=STRING, line_no=BIGINT, card_id=BIGINT, probability=D
 
 def watch_files(spark: SparkSession, path: str, max_files_per_batch: int = 1000) -> DataFrame:
     """The lines of the CSV files that arrive in a folder. A micro-batch holds only whole files."""
-    text = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch).text(path)
-    return text_blocks(text, path)
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    return text_blocks(reader.text(path, recursiveFileLookup=True), path)
 
 
 class FileScoring(StreamJob):
@@ -36,12 +38,30 @@ class FileScoring(StreamJob):
         self.layout = layout
         self.scores = self.table("scores", _SCORES)
         self.quarantine = self.table("quarantine", schema(FILE_LINES, reason=STRING))
+        self.inbox = None
+
+    def watch(self, inbox: str, every: str | None = None) -> DataFrame:
+        """`run` the job on a folder, and also quarantine the files in it that Spark will not read.
+
+        Such a file starts no micro-batch, so it is noticed at the next one, or at the next start.
+        """
+        self.inbox = inbox
+        self._report_hidden_files()
+        return self.run(watch_files(self.spark, inbox), every=every)
 
     def process(self, batch: DataFrame, load_id: str) -> None:
-        lines = batch if "line_no" in batch.columns else number_lines(batch)
-        checked = check_lines(lines, self.layout)
+        if self.inbox is not None:
+            self._report_hidden_files()
+        checked = check_lines(batch, self.layout)
         self.quarantine.add(load_id, checked.rejected)
         self.scores.add(load_id, self.scorer.score_lines(checked.accepted))
 
     def result(self) -> DataFrame:
         return self.scores.read()
+
+    def _report_hidden_files(self) -> None:
+        found = hidden_files(self.spark, self.inbox)
+        reported = self.quarantine.read().where("reason = 'hidden_file'")
+        if not (new := found.join(reported, "file_name", "left_anti")).isEmpty():
+            reports = check_lines(new, self.layout).rejected
+            self.quarantine.add(f"hidden_{uuid.uuid4().hex}", reports)

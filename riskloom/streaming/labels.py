@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.transactions import all_present
@@ -11,6 +11,7 @@ from riskloom.operators.joins import salted_join
 from riskloom.operators.verdicts import delay_days, is_decided
 from riskloom.runtime import materialize
 from riskloom.schemas import BIGINT, BOOLEAN, DATE, INT, TIMESTAMP, schema
+from riskloom.sources.loaded_table import LoadedTable, by_week, weeks
 from riskloom.streaming.base import StreamJob
 
 _TRANSACTION = schema(tx_id=BIGINT, card_id=BIGINT, tx_date=DATE)
@@ -25,7 +26,7 @@ class LabelJoin(StreamJob):
 
     Either side may be delivered any time after the other. A watermarked join would lose such pairs
     and one without a watermark would hold both streams in executor state, so both sides wait in
-    tables, of which each batch reads only the dates that it can match.
+    tables, of which each batch opens only the weeks that it can match.
     """
 
     def __init__(
@@ -34,8 +35,10 @@ class LabelJoin(StreamJob):
         super().__init__(spark, output)
         self.max_delay_days = max_delay_days
         self.pairs = self.table("pairs", _PAIR)
-        self.transactions = self.table("seen_transactions", _TRANSACTION)
-        self.reports = self.table("seen_reports", _REPORT)
+        self.transactions = self.table(
+            "seen_transactions", _TRANSACTION, partition=by_week("tx_date")
+        )
+        self.reports = self.table("seen_reports", _REPORT, partition=by_week(_report_date()))
 
     def prepare(self, transactions: DataFrame, reports: DataFrame) -> DataFrame:
         dated = transactions.where(all_present("tx_date")).select(*_TRANSACTION.names)
@@ -43,17 +46,15 @@ class LabelJoin(StreamJob):
         return dated.unionByName(decided, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, load_id: str) -> None:
-        day = F.coalesce("tx_date", F.to_date("reported_at"))
+        day = F.coalesce("tx_date", _report_date())
         first_day, last_day = batch.agg(F.min(day), F.max(day)).first()
         if first_day is None:
             return
         delay = datetime.timedelta(days=self.max_delay_days)
-        seen_transactions = self.transactions.read().where(
-            F.col("tx_date").between(first_day - delay, last_day)
-        )
-        seen_reports = self.reports.read().where(
-            F.to_date("reported_at").between(first_day, last_day + delay)
+        seen_transactions = _days_of(
+            self.transactions, F.col("tx_date"), first_day - delay, last_day
         )
+        seen_reports = _days_of(self.reports, _report_date(), first_day, last_day + delay)
 
         new_transactions = batch.where(all_present("tx_date")).select(*_TRANSACTION.names)
         delivered = batch.where(all_present("report_id")).select(*_REPORT.names).distinct()
@@ -71,3 +72,13 @@ class LabelJoin(StreamJob):
 
     def result(self) -> DataFrame:
         return self.pairs.read()
+
+
+def _report_date() -> Column:
+    return F.to_date("reported_at")
+
+
+def _days_of(
+    table: LoadedTable, date: Column, first: datetime.date, last: datetime.date
+) -> DataFrame:
+    return table.read(lambda rows: rows.where(date.between(first, last)), weeks(first, last))

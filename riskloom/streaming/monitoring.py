@@ -3,59 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.randomness import DEFAULT_SEED, random_below
 from riskloom.functions.transactions import all_present
 from riskloom.operators.card_precision import DAILY_CAPACITY, rank_cards
 from riskloom.operators.ranking_metrics import scored
 from riskloom.plans.features import DeviceRiskStore
+from riskloom.runtime import materialize
 from riskloom.schemas import BIGINT, DATE, DOUBLE, INT, STRING, schema
+from riskloom.sources.loaded_table import by_week
 from riskloom.streaming.base import StreamJob
 
 _DAY = schema(model_name=STRING, split_name=STRING, tx_date=DATE)
-_SALTS = 1024
+_CARD_DAY = schema(tx_date=DATE, card_id=BIGINT)
+_DAILY_COUNTS = schema(n_tx=BIGINT, n_frauds=BIGINT, n_fraud_cards=BIGINT)
 
 
 class DailyStats(StreamJob):
     """Upserts each changed day's transactions, frauds and defrauded cards into `daily_stats`.
 
-    Spark's state holds each day's counts and its defrauded cards. It is kept for good, so that a
-    row counts however late it is.
+    The cards that are already counted are kept in the table `fraud_cards` and not in executor
+    state, so a row counts however late it is. A batch opens only the weeks of its own frauds.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        columns = schema(tx_date=DATE, n_tx=BIGINT, n_frauds=BIGINT, n_fraud_cards=BIGINT)
+        columns = schema(schema(tx_date=DATE), _DAILY_COUNTS)
         self.days = self.table("daily_stats", columns, ["tx_date"])
+        self.counted = self.table("fraud_cards", _CARD_DAY, partition=by_week("tx_date"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rows = stream.where(all_present("tx_date"))
-        # A stream drops duplicates only after the shuffle, so a salted pass thins them out first.
-        salt = random_below(_SALTS, "salt", DEFAULT_SEED, "tx_id")
-        first_frauds = (
-            rows.where(F.col("is_fraud") & all_present("card_id"))
-            .select("tx_date", F.col("card_id").alias("new_fraud_card"), salt.alias("salt"))
-            .dropDuplicates()
-            .drop("salt")
-            .dropDuplicates()
-        )
-        return (
-            rows.select("tx_date", "card_id", "is_fraud")
-            .unionByName(first_frauds, allowMissingColumns=True)
+        return stream.where(all_present("tx_date")).select(*_CARD_DAY.names, "is_fraud")
+
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        frauds = batch.where(F.col("is_fraud") & all_present("card_id")).select(*_CARD_DAY.names)
+        counted = self.counted.read(parts=self.counted.parts_of(frauds))
+        new_cards = materialize(frauds.distinct().join(counted, _CARD_DAY.names, "left_anti"))
+        added = (
+            batch.unionByName(new_cards.toDF("tx_date", "new_card"), allowMissingColumns=True)
             .groupBy("tx_date")
             .agg(
-                F.count("card_id").alias("n_tx"),
-                F.count_if("is_fraud").alias("n_frauds"),
-                F.count("new_fraud_card").alias("n_fraud_cards"),
+                F.count("card_id").alias("added_n_tx"),
+                F.count_if("is_fraud").alias("added_n_frauds"),
+                F.count("new_card").alias("added_n_fraud_cards"),
             )
         )
-
-    def process(self, batch: DataFrame, load_id: str) -> None:
-        if self.days.has(load_id):
-            # Spark commits its state only for a batch that is consumed, also a repeated one.
-            batch.write.format("noop").mode("append").save()
-        self.days.add(load_id, batch)
+        totals = {n: F.col(f"added_{n}") + F.coalesce(n, F.lit(0)) for n in _DAILY_COUNTS.names}
+        # The cards are stored last, so that a repeated batch never finds its own among them.
+        self.days.add(load_id, added.join(self.days.read(), "tx_date", "left").withColumns(totals))
+        self.counted.add(load_id, new_cards)
 
     def result(self) -> DataFrame:
         return self.days.read()

@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from riskloom.cli import main
+from riskloom.plans.training import train_for_scoring
 from riskloom.schemas import CARD_TRANSACTIONS, SCORING_FILE, SPANISH_HEADERS, TRAINING_FILE
 from tests.support import messy_records, write_records
 
@@ -69,7 +70,8 @@ def test_scoring_with_lookups_that_are_kept_current(spark, small_data_dir, tmp_p
     history, new = (f"{small_data_dir}/{kind}_transactions.parquet" for kind in ("card", "new"))
     lookups = tmp_path / "lookups"
     score = ["score-table", new, tmp_path, "--deployed", small_data_dir, "--lookups", lookups]
-    run("refresh-devices", history, lookups, "--adopt", f"{small_data_dir}/device_lookup.parquet")
+    adopted = f"{small_data_dir}/device_lookup.parquet"
+    run("refresh-devices", history, lookups, "--adopt", adopted, "--load-id", "january")
     with pytest.raises(FileNotFoundError, match="encoder_counts"):
         run(*score)
     run("add-counts", history, lookups, "--load-id", "history")
@@ -78,6 +80,19 @@ def test_scoring_with_lookups_that_are_kept_current(spark, small_data_dir, tmp_p
     assert len(scores) == len(pd.read_parquet(new).dropna(subset=["card_id", "tx_date"]))
 
 
+def test_published_lookups_give_the_scores_of_the_run(spark, small_data_dir, tmp_path):
+    history, new = (f"{small_data_dir}/{kind}_transactions.parquet" for kind in ("card", "new"))
+    runs, published = tmp_path / "runs", tmp_path / "published"
+    train_for_scoring(spark.read.parquet(history), str(runs))
+    run("publish-lookups", history, published)
+    results = []
+    for options in ([], ["--published", published]):
+        run("score-table", new, tmp_path, "--run", runs, *options)
+        scores = pd.concat(map(pd.read_csv, tmp_path.glob("scores/*.csv")))
+        results.append(scores.set_index("tx_id").sort_index())
+    pd.testing.assert_frame_equal(*results, rtol=1e-12)
+
+
 def test_merged_verdicts_become_rows_to_train_on(spark, small_data_dir, tmp_path):
     new, store = f"{small_data_dir}/new_transactions.parquet", tmp_path / "store"
     reports = f"{small_data_dir}/label_reports.parquet"

@@ -4,11 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models.linear import LinearModel
+from riskloom.operators.deciles import band_outcomes
+from riskloom.operators.delayed_risk import add_stored_risk
 from riskloom.operators.encoding import TargetEncoder
 from riskloom.plans import scoring
 from riskloom.plans.scoring import Lookups, Scorer
 from riskloom.runtime import small_table
 from riskloom.schemas import CATEGORIES, DEVICE_LOOKUP, ENCODING_ROWS, MODEL_WEIGHTS
+from riskloom.sources.loads import ascending_loads
+from riskloom.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, day, messy_records, transactions
 
 
@@ -76,6 +80,47 @@ def test_the_queue_lists_each_open_cards_worst_transaction(spark, by_amount, tmp
     ]
 
 
+def test_late_rows_of_a_second_batch_leave_full_days_full(spark, data_dir, deployed, tmp_path):
+    rows, history = read_table(spark, data_dir, "new_transactions"), transactions(spark, [])
+    for load in ascending_loads(rows, "tx_id", 2):
+        queue = scoring.publish_review_queue(load, history, deployed, str(tmp_path))
+    cards = rows.dropna(subset=["card_id", "tx_date"]).toPandas().groupby("tx_date")["card_id"]
+    lists = queue.toPandas().sort_values("queue_rank").groupby("tx_date")
+    assert lists["card_id"].nunique().equals(cards.nunique().clip(upper=100))
+    for _, listed in lists:
+        assert listed["queue_rank"].tolist() == list(range(1, len(listed) + 1))
+        assert listed["probability"].is_monotonic_decreasing
+
+
+def test_a_rerun_replaces_lists_and_clears_those_left_empty(spark, by_amount, tmp_path):
+    def queue(entries, defrauded=(), **options):
+        records = [
+            {"tx_id": c, "card_id": c, "tx_date": day(n), "amount": a} for c, n, a in entries
+        ]
+        frauds = [{"card_id": c, "tx_date": day(0), "is_fraud": True} for c in defrauded]
+        batch, history = transactions(spark, records), transactions(spark, frauds)
+        result = scoring.publish_review_queue(batch, history, by_amount, str(tmp_path), **options)
+        return [row.card_id for row in sorted(result.collect())]
+
+    assert queue([(1, 6, 1), (2, 7, 3), (3, 7, 2)]) == [1, 2, 3]
+    assert queue([(1, 6, 1), (2, 7, 1), (3, 7, 2)], defrauded=[1]) == [3, 2]
+    assert queue([(4, 7, 1.5)]) == [3, 4, 2]
+    assert queue([(5, 8, 1)], rebuild_days=[day(7)]) == [5]
+
+
+def test_stored_risk_goes_to_exactly_its_device(spark):
+    lookup = small_table(spark, [("d", 1, 0.5, 2, 0.25, 4, 0.125)], DEVICE_LOOKUP)
+    rows = transactions(spark, [{"device": name} for name in ("d", "D", None)])
+    found = sorted(add_stored_risk(rows.select("tx_id", "device"), lookup).collect())
+    assert [row[2:] for row in found] == [(1, 0.5, 2, 0.25, 4, 0.125, True), (0,) * 7, (0,) * 7]
+
+
+def test_band_outcomes_count_rows_without_a_verdict_as_genuine(spark):
+    rows = spark.sql("VALUES (1, true), (3, true), (3, NULL), (3, false) AS t(band, is_fraud)")
+    expected = [(1, 1, 1, 1.0, 0.25, 0.5, 2.0), (3, 3, 1, 1 / 3, 1.0, 1.0, 1.0)]
+    assert_same_rows(band_outcomes(rows).collect(), expected)
+
+
 def test_an_empty_batch_gives_empty_outputs(batch, deployed, tmp_path):
     empty = batch.limit(0)
     history = empty.withColumn("is_fraud", F.lit(True))

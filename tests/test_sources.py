@@ -9,12 +9,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom.plans.ingestion import ingest_files, validate_files
-from riskloom.runtime import scratch_folder, small_table
+from riskloom.runtime import materialize, scratch_folder, small_table
 from riskloom.schemas import BIGINT, DATE, DOUBLE, FILE_LINES, SPANISH_HEADERS, STRING, schema
-from riskloom.sources.loaded_table import LoadedTable
+from riskloom.sources.loaded_table import LoadedTable, by_bucket, by_week, weeks
 from riskloom.sources.loads import ascending_loads, mixed_loads
 from riskloom.sources.runs import IncompleteRunError, finish_run, finished_run, start_run
-from riskloom.sources.submitted_files import FileLayout, check_lines, read_lines
+from riskloom.sources.submitted_files import (
+    FileLayout,
+    check_lines,
+    number_lines,
+    read_lines,
+    with_places,
+)
 from riskloom.sources.tables import write_csv, write_days
 from tests.support import day, settings
 
@@ -32,6 +38,11 @@ def lines_of(spark, **files):
     return small_table(spark, rows, FILE_LINES)
 
 
+def numbered_lines(spark, path):
+    lines = number_lines(materialize(with_places(read_lines(spark, path))))
+    return lines.select(*FILE_LINES.names)
+
+
 def test_every_line_gets_the_first_outcome_that_applies(spark, tmp_path, any_size):
     # Made-up lines, most of them damaged on purpose.
     cases = {
@@ -81,7 +92,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     (tmp_path / "big 50%+é.csv").write_bytes("\r\n".join(texts).encode("utf-8-sig"))
     (tmp_path / "small.csv.gz").write_bytes(gzip.compress(b"x\ny\n"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        lines = sorted(read_lines(spark, str(tmp_path)).collect())
+        lines = sorted(numbered_lines(spark, str(tmp_path)).collect())
     expected = [("big 50%+é.csv", number, text) for number, text in enumerate(texts)]
     assert lines == [*expected, ("small.csv.gz", 0, "x"), ("small.csv.gz", 1, "y")]
 
@@ -90,11 +101,32 @@ def test_files_of_the_same_name_in_different_folders_stay_apart(spark, tmp_path)
     for branch in ("north", "south"):
         (tmp_path / branch).mkdir()
         (tmp_path / branch / "upload.csv").write_text(branch)
-    lines = read_lines(spark, f"{tmp_path}/*/upload.csv").collect()
+    lines = numbered_lines(spark, f"{tmp_path}/*/upload.csv").collect()
     assert len({row.file_name for row in lines}) == 2
     assert [row.line_no for row in lines] == [0, 0]
 
 
+def test_every_submitted_file_is_ingested_or_reported(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    content = "card_id;tx_date;amount;device\n\n" + "7;2020-01-02;1;d\n" * 400 + "cut"
+    for name in ("a.csv", "_b.csv", "sub/deep/c.csv", "sub/.d.csv", "_old/e.csv", "_SUCCESS"):
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_text(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        ingested = ingest_files(read_lines(spark, str(inbox)), f"{tmp_path}/out", LAYOUT)
+
+    lines = [(name, n) for name in ("a.csv", "sub/deep/c.csv") for n in range(2, 402)]
+    ids = sorted(ingested.select("tx_id", "file_name", "line_no").collect())
+    assert ids == [(tx_id, *line) for tx_id, line in enumerate(lines)]
+    assert sorted(spark.read.parquet(f"{tmp_path}/out/quarantine").collect()) == [
+        ("_b.csv", 0, None, "hidden_file"),
+        ("_old", 0, None, "hidden_file"),
+        ("a.csv", 402, "cut", "bad_shape"),
+        ("sub/.d.csv", 0, None, "hidden_file"),
+        ("sub/deep/c.csv", 402, "cut", "bad_shape"),
+    ]
+
+
 @hypothesis_settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.none() | st.text(' ,;"\\\n\r\t#aé端'), min_size=20))
 @example([None, "", " ", '""', "NA", "null", "\\N", "a\r\nb", "#", "value", "x" * 50_000])
@@ -122,6 +154,32 @@ def test_a_load_upserts_once_and_survives_compaction(spark, tmp_path):
     assert sorted(table.read().collect(), key=str) == [(1, "a"), (3, None), (None, "b")]
 
 
+def test_a_reader_opens_few_folders_after_hundreds_of_loads(spark, tmp_path):
+    table = LoadedTable(spark, str(tmp_path), PAIRS)
+    for number in range(200):
+        table.add(str(number), spark.sql(f"SELECT {number} AS key, 'a' AS value"))
+    assert sorted(row.key for row in table.read().collect()) == list(range(200))
+    assert len({name.rpartition("/")[0] for name in table.read().inputFiles()}) == 4
+    assert table.has("0") and table.has("199") and not table.has("200")
+
+
+def test_only_the_wanted_partitions_of_merged_loads_are_opened(spark, tmp_path):
+    columns = schema(tx_date=DATE, key=BIGINT)
+    rows = small_table(spark, [(day(n), n) for n in range(21)], columns)
+    dated = LoadedTable(spark, f"{tmp_path}/dated", columns, ["tx_date"], by_week("tx_date"))
+    for number in range(8):
+        dated.add(str(number), rows.withColumn("key", F.lit(number)))
+    one_week = dated.read(parts=weeks(day(8), day(9)))
+    assert sorted(one_week.collect()) == [(day(n), 7) for n in range(7, 14)]
+
+    layout = {"partition": by_bucket("key"), "fold": lambda merged: merged.distinct()}
+    folded = LoadedTable(spark, f"{tmp_path}/keys", columns, **layout)
+    folded.add("twice", rows.union(rows))
+    folded.compact()
+    one_bucket = folded.read(parts=folded.parts_of(rows.where("key = 3")))
+    assert len(one_bucket.inputFiles()) == 1 and one_bucket.where("key = 3").count() == 1
+
+
 def test_a_load_that_fails_leaves_the_old_table(spark, tmp_path):
     table = LoadedTable(spark, str(tmp_path), PAIRS)
     table.add("first", small_table(spark, [(1, "a")], PAIRS))

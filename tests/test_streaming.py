@@ -57,6 +57,18 @@ def test_daily_stats_resume_after_a_written_but_unacknowledged_batch(spark, rows
     assert_same_rows(result.collect(), daily_stats(rows).drop("day_offset").collect())
 
 
+def test_batches_find_their_past_in_partitioned_tables(spark, rows, tmp_path):
+    spend, stats = RollingSpend(spark, f"{tmp_path}/spend"), DailyStats(spark, f"{tmp_path}/stats")
+    for condition in ("tx_id < 400", "tx_id BETWEEN 400 AND 1300", "tx_id > 1300"):
+        for job, past in ((spend, spend.past), (stats, stats.counted)):
+            past.compact()
+            job.process(job.prepare(rows.where(condition)), condition)
+
+    at_once = add_arrival_windows(with_card_and_date(rows), daily_spend(rows.limit(0)))
+    assert_same_rows(spend.result().collect(), at_once.select(*spend.columns.names).collect())
+    assert_same_rows(stats.result().collect(), daily_stats(rows).drop("day_offset").collect())
+
+
 def test_a_late_label_corrects_the_later_days_of_its_device(spark, tmp_path):
     def load(*entries):
         shared = {"card_id": 1, "device": "d"}
@@ -94,6 +106,7 @@ def test_reports_pair_up_once_whichever_side_comes_first(spark, tmp_path):
     job = LabelJoin(spark, str(tmp_path))
     with stop_before_writing("seen_transactions"), pytest.raises(StreamingQueryException):
         job.backfill([arrivals(1)], [reports((10, 1, 2), (10, 1, 2), (11, 2, 9), (12, 2, 10))])
+    job.reports.compact()
     later_reports = [reports(), reports((11, 2, 9), (13, 1, 9), (14, 1, 1))]
     result = job.backfill([arrivals(2), arrivals()], later_reports, name="later")
     pairs = result.select("report_id", "tx_id", "delay_days")
@@ -112,3 +125,14 @@ def test_watched_files_are_scored_once_and_as_in_a_batch(spark, deployed, tmp_pa
     at_once = score_files(read_lines(spark, str(inbox)), deployed, f"{tmp_path}/batch")
     assert_same_rows(job.result().collect(), at_once.collect())
     assert job.result().count() + job.quarantine.read().count() == 80
+
+
+def test_nested_files_are_scored_and_hidden_ones_reported_once(spark, deployed, tmp_path):
+    inbox, record = tmp_path / "inbox", {"card_id": 1, "tx_date": day(0)}
+    for name in ("_b.csv", "sub/c.csv"):
+        records = [dict.fromkeys(SCORING_FILE.names) | record]
+        write_records(inbox / name, records, SCORING_FILE.names, ";")
+    job = FileScoring(spark, f"{tmp_path}/stream", deployed)
+    for _ in range(2):
+        assert [row.file_name for row in job.watch(str(inbox)).collect()] == ["sub/c.csv"]
+    assert job.quarantine.read().collect() == [("_b.csv", 0, None, "hidden_file")]

@@ -36,6 +36,24 @@ def test_loads_of_late_rows_add_up_to_one_build_despite_a_stop(spark, tmp_path):
     assert_same_rows(stored.collect(), whole.select(*stored.columns).collect())
 
 
+def test_overlapping_and_corrected_loads_add_up_to_one_build(spark, tmp_path):
+    records = messy_records(300)
+    changes = {"amount": 5.0, "device": "hot", "is_fraud": True}
+    latest = [{**r, **changes} if n in range(100, 200, 3) else r for n, r in enumerate(records)]
+    store = FeatureStore(spark, f"{tmp_path}/store")
+    store.add("first", transactions(spark, records[:200]))
+    store.cards.compact()
+    store.devices.days.compact()
+    second = transactions(spark, latest[100:] + latest[-5:])
+    with stop_before_writing("card_windows"), pytest.raises(Stop):
+        store.add("second", second)
+    store.add("second", second)
+
+    stored = store.read()
+    whole = build_feature_table(transactions(spark, latest), f"{tmp_path}/whole")
+    assert_same_rows(stored.collect(), whole.select(*stored.columns).collect())
+
+
 def test_a_late_row_rewrites_only_the_rows_that_it_changes(spark, tmp_path):
     entries = [(1, 0), (1, 5), (1, 40), (1, 41), (2, 5), (1, 3)]
     records = [{"card_id": c, "tx_date": day(n), "amount": 1.0, "device": "d"} for c, n in entries]
@@ -55,12 +73,20 @@ def test_refreshing_replaces_adds_and_keeps_devices(spark, tmp_path):
     stored = lookups.device_lookup_table(spark, str(tmp_path))
     for _ in range(2):
         lookups.adopt_device_lookup(stored, table(spark, old, DEVICE_LOOKUP))
-        lookups.refresh_device_lookup(stored, transactions(spark, seen))
+        lookups.refresh_device_lookup(stored, "first", transactions(spark, seen))
         result = stored.read().select("device", "device_count_7d", "merge_action")
         expected = [("Both", 9, "kept"), ("both", 0, "updated"), ("new", 0, "inserted")]
         assert sorted(result.collect()) == expected
 
 
+def test_refreshing_a_period_again_takes_in_corrected_labels(spark, tmp_path):
+    stored = lookups.device_lookup_table(spark, str(tmp_path))
+    for load_id, label in (("early", False), ("corrected", True)):
+        seen = [{"card_id": 1, "tx_date": day(n), "is_fraud": label, "device": "d"} for n in (0, 7)]
+        lookups.refresh_device_lookup(stored, load_id, transactions(spark, seen))
+        assert stored.read().select("device_count_7d", "device_risk_7d").collect() == [(1, label)]
+
+
 def test_counts_merged_in_loads_equal_counting_at_once(spark, tmp_path):
     rows = lookups.with_categories(transactions(spark, messy_records(200)))
     in_loads, at_once = (lookups.encoder_counts_table(spark, f"{tmp_path}/{n}") for n in "ab")
@@ -91,6 +117,7 @@ def test_an_older_report_never_overwrites_a_newer_one(spark, tmp_path, any_size)
     new = table(spark, [{"tx_id": n, "tx_date": day(0)} for n in (1, 2, 3)], NEW_TRANSACTIONS)
     store = LabelledStore(spark, str(tmp_path))
     store.add_transactions("new", new)
+    store.transactions.compact()
     for number in (0, 1, 0):
         store.merge_reports(str(number), table(spark, loads[number], LABEL_REPORTS))
     store.add_transactions("sent again", new)
