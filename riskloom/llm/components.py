@@ -83,7 +83,7 @@ def _contract(
 
 
 def _local_roots(links: pa.Table, seed: int) -> pa.RecordBatch:
-    """Roots are the first nodes in a shuffled order, or an ordered chain would shrink only slowly."""
+    """Roots come first in a shuffled order, or an ordered chain would shrink only slowly."""
     ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]).astype(np.int64)
     odd_factor = np.random.default_rng(seed).integers(2**62) | 1
     _, first, index = np.unique(ends * odd_factor, return_index=True, return_inverse=True)

@@ -61,9 +61,10 @@ def mention_kind(mention: Column) -> Column:
 
 def entity_of(kind: Column, mention: Column) -> Column:
     """What all ways of writing the same entity have in common."""
+    number = digits(F.regexp_replace(mention, COUNTRY_CODE, ""))
     return (
         F.when(kind == "email", F.lower(mention))
-        .when(kind.isin("card", "ssn", "phone"), digits(F.regexp_replace(mention, COUNTRY_CODE, "")))
+        .when(kind.isin("card", "ssn", "phone"), number)
         .otherwise(mention)
     )
 

@@ -144,7 +144,8 @@ class Mixer:
             ).first()
             if not open_weight:
                 break
-            raised = (self.total_share * n_words - self.max_copies * full_words) / float(open_weight)
+            open_words = self.total_share * n_words - self.max_copies * full_words
+            raised = open_words / float(open_weight)
             if raised <= words_per_weight:
                 break
             words_per_weight = raised

@@ -97,9 +97,9 @@ class NgramModel:
     def best_threshold(self, scored: DataFrame, score: str, step: float) -> float:
         """The cut that parts good from poor documents best, judged on all held-out labels.
 
-        Scores are counted in bins of `step`. Of the cuts that are nearly the best, the middle one is
-        taken, to leave room on both sides. If no cut does any good, or there are not labels of both
-        kinds, every score passes.
+        Scores are counted in bins of `step`. Of the cuts that are nearly the best, the middle one
+        is taken, to leave room on both sides. If no cut does any good, or there are not labels of
+        both kinds, every score passes.
         """
         scores = scored.select("doc_id", F.floor(F.col(score) / step).alias("bin"))
         bins = spread_join(scores, self.held_out, ["doc_id"]).groupBy("is_good", "bin").count()

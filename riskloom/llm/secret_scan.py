@@ -92,8 +92,8 @@ def scan_secrets(
     - `hex`: 24 or more hexadecimal digits in lower case;
     - `random`: `min_chars` or more token characters with a letter, scoring over `min_log_ratio`.
 
-    Each kind is looked for on its own, so spans may overlap. They count code points, and are ordered
-    by start, then by kind as listed. A null or empty text has none. Nothing is shuffled.
+    Each kind is looked for on its own, so spans may overlap. They count code points, and come by
+    start, then by kind as listed. A null or empty text has none. Nothing is shuffled.
     """
 
     def is_long_assignment(value: Column) -> Column:
@@ -111,10 +111,8 @@ def scan_secrets(
     }
 
     def sortable(kind_no: int, found: Column) -> Column:
-        number = F.lit(kind_no).alias("kind_no")
-        return F.transform(
-            found, lambda match: F.struct(match.start.alias("start"), number, match.end.alias("end"))
-        )
+        spans = F.transform(found, lambda match: F.struct(match.start, F.lit(kind_no), match.end))
+        return spans.cast("array<struct<start: int, kind_no: int, end: int>>")
 
     def named(span: Column) -> Column:
         kind = F.lit(list(matches))[span.kind_no]

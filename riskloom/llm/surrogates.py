@@ -53,10 +53,9 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("document"), "doc_id", "text")
     has_mention = whole_text().rlike(entities.ANY_MENTION)
+    own_pattern = entities.mention_pattern(F.col("text")).alias("pattern")
     touched = materialize(
-        rows.where(has_mention).select(
-            doc_key(), "doc_id", "document", entities.mention_pattern(F.col("text")).alias("pattern")
-        )
+        rows.where(has_mention).select(doc_key(), "doc_id", "document", own_pattern)
     )
     text, pattern = F.col("document.text"), F.col("pattern")
     mentions = materialize(

@@ -156,11 +156,11 @@ def judge_urls(
         url_path(url).alias("path"),
         url_tokens(url).alias("tokens"),
     )
-    strength = F.struct(-F.col("confidence"), -F.col("support"), "rule")
+    strongest = F.min_by("rule", F.struct(-F.col("confidence"), -F.col("support"), "rule"))
     best = (
         _satisfied(parsed.select("tokens"), mined.table)
         .groupBy("tokens")
-        .agg(F.min_by("rule", strength).alias("mined_rule"), F.max("confidence").alias("confidence"))
+        .agg(strongest.alias("mined_rule"), F.max("confidence").alias("confidence"))
     )
     site = _longest_site_rule(site_rules)
     mined_verdict = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
