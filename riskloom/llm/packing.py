@@ -71,9 +71,9 @@ def pack_documents(
 
     def whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
         for batch in batches:
-            for doc_id, text in zip(batch[0].to_pylist(), batch[1], strict=True):
-                ids = vocabulary.encode(text.as_py()) + end
-                yield _Piece(doc_id, len(ids) // ID_TYPE.itemsize, 0, memoryview(ids))
+            encoded = vocabulary.encode(text.as_py() for text in batch["data"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                yield _Piece(doc_id, len(ids) // ID_TYPE.itemsize + 1, 0, memoryview(ids + end))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = windows(open_windows).pack(whole_documents(batches))

@@ -50,8 +50,8 @@ def count_tokens(
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        sizes = [len(vocabulary.encode(text.as_py())) // ID_TYPE.itemsize for text in texts]
-        return pa.array(sizes, pa.int64())
+        encoded = vocabulary.encode(text.as_py() for text in texts)
+        return pa.array([len(ids) // ID_TYPE.itemsize for ids in encoded], pa.int64())
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     texts = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))

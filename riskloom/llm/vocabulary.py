@@ -1,10 +1,15 @@
 """A tokenizer file, made ready for use in tasks."""
 
+import copy
 import os
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -14,20 +19,24 @@ from riskloom.llm.text import segments
 # Token ids are passed around as bytes, each id a little-endian unsigned 32-bit integer.
 ID_TYPE = np.dtype("<u4")
 
-# Together these keep a worker's memory of words under about 200 MB for ordinary prose.
-_MAX_KNOWN_WORDS = 1_000_000
+# Together these keep a worker's memory of words under about 200 MB.
+_MAX_KNOWN_WORDS = 1_300_000
 _MAX_KNOWN_WORD_BYTES = 32
 
-_PROBE = "It's  two\twords,\n\n12 of them (über ΟΔΟΣ 漢字) ... 'll do "
+_BYTES_AT_ONCE = 4 << 20
+_WORDS_PER_CALL = 128
+_SEPARATOR = "\n"
+_PROBE = "It's  two\twords,\n\n12 of them! (über ΟΔΟΣ 漢字) a.b... 'll do ".encode()
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer of the `tokenizers` library, which neither truncates, pads nor adds tokens."""
 
-    # Each Python worker unpacks a broadcast once, so what it learns about words outlives a task.
-    shared: Broadcast
-    by_word: bool
+    shared_tokenizer: Broadcast
+    # A tokenizer that marks the ends of words, and the ids of the words met so far. Each Python
+    # worker unpacks a broadcast once, so what it learns about words outlives a task.
+    shared_words: Broadcast | None
 
     @classmethod
     def load(
@@ -35,52 +44,83 @@ class Vocabulary:
     ) -> "Vocabulary":
         """Read a JSON tokenizer file from a local folder, by default `TOKENIZER_DIR`.
 
-        `by_word` is a promise that the tokenizer drops white space and never looks across it. Each
-        distinct word then needs encoding only once, which gives the same ids several times faster.
+        `by_word` is a promise that the tokenizer drops white space, and looks neither across it nor
+        from a letter to the punctuation after it. Each distinct word then needs encoding only once,
+        which gives the same ids several times faster.
         """
         folder = folder or os.environ.get("TOKENIZER_DIR", "")
         tokenizer = Tokenizer.from_file(os.path.join(folder, name))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if by_word:
-            apart = b"".join(_encode_apart(tokenizer, _PROBE.encode().split()))
-            if apart != _encode_whole(tokenizer, _PROBE.encode()):
-                raise ValueError(f"{name} does not encode words independently of each other")
-        return cls(spark.sparkContext.broadcast((tokenizer, {})), by_word)
+        share = spark.sparkContext.broadcast
+        if not by_word:
+            return cls(share(tokenizer), None)
+        separating = copy.deepcopy(tokenizer)
+        separating.add_special_tokens([_SEPARATOR])
+        (ids,) = _encode_by_word([_PROBE], separating, {})
+        if ids != _encode_whole(_PROBE, tokenizer).tobytes():
+            raise ValueError(f"{name} does not encode words independently of each other")
+        return cls(share(tokenizer), share((separating, {})))
 
     @property
     def tokenizer(self) -> Tokenizer:
-        return self.shared.value[0]
-
-    def encode(self, data: bytes) -> bytes:
-        """The ids of a whole text in UTF-8."""
-        if not self.by_word:
-            return _encode_whole(self.tokenizer, data)
-        return b"".join(self._encode_words(segment.split()) for segment in segments(data))
-
-    def _encode_words(self, words: list[bytes]) -> bytes:
-        tokenizer, known = self.shared.value
-        new = list(set(words).difference(known))
-        known.update(zip(new, _encode_apart(tokenizer, new), strict=True))
-        ids = b"".join(map(known.__getitem__, words))
-        for word in new:
-            if len(word) > _MAX_KNOWN_WORD_BYTES:
-                del known[word]
-        if len(known) > _MAX_KNOWN_WORDS:
-            # Common words were met early, so the latest ones make room.
-            for _ in range(len(known) - _MAX_KNOWN_WORDS * 3 // 4):
-                known.popitem()
-        return ids
-
-
-def _encode_whole(tokenizer: Tokenizer, data: bytes) -> bytes:
-    encoding = tokenizer.encode(data.decode(errors="replace"), add_special_tokens=False)
-    return np.array(encoding.ids, ID_TYPE).tobytes()
-
-
-def _encode_apart(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    texts = [word.decode(errors="replace") for word in words]
-    encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(encoding.ids, ID_TYPE).tobytes()
-    limits = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-    return [ids[start:end] for start, end in pairwise(limits.tolist())]
+        return self.shared_tokenizer.value
+
+    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """The ids of each whole text, given in UTF-8."""
+        if self.shared_words is None:
+            return (_encode_whole(data, self.tokenizer).tobytes() for data in texts)
+        by_text = groupby(self._encode_segments(texts), itemgetter(0))
+        return (b"".join(ids for _, ids in parts) for _, parts in by_text)
+
+    def _encode_segments(self, texts: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
+        """Each segment's text number and ids, worked out for a few megabytes at a time."""
+        separating, known = self.shared_words.value
+        numbers, held, n_bytes = [], [], 0
+        for number, data in enumerate(texts):
+            for segment in segments(data):
+                numbers.append(number)
+                held.append(segment)
+                n_bytes += len(segment)
+                if n_bytes >= _BYTES_AT_ONCE:
+                    yield from zip(numbers, _encode_by_word(held, separating, known), strict=True)
+                    numbers, held, n_bytes = [], [], 0
+        yield from zip(numbers, _encode_by_word(held, separating, known), strict=True)
+
+
+def _encode_whole(data: bytes, tokenizer: Tokenizer) -> np.ndarray:
+    text = data.decode(errors="replace")
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+def _encode_by_word(texts: list[bytes], separating: Tokenizer, known: dict) -> list[bytes]:
+    spaced = pc.replace_substring_regex(pa.array(texts, "binary"), "([A-Za-z])([.,:;!?])", r"\1 \2")
+    words = pc.ascii_split_whitespace(spaced.view("string"))
+    coded = words.flatten().view("binary").dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    ids = pa.array(_look_up(distinct, separating, known), "binary").take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+
+def _look_up(words: list[bytes], separating: Tokenizer, known: dict) -> list[bytes]:
+    """The ids of distinct words; the tokenizer is asked only about those that are not known."""
+    found = list(map(known.get, words))
+    missing = [n for n, ids in enumerate(found) if ids is None]
+    for start in range(0, len(missing), _WORDS_PER_CALL):
+        asked = missing[start : start + _WORDS_PER_CALL]
+        for n, ids in zip(asked, _encode_apart([words[n] for n in asked], separating), strict=True):
+            found[n] = ids
+            if len(words[n]) <= _MAX_KNOWN_WORD_BYTES:
+                known[words[n]] = ids
+    if len(known) > _MAX_KNOWN_WORDS:
+        # Common words were met early, so the latest ones make room.
+        for _ in range(len(known) - _MAX_KNOWN_WORDS * 3 // 4):
+            known.popitem()
+    return found
+
+
+def _encode_apart(words: list[bytes], separating: Tokenizer) -> list[bytes]:
+    ids = _encode_whole(_SEPARATOR.encode().join([b"", *words, b""]), separating)
+    marks = ID_TYPE.itemsize * np.flatnonzero(ids == separating.token_to_id(_SEPARATOR))
+    data = ids.tobytes()
+    return [data[before + ID_TYPE.itemsize : after] for before, after in pairwise(marks.tolist())]
