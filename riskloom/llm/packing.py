@@ -29,7 +29,7 @@ DEFAULT_OPEN_WINDOWS = 32
 DEFAULT_MAX_PADDING = 16
 
 # The leftovers of this many partitions are merged in one task.
-_PARTITIONS_PER_MERGE = 64
+_PARTITIONS_PER_MERGE = 16
 # A sequence id is made of its task's number, one bit for a merge, and a counter of this width.
 _COUNTER_BITS = 32
 _PIECES_PER_BATCH = 1024
