@@ -41,6 +41,16 @@ class KdTree:
             boxes[members] = box
         return boxes
 
+    def boxes_per_point(
+        self, points: np.ndarray, radius: np.ndarray, skipped: int
+    ) -> list[np.ndarray]:
+        """For each point, the boxes within its radius other than the `skipped` one."""
+        boxes, members = zip(*self.boxes_within(points, radius), strict=True)
+        boxes, members = np.repeat(np.int32(boxes), [*map(len, members)]), np.concatenate(members)
+        boxes, members = boxes[boxes != skipped], members[boxes != skipped]
+        ends = np.cumsum(np.bincount(members, minlength=len(points)))
+        return np.split(boxes[np.argsort(members, kind="stable")], ends[:-1])
+
     def boxes_within(
         self, points: np.ndarray, radius: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:

@@ -92,11 +92,7 @@ def _searched_pairs(sites: DataFrame, k: int, reach: float, cell_points: int) ->
         points, unbounded = np.stack(cell["point"]), np.full(len(cell), np.inf)
         ids, distances = nearest(points, points, cell["id"].to_numpy(), k + 1, unbounded)
         bound = distances[:, -1]
-        other_cells = [[] for _ in points]
-        for box, members in cells.boxes_within(points, bound * reach):
-            if box != cell["cell"].iloc[0]:
-                for member in members:
-                    other_cells[member].append(box)
+        other_cells = cells.boxes_per_point(points, bound * reach, skipped=cell["cell"].iloc[0])
         return cell.assign(
             ids=list(ids), distances=list(distances), bound=bound, other_cells=other_cells
         )
