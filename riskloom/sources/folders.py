@@ -66,7 +66,7 @@ def hidden_entries(spark: SparkSession, path: str) -> list[str]:
     def matching(pattern: str):
         return file_system.globStatus(_locate(spark, pattern)[1]) or []
 
-    entries = list(matching(path))
+    entries = [entry for entry in matching(path) if entry.isFile()]
     while len(matching(f"{path}/*")):
         entries += matching(f"{path}/{{_,.}}*")
         path += "/*"
