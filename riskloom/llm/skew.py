@@ -1,11 +1,9 @@
 """Finding and spreading the keys that would overload a task, such as a huge group of copies."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskloom.operators.joins import join_in_pieces
 from riskloom.runtime import shuffle_partitions, small_table
@@ -21,14 +19,12 @@ def dominant_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     so fewer than two keys per shuffle partition can exceed it, which bounds a broadcast of them.
     """
     spark = rows.sparkSession
-    max_keys = 2 * shuffle_partitions(spark)
-    counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
-    largest = dict(counts.orderBy(F.desc("count"), "hash").limit(max_keys + 1).collect())
-    piece_rows = max(largest.pop(None, 0) / max_keys, _MIN_PIECE_ROWS)
-    found = [(key, math.ceil(n / piece_rows)) for key, n in largest.items() if n > piece_rows]
-    if not found:
-        return None
-    return small_table(spark, found, StructType.fromDDL("_key_hash bigint, _pieces bigint"))
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    half_share = F.sum("count") / (2 * shuffle_partitions(spark))
+    piece_rows = counts.agg(F.greatest(half_share, F.lit(_MIN_PIECE_ROWS))).scalar()
+    pieces = counts.select("_key_hash", F.ceil(F.col("count") / piece_rows).alias("_pieces"))
+    found = pieces.where(F.col("_pieces") > 1).collect()
+    return small_table(spark, found, pieces.schema) if found else None
 
 
 def spread_join(
