@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.randomness import DEFAULT_SEED, uniform
 from riskloom.llm.documents import doc_key, keep_documents
 from riskloom.llm.ngram_model import NgramModel
+from riskloom.llm.text import small_batches
 from riskloom.operators.ordering import slice_by_value, values_at_positions
 from riskloom.runtime import materialize
 
@@ -39,11 +40,12 @@ def resample_by_importance(
     """
     passages = F.greatest(F.col("ratio.n_grams") / passage_grams, F.lit(1.0))
     draw = F.greatest(uniform("gumbel", seed, "doc_key"), F.lit(2.0**-54))
-    weighted = materialize(
-        docs.select("doc_id", doc_key(), model.score().alias("ratio"))
-        .select("doc_id", "doc_key", (F.col("ratio.log_ratio") / passages).alias("log_weight"))
-        .withColumn("gumbel_key", F.col("log_weight") - F.log(-F.log(draw)))
-    )
+    with small_batches(docs.sparkSession):
+        weighted = materialize(
+            docs.select("doc_id", doc_key(), model.score().alias("ratio"))
+            .select("doc_id", "doc_key", (F.col("ratio.log_ratio") / passages).alias("log_weight"))
+            .withColumn("gumbel_key", F.col("log_weight") - F.log(-F.log(draw)))
+        )
     if k is None:
         threshold = model.best_threshold(weighted, "log_weight", _WEIGHT_STEP)
         k = weighted.where(F.col("log_weight") >= threshold).count()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.randomness import DEFAULT_SEED, random_below
 from riskloom.llm.documents import bounded_sample
 from riskloom.llm.skew import spread_join
-from riskloom.llm.text import segments, text_bytes
+from riskloom.llm.text import segments, small_batches, text_bytes
 from riskloom.runtime import materialize
 
 DEFAULT_BUCKET_BITS = 16
@@ -67,15 +67,16 @@ class NgramModel:
             materialize(bounded_sample(drawn, max_target_documents, "target", "doc_id"))
         )
         count = partial(_count_ngrams, bucket_bits=bucket_bits)
-        totals = (
+        per_bucket = (
             docs.select("doc_id", text_bytes().alias("data"))
             .join(target, "doc_id", "left")
             .select("data", F.col("is_good").isNotNull().alias("is_target"))
             .mapInArrow(count, "bucket bigint, other bigint, target bigint")
             .groupBy("bucket")
             .agg(F.sum("other").alias("other"), F.sum("target").alias("target"))
-            .toArrow()
         )
+        with small_batches(docs.sparkSession):
+            totals = per_bucket.toArrow()
         other_counts, target_counts = np.zeros((2, 1 << bucket_bits))
         other_counts[totals["bucket"].to_numpy()] = totals["other"].to_numpy()
         target_counts[totals["bucket"].to_numpy()] = totals["target"].to_numpy()

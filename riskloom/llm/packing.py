@@ -9,7 +9,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import islice
+from itertools import islice, tee
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskloom.llm.text import text_bytes
+from riskloom.llm.text import small_batches, text_bytes
 from riskloom.llm.vocabulary import ID_TYPE, Vocabulary
 from riskloom.runtime import materialize
 
@@ -70,10 +70,9 @@ def pack_documents(
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
-        for batch in batches:
-            encoded = vocabulary.encode(text.as_py() for text in batch["data"])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
-                yield _Piece(doc_id, len(ids) // ID_TYPE.itemsize + 1, 0, memoryview(ids + end))
+        rows, ahead = tee(row for batch in batches for row in batch.to_pylist())
+        for row, ids in zip(rows, vocabulary.encode(row["data"] for row in ahead), strict=True):
+            yield _Piece(row["doc_id"], len(ids) // ID_TYPE.itemsize + 1, 0, memoryview(ids + end))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = windows(open_windows).pack(whole_documents(batches))
@@ -89,7 +88,8 @@ def pack_documents(
 
     schema = from_arrow_schema(_PIECES)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("data"))
-    pieces = materialize(texts.mapInArrow(pack_partition, schema))
+    with small_batches(docs.sparkSession):
+        pieces = materialize(texts.mapInArrow(pack_partition, schema))
     partition = F.shiftright("sequence_id", _COUNTER_BITS + 1)
     merged = (
         pieces.where("is_leftover")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.components import connected_components, join_sets
 from riskloom.llm.documents import doc_key, keep_documents
 from riskloom.llm.skew import spread_join
-from riskloom.llm.text import segments, text_bytes
+from riskloom.llm.text import segments, small_batches, text_bytes
 from riskloom.operators.joins import Lookup
 from riskloom.runtime import materialize
 
@@ -44,7 +44,8 @@ def find_near_copies(
     the fingerprint 0 and are linked like any other. A null id ranks after all others, a tie goes
     to the smallest `doc_key`, and rows that repeat both id and text get the same verdict.
     """
-    rows = materialize(docs.select("doc_id", doc_key(), fingerprint(shingle_words)))
+    with small_batches(docs.sparkSession):
+        rows = materialize(docs.select("doc_id", doc_key(), fingerprint(shingle_words)))
     components = connected_components(link_fingerprints(rows, max_distance, max_bucket))
     linked = spread_join(
         rows, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left"

@@ -3,14 +3,16 @@
 import re
 import string
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Words are parted by ASCII white space only, which is also how `bytes.split` parts them.
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SPACE = re.compile(rb"\s")
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def whole_text() -> Column:
@@ -42,3 +44,18 @@ def segments(data: bytes, size: int = 1 << 20) -> Iterator[bytes]:
         yield data[start : space.start()]
         start = space.start()
     yield data[start:]
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside hand their texts to Python a few megabytes at a time.
+
+    Spark's default batch is sized for narrow rows. With documents, the executor and its workers
+    each hold hundreds of megabytes outside the heap, and keep them for later stages.
+    """
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)

@@ -55,7 +55,7 @@ def url_path(url: Column) -> Column:
 
 def url_tokens(url: Column) -> Column:
     """The distinct words of a URL, each marked with its part, sorted and joined by spaces."""
-    query = F.regexp_extract(F.coalesce(url, F.lit("")), r"://[^?#]*\?([^#]*)", 1)
+    query = F.regexp_extract(F.coalesce(url, F.lit("")), "://[^?#]*([^#]*)", 1)
 
     def words(part: str, text: Column) -> Column:
         found = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)

@@ -4,7 +4,7 @@ import copy
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -19,11 +19,8 @@ from riskloom.llm.text import segments
 # Token ids are passed around as bytes, each id a little-endian unsigned 32-bit integer.
 ID_TYPE = np.dtype("<u4")
 
-# Together these keep a worker's memory of words under about 200 MB.
-_MAX_KNOWN_WORDS = 1_300_000
-_MAX_KNOWN_WORD_BYTES = 32
-
-_BYTES_AT_ONCE = 4 << 20
+_MAX_KNOWN_BYTES = 32 << 20
+_BYTES_AT_ONCE = 2 << 20
 _WORDS_PER_CALL = 128
 _SEPARATOR = "\n"
 _PROBE = "It's  two\twords,\n\n12 of them! (über ΟΔΟΣ 漢字) a.b... 'll do ".encode()
@@ -34,8 +31,8 @@ class Vocabulary:
     """A tokenizer of the `tokenizers` library, which neither truncates, pads nor adds tokens."""
 
     shared_tokenizer: Broadcast
-    # A tokenizer that marks the ends of words, and the ids of the words met so far. Each Python
-    # worker unpacks a broadcast once, so what it learns about words outlives a task.
+    # A tokenizer that marks the ends of words, and batches of the words met so far with their ids.
+    # Each Python worker unpacks a broadcast once, so what it learns about words outlives a task.
     shared_words: Broadcast | None
 
     @classmethod
@@ -57,10 +54,10 @@ class Vocabulary:
             return cls(share(tokenizer), None)
         separating = copy.deepcopy(tokenizer)
         separating.add_special_tokens([_SEPARATOR])
-        (ids,) = _encode_by_word([_PROBE], separating, {})
+        (ids,) = _encode_by_word([_PROBE], separating, [])
         if ids != _encode_whole(_PROBE, tokenizer).tobytes():
             raise ValueError(f"{name} does not encode words independently of each other")
-        return cls(share(tokenizer), share((separating, {})))
+        return cls(share(tokenizer), share((separating, [])))
 
     @property
     def tokenizer(self) -> Tokenizer:
@@ -93,34 +90,35 @@ def _encode_whole(data: bytes, tokenizer: Tokenizer) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
-def _encode_by_word(texts: list[bytes], separating: Tokenizer, known: dict) -> list[bytes]:
+def _encode_by_word(
+    texts: list[bytes], separating: Tokenizer, known: list[pa.RecordBatch]
+) -> list[bytes]:
     spaced = pc.replace_substring_regex(pa.array(texts, "binary"), "([A-Za-z])([.,:;!?])", r"\1 \2")
     words = pc.ascii_split_whitespace(spaced.view("string"))
     coded = words.flatten().view("binary").dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    ids = pa.array(_look_up(distinct, separating, known), "binary").take(coded.indices)
+    ids = _look_up(coded.dictionary, separating, known).take(coded.indices)
     return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
 
-def _look_up(words: list[bytes], separating: Tokenizer, known: dict) -> list[bytes]:
-    """The ids of distinct words; the tokenizer is asked only about those that are not known."""
-    found = list(map(known.get, words))
-    missing = [n for n, ids in enumerate(found) if ids is None]
-    for start in range(0, len(missing), _WORDS_PER_CALL):
-        asked = missing[start : start + _WORDS_PER_CALL]
-        for n, ids in zip(asked, _encode_apart([words[n] for n in asked], separating), strict=True):
-            found[n] = ids
-            if len(words[n]) <= _MAX_KNOWN_WORD_BYTES:
-                known[words[n]] = ids
-    if len(known) > _MAX_KNOWN_WORDS:
+def _look_up(words: pa.Array, separating: Tokenizer, known: list[pa.RecordBatch]) -> pa.Array:
+    """The ids of distinct words. Only those that are not `known` are encoded, and added to it."""
+    table = pa.Table.from_batches(known, pa.schema({"word": pa.binary(), "ids": pa.binary()}))
+    found = table.filter(pc.is_in(table["word"], words))
+    new = words.filter(pc.invert(pc.is_in(words, found["word"])))
+    known.append(pa.record_batch([new, _encode_apart(new.to_pylist(), separating)], table.schema))
+    found = pa.Table.from_batches([*found.to_batches(), known[-1]])
+    if table.nbytes + known[-1].nbytes > _MAX_KNOWN_BYTES:
         # Common words were met early, so the latest ones make room.
-        for _ in range(len(known) - _MAX_KNOWN_WORDS * 3 // 4):
-            known.popitem()
-    return found
-
-
-def _encode_apart(words: list[bytes], separating: Tokenizer) -> list[bytes]:
-    ids = _encode_whole(_SEPARATOR.encode().join([b"", *words, b""]), separating)
-    marks = ID_TYPE.itemsize * np.flatnonzero(ids == separating.token_to_id(_SEPARATOR))
-    data = ids.tobytes()
-    return [data[before + ID_TYPE.itemsize : after] for before, after in pairwise(marks.tolist())]
+        del known[len(known) * 3 // 4 :]
+    return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+
+def _encode_apart(words: list[bytes], separating: Tokenizer) -> pa.Array:
+    separator = _SEPARATOR.encode()
+    runs = (words[n : n + _WORDS_PER_CALL] for n in range(0, len(words) + 1, _WORDS_PER_CALL))
+    ids = np.concatenate([_encode_whole(separator.join([*run, b""]), separating) for run in runs])
+    is_end = ids == separating.token_to_id(_SEPARATOR)
+    ends = np.flatnonzero(is_end) - np.arange(len(words))
+    offsets = np.concatenate([[0], ends * ID_TYPE.itemsize], dtype=np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[~is_end])]
+    return pa.Array.from_buffers(pa.binary(), len(words), buffers)

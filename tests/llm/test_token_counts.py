@@ -46,13 +46,13 @@ def test_very_long_texts_that_share_an_id_are_counted_apart(spark, library_ids):
 
 
 def test_encoding_by_word_gives_the_same_ids_in_bounded_memory(spark, library_ids, monkeypatch):
-    monkeypatch.setattr(vocabulary, "_MAX_KNOWN_WORDS", 100)
+    monkeypatch.setattr(vocabulary, "_MAX_KNOWN_BYTES", 100_000)
     monkeypatch.setattr(vocabulary, "_BYTES_AT_ONCE", 5000)
     by_word, texts = recipe.vocabulary(spark), [*AWKWARD_TEXTS[1:], *map(jumble, range(300))]
     texts.append(prose(250_000))
     for text, ids in zip(texts, by_word.encode(map(str.encode, texts)), strict=True):
         assert np.frombuffer(ids, ID_TYPE).tolist() == library_ids(text)
-    assert 0 < len(by_word.shared_words.value[1]) <= 100
+    assert 0 < sum(batch.nbytes for batch in by_word.shared_words.value[1]) <= 100_000
 
 
 def test_a_tokenizer_that_keeps_spaces_is_not_used_by_word(spark):
