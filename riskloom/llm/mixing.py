@@ -3,7 +3,8 @@
 Each source is given a target in words. As many whole copies of the source as fit into it are
 certain. For the rest, every document has an inclusion probability of its own, and is ranked by the
 odds of a uniform draw divided by its inclusion odds. The sample is the head of that ranking. Its
-size is fixed beforehand, in words, so a source misses its target by half a document at most.
+size is fixed beforehand, in words, so a source misses its target by half a document at most. As that
+document may be a huge one, the cut is then moved for those that are no longer than the miss.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -23,6 +24,8 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 _SOURCE = ["source_key"]
 _ALMOST_NEVER = 2.0**-53
+# Ahead of any rank that chances of `_ALMOST_NEVER` or more can give.
+_FIRST_RANK = -100.0
 
 
 def weights_by_name(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
@@ -96,7 +99,7 @@ class Mixer:
         return measured.withColumn("appeal", F.ceil(F.pow("size", self.size_power)))
 
     def _plan(self, measured: DataFrame) -> Lookup:
-        """Per source: its `target`, `whole_copies`, and the `last_rank` that is drawn."""
+        """Per source: its `target`, `whole_copies`, and the last ranks that are drawn."""
         sizes = measured.groupBy(*_SOURCE, "source").agg(
             F.sum("size").alias("source_size"),
             F.sum(F.col("size").cast("decimal(19)") * F.col("appeal")).alias("appeal_mass"),
@@ -114,22 +117,17 @@ class Mixer:
             ),
             _SOURCE,
         )
-        # Ranks are logistic noise, so no slice holds more than a quarter of a task's share.
-        slices_per_unit = shuffle_partitions(measured.sparkSession)
-        ranked = materialize(
-            sources.join(measured)
-            .where((F.col("words_to_draw") > 0) & (F.col("size") > 0))
-            .groupBy(*_SOURCE, "words_to_draw", _rank().alias("rank"))
-            .agg(F.sum("size").alias("size"))
-            .withColumn(SLICE, F.floor(F.col("rank") * slices_per_unit))
-        )
-        last_ranks = (
-            running_totals(ranked, _SOURCE, "rank", ["size"])
-            .where(F.col("running_size") - F.col("size") / 2 <= F.col("words_to_draw"))
-            .groupBy(*_SOURCE)
-            .agg(F.max("rank").alias("last_rank"))
-        )
-        return Lookup.computed(sources.table.join(last_ranks, _SOURCE, "left"), _SOURCE)
+        is_candidate = (F.col("words_to_draw") > 0) & (F.col("size") > 0)
+        candidates = sources.join(measured).where(is_candidate)
+        cuts = Lookup.computed(_cut(candidates, _rank()), _SOURCE)
+        short_cuts = _cut(
+            cuts.join(candidates, keys_from=measured).where(
+                _is_short() | (_rank() <= F.col("last_rank"))
+            ),
+            F.when(_is_short(), _rank()).otherwise(_FIRST_RANK),
+        ).select(*_SOURCE, F.col("last_rank").alias("last_short_rank"))
+        plan = sources.table.join(cuts.table, _SOURCE, "left").join(short_cuts, _SOURCE, "left")
+        return Lookup.computed(plan, _SOURCE)
 
     def _add_targets(self, sources: DataFrame) -> DataFrame:
         """Share the words out by weight, and reshare what exceeds a limit until nothing does."""
@@ -162,6 +160,32 @@ def _rank() -> Column:
     return log_odds(F.col("draw")) - log_odds(F.col("appeal") * F.col("chance_per_appeal"))
 
 
+def _cut(candidates: DataFrame, rank: Column) -> DataFrame:
+    """Per source: the `last_rank` of the head that is nearest `words_to_draw`, and its `miss`."""
+    # Ranks are logistic noise, so no slice holds more than a quarter of a task's share.
+    slices_per_unit = shuffle_partitions(candidates.sparkSession)
+    ranked = materialize(
+        candidates.groupBy(*_SOURCE, "words_to_draw", rank.alias("rank"))
+        .agg(F.sum("size").alias("size"))
+        .withColumn(SLICE, F.floor(F.col("rank") * slices_per_unit))
+    )
+    is_drawn = F.col("running_size") - F.col("size") / 2 <= F.col("words_to_draw")
+    drawn_words = F.sum(F.when(is_drawn, F.col("size")).otherwise(0))
+    return (
+        running_totals(ranked, _SOURCE, "rank", ["size"])
+        .groupBy(*_SOURCE)
+        .agg(
+            F.max(F.when(is_drawn, F.col("rank"))).alias("last_rank"),
+            F.abs(drawn_words - F.max("words_to_draw")).alias("miss"),
+        )
+    )
+
+
+def _is_short() -> Column:
+    return F.col("size") <= F.col("miss")
+
+
 def _copies() -> Column:
-    is_drawn = F.coalesce(_rank() <= F.col("last_rank"), F.lit(False))
+    last_rank = F.when(_is_short(), F.col("last_short_rank")).otherwise(F.col("last_rank"))
+    is_drawn = F.coalesce(_rank() <= last_rank, F.lit(False))
     return F.when(F.col("size") > 0, F.col("whole_copies") + is_drawn.cast("long")).otherwise(0)

@@ -63,6 +63,16 @@ def test_inclusion_follows_the_unequal_probabilities(spark):
     assert [drawn[1] / 3000, drawn[4] / 3000] == pytest.approx([0.1, 0.4], abs=0.02)
 
 
+def test_short_documents_make_up_for_a_huge_one_at_the_cut(spark):
+    docs = spark.range(30 * 205).selectExpr(
+        "id doc_id", "repeat('w ', if(id < 30 * 5, 1000, 50)) text", "string(id % 30) source"
+    )
+    mixer = Mixer(weights_by_name({}, default=1), total_share=1.45)
+    totals = mixer.report(docs).groupBy("source", "target").sum("taken").collect()
+    assert len(totals) == 30
+    assert all(abs(taken - target) <= 50 for _, target, taken in totals)
+
+
 def test_repeated_rows_are_drawn_together_and_unweighted_sources_go(spark):
     rows = [(n, prose(5, n), "wanted" if n < 40 else None) for n in range(50)] * 2
     mixer = replace(recipe.MIXER, weighting=weights_by_name({"wanted": 1}), total_share=0.4)
