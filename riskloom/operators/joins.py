@@ -28,7 +28,7 @@ def row_bytes(table: DataFrame) -> Column:
     """The memory that a row takes up in a broadcast. Its structs and arrays must hold numbers."""
     sizes = [f"{24 + 8 * len(table.columns)}L"]
     for field in table.schema:
-        if isinstance(field.dataType, T.StringType):
+        if isinstance(field.dataType, T.StringType | T.BinaryType):
             sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, T.StructType):
             sizes.append(f"{16 * len(field.dataType)}")

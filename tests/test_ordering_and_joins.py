@@ -110,3 +110,8 @@ def test_a_key_with_half_the_rows_is_found_and_spread(spark):
     table = Lookup.stored(spark.range(-1, 10).select(F.col("id").alias("key"), "id"), ["key"])
     with settings(spark, {MAX_BROADCAST_BYTES: "-1"}):
         assert largest_task_share(table.join(rows)) < 0.25
+
+
+def test_binary_values_count_towards_the_size_of_a_lookup(spark):
+    table = spark.range(10).selectExpr("id", "binary(repeat('x', 5000)) AS block")
+    assert Lookup.stored(table, ["id"]).n_bytes > 50_000
