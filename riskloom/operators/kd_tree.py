@@ -42,7 +42,7 @@ class KdTree:
         return boxes
 
     def boxes_per_point(
-        self, points: np.ndarray, radius: np.ndarray, skipped: int
+        self, points: np.ndarray, radius: np.ndarray, skipped: int = -1
     ) -> list[np.ndarray]:
         """For each point, the boxes within its radius other than the `skipped` one."""
         boxes, members = zip(*self.boxes_within(points, radius), strict=True)

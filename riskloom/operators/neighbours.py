@@ -2,15 +2,17 @@
 
 Space is cut into cells of similar population. A point first finds neighbours in its own cell, which
 bounds how far the true ones can be, and then asks only the other cells that lie within that bound.
+Only a bounded number of regions is drawn centrally; if they hold too much, tasks cut each again.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.randomness import DEFAULT_SEED, uniform
@@ -28,9 +30,11 @@ DEFAULT_NEIGHBOURS = 5
 APPROXIMATE_REACH = 0.5
 
 _CELL_POINTS = 4096
-# These two bound the sample that the cells are drawn from, to about a million points.
-_MAX_CELLS = 65_536
+# These two bound the sample that the regions are drawn from, to about a million points.
+_MAX_REGIONS = 65_536
 _SAMPLE_PER_CELL = 16
+# A radius that reaches no cell but the one that a point lies in.
+_OWN_CELL_ONLY = -1.0
 
 
 def as_point(columns: Sequence[str]) -> Column:
@@ -46,6 +50,7 @@ def nearest_neighbours(
     reach: float = 1.0,
     row_id: str = "tx_id",
     cell_points: int = _CELL_POINTS,
+    max_regions: int = _MAX_REGIONS,
 ) -> DataFrame:
     """`neighbour_rank`, `neighbour_id` and `neighbour_distance` of each row's `k` nearest others.
 
@@ -59,7 +64,8 @@ def nearest_neighbours(
         .withColumn("is_crowded", F.count("*").over(Window.partitionBy("point")) > k)
         .drop("copy_no")
     )
-    pairs = _equal_pairs(points, sites).unionByName(_searched_pairs(sites, k, reach, cell_points))
+    cells = _Cells.draw(sites, cell_points, max_regions)
+    pairs = _equal_pairs(points, sites).unionByName(_searched_pairs(sites, cells, k, reach))
     others = pairs.where(F.col("id") != F.col("neighbour_id"))
     return top_k(others, ["id"], ["distance", "neighbour_id"], k, "neighbour_rank").select(
         F.col("id").alias(row_id),
@@ -69,6 +75,69 @@ def nearest_neighbours(
     )
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """Space cut into `regions`. Each is one cell, or is cut again by its part of the `sample`.
+
+    Samples only balance the cells: every point of space lies in exactly one.
+    """
+
+    regions: KdTree
+    sample: DataFrame | None
+    cell_points: int
+
+    @classmethod
+    def draw(cls, sites: DataFrame, cell_points: int, max_regions: int) -> "_Cells":
+        n_sites = sites.count()
+        n_cells = math.ceil(n_sites / cell_points)
+
+        def sample_for(n_parts: int) -> DataFrame:
+            is_drawn = uniform("cells", DEFAULT_SEED, "id") * n_sites < n_parts * _SAMPLE_PER_CELL
+            return sites.where(is_drawn).select("id", "point")
+
+        drawn = sample_for(min(n_cells, max_regions)).toArrow().sort_by("id")["point"].to_numpy()
+        regions = KdTree(np.array(list(drawn)), _SAMPLE_PER_CELL)
+        if n_cells <= max_regions:
+            return cls(regions, None, cell_points)
+        return cls(regions, materialize(_in_regions(sample_for(n_cells), regions)), cell_points)
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add the `cell` that each row's `point` lies in."""
+        return self.within(_in_regions(rows, self.regions), F.lit(_OWN_CELL_ONLY))
+
+    def within(self, rows: DataFrame, radius: Column) -> DataFrame:
+        """For rows whose `cell` names a region: a row for each of its cells within the radius."""
+        if self.sample is None:
+            return rows
+
+        def cut_region(visitors: pd.DataFrame, sample: pd.DataFrame) -> pd.DataFrame:
+            if visitors.empty:
+                return pd.DataFrame()
+            tree = KdTree(np.array(list(sample.sort_values("id")["point"])), _SAMPLE_PER_CELL)
+            points, radii = np.stack(visitors["point"]), visitors["radius"].to_numpy()
+            return visitors.assign(boxes=tree.boxes_per_point(points, radii))
+
+        rows = rows.withColumn("radius", radius)
+        visitors, sample = _in_even_groups(rows, self.sample, self.cell_points)
+        schema = f"{visitors.schema.toNullable().toDDL()}, boxes array<int>"
+        return (
+            _by_group(visitors)
+            .cogroup(_by_group(sample))
+            .applyInPandas(cut_region, schema)
+            .withColumn("box", F.explode("boxes"))
+            .withColumn("cell", F.shiftleft(F.col("cell") + 1, 32) + F.col("box"))
+            .drop("radius", "group", "n_groups", "boxes", "box")
+        )
+
+
+def _in_regions(rows: DataFrame, regions: KdTree) -> DataFrame:
+    @F.pandas_udf("bigint")
+    def region_of(point: pd.Series) -> pd.Series:
+        return pd.Series(regions.home(np.stack(point)), dtype="int64")
+
+    return rows.withColumn("cell", region_of("point"))
+
+
 def _equal_pairs(points: DataFrame, sites: DataFrame) -> DataFrame:
     """Rows that share their point with k others or more need no search."""
     crowds = sites.where("is_crowded").groupBy("point").agg(F.collect_list("id").alias("ids"))
@@ -79,20 +148,15 @@ def _equal_pairs(points: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def _searched_pairs(sites: DataFrame, k: int, reach: float, cell_points: int) -> DataFrame:
+def _searched_pairs(sites: DataFrame, cells: _Cells, k: int, reach: float) -> DataFrame:
     """The k + 1 nearest sites in every cell that can hold a neighbour; one is the site itself."""
-    cells = _draw_cells(sites, cell_points)
-    tasks = shuffle_partitions(sites.sparkSession)
-
-    @F.pandas_udf("int")
-    def cell_of(point: pd.Series) -> pd.Series:
-        return pd.Series(cells.home(np.stack(point)))
+    regions = cells.regions
 
     def search_own_cell(cell: pd.DataFrame) -> pd.DataFrame:
         points, unbounded = np.stack(cell["point"]), np.full(len(cell), np.inf)
         ids, distances = nearest(points, points, cell["id"].to_numpy(), k + 1, unbounded)
         bound = distances[:, -1]
-        other_cells = cells.boxes_per_point(points, bound * reach, skipped=cell["cell"].iloc[0])
+        other_cells = regions.boxes_per_point(points, bound * reach, skipped=cell["cell"].iloc[0])
         return cell.assign(
             ids=list(ids), distances=list(distances), bound=bound, other_cells=other_cells
         )
@@ -107,25 +171,26 @@ def _searched_pairs(sites: DataFrame, k: int, reach: float, cell_points: int) ->
 
     found = "ids array<bigint>, distances array<double>"
     at_home = materialize(
-        sites.withColumn("cell", cell_of("point"))
-        .repartition(tasks, "cell")
+        cells.place(sites)
+        .repartition(shuffle_partitions(sites.sparkSession), "cell")
         .groupBy("cell")
         .applyInPandas(
             search_own_cell,
-            f"id bigint, point array<double>, is_crowded boolean, cell int, {found},"
+            f"id bigint, point array<double>, is_crowded boolean, cell bigint, {found},"
             " bound double, other_cells array<int>",
         )
     )
     searching = at_home.where(~F.col("is_crowded"))
+    region = F.explode(F.col("other_cells").cast("array<bigint>")).alias("cell")
+    visits = searching.select("id", "point", "bound", F.col("cell").alias("home"), region)
     visitors, hosts = _in_even_groups(
-        searching.select("id", "point", "bound", F.explode("other_cells").alias("cell")),
+        cells.within(visits, F.col("bound") * reach).where("cell != home").drop("home"),
         at_home.select("id", "point", "cell"),
-        cell_points,
+        cells.cell_points,
     )
     elsewhere = (
-        visitors.repartition(tasks, "cell", "group")
-        .groupBy("cell", "group")
-        .cogroup(hosts.repartition(tasks, "cell", "group").groupBy("cell", "group"))
+        _by_group(visitors)
+        .cogroup(_by_group(hosts))
         .applyInPandas(search_other_cell, f"id bigint, {found}")
     )
     return (
@@ -136,13 +201,9 @@ def _searched_pairs(sites: DataFrame, k: int, reach: float, cell_points: int) ->
     )
 
 
-def _draw_cells(sites: DataFrame, cell_points: int) -> KdTree:
-    """Cut space by a bounded sample. The sample only balances the cells: every site gets one."""
-    n_sites = sites.count()
-    wanted = min(math.ceil(n_sites / cell_points), _MAX_CELLS) * _SAMPLE_PER_CELL
-    sample = sites.where(uniform("cells", DEFAULT_SEED, "id") * n_sites < wanted)
-    points = sample.select("id", "point").toArrow().sort_by("id")["point"].to_numpy()
-    return KdTree(np.array(list(points)), _SAMPLE_PER_CELL)
+def _by_group(rows: DataFrame) -> GroupedData:
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(tasks, "cell", "group").groupBy("cell", "group")
 
 
 def _in_even_groups(

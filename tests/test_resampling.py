@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskloom.operators.kd_tree import nearest
-from riskloom.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
+from riskloom.operators.neighbours import APPROXIMATE_REACH, _Cells, nearest_neighbours
 from riskloom.operators.resampling import oversample, smote, undersample
 from riskloom.schemas import MEASURES
 from tests.support import by_key, messy_records, transactions
@@ -71,6 +71,21 @@ def test_neighbours_are_exact_across_cells(spark, crowded, cell_points):
         assert distances == pytest.approx(distances_from(points, tx_id)[:5])
 
 
+@pytest.mark.parametrize("max_regions", [1, 4])
+def test_neighbours_are_exact_when_regions_are_cut_again(spark, crowded, max_regions):
+    rows, points = transactions(spark, crowded), points_of(crowded)
+    found = nearest_neighbours(rows, MEASURES, cell_points=30, max_regions=max_regions)
+    for tx_id, distances in neighbour_lists(found, points).items():
+        assert distances == pytest.approx(distances_from(points, tx_id)[:5])
+
+
+def test_cells_stay_small_beyond_the_limit_of_regions(spark):
+    sites = spark.range(20_000).select("id", F.array(F.sin("id"), F.sqrt("id")).alias("point"))
+    placed = _Cells.draw(sites, cell_points=200, max_regions=4).place(sites)
+    sizes = [row["count"] for row in placed.groupBy("cell").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 3 * 200
+
+
 def test_approximate_neighbours_are_nearly_all_true_and_repeatable(spark, crowded, any_size):
     rows, points = transactions(spark, crowded), points_of(crowded)
     found, again = (
