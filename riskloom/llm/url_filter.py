@@ -3,17 +3,22 @@
 FP-growth finds the combinations of URL tokens that are frequent among blocked URLs. Those with
 enough support and confidence become rules (Liu, Hsu and Ma, 1998). An inverted index files each
 rule under its rarest token, so a URL meets only the few rules that it might satisfy.
+
+FP-growth lists all 2 ** n combinations of n tokens that are frequent together. The combinations in
+long URLs are therefore counted level by level, which can stop wherever no new rule can follow.
 """
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+import itertools
+import math
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import bounded_sample
 from riskloom.llm.text import lower_ascii
 from riskloom.operators.joins import Lookup
 from riskloom.runtime import materialize, shuffle_partitions
@@ -31,8 +36,9 @@ SPAM_WORDS = (
 DEFAULT_MIN_SUPPORT = 0.001
 DEFAULT_MIN_COUNT = 3
 DEFAULT_MIN_CONFIDENCE = 0.95
-DEFAULT_MAX_MINED_URLS = 1_000_000
-DEFAULT_MAX_MINED_TOKENS = 10
+
+# Longer baskets are searched level by level. The rules are the same on either route.
+_FP_GROWTH_TOKENS = 10
 
 
 class SiteRule(NamedTuple):
@@ -88,52 +94,60 @@ class AssociationRules:
         min_support: float = DEFAULT_MIN_SUPPORT,
         min_count: int = DEFAULT_MIN_COUNT,
         min_confidence: float = DEFAULT_MIN_CONFIDENCE,
-        max_mined_urls: int = DEFAULT_MAX_MINED_URLS,
-        max_mined_tokens: int = DEFAULT_MAX_MINED_TOKENS,
     ) -> "AssociationRules":
         """Learn from a table of `url` and `is_blocked`, ignoring rows with a null.
 
         A rule must cover `min_support` of the blocked URLs and `min_count` of them at least, and
         `min_confidence` of all URLs that it covers must be blocked. A rule that only narrows
-        another is dropped.
-
-        Support and confidence are counted on all labels and whole URLs. The candidates come from at
-        most `max_mined_urls` blocked URLs, and from the `max_mined_tokens` most telling tokens of
-        each, because n tokens that always occur together make 2 ** n frequent combinations.
+        another is dropped. Every such rule is found, from all labels and all tokens of each URL.
         """
         baskets = materialize(
             labelled.select("url", "is_blocked")
             .dropna()
-            .select("url", "is_blocked", url_tokens(F.col("url")).alias("tokens"))
+            .groupBy(url_tokens(F.col("url")).alias("tokens"))
+            .agg(F.count_if("is_blocked").alias("support"), F.count("*").alias("n_urls"))
         )
-        blocked = baskets.where("is_blocked")
-        n_blocked = blocked.count()
-        needed = max(min_count, min_support * n_blocked, 1)
-        figures = [
-            F.count_if("is_blocked").alias("support"),
-            F.avg(F.col("is_blocked").cast("int")).alias("confidence"),
-        ]
+        n_blocked, n_urls = (total or 0 for total in baskets.agg(*_totals()).first())
+        needed = math.ceil(max(min_count, min_support * n_blocked, 1))
+        is_frequent, is_confident = F.col("support") >= needed, _confidence() >= min_confidence
+        # A 128-bit digest of the set of baskets that hold a token.
+        cover = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "tokens")) for half in range(2)))
         frequent = Lookup.computed(
             _by_token(baskets, "tokens")
             .groupBy("token")
-            .agg(*figures, F.count("*").alias("n_urls"))
-            .where(F.col("support") >= needed),
+            .agg(*_totals(), cover.alias("cover"))
+            .where(is_frequent),
             ["token"],
         )
-        mined = bounded_sample(blocked, max_mined_urls, "mined urls", "url")
-        candidates = _candidates(mined, frequent, needed / max(n_blocked, needed), max_mined_tokens)
+        # A longer rule has no use for a token that is a rule by itself, or is in every allowed URL.
+        # Tokens that always occur together are interchangeable, so one is mined for all of them.
+        twins = materialize(
+            frequent.table.where(~is_confident & (_n_allowed() < n_urls - n_blocked))
+            .groupBy("support", "n_urls", "cover")
+            .agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
+            .select("token", "twins")
+        )
+        mined = materialize(_baskets_of(baskets, twins.select("token")))
+        candidates = reduce(
+            DataFrame.union,
+            _candidates_in_long_baskets(mined, is_frequent, is_confident),
+            _candidates_in_short_baskets(mined, needed),
+        )
         confident = materialize(
-            _satisfied(baskets.drop("url"), candidates)
+            _satisfied(mined, _indexed(candidates, frequent))
             .groupBy("rule", "token")
-            .agg(*figures)
-            .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
+            .agg(*_totals())
+            .where(is_frequent & is_confident)
         )
         narrower = (
             _satisfied(confident.select(F.col("rule").alias("tokens")), confident)
             .where(F.col("tokens") != F.col("rule"))
             .select(F.col("tokens").alias("rule"))
         )
-        return cls(materialize(confident.join(narrower, "rule", "left_anti")))
+        figures = ["support", _confidence().alias("confidence")]
+        alone = frequent.table.where(is_confident).select(F.col("token").alias("rule"), *figures)
+        longer = materialize(confident.join(narrower, "rule", "left_anti").select("rule", *figures))
+        return cls(_indexed(alone.union(_with_twins(longer, twins)), frequent))
 
 
 def judge_urls(
@@ -184,25 +198,130 @@ def _longest_site_rule(rules: Sequence[SiteRule]) -> Column:
     return F.coalesce(*map(if_fits, ordered), no_rule)
 
 
-def _candidates(
-    blocked: DataFrame, frequent: Lookup, min_support: float, max_tokens: int
-) -> DataFrame:
-    """The frequent combinations in blocked URLs, each as a `rule` with its rarest `token`."""
-    most_telling = F.sort_array(F.collect_set(F.struct(-F.col("confidence"), "token"))).token
-    baskets = (
-        frequent.join(_by_token(blocked.groupBy("tokens").count(), "tokens"), "inner")
-        .groupBy("tokens", "count")
-        .agg(F.slice(most_telling, 1, max_tokens).alias("items"))
-        .select(F.explode(F.array_repeat("items", F.col("count").cast("int"))).alias("items"))
+def _totals() -> list[Column]:
+    """How many blocked URLs, and how many URLs in all, a group of baskets stands for."""
+    return [F.sum(name).alias(name) for name in ("support", "n_urls")]
+
+
+def _confidence() -> Column:
+    return F.col("support") / F.col("n_urls")
+
+
+def _n_allowed() -> Column:
+    return F.col("n_urls") - F.col("support")
+
+
+def _baskets_of(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct baskets of `wanted` tokens. A blocked one of many tokens `is_long`."""
+    is_long = (F.col("support") > 0) & (F.size(F.split("tokens", " ")) > _FP_GROWTH_TOKENS)
+    return (
+        Lookup.stored(wanted, ["token"])
+        .join(_by_token(baskets, "tokens"), "left_semi")
+        .groupBy(*baskets.columns)
+        .agg(F.sort_array(F.collect_list("token")).alias("items"))
+        .groupBy(F.array_join("items", " ").alias("tokens"))
+        .agg(*_totals())
+        .withColumn("is_long", is_long)
+    )
+
+
+def _candidates_in_short_baskets(baskets: DataFrame, needed: int) -> DataFrame:
+    """As a `rule`, each combination that is frequent without the help of any long basket."""
+    # With `needed` copies, all of a basket's combinations are frequent already.
+    copies = F.explode(F.sequence(F.lit(1), F.least("support", F.lit(needed))))
+    short = materialize(
+        baskets.where((F.col("support") > 0) & ~F.col("is_long"))
+        .withColumn("copy_no", copies)
+        .select(F.split("tokens", " ").alias("items"))
     )
     # FP-growth rounds its count up, so the share is given a hair's room for rounding errors.
     miner = FPGrowth(
-        minSupport=min_support * (1 - 1e-9), numPartitions=shuffle_partitions(blocked.sparkSession)
+        minSupport=needed / max(short.count(), needed) * (1 - 1e-9),
+        numPartitions=shuffle_partitions(baskets.sparkSession),
+    )
+    itemsets = miner.fit(short).freqItemsets.where(F.size("items") > 1)
+    return itemsets.select(F.array_join(F.array_sort("items"), " ").alias("rule"))
+
+
+def _candidates_in_long_baskets(
+    baskets: DataFrame, is_frequent: Column, is_confident: Column
+) -> Iterator[DataFrame]:
+    """Size by size, each minimal confident `rule` that a long basket holds, counted on all baskets.
+
+    A row is a combination, its `head`, with the `items` of a basket that may still follow it.
+    """
+    totals = [*_totals(), F.bool_or("is_long").alias("is_long")]
+    rule = F.concat_ws(" ", "head", "token")
+    start = {"head": F.lit(None).cast("string"), "items": F.split("tokens", " ")}
+    rows, undecided = baskets.withColumns(start).drop("tokens"), None
+    for size in itertools.count(1):
+        rows = materialize(rows.select(F.monotonically_increasing_id().alias("row_no"), "*"))
+        if rows.where("is_long").isEmpty():
+            return
+        grown = rows.withColumn("token", F.explode("items")).drop("items").withColumn("rule", rule)
+        counted = grown.groupBy("rule").agg(*totals).where(F.col("is_long") & is_frequent)
+        counted = materialize(counted if size == 1 else _improving(counted, undecided, size))
+        yield counted.where(is_confident).select("rule")
+        undecided = counted.where(~is_confident)
+        rows = (
+            Lookup.stored(undecided.select("rule"), ["rule"])
+            .join(grown, "left_semi")
+            .groupBy("row_no", "head", "support", "n_urls", "is_long")
+            .agg(F.sort_array(F.collect_list("token")).alias("items"))
+            .select("*", F.posexplode("items").alias("place", "token"))
+            .withColumn("items", F.slice("items", F.col("place") + 2, F.size("items")))
+            .where(F.size("items") > 0)
+            .groupBy(rule.alias("head"), "items")
+            .agg(*totals)
+        )
+
+
+def _improving(counted: DataFrame, undecided: DataFrame, size: int) -> DataFrame:
+    """The combinations that, without any one token, are `undecided` and cover more allowed URLs.
+
+    No other is part of a minimal rule: a token that shuts out no allowed URL can be left out of
+    every larger combination too, and neither its support nor its confidence falls.
+    """
+    without = F.array_join(F.array_remove(F.split("rule", " "), F.col("token")), " ")
+    shorter = undecided.select(F.col("rule").alias("shorter"), _n_allowed().alias("n_before"))
+    return (
+        Lookup.stored(shorter, ["shorter"])
+        .join(_by_token(counted, "rule").withColumn("shorter", without), "inner")
+        .where(_n_allowed() < F.col("n_before"))
+        .groupBy(*counted.columns)
+        .count()
+        .where(F.col("count") == size)
+        .drop("count")
+    )
+
+
+def _with_twins(rules: DataFrame, twins: DataFrame) -> DataFrame:
+    """Each rule once for every way to choose among the `twins` of its tokens."""
+    longest = rules.agg(F.max(F.size(F.split("rule", " ")))).first()[0] or 1
+    places = [f"token_{place}" for place in range(longest)]
+    chosen = (
+        Lookup.stored(twins.select("token", F.explode("twins").alias("twin")), ["token"])
+        .join(_by_token(rules, "rule"), "inner")
+        .groupBy(*rules.columns, "token")
+        .agg(F.collect_list("twin").alias("twins"))
+        .groupBy(*rules.columns)
+        .agg(F.collect_list("twins").alias("choices"))
+    )
+    for place, name in enumerate(places):
+        chosen = chosen.withColumn(name, F.explode_outer(F.get("choices", place)))
+    rule = F.array_join(F.array_sort(F.array(*places)), " ")
+    return chosen.withColumn("rule", rule).select(*rules.columns)
+
+
+def _indexed(rules: DataFrame, frequent: Lookup) -> DataFrame:
+    """The distinct rules, each with its rarest `token`."""
+    rarity = replace(frequent, table=frequent.table.select("token", "n_urls"))
+    return materialize(
+        rarity.join(_by_token(rules, "rule"), "inner")
+        .groupBy(*rules.columns)
+        .agg(F.min_by("token", F.struct("n_urls", "token")).alias("token"))
+        .select("rule", "token", *rules.drop("rule").columns)
     )
-    itemsets = miner.fit(materialize(baskets)).freqItemsets
-    rules = itemsets.select(F.array_join(F.array_sort("items"), " ").alias("rule"))
-    rarest = F.min_by("token", F.struct("n_urls", "token")).alias("token")
-    return materialize(frequent.join(_by_token(rules, "rule"), "inner").groupBy("rule").agg(rarest))
 
 
 def _by_token(rows: DataFrame, column: str) -> DataFrame:

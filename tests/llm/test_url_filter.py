@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -26,6 +27,27 @@ def made_up_sites(n_sites, seed):
     return [(f"http://{'-'.join(words)}/{n}", words) for n, words in enumerate(sites)]
 
 
+def mined_rules(spark, sites, **limits):
+    rows = [(f"http://{'-'.join(words)}/", is_blocked) for words, is_blocked in sites]
+    mined = AssociationRules.mine(frame(spark, rows, LABELLED), **limits)
+    return mined.table.select("rule", "support", "confidence").collect()
+
+
+def brute_force_rules(sites, min_count, min_confidence):
+    covered, blocked = Counter(), Counter()
+    for words, is_blocked in sites:
+        tokens = sorted(f"host:{word}" for word in words)
+        held = [c for n in range(len(tokens)) for c in combinations(tokens, n + 1)]
+        covered.update(held)
+        blocked.update(held * is_blocked)
+    minimal = []
+    for tokens in sorted(blocked, key=len):
+        fits = blocked[tokens] >= min_count and blocked[tokens] / covered[tokens] >= min_confidence
+        if fits and not any({*other} < {*tokens} for other in minimal):
+            minimal.append(tokens)
+    return [(" ".join(rule), blocked[rule], blocked[rule] / covered[rule]) for rule in minimal]
+
+
 @pytest.fixture(scope="module")
 def no_rules(spark):
     return AssociationRules.mine(frame(spark, [], LABELLED))
@@ -72,6 +94,38 @@ def test_mined_rules_are_the_minimal_confident_combinations(spark):
     assert_same_rows(mined.table.select("rule", "support", "confidence").collect(), expected)
 
 
+def test_a_pair_is_found_behind_ten_more_telling_tokens(spark):
+    spam = [f"spam{letter}" for letter in "abcdefghij"]
+    sites = [([*spam, "ref", "promo"], True), (["ref"], False), (["promo"], False)] * 5
+    expected = brute_force_rules(sites, 3, 0.95)
+    assert ("host:promo host:ref", 5, 1.0) in expected
+    assert_same_rows(mined_rules(spark, sites), expected)
+
+
+def test_rules_from_long_and_short_urls_equal_brute_force(spark, any_size):
+    rng, sites = random.Random(3), []
+    for length in [3, 5, 8, 11, 12] * 16:
+        words = rng.sample("abcdefghijklm", length)
+        is_blocked = ({*"abc"} <= {*words} or {*"de"} <= {*words}) != (rng.random() < 0.05)
+        sites.append((words + ["twin"] * ("a" in words), is_blocked))
+    limits = {"min_count": 4, "min_confidence": 0.9}
+    assert_same_rows(mined_rules(spark, sites, **limits), brute_force_rules(sites, **limits))
+
+
+def test_long_and_short_urls_add_up_to_the_support_of_a_rule(spark):
+    sites = [("abcdefghijkl", True)] * 2 + [("kl", True)] + [("xy", True)] * 3
+    sites += [(word, label) for word in "abcdefghijklxy" for label in (True, False)]
+    sites += [("k", False), ("l", False)] * 3
+    expected = [("host:k host:l", 3, 1.0), ("host:x host:y", 3, 1.0)]
+    assert_same_rows(mined_rules(spark, sites), expected)
+
+
+def test_a_long_template_is_mined_without_listing_its_combinations(spark):
+    words = ["".join(pair) for pair in combinations("abcdefghijkl", 2)]
+    sites = [(words, False), ([*words, "ref"], True)] * 5 + [([w], False) for w in [*words, "ref"]]
+    assert_same_rows(mined_rules(spark, sites), [(f"host:{w} host:ref", 5, 1.0) for w in words])
+
+
 def test_rules_judge_unseen_urls(spark, any_size):
     labelled = [(url, is_bad(words)) for url, words in made_up_sites(400, seed=1)]
     unseen = made_up_sites(200, seed=2)
