@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.randomness import DEFAULT_SEED, random_long
 from riskloom.models.classifiers import CLASSIFIERS, Classifier, Model, fit_all
-from riskloom.models.training_set import TrainingSet, at_most
+from riskloom.models.training_set import TrainingSet
 from riskloom.operators.random_splits import RandomParts, stratified_folds
-from riskloom.runtime import MAX_FIT_ROWS, materialize, run_concurrently, setting, small_table
+from riskloom.runtime import materialize, run_concurrently, small_table
 from riskloom.schemas import BIGINT, DOUBLE, INT, MODEL_INPUTS, STRING, schema
 
 TRAIN_FRACTIONS = (0.1, 0.325, 0.55, 0.775, 1.0)
@@ -28,15 +28,18 @@ def learning_curve(
 ) -> DataFrame:
     """Per model and size: mean and spread, over folds, of accuracy on fitted and left-out rows.
 
-    The rows are not rebalanced, and `maxFitRows` of them are used at most. For each left-out fold,
+    The rows are not rebalanced, and every one of them is in a fold. For each left-out fold,
     a model is fitted on the ascending `fractions` of the other folds, larger sets containing
     smaller ones. Every fit is distributed, and the boosted ones all share the same passes.
+
+    Like any fit, one on a set of more than `maxFitRows` takes a draw of that many from the set.
+    `n_train` is the number of rows fitted. The left-out fold is always scored whole.
     """
     spark = rows.sparkSession
     # A seed of its own keeps these folds apart from those that the inputs were encoded with.
     seed = DEFAULT_SEED + 1
-    used = at_most(rows.select("tx_id", "is_fraud", *inputs), setting(spark, MAX_FIT_ROWS))
-    folded = materialize(stratified_folds(used, folds, seed=seed))
+    labelled = rows.select("tx_id", "is_fraud", *inputs)
+    folded = materialize(stratified_folds(labelled, folds, seed=seed))
     available = folded.agg(*(F.count_if(F.col("fold") != fold) for fold in range(folds))).first()
     sizes = [max(1, round(fraction * min(available))) for fraction in fractions if min(available)]
 
@@ -67,13 +70,14 @@ def learning_curve(
     )
 
     def judge(name: str, fold: int, size: int) -> tuple[float, float]:
-        return _accuracies(models.get((name, fold, size)), sets[fold, size], trials[fold], size)
+        return _accuracies(models.get((name, fold, size)), sets[fold, size], trials[fold])
 
     accuracies = run_concurrently(spark, {point: partial(judge, *point) for point in points})
+    n_fitted = [min(sets[fold, size].n_rows for fold in trials) for size in range(len(sizes))]
     results = small_table(
         spark,
         [
-            (name, size + 1, fractions[size], sizes[size], *accuracy)
+            (name, size + 1, fractions[size], n_fitted[size], *accuracy)
             for (name, _, size), accuracy in accuracies.items()
         ],
         schema(_CURVE_POINT, train=DOUBLE, validation=DOUBLE),
@@ -87,11 +91,12 @@ def learning_curve(
 
 
 def _accuracies(
-    model: Model | None, training: TrainingSet, trial: DataFrame, size: int
+    model: Model | None, training: TrainingSet, trial: DataFrame
 ) -> tuple[float, float]:
     """Accuracy on the fitted and on the left-out rows. A set with one label predicts that label."""
     is_left_out = F.col("is_left_out")
-    rows = trial.where(is_left_out | (F.col("first_size") <= size))
+    fitted = training.rows.withColumn("is_left_out", F.lit(False))
+    rows = fitted.union(trial.where(is_left_out).select(*fitted.columns))
     if model is not None:
         rows = model.predict(rows)
     else:

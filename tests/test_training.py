@@ -343,6 +343,25 @@ def test_the_learning_curve_shows_a_deep_tree_overfitting(messy_matrix):
     assert deep["train_mean"] > deep["validation_mean"] > 0.6
 
 
+def test_the_row_limit_bounds_the_fits_of_a_learning_curve_but_not_its_folds(spark):
+    class Memory:
+        """Right on the rows that it was fitted on and on one more, and wrong on all others."""
+
+        def __init__(self, training):
+            self.fitted = [row.tx_id for row in training.rows.collect()]
+
+        def predict(self, rows):
+            is_known = F.col("tx_id").isin(0, *self.fitted)
+            return rows.withColumn("score", (is_known == F.col("is_fraud")).cast("double"))
+
+    rows = spark.range(600).selectExpr("id AS tx_id", "id % 4 = 0 AS is_fraud", "1d AS amount")
+    with settings(spark, {MAX_FIT_ROWS: "120"}):
+        curve = learning_curve(rows, {"memory": Memory}, fractions=(0.1, 1.0), inputs=["amount"])
+        points = curve.orderBy("size_no").collect()
+    assert [(point.n_train, point.train_mean) for point in points] == [(40, 1), (120, 1)]
+    assert [point.validation_mean for point in points] == pytest.approx([1 / 600] * 2)
+
+
 def test_the_learning_curve_of_all_six_models(spark, data_dir):
     curve = by_key(queries.learning_curve(spark, data_dir), "model_name", "size_no")
     assert curve.keys() == {(name, size_no) for name in CLASSIFIERS for size_no in range(1, 6)}
