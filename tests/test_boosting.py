@@ -4,10 +4,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from riskloom.models.boosting import Booster, fit_together
+from riskloom.models.boosting import Booster, fit_together, tasks_per_pass
 from riskloom.models.classifiers import CLASSIFIERS
 from riskloom.models.training_set import TrainingSet
-from riskloom.models.trees import Penalties, leaves_of
+from riskloom.models.trees import N_BINS, GrowingTree, Penalties, binned_leaves_of, leaves_of
 from riskloom.runtime import FIT_PARTITIONS
 from tests.support import roc_area, settings
 
@@ -86,3 +86,30 @@ def test_a_model_depends_neither_on_partitions_nor_on_the_fits_beside_it(spark,
     beside = fit_together({"other": (Booster(2, 0.1, n_trees=2), other), "same": (booster, same)})
     assert np.array_equal(np.concatenate(alone.trees), np.concatenate(beside["same"].trees))
     assert len(beside["other"].trees) == 3
+
+
+@pytest.mark.parametrize("n_rows", [50, 30_000])
+def test_inputs_tallied_together_give_the_sums_of_each_alone(n_rows):
+    rng, widths = np.random.default_rng(0), [32, 2, 7, 32, 1, 19]
+    bins = np.array([rng.integers(width, size=n_rows) for width in widths], np.uint8)
+    derivatives = rng.integers(-4, 5, n_rows) + bins.sum(axis=0, dtype=float) - 44 + 1j
+    tree = GrowingTree(np.array([0, 1, 3, 4, 5]))
+    for _ in range(11):
+        n_nodes, leaves = len(tree.nodes), leaves_of(tree.nodes, bins)
+        assert np.array_equal(binned_leaves_of(tree.nodes, bins), leaves)
+        expected = np.zeros((n_nodes, len(tree.input_nos), N_BINS), complex)
+        for place, input_no in enumerate(tree.input_nos):
+            np.add.at(expected, (leaves, place, bins[input_no]), derivatives)
+        totals, histograms = expected[:, 0].sum(axis=1), expected[tree.first_open :]
+        sums = tree.empty_sums()
+        tree.add_rows(sums, bins, widths, derivatives)
+        assert np.array_equal(sums, np.concatenate([totals, histograms.ravel()]))
+        tree.grow(totals, Penalties().best_splits(histograms), max_leaves=200)
+
+
+def test_a_large_fit_uses_every_core(spark, rows):
+    with settings(spark, {FIT_PARTITIONS: "1"}):
+        small = TrainingSet.of(rows, INPUTS)
+    large = replace(small, n_genuine=10**9)
+    assert tasks_per_pass([small]) == 1
+    assert tasks_per_pass([large]) == spark.sparkContext.defaultParallelism
