@@ -3,7 +3,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.models import boosting
 from riskloom.models.boosting import Booster, fit_together, tasks_per_pass
 from riskloom.models.classifiers import CLASSIFIERS
 from riskloom.models.training_set import TrainingSet
@@ -113,3 +115,16 @@ def test_a_large_fit_uses_every_core(spark, rows):
     large = replace(small, n_genuine=10**9)
     assert tasks_per_pass([small]) == 1
     assert tasks_per_pass([large]) == spark.sparkContext.defaultParallelism
+
+
+def test_fits_that_share_passes_are_each_kept_in_few_tasks(rows, monkeypatch):
+    grow, placed = boosting._grow_one_level, []
+
+    def note_and_grow(blocks, *others):
+        placed.extend(blocks.select("fit_no", F.spark_partition_id(), F.length("labels")).collect())
+        grow(blocks, *others)
+
+    monkeypatch.setattr(boosting, "_grow_one_level", note_and_grow)
+    fit = Booster(1, 0.3, n_trees=1), TrainingSet.of(rows, INPUTS)
+    fit_together(dict.fromkeys(range(8), fit))
+    assert sorted(placed) == [(fit_no, fit_no // 2, 900) for fit_no in range(8)]
