@@ -10,7 +10,9 @@ from unittest import mock
 
 import duckdb
 import numpy as np
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from riskloom.runtime import materialize, small_table
 from riskloom.schemas import BACKTEST_SCORES, CARD_TRANSACTIONS
@@ -200,3 +202,40 @@ def assert_matches_sql(frame, sql, data_dir):
             for name, data_type in zip(relation.columns, types, strict=True)
         ]
         assert_same_rows(frame.collect(), relation.fetchall())
+
+
+@contextlib.contextmanager
+def computed_plans():
+    """Collect the physical plan of every table that is materialized or written as Parquet."""
+    plans, checkpoint, parquet = [], DataFrame.checkpoint, DataFrameWriter.parquet
+
+    def note(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan())
+
+    def note_checkpoint(frame):
+        note(frame.select("*"))
+        return checkpoint(frame)
+
+    def note_parquet(writer, *args, **options):
+        note(writer._df)
+        return parquet(writer, *args, **options)
+
+    with (
+        mock.patch.object(DataFrame, "checkpoint", note_checkpoint),
+        mock.patch.object(DataFrameWriter, "parquet", note_parquet),
+    ):
+        yield plans
+
+
+def shuffled_columns(plans):
+    """For each shuffle in some `computed_plans`, the names of the columns that it moves."""
+    shuffles, waiting = [], list(plans)
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            shuffles.append(set(node.schema().fieldNames()))
+        children = node.children()
+        waiting += [children.apply(n) for n in range(children.size())]
+    return shuffles
