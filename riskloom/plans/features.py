@@ -7,6 +7,7 @@ from riskloom.operators.card_windows import add_card_windows, history_before
 from riskloom.operators.delayed_risk import add_risk_windows, daily_labels, risk_frame, risk_reach
 from riskloom.operators.encoding import add_ordinal_code, ordinal_mapping
 from riskloom.operators.joins import Lookup
+from riskloom.operators.repeats import broadcast_bucket, resolve_repeats
 from riskloom.operators.row_features import add_row_features, with_card_and_date
 from riskloom.runtime import materialize
 from riskloom.schemas import (
@@ -118,35 +119,39 @@ class FeatureStore:
         key = ["tx_id", "card_id", "tx_date"]
         columns = schema(_STORED_SOURCES, _CARD_FEATURES)
         path = f"{output}/card_windows"
-        self.cards = LoadedTable(spark, path, columns, key, by_bucket("card_id"))
+        self.cards = LoadedTable(spark, path, columns, key, by_bucket("card_id"), row_id="tx_id")
         self.devices = DeviceRiskStore(spark, output)
 
     def add(self, load_id: str, transactions: DataFrame) -> None:
         """Upsert a load by `tx_id`, once, and correct the rows whose windows it changes.
 
         A transaction that is sent again replaces the stored one; all but its card and date may have
-        been corrected. Only the load's cards are windowed again, each from its earliest day in the
-        load, and of the stored rows only those that did change are written.
+        been corrected. Cards are windowed again in small hash buckets, each from its earliest day
+        in the load, and of the stored rows only those that did change are written.
         """
         if self.cards.has(load_id):
             return
-        load = with_card_and_date(transactions).select(*_STORED_SOURCES.names)
-        load = materialize(load.dropDuplicates(["tx_id"]))
+        sent = materialize(with_card_and_date(transactions).select(*_STORED_SOURCES.names))
+        load = resolve_repeats(sent, "tx_id", lambda r: materialize(r.dropDuplicates(["tx_id"])))
         # Devices come first, so that a reader finds a day for every stored transaction.
         if not self.cards.exists():
             self.devices.add(load_id, load)
             self.cards.add(load_id, add_card_windows(load))
             return
 
-        first_days = load.groupBy("card_id").agg(F.min("tx_date").alias("first_day"))
-        cards = Lookup.computed(first_days, ["card_id"])
-        parts = self.cards.parts_of(cards.table)
-        is_replaced = F.col("is_replaced").isNotNull()
+        bucket = broadcast_bucket(load.sparkSession, F.col("card_id").cast("long")).alias("bucket")
+        first_days = load.groupBy(bucket).agg(F.min("tx_date").alias("first_day"))
+        buckets = Lookup.computed(first_days, ["bucket"])
+        parts = self.cards.parts_of(load)
         of_cards = materialize(
-            self.cards.read(lambda rows: cards.join(rows, "inner"), parts).join(
-                load.select("tx_id", F.lit(True).alias("is_replaced")), "tx_id", "left"
-            )
+            self.cards.read(lambda rows: buckets.join(rows.select("*", bucket), "inner"), parts)
         )
+        # The ids meet first, so that the stored rows stay in place unless very many are sent again.
+        resent = load.select("tx_id").join(of_cards.select("tx_id"), "tx_id", "left_semi")
+        marks = Lookup.computed(resent.withColumn("is_replaced", F.lit(True)), ["tx_id"])
+        of_cards, is_replaced = marks.join(of_cards), F.col("is_replaced").isNotNull()
+        if not marks.fits_broadcast:
+            of_cards = materialize(of_cards)
         self.devices.add(load_id, load, of_cards.where(is_replaced))
 
         stored = of_cards.where(~is_replaced)
