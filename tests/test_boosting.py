@@ -128,3 +128,11 @@ def test_fits_that_share_passes_are_each_kept_in_few_tasks(rows, monkeypatch):
     fit = Booster(1, 0.3, n_trees=1), TrainingSet.of(rows, INPUTS)
     fit_together(dict.fromkeys(range(8), fit))
     assert sorted(placed) == [(fit_no, fit_no // 2, 900) for fit_no in range(8)]
+
+
+def test_a_tree_at_its_leaf_limit_asks_for_no_more_histograms():
+    tree, bins = GrowingTree(np.array([0])), np.array([[0, 0, 1, 1]], np.uint8)
+    sums = tree.empty_sums()
+    tree.add_rows(sums, bins, [2], np.array([1, 1, -1, -1]) + 1j)
+    tree.grow(sums[:1], Penalties().best_splits(sums[1:].reshape(1, 1, N_BINS)), max_leaves=2)
+    assert len(tree.empty_sums()) == len(tree.nodes) == 3
