@@ -136,3 +136,15 @@ def test_a_tree_at_its_leaf_limit_asks_for_no_more_histograms():
     tree.add_rows(sums, bins, [2], np.array([1, 1, -1, -1]) + 1j)
     tree.grow(sums[:1], Penalties().best_splits(sums[1:].reshape(1, 1, N_BINS)), max_leaves=2)
     assert len(tree.empty_sums()) == len(tree.nodes) == 3
+
+
+def test_small_histograms_do_not_start_a_merging_task_per_core(rows, monkeypatch):
+    training, repartition, counts = TrainingSet.of(rows, INPUTS), type(rows).repartition, []
+
+    def note_and_repartition(frame, count, *keys):
+        counts.append(count)
+        return repartition(frame, count, *keys)
+
+    monkeypatch.setattr(type(rows), "repartition", note_and_repartition)
+    Booster(2, 0.3, n_trees=1)(training)
+    assert counts == [1, 1]
