@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.bundles import PLAIN_CATEGORIES, with_bundled
 from riskloom.operators.card_windows import add_card_windows, history_before
 from riskloom.operators.delayed_risk import add_risk_windows, daily_labels, risk_frame, risk_reach
 from riskloom.operators.encoding import add_ordinal_code, ordinal_mapping
@@ -52,9 +53,14 @@ def build_feature_table(transactions: DataFrame, output: str) -> DataFrame:
     devices = Lookup.computed(
         device_days.select(*_DEVICE_DAY, "device_code", *DEVICE_WINDOWS), _DEVICE_DAY
     )
-    features = add_row_features(devices.join(add_card_windows(rows), keys_from=rows))
+    windowed = with_bundled(
+        rows,
+        [*PLAIN_CATEGORIES, "is_fraud"],
+        lambda narrow: devices.join(add_card_windows(narrow), keys_from=rows),
+    )
+    features = add_row_features(windowed)
     ordered = features.select(*rows.columns, "weekday", *FLAGS, "device_code", *WINDOW_FEATURES)
-    return write_parquet(ordered.fillna(0, subset=DEVICE_WINDOWS), f"{output}/features")
+    return write_parquet(ordered.fillna(0, subset=DEVICE_WINDOWS), f"{output}/features", "zstd")
 
 
 class DeviceRiskStore:
